@@ -1,0 +1,18 @@
+"""Reducing several versions of a keyed row to one."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, one of the rows that come last by the ``order`` columns.
+
+    Spark applies the limit of one row per key before the shuffle too, so copies stay behind.
+    """
+    latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    numbered = rows.withColumn("_recency", F.row_number().over(latest_first))
+    return numbered.where("_recency = 1").drop("_recency")
