@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cashtide.execution import checkpoint
 from cashtide.functions.csv_fields import null_if_missing
 from cashtide.functions.money import money_sum
 from cashtide.functions.months import month_label
@@ -31,11 +32,10 @@ def write_sample_extract(
     size: int,
     seed: int,
 ) -> DataFrame:
-    """Write a month of randomly chosen customers to ``sample/``, and return it as read back."""
-    folder = join(output_folder, "sample")
-    rows = sample_month_extract(transactions, directions, month, size, seed)
-    write_csv(sort_transactions(rows), folder)
-    return read_csv(rows.sparkSession, folder, rows.schema, line_breaks=True)
+    """Write a month of randomly chosen customers to ``sample/`` in date order, and return it."""
+    rows = checkpoint(sample_month_extract(transactions, directions, month, size, seed))
+    write_csv(sort_transactions(rows), join(output_folder, "sample"))
+    return rows
 
 
 def export_months(transactions: DataFrame, output_folder: str) -> None:

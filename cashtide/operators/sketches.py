@@ -62,14 +62,11 @@ def approx_frequent_values(table: DataFrame, columns: Sequence[str], share: floa
             )
         )
         return (
-            partial.selectExpr("sum(n) AS n", f"approx_top_k_combine(sketch, {counters}) AS sketch")
-            .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {candidates}))")
+            partial.groupBy(F.lit(name).alias("column_name"))
+            .agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS all"))
+            .selectExpr("column_name", "n", f"inline(approx_top_k_estimate(all, {candidates}))")
             .where(F.isnotnull("item") & (F.col("count") >= 0.75 * share * F.col("n")))
-            .select(
-                F.lit(name).alias("column_name"),
-                F.col("item").cast("string").alias("value"),
-                F.col("count").alias("count_estimate"),
-            )
+            .selectExpr("column_name", "string(item) AS value", "count AS count_estimate")
         )
 
     return union_all(map(frequent, columns))
