@@ -9,9 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from cashtide.functions.sql_text import is_one_of
 from cashtide.schema import AMOUNT
 
 # The ways in which a file may spell a missing value.
@@ -24,23 +22,28 @@ _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
-def split_fields(line: Column) -> Column:
-    """A line's fields with their quotes still on; null if the line is not valid CSV."""
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")),
-    )
+def matches(text: str, pattern: str) -> str:
+    """SQL for whether the whole text matches a regular expression."""
+    return rf"{text} RLIKE r'\A{pattern}\z'"
+
+
+def split_fields(line: str) -> str:
+    """SQL for a line's fields with their quotes still on; null if the line is not valid CSV."""
+    return f"""
+        CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+             WHEN {matches(line, f"{_FIELD}(?:,{_FIELD})*+")}
+             THEN regexp_extract_all({line} || ',', r'({_FIELD}),') END"""
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field from ``split_fields``."""
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unquote(field: str) -> str:
+    """SQL for the text of a field from ``split_fields``."""
+    inner = f"substring({field}, 2, length({field}) - 2)"
+    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
 
 
-def null_if_missing(text: Column) -> Column:
-    """The text, or null if it spells a missing value."""
-    return F.when(~text.isin(*NULL_SPELLINGS), text)
+def null_if_missing(text: str) -> str:
+    """SQL for the text, or null if it spells a missing value."""
+    return f"if({is_one_of(text, NULL_SPELLINGS)}, NULL, {text})"
 
 
 @dataclass(frozen=True)
@@ -52,10 +55,10 @@ class FieldFormat:
     fault: str
     ignored_from: str | None = None
 
-    def read(self, text: Column) -> Column:
-        """The typed value; null if the text does not match or does not fit the type."""
-        value = F.substring_index(text, self.ignored_from, 1) if self.ignored_from else text
-        return F.when(text.rlike(rf"\A{self.pattern}\z"), value.try_cast(self.data_type))
+    def read(self, text: str) -> str:
+        """SQL for the typed value; null if the text does not match or does not fit the type."""
+        value = f"substring_index({text}, '{self.ignored_from}', 1)" if self.ignored_from else text
+        return f"if({matches(text, self.pattern)}, try_cast({value} AS {self.data_type}), NULL)"
 
 
 # In the order in which faults are reported. The transaction type may be any text.

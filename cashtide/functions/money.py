@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from cashtide.schema import MONEY_TOTAL
+from cashtide.schema import AMOUNT, MONEY_TOTAL
 
 
-def money_sum(amount: Column | str) -> Column:
-    """The exact sum of the non-null amounts, and 0 if there are none."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL.simpleString())
+def money_sum(where: str = "true") -> Column:
+    """The exact sum of the amounts in the rows that meet a SQL condition; 0 if there are none.
+
+    ``FILTER`` skips the other rows, whereas a conditional value would cost a decimal update each.
+    """
+    total = f"sum({AMOUNT}) FILTER (WHERE {where})"
+    return F.expr(f"CAST(coalesce({total}, 0) AS {MONEY_TOTAL.simpleString()})")
 
 
 def money_mean(amount: Column | str, over: WindowSpec | None = None) -> Column:

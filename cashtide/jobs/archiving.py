@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from cashtide.functions.money import money_sum
 from cashtide.functions.months import month_label
 from cashtide.operators.line_parsing import ParsedLines
-from cashtide.schema import AMOUNT, TRANSACTIONS, struct
+from cashtide.schema import TRANSACTIONS, struct
 from cashtide.sources.append_table import AppendTable
 
 _SCHEMA = struct(*TRANSACTIONS, file_name=T.StringType(), month_label=T.StringType())
@@ -42,7 +42,7 @@ class TransactionHistory:
                 F.count("*").alias("row_count"),
                 F.count("file_name").alias("added_rows"),
                 F.count_distinct("user_id").alias("users"),
-                money_sum(AMOUNT).alias("amount_sum"),
+                money_sum().alias("amount_sum"),
             )
         )
 

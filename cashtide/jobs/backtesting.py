@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 from posixpath import join
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashtide.execution import run_together
+from cashtide.execution import map_together
 from cashtide.functions.months import before_month
 from cashtide.jobs.training import all_inputs, month_cases
 from cashtide.models.scoring import Models, predict_flows
-from cashtide.models.training import fit_models
+from cashtide.models.training import fit_models, settle
 from cashtide.operators.evaluation import accuracy, to_cases
 from cashtide.operators.features import training_table
 from cashtide.operators.profiling import union_all
@@ -44,13 +43,14 @@ def backtest_retraining(table: DataFrame, months: Sequence[date], output_folder:
 
     Writes them to ``cases/``, and their accuracy per month, flow and segment to ``accuracy/``.
     """
+    table = settle(table)
 
     def refit(month: date) -> DataFrame:
         earlier = table.where(before_month("month_year", month))
         cases = month_cases(table, fit_models(earlier, all_inputs(table), ["point"]), month)
         return cases.withColumn("training_rows", F.lit(earlier.count()).cast("bigint"))
 
-    per_month = run_together(table.sparkSession, *(partial(refit, month) for month in months))
+    per_month = map_together(table.sparkSession, refit, months).values()
     cases = write_table(union_all(per_month), join(output_folder, "cases"))
     write_csv(accuracy(cases, by=["month_year"]), join(output_folder, "accuracy"))
     return cases

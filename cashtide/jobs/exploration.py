@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
 from posixpath import join
 
 from pyspark.sql import DataFrame
 
-from cashtide.execution import cached, run_together
+from cashtide.execution import cached, map_together
 from cashtide.operators import series
 from cashtide.operators.flows import Directions, monthly_targets
 from cashtide.operators.profiling import profile_columns
@@ -37,5 +36,4 @@ def explore(
         def export(name: str) -> DataFrame:
             return export_table(tables[name](), join(output_folder, "report", name))
 
-        summary, *_ = run_together(monthly.sparkSession, *(partial(export, name) for name in tables))
-    return summary
+        return map_together(monthly.sparkSession, export, tables)["series_summary"]

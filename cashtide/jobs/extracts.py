@@ -44,7 +44,8 @@ def export_months(transactions: DataFrame, output_folder: str) -> None:
     Only the months that occur in the rows are replaced. Every task sorts and writes what it has
     read, so nothing is shuffled and a large month is simply many files.
     """
-    rows = transactions.select(*BOOKING_COLUMNS, month_label("transaction_date").alias("month_label"))
+    label = month_label("transaction_date").alias("month_label")
+    rows = transactions.select(*BOOKING_COLUMNS, label)
     write_csv(
         rows.sortWithinPartitions("month_label", "transaction_date"),
         join(output_folder, "extracts"),
@@ -57,7 +58,7 @@ def read_months(spark: SparkSession, output_folder: str) -> DataFrame:
     """The exported rows as scoring would read them, with their ``month_label``."""
     schema = struct(*BOOKINGS, month_label=T.StringType())
     rows = read_csv(spark, join(output_folder, "extracts"), schema, line_breaks=True)
-    return rows.withColumn("transaction_type", null_if_missing(F.col("transaction_type")))
+    return rows.withColumn("transaction_type", F.expr(null_if_missing("transaction_type")))
 
 
 def summarise_months(rows: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def summarise_months(rows: DataFrame) -> DataFrame:
     return rows.groupBy("month_label").agg(
         F.count("*").alias("row_count"),
         *(F.count_distinct(column).alias(name) for name, column in distinct.items()),
-        money_sum(AMOUNT).alias("amount_sum"),
+        money_sum().alias("amount_sum"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
     )

@@ -13,7 +13,7 @@ from cashtide.sources.transaction_files import read_transaction_files
 
 
 def ingest_files(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
-    """Write ``accepted/`` and ``quarantine/``, replacing earlier ones; returns the accepted rows."""
+    """Replace ``accepted/`` and ``quarantine/``, and return the accepted rows."""
     parsed = read_transaction_files(spark, input_path)
     with cached(parsed.verdicts):
         accepted, _ = run_together(

@@ -5,9 +5,9 @@ from __future__ import annotations
 from posixpath import join
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cashtide.execution import cached, run_together
+from cashtide.functions.sql_text import string_array
 from cashtide.operators.correlation import DUPLICATE_THRESHOLD, Strengths, redundant_columns
 from cashtide.operators.features import training_table, value_columns
 from cashtide.operators.history import returning_user_lookup
@@ -56,6 +56,6 @@ def column_totals(table: DataFrame) -> DataFrame:
     return (
         values.toDF(*(f"c{position}" for position in range(len(per_column))))
         .selectExpr(f"array({', '.join(per_column)}) AS totals")
-        .select(F.posexplode("totals"))
-        .select(F.lit(values.columns)[F.col("pos")].alias("column_name"), "col.*")
+        .selectExpr("posexplode(totals)")
+        .selectExpr(f"{string_array(values.columns)}[pos] AS column_name", "col.*")
     )

@@ -38,10 +38,11 @@ def write_report(predictions: DataFrame, output_folder: str) -> DataFrame:
     with cached(predictions):
         _require_complete(predictions)
         cases = evaluation.to_cases(predictions)
+        accuracy = evaluation.accuracy(cases)
         points = evaluation.diagnostics(cases).drop("pred_lo", "pred_hi", "bound_size")
         metrics, *_ = run_together(
             predictions.sparkSession,
-            lambda: export_table(evaluation.accuracy(cases), join(folder, "eval_metrics"), ["flow"]),
+            lambda: export_table(accuracy, join(folder, "eval_metrics"), ["flow"]),
             lambda: write_csv(points, join(folder, "points"), SEGMENT_KEYS),
             lambda: write_width_boxplot(cases, folder),
         )

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.functions.months import before_month, in_month
+from cashtide.functions.sql_text import string_array
 from cashtide.models.scoring import Models, predict_flows
-from cashtide.models.training import ForestSettings, fit_models, strongest_features
+from cashtide.models.training import ForestSettings, fit_models, settle, strongest_features
 from cashtide.operators.evaluation import to_cases
 from cashtide.operators.features import value_columns
 from cashtide.operators.history import month_series, returning_user_lookup
@@ -24,9 +27,9 @@ def all_inputs(table: DataFrame) -> dict[Flow, list[str]]:
     return dict.fromkeys(FLOWS, [name for name in value_columns(table) if name not in TOTALS])
 
 
-def month_cases(table: DataFrame, models: Models, month: date) -> DataFrame:
-    """The models' estimates for one month of a training table, a row per customer and flow."""
-    rows = table.where(in_month("month_year", month))
+def month_cases(table: DataFrame, models: Models, *months: date) -> DataFrame:
+    """The models' estimates for some months of a training table, as cases."""
+    rows = table.where(reduce(operator.or_, (in_month("month_year", month) for month in months)))
     return to_cases(predict_flows(rows, models, [*USER_MONTH, "is_new_customer", *TOTALS]))
 
 
@@ -37,7 +40,7 @@ def train_model_folder(
     settings: ForestSettings = ForestSettings(),
 ) -> ScoringAssets:
     """Fit all six models on a training table, save a complete model folder, and load it back."""
-    folder = ModelFolder(table.sparkSession, model_folder)
+    table, folder = settle(table), ModelFolder(table.sparkSession, model_folder)
     models = fit_models(table, all_inputs(table), settings=settings)
     folder.save(ScoringAssets(dictionaries, returning_user_lookup(table), models))
     return folder.load()
@@ -48,40 +51,38 @@ def fit_and_hold_out(
     month: date,
     estimates: Sequence[str],
     model_folder: str,
-    features: Mapping[Flow, Sequence[str]] | None = None,
+    max_features: int | None = None,
 ) -> DataFrame:
-    """Fit on the months before ``month``, save the models, and apply the saved ones to it."""
-    folder = ModelFolder(table.sparkSession, model_folder)
-    earlier = table.where(before_month("month_year", month))
-    folder.save_models(fit_models(earlier, features or all_inputs(table), estimates))
-    return month_cases(table, folder.load_models(estimates), month)
-
+    """Fit on the months before ``month``, save the models, and apply the saved ones to that month.
 
-def select_and_hold_out(table: DataFrame, month: date, limit: int, model_folder: str) -> DataFrame:
-    """``fit_and_hold_out`` for point models on each flow's ``limit`` strongest features.
-
-    The features are chosen on the earlier months too, and listed in ``feature_names``.
+    With ``max_features``, each flow reads only its strongest features, which are chosen on the
+    earlier months too. The cases list a flow's features in ``feature_names``.
     """
+    table, folder = settle(table), ModelFolder(table.sparkSession, model_folder)
     earlier = table.where(before_month("month_year", month))
-    chosen = strongest_features(earlier, all_inputs(table), limit)
-    lists = F.create_map(*(F.lit(part) for flow in FLOWS for part in (flow.name, chosen[flow])))
-    cases = fit_and_hold_out(table, month, ["point"], model_folder, chosen)
-    return cases.withColumn("feature_names", lists[F.col("flow")])
+    features = all_inputs(table)
+    if max_features is not None:
+        features = strongest_features(earlier, features, max_features)
+    folder.save_models(fit_models(earlier, features, estimates))
+    cases = month_cases(table, folder.load_models(estimates), month)
+    lists = ", ".join(f"'{flow.name}', {string_array(names)}" for flow, names in features.items())
+    return cases.withColumn("feature_names", F.expr(f"map({lists})[flow]"))
 
 
-def next_month_table(table: DataFrame) -> DataFrame:
-    """A training table whose totals are those of the next calendar month, 0 if that has no rows.
+def forecast_next_month(table: DataFrame, month: date) -> DataFrame:
+    """Forecast, for the customers of a month, their totals in the following calendar month.
 
-    The month's own totals become the inputs ``current_in_flow_sum`` and ``current_out_flow_sum``.
+    The models learn from earlier months, whose outcomes are all known at the end of ``month``.
     """
+    table = settle(_with_next_totals(table))
+    known = table.where(before_month("month_year", month))
+    return month_cases(table, fit_models(known, all_inputs(table), ["point"]), month)
+
+
+def _with_next_totals(table: DataFrame) -> DataFrame:
+    """Make the next calendar month's totals the labels, and the month's own ones inputs."""
     series = month_series()
     follows = F.lead("month_year").over(series) == F.add_months("month_year", 1)
     return table.withColumns({f"current_{total}": F.col(total) for total in TOTALS}).withColumns(
         {total: F.when(follows, F.lead(total).over(series)).otherwise(0) for total in TOTALS}
     )
-
-
-def forecast(next_month: DataFrame, month: date) -> DataFrame:
-    """Forecast the month after ``month`` from a ``next_month_table``, knowing nothing of it."""
-    known = next_month.where(before_month("month_year", month))
-    return month_cases(next_month, fit_models(known, all_inputs(known), ["point"]), month)

@@ -5,18 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import astuple
 from datetime import date
-from functools import partial
 from posixpath import join
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashtide.execution import run_together
+from cashtide.execution import map_together
 from cashtide.functions import metrics
 from cashtide.functions.months import before_month
 from cashtide.jobs.training import all_inputs, month_cases
 from cashtide.models.scoring import FlowModel, Models
-from cashtide.models.training import LEVELS, ForestSettings, fit_models
+from cashtide.models.training import LEVELS, ForestSettings, fit_models, settle
 from cashtide.operators.evaluation import CASE_ESTIMATES
 from cashtide.operators.profiling import union_all
 from cashtide.operators.small_tables import collect_small, literal_table
@@ -43,28 +42,23 @@ def tune_models(
     model_folder: str,
     candidates: Sequence[ForestSettings] = CANDIDATES,
 ) -> DataFrame:
-    """Try every candidate on every validation month, and return the table of trials.
+    """Fit every candidate on what precedes the validation months, and return the table of trials.
 
-    A trial's ``loss`` is the mean pinball loss of one flow and estimate over all validation
+    A trial's ``loss`` is the mean pinball loss of one flow and estimate over the validation
     months. The winners, marked ``is_best``, are refitted on the whole table and saved to the
     model folder, and the trials beside them as CSV under ``trials/``.
     """
-    spark = table.sparkSession
-    validations = (
-        partial(_validate, table, month, trial, settings)
-        for trial, settings in enumerate(candidates)
-        for month in months
-    )
-    trials = _rank_trials(union_all(run_together(spark, *validations)), candidates)
-    trials = export_table(trials, join(model_folder, "trials"))
-    ModelFolder(spark, model_folder).save_models(_refit_winners(table, trials, candidates))
-    return trials
+    spark, table = table.sparkSession, settle(table)
+    earlier = table.where(before_month("month_year", min(months)))
 
+    def validate(trial: int) -> DataFrame:
+        models = fit_models(earlier, all_inputs(table), settings=candidates[trial])
+        return month_cases(table, models, *months).withColumn("trial", F.lit(trial))
 
-def _validate(table: DataFrame, month: date, trial: int, settings: ForestSettings) -> DataFrame:
-    earlier = table.where(before_month("month_year", month))
-    models = fit_models(earlier, all_inputs(table), settings=settings)
-    return month_cases(table, models, month).withColumn("trial", F.lit(trial))
+    cases = union_all(map_together(spark, validate, range(len(candidates))).values())
+    trials = export_table(_rank_trials(cases, candidates), join(model_folder, "trials"))
+    ModelFolder(spark, model_folder).save_models(_refit_winners(table, trials, candidates))
+    return trials
 
 
 def _rank_trials(cases: DataFrame, candidates: Sequence[ForestSettings]) -> DataFrame:
@@ -103,8 +97,7 @@ def _refit_winners(
         features = {flow: inputs[flow] for flow in FLOWS if flow.name in won}
         return fit_models(table, features, settings=candidates[trial])
 
-    needed = sorted(set(winner.values()))
-    fits = dict(zip(needed, run_together(table.sparkSession, *(partial(refit, t) for t in needed))))
+    fits = map_together(table.sparkSession, refit, set(winner.values()))
     return {
         flow: FlowModel(
             inputs[flow], {e: fits[winner[flow.name, e]][flow].ensembles[e] for e in ESTIMATES}

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.functions import metrics
+from cashtide.functions.sql_text import string_array
 from cashtide.models.scoring import Models, apply_to_batches, model_inputs
-from cashtide.schema import TOTALS, USER
+from cashtide.schema import TOTALS, USER, Flow
 
 
 def prediction_attributions(table: DataFrame, models: Models) -> DataFrame:
@@ -16,38 +17,38 @@ def prediction_attributions(table: DataFrame, models: Models) -> DataFrame:
     A flow's ``base_value`` and a customer's contributions add up to their estimate.
     """
     inputs, arrays = model_inputs(table, models, USER)
-    per_flow = []
-    for flow, model in models.items():
-        point = model.ensembles["point"]
-        per_flow.append(
-            F.struct(
-                F.lit(flow.name).alias("flow"),
-                F.lit(model.features).cast("array<string>").alias("features"),
-                apply_to_batches(point.shapley_values, arrays[flow]).alias("contributions"),
-                F.lit(point.expected_value).alias("base_value"),
-            )
+
+    def explained(flow: Flow) -> Column:
+        point = models[flow].ensembles["point"]
+        return F.struct(
+            F.lit(flow.name).alias("flow"),
+            F.expr(string_array(models[flow].features)).alias("names"),
+            apply_to_batches(point.shapley_values, arrays[flow]).alias("contributions"),
+            F.lit(point.expected_value).alias("base_value"),
         )
+
     return (
-        inputs.select("user_id", F.inline(F.array(*per_flow)))
+        inputs.select("user_id", F.inline(F.array(*map(explained, models))))
         .selectExpr("*", "posexplode(contributions) AS (position, contribution)")
-        .selectExpr("user_id", "flow", "features[position] AS feature", "contribution", "base_value")
+        .selectExpr("user_id", "flow", "names[position] AS feature", "contribution", "base_value")
     )
 
 
 def stage_errors(table: DataFrame, models: Models) -> DataFrame:
     """Per flow, the point model's error on the table's totals as its trees are added one by one."""
     inputs, arrays = model_inputs(table, models, TOTALS)
-    per_flow = [
-        F.struct(
+
+    def staged(flow: Flow) -> Column:
+        point = models[flow].ensembles["point"]
+        return F.struct(
             F.lit(flow.name).alias("flow"),
             F.col(flow.total).cast("double").alias("target"),
-            apply_to_batches(model.ensembles["point"].staged_predictions, arrays[flow]).alias("all"),
+            apply_to_batches(point.staged_predictions, arrays[flow]).alias("stages"),
         )
-        for flow, model in models.items()
-    ]
+
     return (
-        inputs.select(F.inline(F.array(*per_flow)))
-        .select("flow", "target", F.posexplode("all").alias("position", "pred"))
+        inputs.select(F.inline(F.array(*map(staged, models))))
+        .select("flow", "target", F.posexplode("stages").alias("position", "pred"))
         .groupBy("flow", (F.col("position") + 1).alias("trees_used"))
         .agg(metrics.case_count(), metrics.rmse(), metrics.mae())
     )

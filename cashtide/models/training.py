@@ -11,23 +11,21 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashtide.execution import cached, run_together
+from cashtide.execution import checkpoint, map_together
 from cashtide.functions.statistics import QUANTILE_ACCURACY
 from cashtide.models.scoring import FlowModel, ensemble_estimates, feature_array
 from cashtide.models.trees import Ensemble, Tree
 from cashtide.operators.features import input_columns, select_inputs
 from cashtide.operators.small_tables import collect_small
-from cashtide.schema import ESTIMATES, TOTALS, USER_MONTH, Flow
+from cashtide.schema import ESTIMATES, USER_MONTH, Flow
 
 logger = logging.getLogger(__name__)
 
@@ -53,21 +51,29 @@ class ForestSettings:
     seed: int = 42
 
 
+def settle(table: DataFrame) -> DataFrame:
+    """A table by customer and month, computed once, with each row in a place fixed by its key.
+
+    Fitting reads its rows several times, and Spark ML draws its bootstrap samples by position. On
+    a settled table, or any filter of it, a fit depends on nothing but the set of rows.
+    """
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpoint(table.repartition(partitions, "user_id").sortWithinPartitions(*USER_MONTH))
+
+
 def fit_models(
     table: DataFrame,
     features: Mapping[Flow, Sequence[str]],
     estimates: Sequence[str] = ESTIMATES,
     settings: ForestSettings = ForestSettings(),
 ) -> dict[Flow, FlowModel]:
-    """Learn each given flow's total from its features, on a table by customer and month."""
+    """Learn each given flow's total from its features, on a settled table."""
 
-    def fit(flow: Flow, examples: DataFrame) -> FlowModel:
-        ensembles = _boost(examples, estimates, settings)
+    def fit(flow: Flow) -> FlowModel:
+        ensembles = _boost(_examples(table, flow, features[flow]), estimates, settings)
         return FlowModel(list(features[flow]), {name: ensembles[name] for name in estimates})
 
-    with _examples_by_flow(table, features) as examples:
-        fits = (partial(fit, flow, rows) for flow, rows in examples.items())
-        return dict(zip(examples, run_together(table.sparkSession, *fits), strict=True))
+    return map_together(table.sparkSession, fit, features)
 
 
 def strongest_features(
@@ -78,48 +84,27 @@ def strongest_features(
 ) -> dict[Flow, list[str]]:
     """Per flow, by name, the up to ``limit`` candidates whose splits gain a forest the most."""
 
-    def choose(flow: Flow, examples: DataFrame) -> list[str]:
+    def choose(flow: Flow) -> list[str]:
         names = candidates[flow]
-        if examples.isEmpty():
+        rows = _forest_input(_examples(table, flow, names).withColumnRenamed("target", "point"))
+        if rows.isEmpty():
             return [names[0]]
-        rows = _forest_input(examples.withColumn("point", F.col("target")))
         gain = dict(zip(names, _grow_forest(rows, settings).featureImportances.toArray()))
         best, *others = sorted(names, key=gain.get, reverse=True)[:limit]
         return sorted([best, *(name for name in others if gain[name] > 0)])
 
-    with _examples_by_flow(table, candidates) as examples:
-        choices = (partial(choose, flow, rows) for flow, rows in examples.items())
-        return dict(zip(examples, run_together(table.sparkSession, *choices), strict=True))
+    return map_together(table.sparkSession, choose, candidates)
 
 
-@contextmanager
-def _examples_by_flow(
-    table: DataFrame, features: Mapping[Flow, Sequence[str]]
-) -> Iterator[dict[Flow, DataFrame]]:
-    """Each flow's ``target`` and array of ``inputs``, read from one cached copy of the table.
-
-    Spark ML draws its bootstrap samples by row position. Fixing each row's place by its key makes
-    a fit depend on the set of rows alone, also when a lost partition is recomputed.
-    """
-    used = list(dict.fromkeys(name for names in features.values() for name in names))
-    column_of = dict(zip(used, input_columns(len(used)), strict=True))
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = (
-        select_inputs(table, used, [*USER_MONTH, *TOTALS])
-        .repartition(partitions, "user_id")
-        .sortWithinPartitions(*USER_MONTH)
+def _examples(table: DataFrame, flow: Flow, features: Sequence[str]) -> DataFrame:
+    """The flow's ``target``, with the features as array ``inputs`` and as vector ``features``."""
+    inputs = input_columns(len(features))
+    filled = feature_array([f"coalesce({name}, {_MISSING})" for name in inputs])
+    return select_inputs(table, features, [flow.total]).select(
+        F.col(flow.total).cast("double").alias("target"),
+        feature_array(inputs).alias("inputs"),
+        array_to_vector(filled).alias("features"),
     )
-    with cached(placed):
-        yield {
-            flow: placed.select(
-                F.col(flow.total).cast("double").alias("target"),
-                feature_array([column_of[name] for name in names]).alias("inputs"),
-                array_to_vector(
-                    feature_array([f"coalesce({column_of[name]}, {_MISSING})" for name in names])
-                ).alias("features"),
-            )
-            for flow, names in features.items()
-        }
 
 
 def _boost(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cashtide.functions.money import money_sum
 from cashtide.operators.flows import Directions, belongs_to
-from cashtide.schema import AMOUNT, BOOKING_COLUMNS, INFLOW, OUTFLOW
+from cashtide.schema import AMOUNT, BOOKING_COLUMNS, FLOWS
 
 MISSING_FLAGS = {
     "no_user": "user_id",
@@ -26,7 +26,7 @@ def missing_patterns(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy(*flags).agg(
         F.count("*").alias("row_count"),
         (F.count("*") / transactions.count()).alias("share"),
-        money_sum(AMOUNT).alias("amount_sum"),
+        money_sum().alias("amount_sum"),
     )
 
 
@@ -51,10 +51,11 @@ def unknown_codes(
     ``problem`` is ``unknown_type``, ``no_direction`` or ``unknown_mcc``; a row can have two.
     """
     code, group = F.col("transaction_type"), F.col("mcc_group")
+    has_direction = F.expr(" OR ".join(belongs_to(flow, directions) for flow in FLOWS))
     type_problem = (
         F.when(code.isNull(), None)
         .when(~code.isin(list(directions)), "unknown_type")
-        .when(~belongs_to(INFLOW, directions) & ~belongs_to(OUTFLOW, directions), "no_direction")
+        .when(~has_direction, "no_direction")
     )
     group_problem = F.when(group.isNotNull() & ~group.isin(list(mcc_groups)), "unknown_mcc")
     findings = F.array(
@@ -69,7 +70,7 @@ def unknown_codes(
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("user_id").alias("users"),
-            money_sum(AMOUNT).alias("amount_sum"),
+            money_sum().alias("amount_sum"),
             F.min("transaction_date").alias("first_date"),
         )
     )

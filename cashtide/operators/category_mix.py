@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashtide.functions.money import money_sum
+from cashtide.functions.sql_text import is_one_of, string_array
 from cashtide.operators.features import NO_MCC
 from cashtide.operators.flows import user_rows
-from cashtide.schema import AMOUNT
 
 
 def type_mix(transactions: DataFrame, types: Iterable[str]) -> DataFrame:
@@ -31,13 +31,13 @@ def _mix(transactions: DataFrame, code: Column, known: list[str]) -> DataFrame:
     per_code = (
         user_rows(transactions)
         .groupBy("user_id", code.alias("code"))
-        .agg(F.count("*").alias("n"), money_sum(AMOUNT).alias("amount"))
+        .agg(F.count("*").alias("n"), money_sum().alias("amount"))
     )
     in_order = Window.partitionBy("user_id").orderBy("code")
     customer = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     volume = F.sum(F.when(F.isnotnull("code"), F.col("amount"))).over(customer)
-    used = F.collect_set(F.when(F.col("code").isin(known), F.col("code"))).over(customer)
-    unused = F.array_except(F.lit(known).cast("array<string>"), used)
+    used = F.collect_set(F.when(F.expr(is_one_of("code", known)), F.col("code"))).over(customer)
+    unused = F.array_except(F.expr(string_array(known)), used)
 
     # A customer's first row brings the unused codes along, so no grid of all pairs is joined.
     brought = F.when(F.row_number().over(in_order) == 1, unused).otherwise(F.array())

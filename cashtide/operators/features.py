@@ -12,11 +12,12 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.functions.money import money_sum
 from cashtide.functions.months import before_month, in_month
+from cashtide.functions.sql_text import string_array
 from cashtide.operators import history
 from cashtide.operators.flows import (
     Directions,
@@ -76,7 +77,7 @@ def category_cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Cells hold all that features and flow totals depend on, and those of two inputs add up.
     """
     return rows.groupBy(*keys, *CELL_CODES).agg(
-        F.count("*").alias("row_count"), money_sum(AMOUNT).alias(AMOUNT)
+        F.count("*").alias("row_count"), money_sum().alias(AMOUNT)
     )
 
 
@@ -111,7 +112,7 @@ def features_from_cells(
     names = vocabulary.category_features
     return (
         _code_totals(cells, keys)
-        .withColumns({"slot": _slot(vocabulary), "volume": F.col(AMOUNT).cast("double")})
+        .selectExpr("*", f"{_slot(vocabulary)} AS slot", f"double({AMOUNT}) AS volume")
         .groupBy(*keys)
         .agg(*map(F.expr, aggregates), *flow_sums(directions or {}))
         .selectExpr(*keys, *(formulas[name] for name in names), *TOTALS, "row_count")
@@ -137,16 +138,13 @@ def _code_totals(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _slot(vocabulary: Vocabulary) -> Column:
-    """The position of a row's code in ``vocabulary.stems``, from 1; 0 or null if it has none."""
-    types, groups = vocabulary.types, vocabulary.mcc_groups
-    of_type = F.array_position(F.lit(list(types)).cast("array<string>"), F.col("transaction_type"))
-    of_group = F.array_position(F.lit(list(groups)).cast("array<int>"), F.col("mcc_group"))
-    return (
-        F.when(F.col("is_type"), of_type)
-        .when(F.isnull("mcc_group"), len(vocabulary.stems))
-        .when(of_group > 0, of_group + len(types))
-    )
+def _slot(vocabulary: Vocabulary) -> str:
+    """SQL for the position of a row's code in ``vocabulary.stems``, from 1; else 0 or null."""
+    groups = f"CAST(array({', '.join(map(str, vocabulary.mcc_groups))}) AS ARRAY<INT>)"
+    return f"""
+        CASE WHEN is_type THEN array_position({string_array(vocabulary.types)}, transaction_type)
+             WHEN mcc_group IS NULL THEN {len(vocabulary.stems)}
+             ELSE {len(vocabulary.types)} + nullif(array_position({groups}, mcc_group), 0) END"""
 
 
 def _category_features(rows: DataFrame, keys: Sequence[str], vocabulary: Vocabulary) -> DataFrame:

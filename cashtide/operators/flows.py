@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cashtide.functions.money import money_sum
 from cashtide.functions.months import month_of
+from cashtide.functions.sql_text import is_one_of, string_array
 from cashtide.schema import AMOUNT, FLOWS, USER, USER_MONTH, Flow
 
 # The type dictionary: each code with its direction. Loading checks its size, so it can be
@@ -16,29 +17,27 @@ from cashtide.schema import AMOUNT, FLOWS, USER, USER_MONTH, Flow
 Directions = Mapping[str, str | None]
 
 
-def belongs_to(flow: Flow, directions: Directions) -> Column:
-    """Whether a row's type has exactly the direction of the flow."""
-    codes = [code for code, direction in directions.items() if direction == flow.direction]
-    return F.col("transaction_type").isin(codes)
+def belongs_to(flow: Flow, directions: Directions) -> str:
+    """The SQL condition that a row's type has exactly the direction of the flow."""
+    codes = (code for code, direction in directions.items() if direction == flow.direction)
+    return is_one_of("transaction_type", codes)
 
 
-def flow_amount(flow: Flow, directions: Directions) -> Column:
-    """A row's amount if it belongs to the flow, else null."""
-    return F.when(belongs_to(flow, directions), F.col(AMOUNT))
+def flow_sums(directions: Directions, where: str = "true", prefix: str = "") -> list[Column]:
+    """The aggregates ``in_flow_sum`` and ``out_flow_sum`` of the rows that meet a SQL condition.
 
-
-def flow_sums(directions: Directions) -> list[Column]:
-    """The aggregates ``in_flow_sum`` and ``out_flow_sum``; signs are kept."""
-    return [money_sum(flow_amount(flow, directions)).alias(flow.total) for flow in FLOWS]
+    Signs are kept, and outflow is not negated.
+    """
+    return [
+        money_sum(f"{belongs_to(flow, directions)} AND ({where})").alias(prefix + flow.total)
+        for flow in FLOWS
+    ]
 
 
 def attach_direction(transactions: DataFrame, directions: Directions) -> DataFrame:
     """Add the dictionary's ``direction`` of each row's type; null for an unknown type."""
-    lookup = F.map_from_arrays(
-        F.lit(list(directions)).cast("array<string>"),
-        F.lit(list(directions.values())).cast("array<string>"),
-    )
-    return transactions.withColumn("direction", F.try_element_at(lookup, "transaction_type"))
+    lookup = f"map_from_arrays({string_array(directions)}, {string_array(directions.values())})"
+    return transactions.withColumn("direction", F.expr(f"{lookup}[transaction_type]"))
 
 
 def split_flows(transactions: DataFrame) -> DataFrame:

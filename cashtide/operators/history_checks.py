@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashtide.functions import metrics
-from cashtide.functions.money import money_mean, money_sum
-from cashtide.operators.flows import Directions, flow_amount, flow_sums, user_month_rows
+from cashtide.functions.money import money_mean
+from cashtide.operators.flows import Directions, flow_sums, user_month_rows
 from cashtide.operators.history import (
     TRAILING_MONTHS,
     earlier_months,
@@ -26,6 +26,8 @@ BASELINES = {"last_month": 1, "trailing_five": TRAILING_MONTHS, "all_history": N
 # Averages that move by no more than this are not worth restating.
 RESTATEMENT_TOLERANCE = 1e-4
 
+_OLD = "old_"
+
 
 def baseline_accuracy(monthly: DataFrame) -> DataFrame:
     """Per flow and baseline, the error of estimating a month from history alone."""
@@ -82,26 +84,23 @@ def restate_late_history(
     ``status`` says whether the month was ``added``, its ``totals`` moved, or only its ``history``
     did. One scan yields both versions side by side, so they need not be joined.
     """
-    was_loaded = F.col("loaded_on") <= F.lit(cut_off)
     both = (
         user_month_rows(transactions)
+        .withColumn("was_loaded", F.col("loaded_on") <= F.lit(cut_off))
         .groupBy(*USER_MONTH)
         .agg(
+            F.bool_or("was_loaded").alias("existed"),
             *flow_sums(directions),
-            F.bool_or(was_loaded).alias("existed"),
-            *(
-                money_sum(F.when(was_loaded, flow_amount(flow, directions))).alias(_old(flow.total))
-                for flow in FLOWS
-            ),
+            *flow_sums(directions, where="was_loaded", prefix=_OLD),
         )
     )
     old_series = Window.partitionBy("user_id", "existed").orderBy("month_year")
     old_frame = earlier_months(TRAILING_MONTHS, old_series)
     versions = trailing_flow_average(both).withColumns(
-        {_old(flow.history): money_mean(_old(flow.total), old_frame) for flow in FLOWS}
+        {_OLD + flow.history: money_mean(_OLD + flow.total, old_frame) for flow in FLOWS}
     )
 
-    totals_moved = (F.col(total) != F.col(_old(total)) for total in TOTALS)
+    totals_moved = (F.col(total) != F.col(_OLD + total) for total in TOTALS)
     history_moved = (_average_moved(flow.history) for flow in FLOWS)
     status = (
         F.when(~F.col("existed"), "added")
@@ -112,10 +111,6 @@ def restate_late_history(
     return restated.where(F.isnotnull("status"))
 
 
-def _old(column: str) -> str:
-    return f"old_{column}"
-
-
 def _average_moved(column: str) -> Column:
-    new, old = F.col(column), F.col(_old(column))
+    new, old = F.col(column), F.col(_OLD + column)
     return (new.isNull() != old.isNull()) | (F.abs(new - old) > RESTATEMENT_TOLERANCE)

@@ -60,19 +60,19 @@ def parse_lines(lines: DataFrame, file_name: Column) -> ParsedLines:
     """
     layouts = _layouts(lines).withColumn("file_name", file_name)
     laid_out = join_lookup(lines.where("raw_line != ''"), layouts, ["source"], "left")
-    fields = {name: F.try_element_at("fields", f"{name}_at") for name in BOOKING_COLUMNS}
+    texts = [unquote(f"get(fields, {name}_at)") + f" AS {name}_text" for name in BOOKING_COLUMNS]
     values = (
-        laid_out.withColumn("fields", split_fields(F.col("raw_line")))
-        .withColumns({name: unquote(field) for name, field in fields.items()})
-        .withColumns({f"{name}_text": null_if_missing(F.col(name)) for name in BOOKING_COLUMNS})
-        .withColumns(
-            {name: form.read(F.col(f"{name}_text")) for name, form in FIELD_FORMATS.items()}
-            | {"transaction_type": F.col("transaction_type_text")}
+        laid_out.selectExpr("*", f"{split_fields('raw_line')} AS fields")
+        .selectExpr("*", *texts)
+        .selectExpr(
+            "*",
+            f"{null_if_missing('transaction_type_text')} AS transaction_type",
+            *(f"{form.read(f'{name}_text')} AS {name}" for name, form in FIELD_FORMATS.items()),
         )
     )
 
     faults = " ".join(
-        f"WHEN {name}_text IS NOT NULL AND {name} IS NULL THEN '{form.fault}'"
+        f"WHEN {name} IS NULL AND {null_if_missing(f'{name}_text')} IS NOT NULL THEN '{form.fault}'"
         for name, form in FIELD_FORMATS.items()
     )
     reason = (
@@ -106,17 +106,17 @@ def _layouts(lines: DataFrame) -> DataFrame:
 
     ``field_count`` is null unless the header names all five columns.
     """
-    names = F.transform(split_fields(F.col("header")), unquote)
+    names = f"transform({split_fields('header')}, field -> {unquote('field')}) AS names"
     positions = {f"{name}_at": f"array_position(names, '{name}')" for name in BOOKING_COLUMNS}
     return (
         lines.where("position IS NOT NULL")
         .groupBy("source")
         .agg(F.min_by("raw_line", "position").alias("header"))
-        .withColumn("names", names)
+        .selectExpr("*", names)
         .selectExpr(
             "source",
             "sha2(header, 256) AS header_digest",
             f"if(least({', '.join(positions.values())}) > 0, size(names), NULL) AS field_count",
-            *(f"int(nullif({position}, 0)) AS {name}" for name, position in positions.items()),
+            *(f"int({position} - 1) AS {name}" for name, position in positions.items()),
         )
     )

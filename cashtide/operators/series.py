@@ -37,8 +37,9 @@ def customer_segment_trend(monthly: DataFrame) -> DataFrame:
     """Per month, the number of new and of returning customers, with mean and median totals."""
     keys = ["month_year", "segment"]
     totals = monthly.withColumn("segment", segment(F.row_number().over(month_series()) == 1))
+    stacked = totals.unpivot(keys, TOTALS, "total", "value")
     per_flow = (
-        ranks.ranked_values(totals.unpivot(keys, TOTALS, "total", "value"), [*keys, "total"], "value")
+        ranks.ranked_values(stacked, [*keys, "total"], "value")
         .groupBy(*keys, "total")
         .agg(
             F.sum("n").alias("users"),

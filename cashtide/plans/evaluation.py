@@ -11,7 +11,7 @@ from cashtide.sources.warehouse import Warehouse
 
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the predictions as CSV, write the report of what is read back, and return its metrics."""
+    """Save the predictions as CSV, report on what is read back, and return the metrics."""
     folder = scratch_folder(spark, "evaluation")
     saved = reporting.write_predictions(Warehouse(spark, data_dir).past_predictions, folder)
     return reporting.write_report(saved, folder)

@@ -42,12 +42,19 @@ def monthly_features(
     return features.monthly_features(Warehouse(spark, data_dir).transactions, vocabulary)
 
 
+def build_training_table(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
+    """The training table as a plan, for queries that go on from it without writing it."""
+    data = Warehouse(spark, data_dir)
+    return features.training_table(data.transactions, vocabulary, data.directions)
+
+
 def training_table(
     spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
 ) -> DataFrame:
     """Monthly features, totals and trailing averages, as written for the training jobs."""
-    data = Warehouse(spark, data_dir)
-    table = features.training_table(data.transactions, vocabulary, data.directions)
+    table = build_training_table(spark, data_dir, vocabulary)
     return write_table(table, scratch_folder(spark, "training-table"))
 
 

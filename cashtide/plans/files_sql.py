@@ -8,7 +8,7 @@ from cashtide.schema import BOOKING_COLUMNS
 _BOOKING = ", ".join(BOOKING_COLUMNS)
 _FIELD_AND_COMMA = '("(?:[^"]|"")*"|[^",]*),'
 _TEXTS = ", ".join(
-    f"nullif(nullif(nullif(l.fields[list_position(h.fields, '{name}')], ''), 'NA'), 'NaN') AS {text}"
+    f"nullif(nullif(nullif(l.fields[list_position(h.fields, '{name}')], ''), 'NA'), 'NaN') {text}"
     for name, text in zip(BOOKING_COLUMNS, ("u", "d", "transaction_type", "g", "a"), strict=True)
 )
 

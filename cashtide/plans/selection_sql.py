@@ -1,4 +1,4 @@
-"""The results of the feature-judging queries in DuckDB's SQL."""
+"""The results of the feature-selection queries in DuckDB's SQL."""
 
 from cashtide.plans.features_sql import MONTHLY_FEATURES, TRAINING_TABLE
 from cashtide.plans.settings import VOCABULARY
@@ -70,7 +70,8 @@ def _pruning(protected: list[str]) -> str:
         UNION ALL
         SELECT visit + 1, losers || beaten, winners || [winner FOR loser IN beaten]
         FROM (
-            SELECT *, [n FOR n IN rivals IF n != winner AND n NOT IN {protected}::VARCHAR[]] AS beaten
+            SELECT *,
+                [n FOR n IN rivals IF n != winner AND n NOT IN {protected}::VARCHAR[]] AS beaten
             FROM (
                 SELECT visit, losers, winners, list(name) AS rivals,
                        arg_min(name, place) FILTER (score >= best - 1e-12) AS winner

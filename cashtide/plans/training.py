@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cashtide.execution import scratch_folder
 from cashtide.jobs import backtesting, preparation, training, tuning
 from cashtide.jobs.scoring import score_transactions
+from cashtide.operators.features import training_table
 from cashtide.operators.line_parsing import parse_numbered_lines
 from cashtide.plans import settings
-from cashtide.plans.features import training_table
+from cashtide.plans.features import build_training_table
 from cashtide.sources.warehouse import Warehouse
 
 
@@ -26,7 +27,7 @@ def prepare_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_flow_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model folder on the whole history, and score the waiting files with it."""
     data = Warehouse(spark, data_dir)
-    table = training_table(spark, data_dir, data.dictionaries.vocabulary)
+    table = training_table(data.transactions, data.dictionaries.vocabulary, data.directions)
     assets = training.train_model_folder(table, data.dictionaries, scratch_folder(spark, "model"))
     return score_transactions(parse_numbered_lines(data.inbox_lines).accepted, assets)
 
@@ -35,7 +36,7 @@ def fit_point_models(
     spark: SparkSession, data_dir: str, month: date = settings.SCORING_MONTH
 ) -> DataFrame:
     """Central estimates of a held-out month's flows, beside the actual totals."""
-    table, folder = training_table(spark, data_dir), scratch_folder(spark, "model")
+    table, folder = build_training_table(spark, data_dir), scratch_folder(spark, "model")
     cases = training.fit_and_hold_out(table, month, ["point"], folder)
     return cases.select("user_id", "flow", "is_new_customer", "target", "pred")
 
@@ -44,7 +45,7 @@ def fit_quantile_models(
     spark: SparkSession, data_dir: str, month: date = settings.SCORING_MONTH
 ) -> DataFrame:
     """Lower and upper bounds of a held-out month's flows, beside the actual totals."""
-    table, folder = training_table(spark, data_dir), scratch_folder(spark, "model")
+    table, folder = build_training_table(spark, data_dir), scratch_folder(spark, "model")
     cases = training.fit_and_hold_out(table, month, ["lo", "hi"], folder)
     return cases.select("user_id", "flow", "is_new_customer", "target", "pred_lo", "pred_hi")
 
@@ -53,8 +54,8 @@ def select_flow_features(
     spark: SparkSession, data_dir: str, month: date = settings.SCORING_MONTH, limit: int = 10
 ) -> DataFrame:
     """A short feature list per flow, and a held-out month's estimates from it alone."""
-    table, folder = training_table(spark, data_dir), scratch_folder(spark, "model")
-    cases = training.select_and_hold_out(table, month, limit, folder)
+    table, folder = build_training_table(spark, data_dir), scratch_folder(spark, "model")
+    cases = training.fit_and_hold_out(table, month, ["point"], folder, max_features=limit)
     return cases.select("user_id", "flow", "feature_names", "target", "pred")
 
 
@@ -62,7 +63,7 @@ def tune_flow_models(
     spark: SparkSession, data_dir: str, months: Sequence[date] = settings.VALIDATION_MONTHS
 ) -> DataFrame:
     """The validation loss of each candidate setting per flow and estimate; the best are saved."""
-    table = training_table(spark, data_dir)
+    table = build_training_table(spark, data_dir)
     return tuning.tune_models(table, months, scratch_folder(spark, "model"))
 
 
@@ -70,7 +71,7 @@ def rolling_retrain_backtest(
     spark: SparkSession, data_dir: str, months: Sequence[date] = settings.RETRAINING_MONTHS
 ) -> DataFrame:
     """The estimates that retraining before each of the months would have given."""
-    table = training_table(spark, data_dir)
+    table = build_training_table(spark, data_dir)
     cases = backtesting.backtest_retraining(table, months, scratch_folder(spark, "backtest"))
     return cases.select("user_id", "month_year", "flow", "training_rows", "target", "pred")
 
@@ -79,5 +80,5 @@ def forecast_next_month(
     spark: SparkSession, data_dir: str, month: date = settings.FORECAST_FROM_MONTH
 ) -> DataFrame:
     """Forecasts for the customers of a month of their flows in the next, beside the outcome."""
-    table = training.next_month_table(training_table(spark, data_dir))
-    return training.forecast(table, month).select("user_id", "flow", "target", "pred")
+    cases = training.forecast_next_month(build_training_table(spark, data_dir), month)
+    return cases.select("user_id", "flow", "target", "pred")

@@ -21,11 +21,9 @@ def write_csv(
     rows: DataFrame, folder: str, partition_by: Sequence[str] = (), keep_others: bool = False
 ) -> None:
     """Replace the folder's table. With ``keep_others``, partitions without new rows stay."""
-    (
-        rows.write.options(**_DIALECT, partitionOverwriteMode="dynamic" if keep_others else "static")
-        .partitionBy(*partition_by)
-        .csv(folder, mode="overwrite")
-    )
+    scope = "dynamic" if keep_others else "static"
+    writer = rows.write.options(**_DIALECT, partitionOverwriteMode=scope)
+    writer.partitionBy(*partition_by).csv(folder, mode="overwrite")
 
 
 def read_csv(

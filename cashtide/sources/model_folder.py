@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cashtide.models.scoring import FlowModel, Models, model_features
@@ -43,19 +42,19 @@ class ScoringAssets:
 
     def describe(self) -> DataFrame:
         """An inventory: each code and feature with its position, and the sizes of the rest."""
-        entries = []
-        for asset, dictionary in (
-            ("type", self.dictionaries.directions),
-            ("mcc_group", self.dictionaries.mcc_groups),
-        ):
-            entries += [(asset, str(code), dictionary[code], at) for at, code in enumerate(dictionary)]
+        codes = {"type": self.dictionaries.directions, "mcc_group": self.dictionaries.mcc_groups}
+        entries = [
+            (asset, str(code), detail, position)
+            for asset, dictionary in codes.items()
+            for position, (code, detail) in enumerate(dictionary.items())
+        ]
         for flow, model in self.models.items():
             for position, name in enumerate(model.features):
                 entries.append((f"{flow.name}_features", name, None, position))
             for estimate, ensemble in model.ensembles.items():
                 entries.append(("model", f"{flow.name}_{estimate}", None, len(ensemble.trees)))
         columns = "asset string, entry string, detail string, number bigint"
-        users = self.lookup.select(F.lit("lookup"), F.lit("returning_users"), F.lit(None), F.count("*"))
+        users = self.lookup.selectExpr("'lookup'", "'returning_users'", "NULL", "count(*)")
         return literal_table(self.lookup.sparkSession, entries, columns).union(users)
 
 

@@ -51,8 +51,8 @@ def write_transaction_files(
 ) -> None:
     """Restore a table of ``file_name``, ``line_no`` and ``raw_line`` as deliveries in a new folder.
 
-    No task writes more than one piece's lines of a delivery in a row, and every piece starts with
-    the header. A delivery that lacks line 1 starts with an empty line.
+    A large delivery becomes many pieces, so that many tasks write it. Every piece starts with the
+    delivery's line 1, or with an empty line if the table lacks that.
     """
     numbered = lines.selectExpr("*", f"(line_no - 1) DIV {lines_per_piece:d} AS number")
     headers = (

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cashtide import schema
+from cashtide.execution import run_together
 from cashtide.models.scoring import FlowModel
 from cashtide.models.trees import Ensemble, Tree
 from cashtide.operators.flows import monthly_targets
@@ -75,10 +76,11 @@ class Warehouse:
         """Each merchant category with its explanation."""
         return load_dictionary(self.table("mcc_groups"), "mcc_group", "explanation")
 
-    @property
+    @cached_property
     def dictionaries(self) -> Dictionaries:
         """Both dictionaries."""
-        return Dictionaries(self.directions, self.mcc_groups)
+        both = run_together(self.spark, lambda: self.directions, lambda: self.mcc_groups)
+        return Dictionaries(*both)
 
     @cached_property
     def feature_lists(self) -> dict[str, list[str]]:
@@ -89,21 +91,26 @@ class Warehouse:
     @cached_property
     def models(self) -> dict[Flow, FlowModel]:
         """The six deployed models; ``LookupError`` if one has no trees or no feature list."""
+        feature_lists, rows = run_together(
+            self.spark,
+            lambda: self.feature_lists,
+            lambda: collect_small(self.table("model_trees"), "model_trees", MAX_TREES),
+        )
         trees: dict[tuple[str, str], list[Tree]] = {}
-        for row in sorted(collect_small(self.table("model_trees"), "model_trees", MAX_TREES)):
+        for row in sorted(rows, key=lambda row: row.tree_id):
             tree = Tree(*(row[field.name] for field in fields(Tree)))
             trees.setdefault((row.flow, row.estimate), []).append(tree)
         missing = [
             f"{flow.name}_{estimate}"
             for flow in FLOWS
             for estimate in ESTIMATES
-            if (flow.name, estimate) not in trees or flow.name not in self.feature_lists
+            if (flow.name, estimate) not in trees or flow.name not in feature_lists
         ]
         if missing:
             raise LookupError(f"models that are not deployed: {', '.join(missing)}")
         return {
             flow: FlowModel(
-                self.feature_lists[flow.name],
+                feature_lists[flow.name],
                 {estimate: Ensemble(trees[flow.name, estimate]) for estimate in ESTIMATES},
             )
             for flow in FLOWS

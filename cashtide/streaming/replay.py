@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 
 from cashtide.sources.filesystem import count_files
 
+MIN_FILES_PER_BATCH = 4
+
 
 def replay(rows: DataFrame, folder: str, batches: int) -> DataFrame:
     """The rows as a stream of about that many batches, read from files in a new folder.
 
     A file stream cannot split a file between batches, so the rows are first written, without a
-    shuffle, as files small enough to give every batch work for several cores.
+    shuffle, as files that are small enough.
     """
     spark = rows.sparkSession
-    files = batches * spark.sparkContext.defaultParallelism
-    rows_per_file = max(math.ceil(rows.count() / files), 1)
+    rows_per_file = max(math.ceil(rows.count() / (batches * MIN_FILES_PER_BATCH)), 1)
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     written = count_files(spark, folder, "*.parquet")
     reader = spark.readStream.schema(rows.schema)

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cashtide.execution import cached, run_together
-from cashtide.functions.money import money_sum
+from cashtide.execution import run_together
 from cashtide.operators.flows import (
     Directions,
-    flow_amount,
+    flow_sums,
     has_user_and_date,
     monthly_targets,
     user_month_rows,
@@ -80,21 +79,19 @@ class MonthCloseJob(StreamJob):
         self._directions, self._grace_days = directions, grace_days
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        is_late = F.datediff("loaded_on", F.last_day("transaction_date")) > self._grace_days
-        on_time = {flow: F.when(~is_late, flow_amount(flow, self._directions)) for flow in FLOWS}
+        is_late = f"datediff(loaded_on, last_day(transaction_date)) > {self._grace_days:d}"
         totals = (
             user_month_rows(batch)
             .groupBy(*USER_MONTH)
             .agg(
-                *(money_sum(on_time[flow]).alias(flow.total) for flow in FLOWS),
-                F.count_if(~is_late).alias("on_time_rows"),
-                F.count_if(is_late).alias("late_rows"),
+                *flow_sums(self._directions, where=f"NOT {is_late}"),
+                F.expr(f"count_if(NOT {is_late}) AS on_time_rows"),
+                F.expr(f"count_if({is_late}) AS late_rows"),
             )
         )
-        with cached(batch):
-            run_together(
-                self.spark,
-                lambda: self.table.upsert(label, totals),
-                lambda: self.late_rows.append(label, batch.where(has_user_and_date() & is_late)),
-                lambda: self.quarantine.append(label, batch.where(~has_user_and_date())),
-            )
+        run_together(
+            self.spark,
+            lambda: self.table.upsert(label, totals),
+            lambda: self.late_rows.append(label, batch.where(has_user_and_date()).where(is_late)),
+            lambda: self.quarantine.append(label, batch.where(~has_user_and_date())),
+        )

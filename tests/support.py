@@ -73,8 +73,8 @@ def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
         table = zip(*(column.to_pylist() for column in table.columns), strict=True)
 
     def order(row: tuple) -> tuple:
-        exact = [str(value) for value in row if not isinstance(value, float | None)]
-        return exact, [(value is None, value or 0.0) for value in row if _is_inexact(value)], str(row)
+        exact = [(at, str(value)) for at, value in enumerate(row) if not _is_inexact(value)]
+        return exact, [(value is None, value or 0.0) for value in row if _is_inexact(value)]
 
     return sorted(map(tuple, table), key=order)
 

@@ -106,11 +106,12 @@ def _awkward_transactions(chance: random.Random) -> list[tuple]:
     rows = []
     for _ in range(1500):
         booked = date(2015, 9, 1) + timedelta(days=chance.randrange(365))
+        code = chance.choice(["pos", "pos", "wag", "rfd", "hld", chance.choice(ODD_TYPES)])
         rows.append(
             (
                 sometimes(chance.choice([1, chance.randrange(2, 30), chance.randrange(-40, 40)])),
                 sometimes(booked),
-                sometimes(chance.choice(["pos", "pos", "wag", "rfd", "hld", chance.choice(ODD_TYPES)])),
+                sometimes(code),
                 chance.choice([None, 1, 2, 10, 99, -1, 0]),
                 sometimes(money(chance.choice([0, 5, chance.randrange(-9000, 200000) / 100]))),
                 chance.choice([None, *ODD_MEMOS]),
@@ -142,9 +143,10 @@ def _awkward_predictions(chance: random.Random) -> list[tuple]:
     def total():
         return money(chance.choice([0, 0, -100, 200, chance.randrange(-500, 90000) / 100]))
 
-    runs = [(2, datetime(2015, 3, 2)), (3, datetime(2015, 4, 2)), (2, datetime(2015, 4, 2, 0, 0, 0, 1))]
+    march, april = datetime(2015, 3, 2, tzinfo=UTC), datetime(2015, 4, 2, tzinfo=UTC)
+    runs = [(2, march), (3, april), (2, april + timedelta(microseconds=1))]
     rows = [
-        (user, date(2015, month, 1), at.replace(tzinfo=UTC), user % 7 == 0)
+        (user, date(2015, month, 1), at, user % 7 == 0)
         + (*estimates(), *estimates(), total(), total())
         for month, at in runs
         for user in chance.sample(range(90), 60)
