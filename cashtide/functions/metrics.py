@@ -16,6 +16,11 @@ def bound_size() -> Column:
     return F.col("pred_hi") - F.col("pred_lo")
 
 
+def miss() -> Column:
+    """How far a case's target lies outside its two bounds; at most 0 if they cover it."""
+    return F.greatest(F.col("pred_lo") - F.col("target"), F.col("target") - F.col("pred_hi"))
+
+
 def case_count() -> Column:
     """The number of cases."""
     return F.count("*").alias("n")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 UNDATED = "undated"
 
+# SQL for how many days after the end of its month a transaction reached the warehouse.
+DAYS_AFTER_MONTH_END = "datediff(loaded_on, last_day(transaction_date))"
+
 
 def month_of(day: Column | str) -> Column:
     """The first day of the month of a date or timestamp."""

@@ -9,13 +9,13 @@ from posixpath import join
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashtide.execution import map_together
+from cashtide.execution import checkpoint, map_together, run_together
 from cashtide.functions.months import before_month
 from cashtide.jobs.training import all_inputs, month_cases
 from cashtide.models.scoring import Models, predict_flows
 from cashtide.models.training import fit_models, settle
 from cashtide.operators.evaluation import accuracy, to_cases
-from cashtide.operators.features import training_table
+from cashtide.operators.features import scoring_table, training_table
 from cashtide.operators.profiling import union_all
 from cashtide.schema import TOTALS, USER_MONTH
 from cashtide.sources.csv_tables import write_csv
@@ -54,3 +54,26 @@ def backtest_retraining(table: DataFrame, months: Sequence[date], output_folder:
     cases = write_table(union_all(per_month), join(output_folder, "cases"))
     write_csv(accuracy(cases, by=["month_year"]), join(output_folder, "accuracy"))
     return cases
+
+
+def challenge_models(
+    transactions: DataFrame, dictionaries: Dictionaries, deployed: Models, month: date
+) -> DataFrame:
+    """One month's accuracy of the ``deployed`` models and of ``retrained`` ones, side by side.
+
+    The retrained models learn from the months before. Both read the month as scoring would.
+    """
+    codes = (dictionaries.vocabulary, dictionaries.directions)
+    history = transactions.where(before_month("transaction_date", month))
+    earlier, current = run_together(
+        transactions.sparkSession,
+        lambda: settle(training_table(history, *codes)),
+        lambda: checkpoint(scoring_table(transactions, month, *codes)),
+    )
+    rivals = {"deployed": deployed, "retrained": fit_models(earlier, all_inputs(earlier))}
+    keep = ["is_new_customer", *TOTALS]
+    scored = union_all(
+        predict_flows(current, models, keep).withColumn("models", F.lit(name))
+        for name, models in rivals.items()
+    )
+    return accuracy(to_cases(scored), by=["models"])

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cashtide.execution import cached
 from cashtide.functions.months import month_label, month_of
 from cashtide.operators.flows import Directions, flow_sums, user_month_rows
-from cashtide.operators.small_tables import collect_small
 from cashtide.schema import MONTHLY_TOTALS, USER_MONTH, struct
 from cashtide.sources.keyed_table import KeyedTable, add_up
 
@@ -38,9 +36,6 @@ def merge_loads(transactions: DataFrame, directions: Directions, folder: str) ->
             F.max("loaded_on").alias("last_loaded_on"),
         )
         .withColumn("load", month_label("load"))
-        .sortWithinPartitions("load")
     )
-    with cached(totals):
-        for (load,) in sorted(collect_small(totals.select("load").distinct(), "loads")):
-            table.upsert(f"load-{load}", totals.where(F.col("load") == load).drop("load"))
+    table.upsert_each(totals, "load")
     return table.read()

@@ -6,11 +6,12 @@ from posixpath import join
 
 from pyspark.sql import DataFrame
 
-from cashtide.execution import cached, run_together
+from cashtide.execution import cached, case_sensitive, run_together
 from cashtide.functions.sql_text import string_array
 from cashtide.operators.correlation import DUPLICATE_THRESHOLD, Strengths, redundant_columns
-from cashtide.operators.features import training_table, value_columns
+from cashtide.operators.features import training_table
 from cashtide.operators.history import returning_user_lookup
+from cashtide.operators.inputs import value_columns
 from cashtide.schema import OUTFLOW, TOTALS, USER_MONTH
 from cashtide.sources.csv_tables import export_table
 from cashtide.sources.dictionaries import Dictionaries
@@ -32,7 +33,7 @@ def prepare_training(
     assets = ModelFolder(spark, join(output_folder, "model"))
     assets.save_dictionaries(dictionaries)
     table = training_table(transactions, dictionaries.vocabulary, dictionaries.directions)
-    with cached(table):
+    with cached(table), case_sensitive(spark):
         strengths = Strengths.of(table, value_columns(table))
         pruned = table.drop(*redundant_columns(strengths, OUTFLOW.total, threshold, TOTALS))
         written, _ = run_together(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashtide.operators.small_tables import collect_small
 from cashtide.operators.versions import latest_per_key
 from cashtide.schema import PAST_PREDICTIONS, TOTALS, USER, struct
 from cashtide.sources.keyed_table import KeyedTable, keep_latest
@@ -24,8 +23,6 @@ def serving_table(spark: SparkSession, folder: str) -> KeyedTable:
 def publish_runs(predictions: DataFrame, folder: str) -> DataFrame:
     """Upsert each run (the rows of one ``scored_at``) that is new, and return the serving table."""
     table = serving_table(predictions.sparkSession, folder)
-    times = predictions.select(F.unix_micros("scored_at")).distinct()
-    for (micros,) in sorted(collect_small(times, "scoring runs")):
-        run = predictions.where(F.col("scored_at") == F.timestamp_micros(F.lit(micros)))
-        table.upsert(f"run-{micros}", latest_per_key(run.select(*_SCHEMA.names), USER, _FRESHNESS))
+    runs = latest_per_key(predictions.select(*_SCHEMA.names), ["scored_at", *USER], ["run_month"])
+    table.upsert_each(runs.withColumn("run", F.unix_micros("scored_at")), "run")
     return table.read()

@@ -15,8 +15,8 @@ from cashtide.functions.sql_text import string_array
 from cashtide.models.scoring import Models, predict_flows
 from cashtide.models.training import ForestSettings, fit_models, settle, strongest_features
 from cashtide.operators.evaluation import to_cases
-from cashtide.operators.features import value_columns
 from cashtide.operators.history import month_series, returning_user_lookup
+from cashtide.operators.inputs import feature_columns
 from cashtide.schema import FLOWS, TOTALS, USER_MONTH, Flow
 from cashtide.sources.dictionaries import Dictionaries
 from cashtide.sources.model_folder import ModelFolder, ScoringAssets
@@ -24,7 +24,7 @@ from cashtide.sources.model_folder import ModelFolder, ScoringAssets
 
 def all_inputs(table: DataFrame) -> dict[Flow, list[str]]:
     """For both flows, every column of a training table but its keys and totals."""
-    return dict.fromkeys(FLOWS, [name for name in value_columns(table) if name not in TOTALS])
+    return dict.fromkeys(FLOWS, feature_columns(table))
 
 
 def month_cases(table: DataFrame, models: Models, *months: date) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashtide.functions import metrics
@@ -34,6 +34,20 @@ def prediction_attributions(table: DataFrame, models: Models) -> DataFrame:
     )
 
 
+def feature_importance(attributions: DataFrame) -> DataFrame:
+    """Per flow and feature, how far it moves the estimates: on average, and at most either way."""
+    strongest_first = Window.partitionBy("flow").orderBy(F.desc("mean_abs_contribution"), "feature")
+    return (
+        attributions.groupBy("flow", "feature")
+        .agg(
+            F.avg(F.abs("contribution")).alias("mean_abs_contribution"),
+            F.min("contribution").alias("min_contribution"),
+            F.max("contribution").alias("max_contribution"),
+        )
+        .withColumn("position", F.row_number().over(strongest_first))
+    )
+
+
 def stage_errors(table: DataFrame, models: Models) -> DataFrame:
     """Per flow, the point model's error on the table's totals as its trees are added one by one."""
     inputs, arrays = model_inputs(table, models, TOTALS)

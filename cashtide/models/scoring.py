@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 
 from cashtide.models import trees
 from cashtide.models.trees import Ensemble
-from cashtide.operators.features import input_columns, select_inputs
+from cashtide.operators.inputs import (
+    feature_columns,
+    input_columns,
+    require_features,
+    select_inputs,
+)
 from cashtide.schema import Flow
 
 # Tasks carry this module with them, so executors need no copy of the package.
@@ -48,9 +53,10 @@ def model_inputs(
 ) -> tuple[DataFrame, dict[Flow, Column]]:
     """The table cut down to ``keep`` and the features, and each flow's array of them.
 
-    Raises ``MissingFeaturesError`` if the table lacks a feature.
+    Raises ``MissingFeaturesError`` if the table lacks a feature; its keys and totals are none.
     """
     features = model_features(models)
+    require_features(features, feature_columns(table))
     column_of = dict(zip(features, input_columns(len(features)), strict=True))
     arrays = {
         flow: feature_array([column_of[name] for name in model.features])

@@ -23,7 +23,7 @@ from cashtide.execution import checkpoint, map_together
 from cashtide.functions.statistics import QUANTILE_ACCURACY
 from cashtide.models.scoring import FlowModel, ensemble_estimates, feature_array
 from cashtide.models.trees import Ensemble, Tree
-from cashtide.operators.features import input_columns, select_inputs
+from cashtide.operators.inputs import input_columns, select_inputs
 from cashtide.operators.small_tables import collect_small
 from cashtide.schema import ESTIMATES, USER_MONTH, Flow
 
@@ -41,12 +41,15 @@ _DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size and shape of a boosted forest."""
+    """The size and shape of a boosted forest.
+
+    Leaves may be small, because a huge account has only a row per month and needs its own.
+    """
 
     stages: int = 1
-    trees_per_stage: int = 8
+    trees_per_stage: int = 6
     max_depth: int = 8
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 5
     feature_share: float = 0.5
     seed: int = 42
 
@@ -126,7 +129,7 @@ def _boost(
 def _with_residuals(examples: DataFrame, ensembles: Mapping[str, Ensemble]) -> DataFrame:
     """Add a column per estimate with what its ensemble leaves unexplained.
 
-    Every stage starts from the cached examples, so the lineage does not grow with the stages.
+    Every stage starts from the settled examples, so the lineage does not grow with the stages.
     """
     if not ensembles["point"].trees:
         return examples.withColumns({name: F.col("target") for name in ensembles})

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.functions.money import money_sum
-from cashtide.operators.flows import Directions, belongs_to
+from cashtide.functions.months import DAYS_AFTER_MONTH_END
+from cashtide.operators.flows import Directions, belongs_to, has_user_and_date
+from cashtide.operators.ranks import running_totals
 from cashtide.schema import AMOUNT, BOOKING_COLUMNS, FLOWS
 
 MISSING_FLAGS = {
@@ -43,6 +45,22 @@ def repeated_rows(transactions: DataFrame) -> DataFrame:
     )
 
 
+def load_delays(transactions: DataFrame) -> DataFrame:
+    """Customers' rows by the grace period, in days after their month's end, that they need.
+
+    ``share_on_time`` is the share of all such rows that this grace period would let in.
+    """
+    needed = F.expr(f"greatest({DAYS_AFTER_MONTH_END}, 0) AS value")
+    per_delay = (
+        transactions.where(has_user_and_date())
+        .groupBy(F.lit(0).alias("all_rows"), needed)
+        .agg(F.count("*").alias("n"), money_sum().alias("amount_sum"))
+    )
+    return running_totals(per_delay, ["all_rows"], ["n"]).selectExpr(
+        "value AS grace_days", "n AS row_count", "amount_sum", "n_through / n_total share_on_time"
+    )
+
+
 def unknown_codes(
     transactions: DataFrame, directions: Directions, mcc_groups: Iterable[int]
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cashtide.functions.statistics import correlation_from_moments
 from cashtide.operators import moments
-from cashtide.operators.features import select_inputs
+from cashtide.operators.inputs import select_inputs
 from cashtide.operators.moments import PairMoments
 from cashtide.operators.small_tables import collect_small, literal_table
 

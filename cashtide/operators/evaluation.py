@@ -61,6 +61,29 @@ def accuracy(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return cases.groupBy(*by, *SEGMENT_KEYS).agg(*measures)
 
 
+def bound_outcomes(cases: DataFrame) -> DataFrame:
+    """Per flow and segment, how intervals fare: why they fail to cover, and by how much.
+
+    ``outcome`` is the first that applies of ``missing``, ``crossed``, ``below``, ``above`` and
+    ``covered``. ``mean_miss`` is the mean distance of targets below or above from their bound.
+    """
+    target, lo, hi = F.col("target"), F.col("pred_lo"), F.col("pred_hi")
+    outcome = (
+        F.when(lo.isNull() | hi.isNull(), "missing")
+        .when(lo > hi, "crossed")
+        .when(target < lo, "below")
+        .when(target > hi, "above")
+        .otherwise("covered")
+    )
+    distance = F.when(outcome.isin("below", "above"), metrics.miss())
+    share = F.col("n") / F.sum("n").over(Window.partitionBy(*SEGMENT_KEYS))
+    return (
+        cases.groupBy(*SEGMENT_KEYS, outcome.alias("outcome"))
+        .agg(metrics.case_count(), F.avg(distance).alias("mean_miss"))
+        .withColumn("share", share)
+    )
+
+
 def diagnostics(cases: DataFrame, keep: Sequence[str] = ("user_id",)) -> DataFrame:
     """The points of the charts: each case's target, estimates, residual and interval width."""
     return cases.select(
@@ -162,10 +185,9 @@ def calibrate_intervals(archive: DataFrame, coverage_percent: int) -> DataFrame:
     """
     latest_month = archive.agg(F.max(F.unix_date("run_month"))).first()[0]
     is_test = F.unix_date("run_month") == F.lit(latest_month)
-    miss = F.greatest(F.col("pred_lo") - F.col("target"), F.col("target") - F.col("pred_hi"))
     per_miss = (
         interval_widths(to_cases(final_estimates(archive)))
-        .groupBy(*SEGMENT_KEYS, miss.alias("value"))
+        .groupBy(*SEGMENT_KEYS, metrics.miss().alias("value"))
         .agg(F.count_if(~is_test).alias("n"), F.count_if(is_test).alias("tests"))
     )
     rank = F.expr(f"least(({coverage_percent:d} * (n_total + 1) + 99) DIV 100, n_total)")

@@ -6,10 +6,14 @@ scan of all columns would, and the values keep their types instead of being stac
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
+from decimal import Decimal
+from fractions import Fraction
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashtide.operators import ranks
@@ -79,24 +83,31 @@ def histogram(table: DataFrame, column: str, bins: int) -> DataFrame:
     Values are binned in exact arithmetic, the largest falls in the last bin, and empty bins are
     listed. A constant column has one bin, and one without values has none.
     """
-    spark = table.sparkSession
     low, high = table.agg(F.min(column), F.max(column)).first()
-    if low == high:
-        bins = 0 if low is None else 1
-    edges = [float(low + (high - low) * index / bins) for index in range(bins + 1) if bins]
+    edges = []
+    if low is not None:
+        bins = 1 if low == high else bins
+        edges = [Fraction(low) + Fraction(high - low) * index / bins for index in range(bins + 1)]
     all_bins = literal_table(
-        spark, zip(range(bins), edges, edges[1:]), "bin int, lower_edge double, upper_edge double"
+        table.sparkSession,
+        [(index, *map(float, ends)) for index, ends in enumerate(pairwise(edges))],
+        "bin int, lower_edge double, upper_edge double",
     )
+    scale = getattr(table.schema[column].dataType, "scale", 0)
+    starts = [Decimal(math.ceil(edge * 10**scale)).scaleb(-scale) for edge in edges[:-1]]
     counts = (
-        ranks.value_counts(table, [], column)
-        .groupBy(_bin_of(F.col("value"), F.lit(low), F.lit(high), bins).alias("bin"))
-        .agg(F.sum("n").alias("row_count"))
+        table.where(F.isnotnull(column))
+        .groupBy(F.expr(_bin_of(column, starts)).alias("bin"))
+        .agg(F.count("*").alias("row_count"))
     )
     return all_bins.join(counts, "bin", "left").fillna({"row_count": 0})
 
 
-def _bin_of(value: Column, low: Column, high: Column, bins: int) -> Column:
-    if bins <= 1:
-        return F.lit(0)
-    whole_bins = F.call_function("div", (value - low) * bins, high - low)
-    return F.least(whole_bins, F.lit(bins - 1)).cast("int")
+def _bin_of(column: str, starts: Sequence[Decimal], first: int = 0) -> str:
+    """SQL that bisects the bins by their smallest possible values; no row needs a division."""
+    middle = len(starts) // 2
+    if not middle:
+        return str(first)
+    lower = _bin_of(column, starts[:middle], first)
+    upper = _bin_of(column, starts[middle:], first + middle)
+    return f"if({column} < {starts[middle]:f}BD, {lower}, {upper})"

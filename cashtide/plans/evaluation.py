@@ -23,6 +23,11 @@ def accuracy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.accuracy(evaluation.to_cases(final), by=["run_month"])
 
 
+def bound_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why intervals fail: how many are missing, crossed, too high or too low, and by how much."""
+    return evaluation.bound_outcomes(_cases(spark, data_dir))
+
+
 def prediction_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the diagnostic charts: target, estimates, residual and interval width."""
     return evaluation.diagnostics(_cases(spark, data_dir), keep=["user_id", "run_month"])

@@ -44,6 +44,19 @@ QUALIFY row_number() OVER (PARTITION BY user_id, run_month ORDER BY scored_at DE
 SEGMENT_ACCURACY = accuracy_of("past_predictions", "flow, segment")
 ACCURACY_BY_MONTH = accuracy_of(_FINAL_ESTIMATES, "run_month, flow, segment")
 
+BOUND_OUTCOMES = f"""
+WITH outcomes AS (
+    SELECT *, target::DOUBLE AS x, CASE
+        WHEN pred_lo IS NULL OR pred_hi IS NULL THEN 'missing' WHEN pred_lo > pred_hi THEN 'crossed'
+        WHEN x < pred_lo THEN 'below' WHEN x > pred_hi THEN 'above' ELSE 'covered' END AS outcome
+    FROM ({ARCHIVED_CASES}))
+SELECT flow, segment, outcome, count(*) AS n,
+       avg(CASE outcome WHEN 'below' THEN pred_lo - x WHEN 'above' THEN x - pred_hi END)
+           AS mean_miss,
+       count(*) / sum(count(*)) OVER (PARTITION BY flow, segment) AS share
+FROM outcomes GROUP BY flow, segment, outcome
+"""
+
 PREDICTION_DIAGNOSTICS = f"""
 SELECT user_id, run_month, flow, segment, target, pred, pred_lo, pred_hi,
        pred - target::DOUBLE AS residual, pred_hi - pred_lo AS bound_size

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cashtide.execution import scratch_folder
 from cashtide.operators import category_mix, features
 from cashtide.operators.features import Vocabulary
+from cashtide.operators.inputs import require_features
 from cashtide.plans.settings import SCORING_MONTH, VOCABULARY
 from cashtide.schema import TOTALS
 from cashtide.sources.parquet_tables import write_table
@@ -66,6 +67,6 @@ def scoring_features(
 ) -> DataFrame:
     """What the models read for one month; fails if a deployed model lists anything else."""
     data = Warehouse(spark, data_dir)
-    features.require_features(chain(*data.feature_lists.values()), vocabulary.model_inputs)
+    require_features(chain(*data.feature_lists.values()), vocabulary.model_inputs)
     table = features.scoring_table(data.transactions, month, vocabulary, data.directions)
     return table.drop(*TOTALS)

@@ -10,6 +10,7 @@ from cashtide.execution import cached, scratch_folder
 from cashtide.jobs import extracts, ingestion
 from cashtide.operators.line_parsing import parse_numbered_lines
 from cashtide.plans.settings import EXTRACT_CUSTOMERS, SAMPLE_SEED, SCORING_MONTH
+from cashtide.schema import BOOKING_COLUMNS
 from cashtide.sources.transaction_files import write_transaction_files
 from cashtide.sources.warehouse import Warehouse
 
@@ -34,6 +35,12 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         return ingestion.write_quarantine(parsed, scratch_folder(spark, "ingestion"))
 
 
+def sort_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bookings of the whole history in date order, undated ones last."""
+    bookings = Warehouse(spark, data_dir).transactions.select(*BOOKING_COLUMNS)
+    return extracts.sort_transactions(bookings)
+
+
 def sample_month_extract(
     spark: SparkSession,
     data_dir: str,

@@ -49,6 +49,8 @@ REJECTED_LINES = f"""
 SELECT file_name, raw_line, reason FROM ({JUDGED_LINES}) WHERE reason IS NOT NULL
 """
 
+SORTED_TRANSACTIONS = f"SELECT {_BOOKING} FROM transactions ORDER BY transaction_date NULLS LAST"
+
 SAMPLE_MONTH_EXTRACT = f"""
 SELECT {_BOOKING}, direction FROM ({TRANSACTION_FLOWS})
 WHERE month_year = '2016-07-01' AND user_id IN ({chosen_users("transactions", 200)})

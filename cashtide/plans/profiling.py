@@ -37,6 +37,11 @@ def profile_missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.missing_patterns(Warehouse(spark, data_dir).transactions)
 
 
+def profile_load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete a month is on each day after its end: the basis for its grace period."""
+    return audits.load_delays(Warehouse(spark, data_dir).transactions)
+
+
 def unknown_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that the dictionaries do not cover, and the money that escapes through them."""
     data = Warehouse(spark, data_dir)

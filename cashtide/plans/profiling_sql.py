@@ -69,6 +69,14 @@ SELECT user_id IS NULL AS no_user, transaction_date IS NULL AS no_date,
 FROM transactions GROUP BY 1, 2, 3, 4, 5
 """
 
+PROFILE_LOAD_DELAYS = f"""
+SELECT *, sum(row_count) OVER (ORDER BY grace_days) / sum(row_count) OVER () AS share_on_time
+FROM (
+    SELECT greatest(loaded_on - last_day(transaction_date), 0)::INT AS grace_days,
+           count(*) AS row_count, {AMOUNT_SUM}
+    FROM transactions WHERE user_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY ALL)
+"""
+
 UNKNOWN_CODE_AUDIT = f"""
 WITH findings AS (
     SELECT 'unknown_type' AS problem, transaction_type AS code, * FROM transactions

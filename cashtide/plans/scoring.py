@@ -56,6 +56,13 @@ def prediction_attributions(
     return explanation.prediction_attributions(_month_table(data, month), data.models)
 
 
+def feature_importance(
+    spark: SparkSession, data_dir: str, month: date = SCORING_MONTH
+) -> DataFrame:
+    """The features of each point model, ranked by how much they move a month's estimates."""
+    return explanation.feature_importance(prediction_attributions(spark, data_dir, month))
+
+
 def model_stage_errors(
     spark: SparkSession, data_dir: str, month: date = SCORING_MONTH
 ) -> DataFrame:

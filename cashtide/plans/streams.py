@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cashtide.execution import run_together, scratch_folder
 from cashtide.plans.files import restore_inbox
 from cashtide.plans.scoring import package_deployed
 from cashtide.plans.settings import REPLAY_BATCHES, VOCABULARY
-from cashtide.schema import BOOKING_COLUMNS
+from cashtide.schema import BOOKINGS, PAST_PREDICTIONS, TRANSACTIONS
 from cashtide.sources.filesystem import count_files
 from cashtide.sources.transaction_files import stream_file_lines
 from cashtide.sources.warehouse import Warehouse
@@ -23,33 +24,33 @@ def stream_monthly_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-date money in and out, kept current while the transactions stream in."""
     data = Warehouse(spark, data_dir)
     job = MonthlyTargetsJob(spark, scratch_folder(spark, "stream"), data.directions)
-    return _backfill(job, data.transactions.select(*BOOKING_COLUMNS))
+    return _backfill(job, data.path("transactions"), BOOKINGS)
 
 
 def stream_monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-date feature rows, kept current while the transactions stream in."""
     job = MonthlyFeaturesJob(spark, scratch_folder(spark, "stream"), VOCABULARY)
-    return _backfill(job, Warehouse(spark, data_dir).transactions.select(*BOOKING_COLUMNS))
+    return _backfill(job, Warehouse(spark, data_dir).path("transactions"), BOOKINGS)
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both history averages of every customer, kept current while the transactions stream in."""
     data = Warehouse(spark, data_dir)
     job = CustomerHistoryJob(spark, scratch_folder(spark, "stream"), data.directions)
-    return _backfill(job, data.transactions.select(*BOOKING_COLUMNS))
+    return _backfill(job, data.path("transactions"), BOOKINGS)
 
 
 def stream_month_close(spark: SparkSession, data_dir: str, grace_days: int = 5) -> DataFrame:
     """Monthly totals frozen after a grace period, with the number of rows that came too late."""
     data = Warehouse(spark, data_dir)
     job = MonthCloseJob(spark, scratch_folder(spark, "stream"), data.directions, grace_days)
-    return _backfill(job, data.transactions)
+    return _backfill(job, data.path("transactions"), TRANSACTIONS)
 
 
 def stream_accuracy_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scoring run's error and coverage, kept current while its predictions stream in."""
     job = AccuracyMonitorJob(spark, scratch_folder(spark, "stream"))
-    return _backfill(job, Warehouse(spark, data_dir).past_predictions)
+    return _backfill(job, Warehouse(spark, data_dir).path("past_predictions"), PAST_PREDICTIONS)
 
 
 def score_arriving_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +62,5 @@ def score_arriving_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_file_lines(spark, inbox, per_batch))
 
 
-def _backfill(job: StreamJob, rows: DataFrame) -> DataFrame:
-    return job.catch_up(replay(rows, scratch_folder(job.spark, "replay"), REPLAY_BATCHES))
+def _backfill(job: StreamJob, path: str, schema: StructType) -> DataFrame:
+    return job.catch_up(replay(job.spark, path, schema, REPLAY_BATCHES))

@@ -76,6 +76,14 @@ def rolling_retrain_backtest(
     return cases.select("user_id", "month_year", "flow", "training_rows", "target", "pred")
 
 
+def challenge_deployed_models(
+    spark: SparkSession, data_dir: str, month: date = settings.SCORING_MONTH
+) -> DataFrame:
+    """Whether retraining would pay: deployed and retrained models' accuracy on the same month."""
+    data = Warehouse(spark, data_dir)
+    return backtesting.challenge_models(data.transactions, data.dictionaries, data.models, month)
+
+
 def forecast_next_month(
     spark: SparkSession, data_dir: str, month: date = settings.FORECAST_FROM_MONTH
 ) -> DataFrame:

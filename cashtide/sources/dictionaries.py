@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cashtide.operators.features import Vocabulary
 from cashtide.operators.small_tables import collect_small
+from cashtide.sources.parquet_tables import is_parquet
 
 # Every code becomes two feature columns, so a longer file is a mistake rather than a dictionary.
 MAX_DICTIONARY_LINES = 20_000
@@ -15,7 +17,8 @@ MAX_DICTIONARY_LINES = 20_000
 
 def load_dictionary(lines: DataFrame, code: str, value: str) -> dict:
     """Each code with the value on its last line, in the order of the codes' first lines."""
-    rows = collect_small(lines.select("line_no", code, value), code, MAX_DICTIONARY_LINES)
+    entries = lines.where(F.isnotnull(code)).select("line_no", code, value)
+    rows = collect_small(entries, f"dictionary of {code}", MAX_DICTIONARY_LINES)
     return {row[code]: row[value] for row in sorted(rows, key=lambda row: row.line_no)}
 
 
@@ -30,3 +33,24 @@ class Dictionaries:
     def vocabulary(self) -> Vocabulary:
         """The codes of both dictionaries."""
         return Vocabulary(tuple(self.directions), tuple(self.mcc_groups))
+
+
+def read_dictionaries(spark: SparkSession, types_path: str, mcc_groups_path: str) -> Dictionaries:
+    """Both dictionaries, each from a headered CSV file or a ``.parquet`` table with ``line_no``."""
+    groups = _numbered_lines(spark, mcc_groups_path)
+    groups = groups.withColumn("mcc_group", F.expr("int(double(mcc_group))"))
+    return Dictionaries(
+        read_directions(spark, types_path), load_dictionary(groups, "mcc_group", "explanation")
+    )
+
+
+def read_directions(spark: SparkSession, path: str) -> dict[str, str | None]:
+    """The type dictionary alone, from a file as for ``read_dictionaries``."""
+    return load_dictionary(_numbered_lines(spark, path), "type", "direction")
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    if is_parquet(path):
+        return spark.read.parquet(path)
+    lines = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    return lines.withColumn("line_no", F.monotonically_increasing_id())

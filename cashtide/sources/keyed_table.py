@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cashtide.execution import cached
+from cashtide.operators.small_tables import collect_small
 from cashtide.operators.versions import latest_per_key
 from cashtide.sources.commits import Commit, CommitLog
 
@@ -84,6 +86,15 @@ class KeyedTable:
             rows.write.parquet(self._path(commit))
         return True
 
+    def upsert_each(self, rows: DataFrame, by: str) -> None:
+        """Work off a backlog: one upsert per value of the extra column ``by``, in ascending order.
+
+        The rows are computed once, and kept sorted so that each upsert reads only its own.
+        """
+        with cached(rows.sortWithinPartitions(by)) as backlog:
+            for (value,) in sorted(collect_small(backlog.select(by).distinct(), f"values of {by}")):
+                self.upsert(f"{by}-{value}", backlog.where(F.col(by) == value).drop(by))
+
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``only`` picks keys before their versions are merged."""
         live = self._live_commits()

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from cashtide.models.scoring import FlowModel, Models, model_features
 from cashtide.models.trees import Ensemble, Tree
-from cashtide.operators.features import require_features
+from cashtide.operators.inputs import require_features
 from cashtide.operators.small_tables import literal_table
 from cashtide.schema import ESTIMATES, FLOWS, Flow, struct
 from cashtide.sources import filesystem

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
+def is_parquet(path: str) -> bool:
+    """Whether a path names a Parquet file or folder by its suffix."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the folder's Parquet table by the rows, and return it as read back."""
     writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)

@@ -4,25 +4,28 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from cashtide.execution import scratch_folder
 from cashtide.sources.filesystem import count_files
 
-MIN_FILES_PER_BATCH = 4
+# Files are what the tasks of a batch share out.
+FILES_PER_BATCH = 4
 
 
-def replay(rows: DataFrame, folder: str, batches: int) -> DataFrame:
-    """The rows as a stream of about that many batches, read from files in a new folder.
+def replay(spark: SparkSession, path: str, schema: StructType, batches: int) -> DataFrame:
+    """The schema's columns of a Parquet table, as a stream of about that many batches.
 
-    A file stream cannot split a file between batches, so the rows are first written, without a
-    shuffle, as files that are small enough.
+    A folder of enough files is streamed where it lies. A file cannot be split between batches, so
+    any other table is first copied, without a shuffle, to smaller files in a scratch folder.
     """
-    spark = rows.sparkSession
-    rows_per_file = max(math.ceil(rows.count() / (batches * MIN_FILES_PER_BATCH)), 1)
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    written = count_files(spark, folder, "*.parquet")
-    reader = spark.readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch(written, batches)).parquet(folder)
+    if count_files(spark, path, "*.parquet") < batches:
+        rows, path = spark.read.schema(schema).parquet(path), scratch_folder(spark, "replay")
+        rows_per_file = max(math.ceil(rows.count() / (batches * FILES_PER_BATCH)), 1)
+        rows.select(*schema.names).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    per_batch = files_per_batch(count_files(spark, path, "*.parquet"), batches)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
 def files_per_batch(files: int, batches: int) -> int:

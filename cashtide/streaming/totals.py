@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cashtide.execution import run_together
+from cashtide.functions.months import DAYS_AFTER_MONTH_END
 from cashtide.operators.flows import (
     Directions,
     flow_sums,
@@ -79,7 +80,7 @@ class MonthCloseJob(StreamJob):
         self._directions, self._grace_days = directions, grace_days
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        is_late = f"datediff(loaded_on, last_day(transaction_date)) > {self._grace_days:d}"
+        is_late = f"{DAYS_AFTER_MONTH_END} > {self._grace_days:d}"
         totals = (
             user_month_rows(batch)
             .groupBy(*USER_MONTH)

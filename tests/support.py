@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -56,6 +57,16 @@ def inbox(spark: SparkSession, files: dict[str, Sequence[str]]) -> DataFrame:
     return literal_table(spark, rows, schema.INBOX_LINES.toDDL())
 
 
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The records of all CSV files beneath an existing folder, in the order of the file names."""
+    assert folder.is_dir(), f"{folder} was not written"
+    records = []
+    for path in sorted(folder.rglob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
 def sql_result(folder: str | Path, sql: str) -> pa.Table:
     """The result of a DuckDB query over the tables of a warehouse folder."""
     with duckdb.connect() as connection:
