@@ -60,8 +60,9 @@ def test_deployed_models_may_list_only_inputs(spark, small_dir, tmp_path, query)
 
 def test_a_warehouse_that_lacks_a_model_cannot_be_packaged(spark, small, tmp_path):
     trees = small.table("model_trees").where("flow != 'outflow' OR estimate != 'lo'").collect()
+    folder = write_warehouse(tmp_path, small.folder, model_trees=trees)
     with pytest.raises(LookupError, match="outflow_lo"):
-        scoring.package_model_folder(spark, write_warehouse(tmp_path, small.folder, model_trees=trees))
+        scoring.package_model_folder(spark, folder)
 
 
 def test_a_dictionary_file_keeps_first_positions_and_last_values(spark, tmp_path):
