@@ -1,4 +1,4 @@
-"""Dictionary codes and other free text as literals in SQL expressions."""
+"""Python values, such as dictionary codes of any spelling, as literals in SQL expressions."""
 
 from __future__ import annotations
 
@@ -19,6 +19,11 @@ def string_array(texts: Iterable[str | None]) -> str:
     return f"CAST(array({', '.join(items)}) AS ARRAY<STRING>)"
 
 
+def int_array(numbers: Iterable[int]) -> str:
+    """Whole numbers as an array literal."""
+    return f"CAST(array({', '.join(f'{number:d}' for number in numbers)}) AS ARRAY<INT>)"
+
+
 def is_one_of(column: str, texts: Iterable[str]) -> str:
     """The condition that a column equals one of the texts exactly."""
     literals = ", ".join(map(string_literal, texts))

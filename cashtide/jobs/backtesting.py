@@ -16,7 +16,7 @@ from cashtide.models.scoring import Models, predict_flows
 from cashtide.models.training import fit_models, settle
 from cashtide.operators.evaluation import accuracy, to_cases
 from cashtide.operators.features import scoring_table, training_table
-from cashtide.operators.profiling import union_all
+from cashtide.operators.rows import union_all
 from cashtide.schema import TOTALS, USER_MONTH
 from cashtide.sources.csv_tables import write_csv
 from cashtide.sources.dictionaries import Dictionaries

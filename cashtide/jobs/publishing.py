@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashtide.operators.versions import latest_per_key
+from cashtide.operators.rows import latest_per_key
 from cashtide.schema import PAST_PREDICTIONS, TOTALS, USER, struct
 from cashtide.sources.keyed_table import KeyedTable, keep_latest
 

@@ -36,6 +36,12 @@ def batch_score(
     return predictions
 
 
+def scoring_features(transactions: DataFrame, assets: ScoringAssets) -> DataFrame:
+    """What the models read for each customer: features of all their rows, and their history."""
+    cells = category_cells(user_rows(transactions), USER)
+    return _scoring_table(cells, assets).drop(*TOTALS, "row_count")
+
+
 def score_transactions(transactions: DataFrame, assets: ScoringAssets) -> DataFrame:
     """Each customer's six estimates from all their rows, beside the actual totals of those rows."""
     cells = category_cells(user_rows(transactions), USER)
@@ -43,12 +49,14 @@ def score_transactions(transactions: DataFrame, assets: ScoringAssets) -> DataFr
 
 
 def score_cells(cells: DataFrame, assets: ScoringAssets) -> DataFrame:
-    """``score_transactions`` from category cells by customer, with each one's ``row_count``.
+    """``score_transactions`` from category cells by customer, with each one's ``row_count``."""
+    leading = ("user_id", "row_count", "is_new_customer")
+    scored = predict_flows(_scoring_table(cells, assets), assets.models, [*leading, *TOTALS])
+    return scored.select(*leading, *PREDICTIONS, *TOTALS)
 
-    Features and totals come from one aggregation, so the totals need not be joined back.
-    """
+
+def _scoring_table(cells: DataFrame, assets: ScoringAssets) -> DataFrame:
+    """Features and totals from one aggregation, so that the totals need not be joined back."""
     dictionaries = assets.dictionaries
     wide = features_from_cells(cells, USER, dictionaries.vocabulary, dictionaries.directions)
-    leading = ("user_id", "row_count", "is_new_customer")
-    scored = predict_flows(attach_history(wide, assets.lookup), assets.models, [*leading, *TOTALS])
-    return scored.select(*leading, *PREDICTIONS, *TOTALS)
+    return attach_history(wide, assets.lookup)

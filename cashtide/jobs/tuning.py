@@ -17,7 +17,7 @@ from cashtide.jobs.training import all_inputs, month_cases
 from cashtide.models.scoring import FlowModel, Models
 from cashtide.models.training import LEVELS, ForestSettings, fit_models, settle
 from cashtide.operators.evaluation import CASE_ESTIMATES
-from cashtide.operators.profiling import union_all
+from cashtide.operators.rows import union_all
 from cashtide.operators.small_tables import collect_small, literal_table
 from cashtide.schema import ESTIMATES, FLOWS
 from cashtide.sources.csv_tables import export_table

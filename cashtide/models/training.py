@@ -13,6 +13,7 @@ import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.execution import checkpoint, map_together
+from cashtide.functions.sql_text import int_array
 from cashtide.functions.statistics import QUANTILE_ACCURACY
 from cashtide.models.scoring import FlowModel, ensemble_estimates, feature_array
 from cashtide.models.trees import Ensemble, Tree
@@ -164,30 +166,24 @@ def _fit_leaves(
 ) -> dict[str, list[Tree]]:
     """Per estimate, the forest's trees with leaves that average to its residuals' quantile."""
     shapes = _tree_shapes(forest)
+    starts = [0, *accumulate(len(shape.leaf_value) for shape in shapes)]
     per_leaf = (
         forest.transform(rows)
-        .select(*estimates, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
-        .groupBy("tree", "leaf")
+        .select(*estimates, F.posexplode(vector_to_array("leaves")).alias("tree", "in_tree"))
+        .groupBy(F.expr(f"{int_array(starts)}[tree] + int(in_tree) AS leaf"))
         .agg(
             F.count("*").alias("n"),
             *(F.percentile_approx(e, LEVELS[e], QUANTILE_ACCURACY).alias(e) for e in estimates),
         )
     )
-    leaves: list[list] = [[] for _ in shapes]
-    most = sum(len(shape.leaf_value) for shape in shapes)
-    for leaf in sorted(collect_small(per_leaf, "leaves of a forest", most)):
-        leaves[leaf.tree].append(leaf)
-    return {
-        name: [
-            replace(
-                shape,
-                leaf_value=[leaf[name] / len(shapes) for leaf in of_tree],
-                leaf_count=[leaf.n for leaf in of_tree],
-            )
-            for shape, of_tree in zip(shapes, leaves, strict=True)
-        ]
-        for name in estimates
-    }
+    leaves = {row.leaf: row for row in collect_small(per_leaf, "leaves of a forest", starts[-1])}
+
+    def filled(shape: Tree, start: int, estimate: str) -> Tree:
+        own = [leaves[start + leaf] for leaf in range(len(shape.leaf_value))]
+        values = [leaf[estimate] / len(shapes) for leaf in own]
+        return replace(shape, leaf_value=values, leaf_count=[leaf.n for leaf in own])
+
+    return {e: [filled(shape, start, e) for shape, start in zip(shapes, starts)] for e in estimates}
 
 
 def _tree_shapes(forest: RandomForestRegressionModel) -> list[Tree]:

@@ -15,9 +15,9 @@ from cashtide.functions import metrics
 from cashtide.functions.statistics import approx_quartiles
 from cashtide.operators import ranks
 from cashtide.operators.history import segment
+from cashtide.operators.rows import latest_per_key
 from cashtide.operators.small_tables import join_lookup
-from cashtide.operators.versions import latest_per_key
-from cashtide.schema import FLOWS, Flow
+from cashtide.schema import FLOWS, TOTALS
 
 SEGMENT_KEYS = ("flow", "segment")
 
@@ -28,14 +28,19 @@ CASE_ESTIMATES = {"point": "pred", "lo": "pred_lo", "hi": "pred_hi"}
 WHISKER_REACH = 1.5
 
 
-def to_cases(predictions: DataFrame, flows: Sequence[Flow] = FLOWS) -> DataFrame:
+def attach_targets(predictions: DataFrame, targets: DataFrame) -> DataFrame:
+    """Put each customer's actual totals beside estimates that were made without them."""
+    return predictions.join(targets.select("user_id", *TOTALS), "user_id", "left")
+
+
+def to_cases(predictions: DataFrame) -> DataFrame:
     """One row per prediction and flow, with ``flow``, ``segment``, ``target`` and the estimates.
 
     Estimates that the predictions lack are left out, and their other columns are kept.
     """
     present = set(predictions.columns)
     stacked, cases = [], []
-    for flow in flows:
+    for flow in FLOWS:
         names = {flow.total: "target"} | {
             flow.prediction(estimate): name
             for estimate, name in CASE_ESTIMATES.items()

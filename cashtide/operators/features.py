@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cashtide.functions.money import money_sum
 from cashtide.functions.months import before_month, in_month
-from cashtide.functions.sql_text import string_array
+from cashtide.functions.sql_text import int_array, string_array
 from cashtide.operators import history
 from cashtide.operators.flows import (
     Directions,
@@ -129,7 +129,7 @@ def _code_totals(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _slot(vocabulary: Vocabulary) -> str:
     """SQL for the position of a row's code in ``vocabulary.stems``, from 1; else 0 or null."""
-    groups = f"CAST(array({', '.join(map(str, vocabulary.mcc_groups))}) AS ARRAY<INT>)"
+    groups = int_array(vocabulary.mcc_groups)
     return f"""
         CASE WHEN is_type THEN array_position({string_array(vocabulary.types)}, transaction_type)
              WHEN mcc_group IS NULL THEN {len(vocabulary.stems)}

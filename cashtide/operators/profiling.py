@@ -7,24 +7,19 @@ scan of all columns would, and the values keep their types instead of being stac
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 from fractions import Fraction
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashtide.operators import ranks
+from cashtide.operators.rows import union_all
 from cashtide.operators.small_tables import literal_table
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of several frames with the same columns."""
-    return reduce(DataFrame.unionByName, frames)
-
-
 def profile_columns(table: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One row per column: missing and distinct values, and the range of dates.
 
@@ -39,7 +34,7 @@ def profile_columns(table: DataFrame, measures: Sequence[str]) -> DataFrame:
             "coalesce(sum(n) FILTER (WHERE value IS NOT NULL), 0) AS non_null",
             "coalesce(sum(n) FILTER (WHERE value IS NULL), 0) AS missing",
             "count(value) AS distinct_values",
-            f"bigint(if(count(value) > 0, {zeros}, NULL)) AS zeros",
+            f"bigint({zeros}) AS zeros",
             f"min({date}) AS first_date",
             f"max({date}) AS last_date",
         ).withColumns({"column_name": F.lit(name), "data_type": F.lit(data_type)})

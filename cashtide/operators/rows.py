@@ -1,13 +1,19 @@
-"""Reducing several versions of a keyed row to one."""
+"""Stacking frames, and reducing the versions of a keyed row to one."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of several frames with the same columns in the same order."""
+    return reduce(lambda stacked, frame: stacked.union(frame), frames)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, one of the rows that come last by the ``order`` columns.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cashtide.functions.statistics import QUARTILES, approx_quartiles
 from cashtide.operators.flows import user_month_rows
-from cashtide.operators.profiling import union_all
+from cashtide.operators.rows import union_all
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 DISTINCT_LOG_SIZE = 14

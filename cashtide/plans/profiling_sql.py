@@ -12,11 +12,12 @@ quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.
 
 def _column_profile(name: str, data_type: str) -> str:
     number = name if name in MEASURES else "NULL"
+    zeros = "count(*) FILTER (x = 0)" if name in MEASURES else "NULL"
     day = name if data_type == "date" else "NULL"
     return f"""
     SELECT '{name}' AS column_name, '{data_type}' AS data_type, count(value) AS non_null,
            count(*) - count(value) AS missing, count(DISTINCT value) AS distinct_values,
-           sum((x = 0)::INT)::BIGINT AS zeros, min(x) AS min_value, max(x) AS max_value,
+           {zeros}::BIGINT AS zeros, min(x) AS min_value, max(x) AS max_value,
            avg(exact)::DOUBLE AS mean, stddev_samp(x) AS std, {QUARTILES},
            min(day) AS first_date, max(day) AS last_date
     FROM (SELECT {name} AS value, {number}::DOUBLE AS x, {number}::DECIMAL(18, 2) AS exact,

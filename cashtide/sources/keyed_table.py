@@ -5,13 +5,13 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cashtide.execution import cached
+from cashtide.operators.rows import latest_per_key, union_all
 from cashtide.operators.small_tables import collect_small
-from cashtide.operators.versions import latest_per_key
 from cashtide.sources.commits import Commit, CommitLog
 
 # Reduces the versions of each key to one row. ``_version`` rises with the time of the upsert.
@@ -82,7 +82,7 @@ class KeyedTable:
         with self._log.commit(_CHANGES if is_pending else _SNAPSHOT, label) as commit:
             if live and not is_pending:
                 newest = rows.withColumn("_version", F.lit(len(live)))
-                rows = self._merged(self._versions(live).union(newest))
+                rows = self._merge(self._versions().union(newest), self.keys).drop("_version")
             rows.write.parquet(self._path(commit))
         return True
 
@@ -95,13 +95,19 @@ class KeyedTable:
             for (value,) in sorted(collect_small(backlog.select(by).distinct(), f"values of {by}")):
                 self.upsert(f"{by}-{value}", backlog.where(F.col(by) == value).drop(by))
 
-    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``only`` picks keys before their versions are merged."""
-        live = self._live_commits()
-        versions = self._versions(live)
-        if only:
-            versions = only(versions)
-        return self._merged(versions) if len(live) > 1 else versions.drop("_version")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self._versions())
+
+    def read_matching(
+        self, rows: DataFrame, on: Sequence[str], within: Column | str = "true"
+    ) -> DataFrame:
+        """The current rows that share the key columns ``on`` with some given row.
+
+        Only their versions are merged. ``within`` is a condition on keys that narrows the scan.
+        """
+        wanted = rows.select(*on).distinct()
+        return self._current(self._versions().where(within).join(wanted, list(on), "left_semi"))
 
     def superseded_folders(self) -> list[str]:
         """The data that a snapshot has replaced, for a retention policy to expire."""
@@ -113,16 +119,16 @@ class KeyedTable:
         snapshots = [at for at, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
         return commits[max(snapshots, default=0) :]
 
-    def _versions(self, live: Sequence[Commit]) -> DataFrame:
+    def _versions(self) -> DataFrame:
+        """The rows of the last snapshot and of every later upsert, with their ``_version``."""
         reader = self.spark.read.schema(self.schema)
-        versions = reader.parquet(*map(self._path, live[:1])).withColumn("_version", F.lit(0))
-        for version, commit in enumerate(live[1:], start=1):
-            changes = reader.parquet(self._path(commit))
-            versions = versions.union(changes.withColumn("_version", F.lit(version)))
-        return versions
-
-    def _merged(self, versions: DataFrame) -> DataFrame:
-        return self._merge(versions, self.keys).drop("_version")
+        parts = [reader.parquet(self._path(commit)) for commit in self._live_commits()]
+        numbered = enumerate(parts or [reader.parquet()])
+        return union_all(part.withColumn("_version", F.lit(version)) for version, part in numbered)
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        is_merged = len(self._live_commits()) <= 1
+        return (versions if is_merged else self._merge(versions, self.keys)).drop("_version")
 
     def _path(self, commit: Commit) -> str:
         return posixpath.join(self.folder, commit.name)

@@ -55,11 +55,13 @@ def write_transaction_files(
     delivery's line 1, or with an empty line if the table lacks that.
     """
     numbered = lines.selectExpr("*", f"(line_no - 1) DIV {lines_per_piece:d} AS number")
+    # Readers drop one byte order mark from a file's start, so a line that has its own needs two.
+    first_line = r"regexp_replace(coalesce(raw_line, ''), '^\uFEFF', '$0$0')"
     headers = (
         numbered.select("file_name", "number")
         .distinct()
         .join(lines.where("line_no = 1"), "file_name", "left")
-        .selectExpr("file_name", "1L AS line_no", "coalesce(raw_line, '') AS raw_line", "number")
+        .selectExpr("file_name", "1L AS line_no", f"{first_line} AS raw_line", "number")
     )
     (
         numbered.where("line_no != 1")

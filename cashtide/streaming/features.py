@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cashtide.operators.features import CELL_CODES, Vocabulary, category_cells, features_from_cells
@@ -56,7 +57,8 @@ class MonthlyFeaturesJob(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.cells.upsert(label, category_cells(batch, USER_MONTH))
-        changed = batch.select(*USER_MONTH).distinct()
-        cells = self.cells.read(lambda rows: rows.join(changed, list(USER_MONTH), "left_semi"))
+        # Most of the stored months are long closed; the range lets the scan skip their files.
+        earliest = batch.agg(F.min("month_year")).first()[0]
+        cells = self.cells.read_matching(batch, USER_MONTH, F.col("month_year") >= F.lit(earliest))
         wide = features_from_cells(cells, USER_MONTH, self._vocabulary)
         self.table.upsert(label, wide.drop(*TOTALS, "row_count"))

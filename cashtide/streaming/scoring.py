@@ -52,9 +52,7 @@ class FileScoringJob(StreamJob):
 
     def _rescore(self, rows: DataFrame, label: str) -> None:
         self.cells.upsert(label, category_cells(rows, USER))
-        customers = rows.select("user_id").distinct()
-        cells = self.cells.read(lambda stored: stored.join(customers, "user_id", "left_semi"))
-        self.table.upsert(label, score_cells(cells, self._assets))
+        self.table.upsert(label, score_cells(self.cells.read_matching(rows, USER), self._assets))
 
 
 class AccuracyMonitorJob(AggregationJob):

@@ -57,9 +57,7 @@ class CustomerHistoryJob(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.totals.upsert(label, monthly_targets(batch, self._directions))
-        customers = batch.select("user_id").distinct()
-        months = self.totals.read(lambda rows: rows.join(customers, "user_id", "left_semi"))
-        self.table.upsert(label, customer_history(months))
+        self.table.upsert(label, customer_history(self.totals.read_matching(batch, USER)))
 
 
 class MonthCloseJob(StreamJob):

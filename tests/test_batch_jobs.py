@@ -7,8 +7,12 @@ import csv
 import pytest
 
 from cashtide.cli import main
-from cashtide.jobs import extracts
+from cashtide.jobs import extracts, scoring
+from cashtide.models.scoring import predict_flows
+from cashtide.operators.evaluation import attach_targets
 from cashtide.operators.flows import user_targets
+from cashtide.operators.line_parsing import parse_numbered_lines
+from cashtide.plans.scoring import deployed_assets
 from cashtide.schema import SCORED_CUSTOMERS, TOTALS
 from cashtide.sources.model_folder import ModelFolder
 from tests.support import HEADER, assert_same_rows, booking, csv_rows, day, money, transactions
@@ -56,6 +60,15 @@ def test_a_sample_extract_is_scored_and_evaluated_again(small, tmp_path):
     assert_same_rows(map(dict.values, first), map(dict.values, second))
 
 
+def test_scoring_step_by_step_equals_scoring_in_one_pass(small):
+    assets, rows = deployed_assets(small), parse_numbered_lines(small.inbox_lines).accepted
+    estimates = predict_flows(scoring.scoring_features(rows, assets), assets.models)
+    assert_same_rows(
+        attach_targets(estimates, user_targets(rows, small.directions)),
+        scoring.score_transactions(rows, assets),
+    )
+
+
 def test_scoring_without_a_model_folder_writes_nothing(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run("score", "-i", tmp_path, "-m", tmp_path / "absent", "-o", tmp_path / "out")

@@ -71,6 +71,7 @@ ODD_FILES = {
     "other_case.csv": [HEADER.upper(), "1,2016-08-01,pos,1,1"],
     "broken_header.csv": [f'{HEADER},"', "1,2016-08-01,pos,1,1,"],
     "blank_first_line.csv": ["", HEADER, "1,2016-08-01,pos,1,1"],
+    "marked_header.csv": [f"\ufeff{HEADER}", "1,2016-08-01,pos,1,1"],
     "header_only.csv": [HEADER],
 }
 
