@@ -1,9 +1,13 @@
-"""Python values, such as dictionary codes of any spelling, as literals in SQL expressions."""
+"""Python values, such as dictionary codes of any spelling, as parts of SQL expressions.
+
+Operators that generate expressions per column write them as SQL text, which Spark parses in one
+call, whereas every ``Column`` operation is a call to the JVM of its own.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 
 def string_literal(text: str) -> str:
@@ -24,6 +28,11 @@ def int_array(numbers: Iterable[int]) -> str:
     return f"CAST(array({', '.join(f'{number:d}' for number in numbers)}) AS ARRAY<INT>)"
 
 
+def named_struct(fields: Mapping[str, str]) -> str:
+    """A struct of SQL expressions by field name."""
+    return f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())})"
+
+
 def is_one_of(column: str, texts: Iterable[str]) -> str:
     """The condition that a column equals one of the texts exactly."""
     literals = ", ".join(map(string_literal, texts))

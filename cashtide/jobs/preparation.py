@@ -7,7 +7,7 @@ from posixpath import join
 from pyspark.sql import DataFrame
 
 from cashtide.execution import cached, case_sensitive, run_together
-from cashtide.functions.sql_text import string_array
+from cashtide.functions.sql_text import named_struct, string_literal
 from cashtide.operators.correlation import DUPLICATE_THRESHOLD, Strengths, redundant_columns
 from cashtide.operators.features import training_table
 from cashtide.operators.history import returning_user_lookup
@@ -48,15 +48,17 @@ def column_totals(table: DataFrame) -> DataFrame:
     """Control totals of a training table: per column its rows, non-null values and their sum."""
     values = table.drop(*USER_MONTH)
     per_column = []
-    for position, (_, data_type) in enumerate(values.dtypes):
+    for position, (name, data_type) in enumerate(values.dtypes):
         number = f"int(c{position})" if data_type == "boolean" else f"c{position}"
-        per_column.append(
-            f"struct(count(*) AS row_count, count(c{position}) AS non_null,"
-            f" coalesce(double(sum({number})), 0D) AS total)"
-        )
+        fields = {
+            "column_name": string_literal(name),
+            "row_count": "count(*)",
+            "non_null": f"count({number})",
+            "total": f"coalesce(double(sum({number})), 0D)",
+        }
+        per_column.append(named_struct(fields))
     return (
         values.toDF(*(f"c{position}" for position in range(len(per_column))))
         .selectExpr(f"array({', '.join(per_column)}) AS totals")
-        .selectExpr("posexplode(totals)")
-        .selectExpr(f"{string_array(values.columns)}[pos] AS column_name", "col.*")
+        .selectExpr("inline(totals)")
     )

@@ -18,7 +18,11 @@ FILE_COUNTS = struct(file_name=T.StringType(), accepted=T.LongType(), rejected=T
 
 @dataclass(frozen=True)
 class ParsedLines:
-    """The verdict on every non-empty line. Cache ``verdicts`` to use several of the views."""
+    """The verdict on every non-empty line. Cache ``verdicts`` to use several of the views.
+
+    A text source numbers no lines, so a header cannot be told from its copies in the same block
+    of the file. They are all marked ``like_header``, and the views leave one per file out.
+    """
 
     verdicts: DataFrame
 
@@ -60,37 +64,19 @@ def parse_lines(lines: DataFrame, file_name: Column) -> ParsedLines:
     """
     layouts = _layouts(lines).withColumn("file_name", file_name)
     laid_out = join_lookup(lines.where("raw_line != ''"), layouts, ["source"], "left")
-    texts = [unquote(f"get(fields, {name}_at)") + f" AS {name}_text" for name in BOOKING_COLUMNS]
-    values = (
-        laid_out.selectExpr("*", f"{split_fields('raw_line')} AS fields")
-        .selectExpr("*", *texts)
-        .selectExpr(
-            "*",
-            f"{null_if_missing('transaction_type_text')} AS transaction_type",
-            *(f"{form.read(f'{name}_text')} AS {name}" for name, form in FIELD_FORMATS.items()),
-        )
-    )
-
-    faults = " ".join(
-        f"WHEN {name} IS NULL AND {null_if_missing(f'{name}_text')} IS NOT NULL THEN '{form.fault}'"
-        for name, form in FIELD_FORMATS.items()
-    )
-    reason = (
-        "CASE WHEN field_count IS NULL THEN 'missing_column' "
-        f"WHEN NOT array_size(fields) <=> field_count THEN 'bad_shape' {faults} END"
-    )
     # No filter moves below a generator. Without this one, a filter on the reason would be
     # rewritten in terms of the raw line and split it again for every field that it looks at.
-    judged = values.selectExpr(
-        *("source", "file_name", "raw_line", "position", "header_digest"),
-        f"inline(array(struct({', '.join(BOOKING_COLUMNS)}, {reason} AS reason)))",
-    )
+    outcome = f"inline(array(struct({', '.join(BOOKING_COLUMNS)}, {_reason()} AS reason)))"
+    checked = _with_values(laid_out).selectExpr(*laid_out.columns, outcome)
+    may_be_header = "reason IS NOT NULL AND position IS NOT NULL"
     return ParsedLines(
-        judged.selectExpr(
-            *("source", "coalesce(file_name, source) AS file_name", *BOOKING_COLUMNS, "reason"),
+        checked.selectExpr(
+            "source",
+            "coalesce(file_name, source) AS file_name",
+            *BOOKING_COLUMNS,
+            "reason",
             "if(reason IS NULL, NULL, raw_line) AS raw_line",
-            "if(reason IS NULL OR position IS NULL, false, sha2(raw_line, 256) = header_digest)"
-            " AS like_header",
+            f"{may_be_header} AND sha2(raw_line, 256) = header_digest AS like_header",
         )
     )
 
@@ -120,3 +106,27 @@ def _layouts(lines: DataFrame) -> DataFrame:
             *(f"int({position} - 1) AS {name}" for name, position in positions.items()),
         )
     )
+
+
+def _with_values(laid_out: DataFrame) -> DataFrame:
+    """Add a line's ``fields``, and of each of the five columns the text and the typed value."""
+    texts = [unquote(f"get(fields, {name}_at)") + f" AS {name}_text" for name in BOOKING_COLUMNS]
+    values = [form.read(f"{name}_text") + f" AS {name}" for name, form in FIELD_FORMATS.items()]
+    values.append(null_if_missing("transaction_type_text") + " AS transaction_type")
+    return (
+        laid_out.selectExpr("*", split_fields("raw_line") + " AS fields")
+        .selectExpr("*", *texts)
+        .selectExpr("*", *values)
+    )
+
+
+def _reason() -> str:
+    """SQL for why a line with values is rejected; null if it is not."""
+    conditions = {
+        "missing_column": "field_count IS NULL",
+        "bad_shape": "array_size(fields) IS DISTINCT FROM field_count",
+    }
+    for name, form in FIELD_FORMATS.items():
+        conditions[form.fault] = f"{name} IS NULL AND {null_if_missing(f'{name}_text')} IS NOT NULL"
+    branches = (f"WHEN {condition} THEN '{reason}'" for reason, condition in conditions.items())
+    return f"CASE {' '.join(branches)} END"

@@ -19,6 +19,9 @@ from cashtide.operators import ranks
 from cashtide.operators.rows import union_all
 from cashtide.operators.small_tables import literal_table
 
+_PROFILE_COUNTS = ("column_name", "data_type", "non_null", "missing", "distinct_values", "zeros")
+_PROFILE_NUMBERS = ("min_value", "max_value", "mean", "std", "p25", "p50", "p75")
+
 
 def profile_columns(table: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One row per column: missing and distinct values, and the range of dates.
@@ -43,11 +46,7 @@ def profile_columns(table: DataFrame, measures: Sequence[str]) -> DataFrame:
     return (
         union_all(counts(name, data_type) for name, data_type in table.dtypes)
         .join(ranks.describe(numbers, ["column_name"], "value"), "column_name", "left")
-        .select(
-            *("column_name", "data_type", "non_null", "missing", "distinct_values", "zeros"),
-            *("min_value", "max_value", "mean", "std", "p25", "p50", "p75"),
-            *("first_date", "last_date"),
-        )
+        .select(*_PROFILE_COUNTS, *_PROFILE_NUMBERS, "first_date", "last_date")
     )
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from cashtide.functions.statistics import QUARTILES, approx_quartiles
+from cashtide.functions.sql_text import named_struct, string_literal
+from cashtide.functions.statistics import QUARTILES
 from cashtide.operators.flows import user_month_rows
 from cashtide.operators.rows import union_all
 
@@ -19,28 +20,43 @@ DISTINCT_LOG_SIZE = 14
 USER_SHARDS = 8
 USER_LOG_SIZE = 12
 
-# The frequent-items sketches of the scan's tasks are merged by this many tasks, then by one.
-MERGE_GROUPS = 64
+# A KLL quantile sketch of this size is off by under 0.2% of the values.
+QUANTILE_SKETCH_SIZE = 2_000
+
+# The sketches of a scan's tasks are merged by this many tasks first, and only then by one.
+MERGE_GROUPS = 256
 
 
 def approx_profile_columns(table: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per column: exact missing values and a distinct estimate; quartiles for the ``measures``."""
-
-    def profile(name: str) -> Column:
+    sketches, profiles = ["count(*) AS n"], []
+    aliases = {name: f"c{position}" for position, name in enumerate(table.columns)}
+    for name, c in aliases.items():
         # Hashing lets the sketch take any type, and the empty text that it would skip.
-        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_LOG_SIZE))
-        no_quartiles = [F.lit(None).cast("double").alias(quartile) for quartile in QUARTILES]
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("non_null"),
-            (F.count("*") - F.count(name)).alias("missing"),
-            distinct.alias("distinct_estimate"),
-            *(approx_quartiles(F.col(name).cast("double")) if name in measures else no_quartiles),
-        )
-
-    profiles = F.array(*map(profile, table.columns))
-    return table.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+        sketches += [
+            f"count({c}) AS {c}_n",
+            f"hll_sketch_agg(nvl2({c}, xxhash64({c}), NULL), {DISTINCT_LOG_SIZE}) AS {c}_hll",
+        ]
+        quartiles = dict.fromkeys(QUARTILES, "double(NULL)")
+        if name in measures:
+            sketches.append(f"kll_sketch_agg_double(double({c}), {QUANTILE_SKETCH_SIZE}) {c}_kll")
+            for quartile, level in QUARTILES.items():
+                value = f"kll_sketch_get_quantile_double(kll_merge_agg_double({c}_kll), {level})"
+                quartiles[quartile] = f"if(sum({c}_n) > 0, {value}, NULL)"
+        fields = {
+            "column_name": string_literal(name),
+            "non_null": f"coalesce(sum({c}_n), 0)",
+            "missing": f"coalesce(sum(n - {c}_n), 0)",
+            "distinct_estimate": f"hll_sketch_estimate(hll_union_agg({c}_hll))",
+            **quartiles,
+        }
+        profiles.append(named_struct(fields))
+    return (
+        _by_merge_group(table.toDF(*aliases.values()))
+        .agg(*map(F.expr, sketches))
+        .selectExpr(f"array({', '.join(profiles)}) AS profiles")
+        .select(F.inline("profiles"))
+    )
 
 
 def approx_frequent_values(table: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -53,13 +69,8 @@ def approx_frequent_values(table: DataFrame, columns: Sequence[str], share: floa
     candidates = math.ceil(2 / share) + 1
 
     def frequent(name: str) -> DataFrame:
-        partial = (
-            table.select(F.col(name).alias("value"))
-            .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-            .agg(
-                F.count("*").alias("n"),
-                F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"),
-            )
+        partial = _by_merge_group(table.select(F.col(name).alias("value"))).agg(
+            F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch")
         )
         return (
             partial.groupBy(F.lit(name).alias("column_name"))
@@ -103,3 +114,7 @@ def approx_active_users(transactions: DataFrame) -> DataFrame:
             F.sum(F.theta_sketch_estimate("known")).alias("known_users"),
         )
     )
+
+
+def _by_merge_group(table: DataFrame) -> GroupedData:
+    return table.groupBy(F.spark_partition_id() % MERGE_GROUPS)

@@ -12,7 +12,7 @@ _TEXTS = ", ".join(
     for name, text in zip(BOOKING_COLUMNS, ("u", "d", "transaction_type", "g", "a"), strict=True)
 )
 
-JUDGED_LINES = rf"""
+CHECKED_LINES = rf"""
 WITH split AS (
     SELECT *, CASE WHEN regexp_full_match(raw_line || ',', '(?:{_FIELD_AND_COMMA})*') THEN [
         if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f)
@@ -43,10 +43,10 @@ SELECT file_name, raw_line, {_BOOKING}, CASE
 FROM typed
 """
 
-ACCEPTED_ROWS = f"SELECT file_name, {_BOOKING} FROM ({JUDGED_LINES}) WHERE reason IS NULL"
+ACCEPTED_ROWS = f"SELECT file_name, {_BOOKING} FROM ({CHECKED_LINES}) WHERE reason IS NULL"
 
 REJECTED_LINES = f"""
-SELECT file_name, raw_line, reason FROM ({JUDGED_LINES}) WHERE reason IS NOT NULL
+SELECT file_name, raw_line, reason FROM ({CHECKED_LINES}) WHERE reason IS NOT NULL
 """
 
 SORTED_TRANSACTIONS = f"SELECT {_BOOKING} FROM transactions ORDER BY transaction_date NULLS LAST"

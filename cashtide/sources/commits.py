@@ -53,5 +53,7 @@ class CommitLog:
             raise ValueError(f"a label may hold only letters, digits, '.', '_' and '-': {label!r}")
         commit = Commit(f"{len(self.commits):09d}", kind, uuid.uuid4().hex[:12], label)
         yield commit
+        if filesystem.count_files(self._spark, self._markers, f"{commit.number}_*"):
+            raise RuntimeError(f"another writer has committed to {self._markers}; open it anew")
         filesystem.create_marker(self._spark, posixpath.join(self._markers, commit.name))
         self.commits.append(commit)

@@ -53,6 +53,14 @@ def test_a_stopped_upsert_is_invisible_and_can_be_repeated(spark, tmp_path, stop
     assert_same_rows(reopen().read(), [("a", 11)])
 
 
+def test_a_writer_that_missed_a_commit_cannot_double_it(spark, tmp_path):
+    one, other = (KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], add_up()) for _ in range(2))
+    one.upsert("first", rows(spark, {"a": 1}))
+    with pytest.raises(RuntimeError, match="another writer"):
+        other.upsert("first", rows(spark, {"a": 1}))
+    assert_same_rows(KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], add_up()).read(), [("a", 1)])
+
+
 def test_other_columns_and_unsafe_labels_are_refused(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     with pytest.raises(ValueError, match="expected"):

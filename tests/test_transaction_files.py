@@ -46,7 +46,8 @@ def test_any_text_that_a_csv_writer_quotes_reads_back(spark):
 
 
 def test_files_may_differ_in_layout_line_ends_and_compression(spark, tmp_path):
-    (tmp_path / "a b+c%.csv").write_bytes(f"﻿{HEADER}\r\n1,2016-08-01,pos,7.0,2.5\r\n".encode())
+    marked = f"{HEADER}\r\n1,2016-08-01,pos,7.0,2.5\r\n".encode("utf-8-sig")
+    (tmp_path / "a b+c%.csv").write_bytes(marked)
     (tmp_path / "deep").mkdir()
     layout = ",amount_internal_currency,mcc_group,transaction_type,transaction_date,user_id"
     packed = gzip.compress(f"{layout}\n0,-3,NA,wag,2016-08-02 10:00:00,2".encode())

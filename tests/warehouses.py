@@ -21,7 +21,7 @@ GROWING_TABLES = ("transactions", "inbox_lines", "past_predictions")
 
 LARGEST_ID, SMALLEST_ID = 2**63 - 1, -(2**63)
 ODD_TYPES = ("", " ", "NA", "NaN", "POS", "pos ", "pós", 'a"b', "a,b", "a\\", "a\nb", "a\r\nb", "#")
-ODD_MEMOS = ("", " ", "é", "é", "\U0001f6d2", "￮", 'say "hi"\n', "x" * 5000)
+ODD_MEMOS = ("", " ", "é", "e\u0301", "\U0001f6d2", "\uffee", 'say "hi"\n', "x" * 5000)
 
 ODD_FILES = {
     "plain.csv": [
@@ -35,7 +35,7 @@ ODD_FILES = {
         f"{LARGEST_ID},2016-08-03,tri,2147483647,9999999999999999.99",
         ",,,,",
         "3,2016-08-03,back\\,1,1",
-        "3,2016-08-03,line end,1,1",
+        "3,2016-08-03,line\u2028end,1,1",
         "",
         " ",
         HEADER,
@@ -43,7 +43,7 @@ ODD_FILES = {
         f"{LARGEST_ID + 1},2016-08-03,pos,1,1",
         "+1,2016-08-03,pos,1,1",
         " 1,2016-08-03,pos,1,1",
-        "١,2016-08-03,pos,1,1",
+        "\u0661,2016-08-03,pos,1,1",
         "1.0,2016-08-03,pos,1,1",
         "1,2015-02-29,pos,1,1",
         "1,2016-8-3,pos,1,1",
