@@ -58,7 +58,8 @@ class MonthlyFeaturesJob(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         self.cells.upsert(label, category_cells(batch, USER_MONTH))
         # Most of the stored months are long closed; the range lets the scan skip their files.
-        earliest = batch.agg(F.min("month_year")).first()[0]
-        cells = self.cells.read_matching(batch, USER_MONTH, F.col("month_year") >= F.lit(earliest))
+        earliest = batch.agg(F.min(F.unix_date("month_year"))).first()[0]
+        is_recent = F.col("month_year") >= F.date_from_unix_date(F.lit(earliest))
+        cells = self.cells.read_matching(batch, USER_MONTH, within=is_recent)
         wide = features_from_cells(cells, USER_MONTH, self._vocabulary)
         self.table.upsert(label, wide.drop(*TOTALS, "row_count"))

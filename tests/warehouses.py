@@ -131,6 +131,8 @@ def _awkward_transactions(chance: random.Random) -> list[tuple]:
         booking(105, None),
         booking(106, "2016-05", loaded="2016-08-02"),
         booking(106, "2016-06"),
+        booking(107, "0001-01-01"),
+        booking(107, "9999-12-31"),
         booking(LARGEST_ID, "2016-07", "wag", amount="123456789012.34"),
         booking(SMALLEST_ID, "1969-12-31", amount="-98765432109.87"),
     ]
