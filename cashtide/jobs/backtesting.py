@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cashtide.execution import checkpoint, map_together, run_together
 from cashtide.functions.months import before_month
-from cashtide.jobs.training import all_inputs, month_cases
+from cashtide.jobs.training import all_inputs, month_cases, rows_before
 from cashtide.models.scoring import Models, predict_flows
 from cashtide.models.training import fit_models, settle
 from cashtide.operators.evaluation import accuracy, to_cases
@@ -43,10 +43,10 @@ def backtest_retraining(table: DataFrame, months: Sequence[date], output_folder:
 
     Writes them to ``cases/``, and their accuracy per month, flow and segment to ``accuracy/``.
     """
-    table = settle(table)
+    table = checkpoint(table)
 
     def refit(month: date) -> DataFrame:
-        earlier = table.where(before_month("month_year", month))
+        earlier = rows_before(table, month)
         cases = month_cases(table, fit_models(earlier, all_inputs(table), ["point"]), month)
         return cases.withColumn("training_rows", F.lit(earlier.count()).cast("bigint"))
 
@@ -67,7 +67,7 @@ def challenge_models(
     history = transactions.where(before_month("transaction_date", month))
     earlier, current = run_together(
         transactions.sparkSession,
-        lambda: settle(training_table(history, *codes)),
+        lambda: settle(checkpoint(training_table(history, *codes))),
         lambda: checkpoint(scoring_table(transactions, month, *codes)),
     )
     rivals = {"deployed": deployed, "retrained": fit_models(earlier, all_inputs(earlier))}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cashtide.functions.months import month_label, month_of
+from cashtide.functions.months import month_of
 from cashtide.operators.flows import Directions, flow_sums, user_month_rows
 from cashtide.schema import MONTHLY_TOTALS, USER_MONTH, struct
 from cashtide.sources.keyed_table import KeyedTable, add_up
@@ -19,23 +19,26 @@ def merged_totals_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, _SCHEMA, USER_MONTH, add_up(largest=["last_loaded_on"]))
 
 
-def merge_loads(transactions: DataFrame, directions: Directions, folder: str) -> DataFrame:
+def merge_loads(
+    transactions: DataFrame, directions: Directions, folder: str, daily: bool = False
+) -> DataFrame:
     """Merge each load that is new into the stored totals, and return them.
 
-    A load is all rows with one calendar month of ``loaded_on``, and must be passed complete. Its
-    late rows add to the months in which they were booked. One scan totals all given loads, and
-    merging one costs its own totals, not the history.
+    A load is all rows with one calendar month of ``loaded_on``, or with one day for a folder that
+    is fed ``daily``, and must be passed complete. Its late rows add to the months in which they
+    were booked. One scan totals all given loads, and merging one never rereads the history.
     """
     table = merged_totals_table(transactions.sparkSession, folder)
+    load = F.col("loaded_on") if daily else month_of("loaded_on")
     totals = (
         user_month_rows(transactions)
-        .groupBy(month_of("loaded_on").alias("load"), *USER_MONTH)
+        .groupBy(load.alias("load"), *USER_MONTH)
         .agg(
             *flow_sums(directions),
             F.count("*").alias("row_count"),
             F.max("loaded_on").alias("last_loaded_on"),
         )
-        .withColumn("load", month_label("load"))
+        .withColumn("load", F.date_format("load", "yyyy-MM-dd" if daily else "yyyy-MM"))
     )
     table.upsert_each(totals, "load")
     return table.read()

@@ -16,13 +16,17 @@ _SCHEMA = struct(*(field for field in PAST_PREDICTIONS if field.name not in TOTA
 
 
 def serving_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """One row per customer. A run covers most of them, so each upsert writes a new snapshot."""
-    return KeyedTable(spark, folder, _SCHEMA, USER, keep_latest(*_FRESHNESS), max_pending=0)
+    """The freshest estimates of each customer."""
+    return KeyedTable(spark, folder, _SCHEMA, USER, keep_latest(*_FRESHNESS))
 
 
 def publish_runs(predictions: DataFrame, folder: str) -> DataFrame:
-    """Upsert each run (the rows of one ``scored_at``) that is new, and return the serving table."""
+    """Upsert each run (the rows of one ``scored_at``) that is new, and return the serving table.
+
+    The table is read far more often than it is written, so it is left as a single snapshot.
+    """
     table = serving_table(predictions.sparkSession, folder)
     runs = latest_per_key(predictions.select(*_SCHEMA.names), ["scored_at", *USER], ["run_month"])
     table.upsert_each(runs.withColumn("run", F.unix_micros("scored_at")), "run")
+    table.compact()
     return table.read()

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cashtide.execution import checkpoint
 from cashtide.functions.months import before_month, in_month
 from cashtide.functions.sql_text import string_array
 from cashtide.models.scoring import Models, predict_flows
@@ -27,6 +28,11 @@ def all_inputs(table: DataFrame) -> dict[Flow, list[str]]:
     return dict.fromkeys(FLOWS, feature_columns(table))
 
 
+def rows_before(table: DataFrame, month: date) -> DataFrame:
+    """The rows of a stored training table that precede a month, ready to be fitted on."""
+    return settle(table.where(before_month("month_year", month)))
+
+
 def month_cases(table: DataFrame, models: Models, *months: date) -> DataFrame:
     """The models' estimates for some months of a training table, as cases."""
     rows = table.where(reduce(operator.or_, (in_month("month_year", month) for month in months)))
@@ -40,8 +46,8 @@ def train_model_folder(
     settings: ForestSettings = ForestSettings(),
 ) -> ScoringAssets:
     """Fit all six models on a training table, save a complete model folder, and load it back."""
-    table, folder = settle(table), ModelFolder(table.sparkSession, model_folder)
-    models = fit_models(table, all_inputs(table), settings=settings)
+    table, folder = checkpoint(table), ModelFolder(table.sparkSession, model_folder)
+    models = fit_models(settle(table), all_inputs(table), settings=settings)
     folder.save(ScoringAssets(dictionaries, returning_user_lookup(table), models))
     return folder.load()
 
@@ -58,8 +64,8 @@ def fit_and_hold_out(
     With ``max_features``, each flow reads only its strongest features, which are chosen on the
     earlier months too. The cases list a flow's features in ``feature_names``.
     """
-    table, folder = settle(table), ModelFolder(table.sparkSession, model_folder)
-    earlier = table.where(before_month("month_year", month))
+    table, folder = checkpoint(table), ModelFolder(table.sparkSession, model_folder)
+    earlier = rows_before(table, month)
     features = all_inputs(table)
     if max_features is not None:
         features = strongest_features(earlier, features, max_features)
@@ -74,8 +80,8 @@ def forecast_next_month(table: DataFrame, month: date) -> DataFrame:
 
     The models learn from earlier months, whose outcomes are all known at the end of ``month``.
     """
-    table = settle(_with_next_totals(table))
-    known = table.where(before_month("month_year", month))
+    table = checkpoint(_with_next_totals(table))
+    known = rows_before(table, month)
     return month_cases(table, fit_models(known, all_inputs(table), ["point"]), month)
 
 

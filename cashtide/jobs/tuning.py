@@ -10,10 +10,9 @@ from posixpath import join
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashtide.execution import map_together
+from cashtide.execution import checkpoint, map_together
 from cashtide.functions import metrics
-from cashtide.functions.months import before_month
-from cashtide.jobs.training import all_inputs, month_cases
+from cashtide.jobs.training import all_inputs, month_cases, rows_before
 from cashtide.models.scoring import FlowModel, Models
 from cashtide.models.training import LEVELS, ForestSettings, fit_models, settle
 from cashtide.operators.evaluation import CASE_ESTIMATES
@@ -48,8 +47,8 @@ def tune_models(
     months. The winners, marked ``is_best``, are refitted on the whole table and saved to the
     model folder, and the trials beside them as CSV under ``trials/``.
     """
-    spark, table = table.sparkSession, settle(table)
-    earlier = table.where(before_month("month_year", min(months)))
+    spark, table = table.sparkSession, checkpoint(table)
+    earlier = rows_before(table, min(months))
 
     def validate(trial: int) -> DataFrame:
         models = fit_models(earlier, all_inputs(table), settings=candidates[trial])
@@ -57,7 +56,7 @@ def tune_models(
 
     cases = union_all(map_together(spark, validate, range(len(candidates))).values())
     trials = export_table(_rank_trials(cases, candidates), join(model_folder, "trials"))
-    ModelFolder(spark, model_folder).save_models(_refit_winners(table, trials, candidates))
+    ModelFolder(spark, model_folder).save_models(_refit_winners(settle(table), trials, candidates))
     return trials
 
 

@@ -10,6 +10,7 @@ result has the form of the deployed models, and is stored, applied and explained
 from __future__ import annotations
 
 import logging
+import math
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -37,6 +38,11 @@ LEVELS = {"point": 0.5, "lo": 0.05, "hi": 0.95}
 # Spark ML takes no missing values. This one lies below every real value, so it always goes left.
 _MISSING = -1e30
 
+# Every task sends statistics for every open node, so a small table is not cut into many parts.
+_MIN_PARTITION_ROWS = 15_000
+_MAX_PARTITION_ROWS = 250_000
+_SMALL_TABLE_PARTITIONS = 8
+
 # A node in Spark ML's description of a tree: a split's feature and threshold, or a leaf.
 _DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
 
@@ -56,14 +62,16 @@ class ForestSettings:
     seed: int = 42
 
 
-def settle(table: DataFrame) -> DataFrame:
-    """A table by customer and month, computed once, with each row in a place fixed by its key.
+def settle(rows: DataFrame) -> DataFrame:
+    """Stored training rows by customer and month, each put in a place that its key fixes.
 
-    Fitting reads its rows several times, and Spark ML draws its bootstrap samples by position. On
-    a settled table, or any filter of it, a fit depends on nothing but the set of rows.
+    Spark ML draws its bootstrap samples by position. On settled rows, a fit depends on the set of
+    rows alone: not on their order, on the session's parallelism, or on tasks being run again.
     """
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return checkpoint(table.repartition(partitions, "user_id").sortWithinPartitions(*USER_MONTH))
+    count = rows.count()
+    for_speed = min(count // _MIN_PARTITION_ROWS + 1, _SMALL_TABLE_PARTITIONS)
+    partitions = max(for_speed, math.ceil(count / _MAX_PARTITION_ROWS))
+    return checkpoint(rows.repartition(partitions, "user_id").sortWithinPartitions(*USER_MONTH))
 
 
 def fit_models(
@@ -72,7 +80,7 @@ def fit_models(
     estimates: Sequence[str] = ESTIMATES,
     settings: ForestSettings = ForestSettings(),
 ) -> dict[Flow, FlowModel]:
-    """Learn each given flow's total from its features, on a settled table."""
+    """Learn each given flow's total from its features, on settled rows."""
 
     def fit(flow: Flow) -> FlowModel:
         ensembles = _boost(_examples(table, flow, features[flow]), estimates, settings)

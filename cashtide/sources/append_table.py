@@ -40,7 +40,7 @@ class AppendTable:
 
     def append(self, label: str, rows: DataFrame) -> bool:
         """Add the rows, unless the label was applied before. Returns whether it added them."""
-        if self._log.holds(label):
+        if self._log.find(_ROWS, label):
             return False
         with self._log.commit(_ROWS, label) as commit:
             self._write_rows(rows, commit)

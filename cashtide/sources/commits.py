@@ -42,9 +42,9 @@ class CommitLog:
         names = filesystem.list_names(spark, self._markers)
         self.commits = [Commit(*name.split("_", maxsplit=3)) for name in names]
 
-    def holds(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits)
+    def find(self, kind: str, label: str) -> Commit | None:
+        """The finished write of this kind and label, if there is one."""
+        return next((c for c in reversed(self.commits) if (c.kind, c.label) == (kind, label)), None)
 
     @contextmanager
     def commit(self, kind: str, label: str) -> Iterator[Commit]:

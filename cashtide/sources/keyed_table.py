@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,7 @@ from cashtide.sources.commits import Commit, CommitLog
 MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_MONTH = "month_year"
 
 
 def keep_latest(*order: str) -> MergeRule:
@@ -42,9 +43,8 @@ def add_up(*, largest: Sequence[str] = ()) -> MergeRule:
 class KeyedTable:
     """A stored table whose first columns are its keys.
 
-    An upsert writes only its own rows, and reading merges them into the last snapshot. Once
-    ``max_pending`` upserts wait, the next one writes a new snapshot; with 0, every upsert does,
-    which suits a table that is read often and mostly replaced by each upsert.
+    An upsert writes only its own rows, and reading merges them by key into the last snapshot.
+    Once more than ``max_pending`` upserts wait, they are folded into a new snapshot.
 
     The object sees the table as of opening it, and its own upserts.
     """
@@ -66,7 +66,7 @@ class KeyedTable:
 
     def holds(self, label: str) -> bool:
         """Whether the upsert with this label has been applied."""
-        return self._log.holds(label)
+        return self._log.find(_CHANGES, label) is not None
 
     def upsert(self, label: str, rows: DataFrame) -> bool:
         """Apply rows with distinct keys all at once, unless the label was applied before.
@@ -77,13 +77,10 @@ class KeyedTable:
             raise ValueError(f"expected {self.schema.toDDL()}, but got {rows.schema.toDDL()}")
         if self.holds(label):
             return False
-        live = self._live_commits()
-        is_pending = 0 < len(live) <= self._max_pending
-        with self._log.commit(_CHANGES if is_pending else _SNAPSHOT, label) as commit:
-            if live and not is_pending:
-                newest = rows.withColumn("_version", F.lit(len(live)))
-                rows = self._merge(self._versions().union(newest), self.keys).drop("_version")
+        with self._log.commit(_CHANGES, label) as commit:
             rows.write.parquet(self._path(commit))
+        if len(self._live_commits()) - 1 > self._max_pending:
+            self.compact()
         return True
 
     def upsert_each(self, rows: DataFrame, by: str) -> None:
@@ -95,22 +92,36 @@ class KeyedTable:
             for (value,) in sorted(collect_small(backlog.select(by).distinct(), f"values of {by}")):
                 self.upsert(f"{by}-{value}", backlog.where(F.col(by) == value).drop(by))
 
+    def compact(self) -> None:
+        """Fold the pending upserts into a snapshot, so that reading has nothing left to merge."""
+        if len(self._live_commits()) <= 1:
+            return
+        rows = self.read()
+        if _MONTH in self.keys:
+            rows = rows.sortWithinPartitions(_MONTH)
+        with self._log.commit(_SNAPSHOT, "all") as commit:
+            rows.write.parquet(self._path(commit))
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._current(self._versions())
 
-    def read_matching(
-        self, rows: DataFrame, on: Sequence[str], within: Column | str = "true"
-    ) -> DataFrame:
-        """The current rows that share the key columns ``on`` with some given row.
+    def touched_by(self, label: str, on: Sequence[str]) -> DataFrame:
+        """The current rows that share the key columns ``on`` with a row of an applied upsert.
 
-        Only their versions are merged. ``within`` is a condition on keys that narrows the scan.
+        Only their versions are merged. If ``on`` has the month, the scan skips earlier months.
         """
-        wanted = rows.select(*on).distinct()
-        return self._current(self._versions().where(within).join(wanted, list(on), "left_semi"))
+        commit = self._log.find(_CHANGES, label)
+        if self._live_commits() == [commit]:
+            return self.read()
+        changed, versions = self._stored(commit).select(*on), self._versions()
+        if _MONTH in on:
+            earliest = changed.agg(F.min(F.unix_date(_MONTH))).first()[0]
+            versions = versions.where(F.col(_MONTH) >= F.date_from_unix_date(F.lit(earliest)))
+        return self._current(versions.join(changed.distinct(), list(on), "left_semi"))
 
     def superseded_folders(self) -> list[str]:
-        """The data that a snapshot has replaced, for a retention policy to expire."""
+        """The data that a snapshot has replaced, to be expired once no job reads it any more."""
         replaced = len(self._log.commits) - len(self._live_commits())
         return [self._path(commit) for commit in self._log.commits[:replaced]]
 
@@ -121,14 +132,16 @@ class KeyedTable:
 
     def _versions(self) -> DataFrame:
         """The rows of the last snapshot and of every later upsert, with their ``_version``."""
-        reader = self.spark.read.schema(self.schema)
-        parts = [reader.parquet(self._path(commit)) for commit in self._live_commits()]
-        numbered = enumerate(parts or [reader.parquet()])
-        return union_all(part.withColumn("_version", F.lit(version)) for version, part in numbered)
+        parts = enumerate(map(self._stored, self._live_commits()))
+        versions = [part.withColumn("_version", F.lit(version)) for version, part in parts]
+        return union_all(versions or [self._stored()])
 
     def _current(self, versions: DataFrame) -> DataFrame:
         is_merged = len(self._live_commits()) <= 1
         return (versions if is_merged else self._merge(versions, self.keys)).drop("_version")
 
+    def _stored(self, *commits: Commit) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(self._path, commits))
+
     def _path(self, commit: Commit) -> str:
         return posixpath.join(self.folder, commit.name)

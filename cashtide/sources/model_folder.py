@@ -14,6 +14,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -80,11 +81,11 @@ class ModelFolder:
     def save_dictionaries(self, dictionaries: Dictionaries) -> None:
         """Write both dictionaries as lists of pairs, which keep the codes' order and type."""
         pairs = {name: list(entries.items()) for name, entries in vars(dictionaries).items()}
-        filesystem.write_json(self.spark, self._part("dictionaries.json"), pairs)
+        self._write(pairs, "dictionaries.json")
 
     def load_dictionaries(self) -> Dictionaries:
         """Read both dictionaries."""
-        pairs = filesystem.read_json(self.spark, self._part("dictionaries.json"))
+        pairs = self._read("dictionaries.json")
         return Dictionaries(**{name: dict(entries) for name, entries in pairs.items()})
 
     def save_lookup(self, lookup: DataFrame) -> None:
@@ -102,26 +103,31 @@ class ModelFolder:
     def save_models(self, models: Models) -> None:
         """Write each flow's feature list and the ensembles that it has."""
         for flow, model in models.items():
-            files = {"features": model.features} | {
-                estimate: {"level": ensemble.level, "trees": [vars(t) for t in ensemble.trees]}
-                for estimate, ensemble in model.ensembles.items()
-            }
-            for name, content in files.items():
-                filesystem.write_json(self.spark, self._part(flow.name, f"{name}.json"), content)
+            self._write(model.features, flow.name, "features.json")
+            for estimate, ensemble in model.ensembles.items():
+                trees = [vars(tree) for tree in ensemble.trees]
+                content = {"features": model.features, "level": ensemble.level, "trees": trees}
+                self._write(content, flow.name, f"{estimate}.json")
 
     def load_models(self, estimates: Sequence[str] = ESTIMATES) -> dict[Flow, FlowModel]:
         """Read both flows' feature lists and their ensembles for the given estimates."""
-        return {
-            flow: FlowModel(
-                filesystem.read_json(self.spark, self._part(flow.name, "features.json")),
-                {estimate: self._load_ensemble(flow, estimate) for estimate in estimates},
-            )
-            for flow in FLOWS
-        }
-
-    def _load_ensemble(self, flow: Flow, estimate: str) -> Ensemble:
-        saved = filesystem.read_json(self.spark, self._part(flow.name, f"{estimate}.json"))
-        return Ensemble([Tree(**tree) for tree in saved["trees"]], saved["level"])
+        return {flow: self._load_model(flow, estimates) for flow in FLOWS}
+
+    def _load_model(self, flow: Flow, estimates: Sequence[str]) -> FlowModel:
+        features, ensembles = self._read(flow.name, "features.json"), {}
+        for estimate in estimates:
+            saved = self._read(flow.name, f"{estimate}.json")
+            # Trees read by position, so those left from an earlier save would misread silently.
+            if saved["features"] != features:
+                raise ValueError(f"{flow.name}_{estimate} was trained on another feature list")
+            ensembles[estimate] = Ensemble([Tree(**t) for t in saved["trees"]], saved["level"])
+        return FlowModel(features, ensembles)
+
+    def _write(self, content: Any, *names: str) -> None:
+        filesystem.write_json(self.spark, self._part(*names), content)
+
+    def _read(self, *names: str) -> Any:
+        return filesystem.read_json(self.spark, self._part(*names))
 
     def _part(self, *names: str) -> str:
         return posixpath.join(self.path, *names)

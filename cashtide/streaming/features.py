@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cashtide.operators.features import CELL_CODES, Vocabulary, category_cells, features_from_cells
@@ -57,9 +56,6 @@ class MonthlyFeaturesJob(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.cells.upsert(label, category_cells(batch, USER_MONTH))
-        # Most of the stored months are long closed; the range lets the scan skip their files.
-        earliest = batch.agg(F.min(F.unix_date("month_year"))).first()[0]
-        is_recent = F.col("month_year") >= F.date_from_unix_date(F.lit(earliest))
-        cells = self.cells.read_matching(batch, USER_MONTH, within=is_recent)
+        cells = self.cells.touched_by(label, USER_MONTH)
         wide = features_from_cells(cells, USER_MONTH, self._vocabulary)
         self.table.upsert(label, wide.drop(*TOTALS, "row_count"))

@@ -52,7 +52,7 @@ class FileScoringJob(StreamJob):
 
     def _rescore(self, rows: DataFrame, label: str) -> None:
         self.cells.upsert(label, category_cells(rows, USER))
-        self.table.upsert(label, score_cells(self.cells.read_matching(rows, USER), self._assets))
+        self.table.upsert(label, score_cells(self.cells.touched_by(label, USER), self._assets))
 
 
 class AccuracyMonitorJob(AggregationJob):

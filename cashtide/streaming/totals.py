@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cashtide.execution import run_together
+from cashtide.execution import cached, run_together
 from cashtide.functions.months import DAYS_AFTER_MONTH_END
 from cashtide.operators.flows import (
     Directions,
@@ -57,7 +57,7 @@ class CustomerHistoryJob(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.totals.upsert(label, monthly_targets(batch, self._directions))
-        self.table.upsert(label, customer_history(self.totals.read_matching(batch, USER)))
+        self.table.upsert(label, customer_history(self.totals.touched_by(label, USER)))
 
 
 class MonthCloseJob(StreamJob):
@@ -88,9 +88,11 @@ class MonthCloseJob(StreamJob):
                 F.expr(f"count_if({is_late}) AS late_rows"),
             )
         )
-        run_together(
-            self.spark,
-            lambda: self.table.upsert(label, totals),
-            lambda: self.late_rows.append(label, batch.where(has_user_and_date()).where(is_late)),
-            lambda: self.quarantine.append(label, batch.where(~has_user_and_date())),
-        )
+        late = batch.where(has_user_and_date()).where(is_late)
+        with cached(batch):
+            run_together(
+                self.spark,
+                lambda: self.table.upsert(label, totals),
+                lambda: self.late_rows.append(label, late),
+                lambda: self.quarantine.append(label, batch.where(~has_user_and_date())),
+            )

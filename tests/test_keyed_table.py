@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import types as T
 
@@ -36,7 +39,10 @@ def test_upserts_merge_by_key_once_each(spark, tmp_path, merge, expected, max_pe
         assert reopen().upsert(f"load_{number}", rows(spark, entries))
         assert not reopen().upsert("load_0", rows(spark, entries))
     assert_same_rows(reopen().read(), expected.items())
-    assert len(reopen().superseded_folders()) == {0: 3, 1: 2, 16: 0}[max_pending]
+    assert_same_rows(reopen().touched_by("load_3", ["key"]), [(k, expected[k]) for k in "bc"])
+    in_use = {str(Path(urlparse(file).path).parent) for file in reopen().read().inputFiles()}
+    assert len(in_use) == min(max_pending + 1, len(UPSERTS))
+    assert set(reopen().superseded_folders()) == set(map(str, tmp_path.glob("0*"))) - in_use
 
 
 def test_a_stopped_upsert_is_invisible_and_can_be_repeated(spark, tmp_path, stop_before_commit):

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-import json
 import shutil
+from dataclasses import replace
 
 import pytest
 
+from cashtide.models.scoring import FlowModel
+from cashtide.models.trees import Ensemble
 from cashtide.operators.inputs import MissingFeaturesError
 from cashtide.plans import features, scoring
+from cashtide.schema import INFLOW
 from cashtide.sources.dictionaries import MAX_DICTIONARY_LINES, load_dictionary, read_dictionaries
 from cashtide.sources.model_folder import ModelFolder
 from tests.support import assert_same_rows
@@ -42,11 +45,19 @@ def test_a_missing_part_fails(spark, saved, tmp_path, part):
         ModelFolder(spark, str(copy)).load()
 
 
-def test_a_feature_that_the_dictionaries_cannot_build_fails(spark, saved, tmp_path):
-    copy = shutil.copytree(saved, tmp_path / "copy", ignore=shutil.ignore_patterns("*.crc"))
-    (copy / "inflow" / "features.json").write_text(json.dumps(["ttype_p2p_count"]))
-    with pytest.raises(MissingFeaturesError, match="ttype_p2p_count"):
-        ModelFolder(spark, str(copy)).load()
+def test_a_feature_that_the_dictionaries_cannot_build_fails(spark, small, saved, tmp_path):
+    folder = ModelFolder(spark, str(shutil.copytree(saved, tmp_path / "copy")))
+    folder.save_dictionaries(replace(small.dictionaries, directions={"pos": "Out"}))
+    with pytest.raises(MissingFeaturesError, match="ttype_wag_count"):
+        folder.load()
+
+
+def test_models_left_from_another_feature_list_fail(spark, small, saved, tmp_path):
+    folder = ModelFolder(spark, str(shutil.copytree(saved, tmp_path / "copy")))
+    model = small.models[INFLOW]
+    folder.save_models({INFLOW: FlowModel(model.features[::-1], {"point": Ensemble([])})})
+    with pytest.raises(ValueError, match="inflow_lo was trained on another feature list"):
+        folder.load()
 
 
 @pytest.mark.parametrize(

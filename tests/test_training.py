@@ -144,15 +144,17 @@ def test_quantiles_follow_the_features_and_missing_values(toy, stages):
             assert row[INFLOW.prediction(estimate)] == pytest.approx(truth, rel=0.15)
 
 
-def test_the_held_out_month_and_the_row_order_have_no_say(spark, toy, tmp_path):
+def test_the_held_out_month_and_the_partitioning_have_no_say(spark, toy, tmp_path, configure):
     is_unseen = F.col("month_year") >= F.lit(MARCH)
     distorted = toy.where(~is_unseen | (F.col("user_id") < 500)).withColumns(
         {name: F.when(is_unseen, 9999).otherwise(F.col(name)) for name in ("size", *TOTALS)}
     )
     fitted = []
-    for name, table in (("plain", toy), ("distorted", distorted.repartition(3))):
-        jobs.fit_and_hold_out(table, MARCH, ["lo", "hi"], str(tmp_path / name), max_features=1)
-        fitted.append(ModelFolder(spark, str(tmp_path / name)).load_models(["lo", "hi"]))
+    for partitions, table in (("8", toy), ("5", distorted.repartition(3))):
+        configure("spark.sql.shuffle.partitions", partitions)
+        folder = str(tmp_path / partitions)
+        jobs.fit_and_hold_out(table, MARCH, ["lo", "hi"], folder, max_features=1)
+        fitted.append(ModelFolder(spark, folder).load_models(["lo", "hi"]))
     assert fitted[0] == fitted[1]
     assert fitted[0][INFLOW].features == ["size"]
     assert [ensemble.level for ensemble in fitted[0][INFLOW].ensembles.values()] == [0.05, 0.95]

@@ -54,6 +54,13 @@ def test_loads_merge_once_across_a_stop(spark, tmp_path, stop_before_commit):
     )
 
 
+def test_daily_loads_of_one_month_all_count(spark, tmp_path):
+    for loaded in ("2016-05-02", "2016-05-03", "2016-05-02"):
+        load = transactions(spark, [booking(1, "2016-05-01", loaded=loaded)])
+        merged = merge_loads(load, DIRECTIONS, str(tmp_path), daily=True)
+    assert_same_rows(merged, [(1, day("2016-05"), money(0), money(2), 2, day("2016-05-03"))])
+
+
 def test_each_file_joins_the_history_once(spark, tmp_path, stop_before_commit):
     def reopen() -> TransactionHistory:
         return TransactionHistory(spark, str(tmp_path))
