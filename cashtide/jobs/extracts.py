@@ -15,13 +15,13 @@ from cashtide.functions.money import money_sum
 from cashtide.functions.months import month_label
 from cashtide.operators.flows import Directions
 from cashtide.operators.sampling import sample_month_extract
-from cashtide.schema import AMOUNT, BOOKING_COLUMNS, BOOKINGS, struct
+from cashtide.schema import BOOKING_COLUMNS, BOOKINGS, struct
 from cashtide.sources.csv_tables import read_csv, write_csv
 
 
 def sort_transactions(transactions: DataFrame) -> DataFrame:
-    """The rows by date, undated ones last. The other columns let one busy day span many tasks."""
-    return transactions.orderBy(F.asc_nulls_last("transaction_date"), "user_id", AMOUNT)
+    """The rows by date, undated ones last. Ties go by input task, so a busy day can span many."""
+    return transactions.orderBy(F.asc_nulls_last("transaction_date"), F.spark_partition_id())
 
 
 def write_sample_extract(

@@ -60,5 +60,5 @@ def column_totals(table: DataFrame) -> DataFrame:
     return (
         values.toDF(*(f"c{position}" for position in range(len(per_column))))
         .selectExpr(f"array({', '.join(per_column)}) AS totals")
-        .selectExpr("inline(totals)")
+        .selectExpr("inline_outer(totals)")
     )

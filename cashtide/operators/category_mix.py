@@ -47,7 +47,7 @@ def _mix(transactions: DataFrame, code: Column, known: list[str]) -> DataFrame:
             "seen": F.count("code").over(customer),
             "codes": F.concat(F.array("code"), brought),
         }
-    ).withColumn("listed", F.explode("codes"))
+    ).withColumn("listed", F.explode_outer("codes"))
     is_used = F.col("listed") == F.col("code")
     return listed.where(F.isnotnull("listed")).select(
         "user_id",

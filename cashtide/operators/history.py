@@ -47,7 +47,8 @@ def trailing_flow_average(monthly: DataFrame, months: int | None = TRAILING_MONT
 def weighted_trailing_flow_average(monthly: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
     """Both flows' mean over earlier months, weighted ``months`` for the latest down to 1."""
     series = month_series()
-    used = F.least(F.row_number().over(series) - 1, F.lit(months))
+    counted = monthly.withColumn("earlier", F.row_number().over(series) - 1)
+    used = F.least("earlier", F.lit(months))
     weight_used = used * (2 * months + 1 - used) / 2
 
     def weighted_mean(total: str) -> Column:
@@ -57,7 +58,7 @@ def weighted_trailing_flow_average(monthly: DataFrame, months: int = TRAILING_MO
         )
         return F.try_divide(sum(terms).cast("double"), weight_used)
 
-    return monthly.select(
+    return counted.select(
         *USER_MONTH,
         used.alias("months_used"),
         *(weighted_mean(flow.total).alias(f"weighted_{flow.column}_avg") for flow in FLOWS),

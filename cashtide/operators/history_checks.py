@@ -43,7 +43,7 @@ def baseline_accuracy(monthly: DataFrame) -> DataFrame:
     ]
     return (
         monthly.select(F.array(*estimates).alias("estimates"))
-        .select(F.inline("estimates"))
+        .select(F.inline_outer("estimates"))
         .where(F.isnotnull("pred"))
         .groupBy("flow", "baseline")
         .agg(metrics.case_count(), metrics.rmse(), metrics.mae())

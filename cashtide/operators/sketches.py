@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from cashtide.functions.salting import task_salt
 from cashtide.functions.sql_text import named_struct, string_literal
 from cashtide.functions.statistics import QUARTILES
 from cashtide.operators.flows import user_month_rows
@@ -23,9 +24,6 @@ USER_LOG_SIZE = 12
 # A KLL quantile sketch of this size is off by under 0.2% of the values.
 QUANTILE_SKETCH_SIZE = 2_000
 
-# The sketches of a scan's tasks are merged by this many tasks first, and only then by one.
-MERGE_GROUPS = 256
-
 
 def approx_profile_columns(table: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per column: exact missing values and a distinct estimate; quartiles for the ``measures``."""
@@ -55,7 +53,7 @@ def approx_profile_columns(table: DataFrame, measures: Sequence[str]) -> DataFra
         _by_merge_group(table.toDF(*aliases.values()))
         .agg(*map(F.expr, sketches))
         .selectExpr(f"array({', '.join(profiles)}) AS profiles")
-        .select(F.inline("profiles"))
+        .select(F.inline_outer("profiles"))
     )
 
 
@@ -117,4 +115,5 @@ def approx_active_users(transactions: DataFrame) -> DataFrame:
 
 
 def _by_merge_group(table: DataFrame) -> GroupedData:
-    return table.groupBy(F.spark_partition_id() % MERGE_GROUPS)
+    """Groups in which the sketches of the scan's tasks are merged before one task gets them."""
+    return table.groupBy(task_salt())

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_SMALL_ROWS = 200_000
+from cashtide.functions.salting import SALTS, task_salt
 
-# Into how many parts a join splits the rows of one key.
-SALTS = 64
+MAX_SMALL_ROWS = 200_000
 
 
 def collect_small(frame: DataFrame, what: str, max_rows: int = MAX_SMALL_ROWS) -> list[Row]:
@@ -47,6 +46,6 @@ def join_lookup(
     if head.num_rows <= max_broadcast_rows:
         whole = rows.sparkSession.createDataFrame(head, lookup.schema)
         return rows.join(F.broadcast(whole), list(keys), how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+    salted = rows.withColumn("_salt", task_salt())
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cashtide.operators.line_parsing import ParsedLines, parse_lines
 
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 250_000
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 

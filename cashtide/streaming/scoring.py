@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cashtide.execution import cached, run_together
+from cashtide.functions.salting import task_salt
 from cashtide.jobs.scoring import score_cells
 from cashtide.operators.evaluation import SEGMENT_KEYS, accuracy, to_cases
 from cashtide.operators.features import category_cells
@@ -67,5 +68,9 @@ class AccuracyMonitorJob(AggregationJob):
         self.table = KeyedTable(spark, self.path("metrics"), _RUN_METRICS, keys)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        cases = to_cases(stream.dropDuplicates(["user_id", "scored_at"]))
+        # A stream drops copies only after its shuffle. A salted first pass keeps a flood of
+        # redeliveries of one prediction from reaching a single task.
+        key = ["user_id", "scored_at"]
+        thinned = stream.withColumn("salt", task_salt()).dropDuplicates([*key, "salt"])
+        cases = to_cases(thinned.dropDuplicates(key))
         return accuracy(cases, by=["scored_at"]).select(*_RUN_METRICS.names)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cashtide.execution import shared_folder
+from cashtide.jobs.extracts import sort_transactions
 from cashtide.operators.small_tables import join_lookup
 from cashtide.plans import evaluation, exploration, features, flows, scoring
 from tests.support import assert_same_rows
@@ -89,3 +90,9 @@ def test_only_a_local_session_falls_back_to_a_temporary_folder():
     assert shared_folder(local) == shared_folder(local)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_on("yarn", {}))
+
+
+def test_sorting_spreads_copies_of_one_row(spark, many_partitions):
+    copies = spark.range(0, 8000, numPartitions=16).selectExpr("DATE '2016-07-01' transaction_date")
+    sizes = sort_transactions(copies).rdd.glom().map(len).collect()
+    assert sum(sizes) == 8000 and max(sizes) <= 2000
