@@ -51,12 +51,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame in memory or on disk for the actions of a block; lost parts are recomputed."""
+    """Keep a frame in memory or on disk for the actions of a block; lost parts are recomputed.
+
+    It is filled first, because actions that run together would otherwise each compute it.
+    """
     if frame.is_cached:
         yield frame
         return
-    frame.persist()
     try:
+        frame.persist().count()
         yield frame
     finally:
         frame.unpersist()

@@ -28,7 +28,8 @@ def stream_file_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The lines of the files that land in a folder; pass each batch to ``parse_file_lines``."""
-    reader = spark.readStream
+    # By default Spark ignores a file that is dated over a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _with_origin(reader.text(folder, **_TEXT_OPTIONS))

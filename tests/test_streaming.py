@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -98,6 +101,8 @@ def test_arriving_files_are_scored_once(spark, data, folder, tmp_path, stop_befo
 
     untouched = job.table.read().where("user_id != 4")
     (landing / "later.csv").write_text(f"{HEADER}\n4,2016-08-30,pos,1,5\n")
+    a_year_ago = time.time() - 365 * 86400
+    os.utime(landing / "later.csv", (a_year_ago, a_year_ago))
     updated = job.catch_up(stream)
     assert_same_rows(updated.where("user_id != 4"), untouched)
     rescored = updated.where("user_id = 4").select("row_count", "out_flow_sum")
