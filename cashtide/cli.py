@@ -1,11 +1,14 @@
-"""The command line: one subcommand per batch job. Paths may be on any file system Spark reads."""
+"""The command line: one subcommand per job. Paths may be on any file system Spark reads."""
 
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cashtide.jobs import (
     exploration,
@@ -16,6 +19,9 @@ from cashtide.jobs import (
     scoring,
     training,
 )
+from cashtide.jobs.archiving import TransactionHistory
+from cashtide.jobs.load_merging import merge_loads
+from cashtide.jobs.publishing import publish_runs
 from cashtide.operators.features import training_table
 from cashtide.plans import settings
 from cashtide.plans.scoring import deployed_assets
@@ -23,16 +29,32 @@ from cashtide.session import build_session
 from cashtide.sources.dictionaries import read_dictionaries, read_directions
 from cashtide.sources.model_folder import ModelFolder
 from cashtide.sources.parquet_tables import is_parquet
+from cashtide.sources.transaction_files import read_transaction_files, stream_file_lines
 from cashtide.sources.warehouse import Warehouse
+from cashtide.streaming.scoring import FileScoringJob
+
+
+class _Option(NamedTuple):
+    meaning: str
+    short: str | None = None
+    parse: Callable[[str], object] = str
+
+
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
 
 _OPTIONS = {
-    "input": ("-i", "a CSV file or a folder of them"),
-    "history": ("-t", "the transactions: a .parquet table, or CSV files to be ingested first"),
-    "types": ("-y", "the type dictionary: a CSV file or a .parquet table"),
-    "mcc-groups": ("-g", "the merchant category dictionary: a CSV file or a .parquet table"),
-    "warehouse": ("-w", "the folder of the warehouse tables"),
-    "model": ("-m", "the model folder"),
-    "output": ("-o", "the folder to write to"),
+    "input": _Option("a CSV file or a folder of them", "-i"),
+    "model": _Option("the model folder", "-m"),
+    "output": _Option("the folder to write to", "-o"),
+    "history": _Option("the transactions: a .parquet table, or CSV files to be ingested first"),
+    "loads": _Option("a Parquet table of whole months of loads, with loaded_on"),
+    "types": _Option("the type dictionary: a CSV file or a .parquet table"),
+    "mcc-groups": _Option("the merchant category dictionary: a CSV file or a .parquet table"),
+    "warehouse": _Option("the folder of the warehouse tables"),
+    "month": _Option("the calendar month, as yyyy-MM", parse=_month),
+    "scored-at": _Option("the time of the run, in ISO format", parse=datetime.fromisoformat),
 }
 
 
@@ -54,8 +76,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 def explore(spark: SparkSession, args: Namespace) -> None:
     """Profile the history, and summarise how persistent and volatile the flows are."""
     directions = read_directions(spark, args.types)
-    sample = (settings.TRAJECTORY_CUSTOMERS, settings.SAMPLE_SEED)
-    exploration.explore(_history(spark, args), directions, args.output, *sample).show()
+    choice = (settings.TRAJECTORY_CUSTOMERS, settings.SAMPLE_SEED)
+    exploration.explore(_history(spark, args), directions, args.output, *choice).show()
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -83,6 +105,36 @@ def package(spark: SparkSession, args: Namespace) -> None:
     folder.load()
 
 
+def sample(spark: SparkSession, args: Namespace) -> None:
+    """Cut a trial input for scoring: one month of randomly chosen customers."""
+    rows, directions = _history(spark, args), read_directions(spark, args.types)
+    choice = (settings.EXTRACT_CUSTOMERS, settings.SAMPLE_SEED)
+    extracts.write_sample_extract(rows, directions, args.output, args.month, *choice)
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the saved predictions of a scoring run into the serving table."""
+    stamp = {"run_month": F.lit(args.month), "scored_at": F.lit(args.scored_at)}
+    publish_runs(reporting.read_predictions(spark, args.input).withColumns(stamp), args.output)
+
+
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Add the transaction files with new names to the month-partitioned history."""
+    files = read_transaction_files(spark, args.input)
+    TransactionHistory(spark, args.output).add_files(files, loaded_on=date.today())
+
+
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge the warehouse loads that are new into the stored monthly totals."""
+    merge_loads(spark.read.parquet(args.loads), read_directions(spark, args.types), args.output)
+
+
+def rescore(spark: SparkSession, args: Namespace) -> None:
+    """Update the stored estimates with the files that have landed since the last call."""
+    job = FileScoringJob(spark, args.output, ModelFolder(spark, args.model).load())
+    job.catch_up(stream_file_lines(spark, args.input))
+
+
 _COMMANDS = {
     score: ("input", "model", "output"),
     evaluate: ("input", "output"),
@@ -92,6 +144,11 @@ _COMMANDS = {
     prepare: ("history", "types", "mcc-groups", "output"),
     train: ("history", "types", "mcc-groups", "output"),
     package: ("warehouse", "output"),
+    sample: ("history", "types", "month", "output"),
+    publish: ("input", "month", "scored-at", "output"),
+    archive: ("input", "output"),
+    merge: ("loads", "types", "output"),
+    rescore: ("input", "model", "output"),
 }
 
 
@@ -99,12 +156,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     parser = ArgumentParser(prog="cashtide", description=__doc__)
     commands = parser.add_subparsers(dest="name", required=True)
-    for command, options in _COMMANDS.items():
+    for command, names in _COMMANDS.items():
         own = commands.add_parser(command.__name__, help=command.__doc__)
         own.set_defaults(run=command)
-        for option in options:
-            short, meaning = _OPTIONS[option]
-            own.add_argument(short, f"--{option}", required=True, metavar="PATH", help=meaning)
+        for name in names:
+            option = _OPTIONS[name]
+            flags = filter(None, (option.short, f"--{name}"))
+            own.add_argument(*flags, required=True, type=option.parse, help=option.meaning)
     args = parser.parse_args(argv)
     args.run(build_session(f"cashtide {args.name}"), args)
 

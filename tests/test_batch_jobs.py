@@ -8,6 +8,10 @@ import pytest
 
 from cashtide.cli import main
 from cashtide.jobs import extracts, scoring
+from cashtide.jobs.archiving import TransactionHistory
+from cashtide.jobs.load_merging import merged_totals_table
+from cashtide.jobs.publishing import serving_table
+from cashtide.jobs.reporting import write_predictions
 from cashtide.models.scoring import predict_flows
 from cashtide.operators.evaluation import attach_targets
 from cashtide.operators.flows import user_targets
@@ -15,6 +19,7 @@ from cashtide.operators.line_parsing import parse_numbered_lines
 from cashtide.plans.scoring import deployed_assets
 from cashtide.schema import SCORED_CUSTOMERS, TOTALS
 from cashtide.sources.model_folder import ModelFolder
+from cashtide.streaming.scoring import FileScoringJob
 from tests.support import HEADER, assert_same_rows, booking, csv_rows, day, money, transactions
 
 
@@ -34,7 +39,7 @@ def csv_inputs(tmp_path) -> list:
     (tmp_path / "history.csv").write_text("\n".join([HEADER, *lines, "made-up junk"]))
     (tmp_path / "types.csv").write_text("type,direction\nwag,In\npos,Out\n")
     (tmp_path / "groups.csv").write_text("mcc_group,explanation\n1,Food\n")
-    paths = {"-t": "history.csv", "-y": "types.csv", "-g": "groups.csv"}
+    paths = {"--history": "history.csv", "--types": "types.csv", "--mcc-groups": "groups.csv"}
     return [part for option, name in paths.items() for part in (option, tmp_path / name)]
 
 
@@ -45,7 +50,7 @@ def test_a_sample_extract_is_scored_and_evaluated_again(small, tmp_path):
     dates = [row["transaction_date"] for row in csv_rows(tmp_path / "sample")]
     assert dates == sorted(dates) and len(dates) == sample.count() > 0
 
-    run("package", "-w", small.folder, "-o", tmp_path / "model")
+    run("package", "--warehouse", small.folder, "-o", tmp_path / "model")
     run("score", "-i", tmp_path / "sample", "-m", tmp_path / "model", "-o", tmp_path / "out")
     scored = csv_rows(tmp_path / "out" / "predictions")
     assert list(scored[0]) == SCORED_CUSTOMERS.names
@@ -60,6 +65,32 @@ def test_a_sample_extract_is_scored_and_evaluated_again(small, tmp_path):
     assert_same_rows(map(dict.values, first), map(dict.values, second))
 
 
+def test_a_month_is_scored_published_archived_and_merged(spark, small, tmp_path):
+    history, types = small.path("transactions"), ("--types", small.path("transaction_types"))
+    files, model, july = tmp_path / "sample", tmp_path / "model", ("--month", "2016-07")
+    run("package", "--warehouse", small.folder, "-o", model)
+    run("sample", "--history", history, *types, *july, "-o", tmp_path)
+    run("rescore", "-i", files, "-m", model, "-o", tmp_path / "live")
+    assets = ModelFolder(spark, str(model)).load()
+    live = FileScoringJob(spark, str(tmp_path / "live"), assets).table.read()
+
+    write_predictions(live, str(tmp_path))
+    stamp = (*july, "--scored-at", "2016-08-01T02:00+00:00")
+    run("publish", "-i", tmp_path / "predictions", *stamp, "-o", tmp_path / "serving")
+    served = serving_table(spark, str(tmp_path / "serving")).read()
+    served = served.where("run_month = '2016-07-01' AND scored_at = '2016-08-01 02:00:00Z'")
+    assert_same_rows(served.drop("run_month", "scored_at"), live.drop("row_count", *TOTALS))
+
+    run("archive", "-i", files, "-o", tmp_path / "history")
+    archived = TransactionHistory(spark, str(tmp_path / "history")).table.read()
+    assert archived.count() == len(csv_rows(files))
+
+    run("merge", "--loads", history, *types, "-o", tmp_path / "totals")
+    totals = merged_totals_table(spark, str(tmp_path / "totals")).read()
+    totals = totals.where("month_year = '2016-07-01'").select("user_id", *TOTALS)
+    assert_same_rows(totals, live.select("user_id", *TOTALS))
+
+
 def test_scoring_step_by_step_equals_scoring_in_one_pass(small):
     assets, rows = deployed_assets(small), parse_numbered_lines(small.inbox_lines).accepted
     estimates = predict_flows(scoring.scoring_features(rows, assets), assets.models)
@@ -95,7 +126,7 @@ def test_training_from_csv_files_gives_a_complete_folder(spark, csv_inputs, tmp_
 
 
 def test_exploration_writes_its_four_tables(small, tmp_path):
-    inputs = ("-t", small.path("transactions"), "-y", small.path("transaction_types"))
+    inputs = ("--history", small.path("transactions"), "--types", small.path("transaction_types"))
     run("explore", *inputs, "-o", tmp_path)
     report = tmp_path / "report"
     assert len(csv_rows(report / "series_summary")) == 6
