@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from cashtide.execution import cached, run_together
 from cashtide.operators.line_parsing import FILE_COUNTS, REJECTED_LINES, ParsedLines
 from cashtide.operators.small_tables import join_lookup
-from cashtide.sources.commits import Commit, CommitLog
+from cashtide.sources.commits import Commit, CommitLog, read_commits
 
 _ROWS, _FILES = "rows", "files"
 
@@ -88,10 +88,8 @@ class AppendTable:
         writer.parquet(self._path("rows", commit))
 
     def _read(self, part: str, schema: T.StructType, commits: Sequence[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        if commits:
-            reader = reader.option("basePath", posixpath.join(self.folder, part))
-        return reader.parquet(*(self._path(part, c) for c in commits)).select(*schema.names)
+        rows = read_commits(self.spark, posixpath.join(self.folder, part), schema, commits)
+        return rows.select(*schema.names)
 
     def _path(self, part: str, commit: Commit) -> str:
-        return posixpath.join(self.folder, part, f"commit={commit.name}")
+        return commit.path_in(posixpath.join(self.folder, part))

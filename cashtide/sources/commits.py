@@ -5,14 +5,18 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 
+from cashtide.schema import struct
 from cashtide.sources import filesystem
 
+COMMIT = "commit"
+
 
 class Commit(NamedTuple):
     """One finished write. Names sort in the order of the commits."""
@@ -24,9 +28,24 @@ class Commit(NamedTuple):
 
     @property
     def name(self) -> str:
-        """The name of the commit's marker and of its data folders."""
+        """The name of the commit's marker."""
         return "_".join(self)
 
+    def path_in(self, folder: str) -> str:
+        """Where the commit's share of a Parquet table lies."""
+        return posixpath.join(folder, f"{COMMIT}={self.name}")
+
+
+def read_commits(
+    spark: SparkSession, folder: str, schema: StructType, commits: Sequence[Commit]
+) -> DataFrame:
+    """The rows that the commits wrote to a table, in one scan, with the column ``commit``."""
+    schema = struct(*schema, **{COMMIT: StringType()})
+    reader = spark.read.schema(schema)
+    if commits:
+        reader = reader.option("basePath", folder)
+    return reader.parquet(*(commit.path_in(folder) for commit in commits))
+
 
 class CommitLog:
     """The finished writes of a folder, as of opening it, and those made through this object.

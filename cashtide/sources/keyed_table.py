@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cashtide.execution import cached
-from cashtide.operators.rows import latest_per_key, union_all
+from cashtide.operators.rows import latest_per_key
 from cashtide.operators.small_tables import collect_small
-from cashtide.sources.commits import Commit, CommitLog
+from cashtide.sources.commits import COMMIT, Commit, CommitLog, read_commits
 
-# Reduces the versions of each key to one row. ``_version`` rises with the time of the upsert.
+# Reduces the versions of each key to one row. Their ``commit`` rises with the time of the upsert.
 MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -23,7 +22,12 @@ _MONTH = "month_year"
 
 def keep_latest(*order: str) -> MergeRule:
     """The row that comes last by the ``order`` columns wins, and on a tie the one upserted last."""
-    return lambda versions, keys: latest_per_key(versions, keys, [*order, "_version"])
+
+    def merge(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+        # A file holds each key once, so sorting out losers before the shuffle would gain nothing.
+        return latest_per_key(versions.repartition(*keys), keys, [*order, COMMIT])
+
+    return merge
 
 
 def add_up(*, largest: Sequence[str] = ()) -> MergeRule:
@@ -33,7 +37,7 @@ def add_up(*, largest: Sequence[str] = ()) -> MergeRule:
         return versions.groupBy(*keys).agg(
             *(
                 (F.max if name in largest else F.sum)(name).cast(data_type).alias(name)
-                for name, data_type in versions.drop(*keys, "_version").dtypes
+                for name, data_type in versions.drop(*keys, COMMIT).dtypes
             )
         )
 
@@ -78,7 +82,7 @@ class KeyedTable:
         if self.holds(label):
             return False
         with self._log.commit(_CHANGES, label) as commit:
-            rows.write.parquet(self._path(commit))
+            rows.write.parquet(commit.path_in(self.folder))
         if len(self._live_commits()) - 1 > self._max_pending:
             self.compact()
         return True
@@ -100,21 +104,21 @@ class KeyedTable:
         if _MONTH in self.keys:
             rows = rows.sortWithinPartitions(_MONTH)
         with self._log.commit(_SNAPSHOT, "all") as commit:
-            rows.write.parquet(self._path(commit))
+            rows.write.parquet(commit.path_in(self.folder))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self._versions())
+        return self._current(self._stored(self._live_commits()))
 
     def touched_by(self, label: str, on: Sequence[str]) -> DataFrame:
         """The current rows that share the key columns ``on`` with a row of an applied upsert.
 
         Only their versions are merged. If ``on`` has the month, the scan skips earlier months.
         """
-        commit = self._log.find(_CHANGES, label)
-        if self._live_commits() == [commit]:
+        commit, live = self._log.find(_CHANGES, label), self._live_commits()
+        if live == [commit]:
             return self.read()
-        changed, versions = self._stored(commit).select(*on), self._versions()
+        changed, versions = self._stored([commit]).select(*on), self._stored(live)
         if _MONTH in on:
             earliest = changed.agg(F.min(F.unix_date(_MONTH))).first()[0]
             versions = versions.where(F.col(_MONTH) >= F.date_from_unix_date(F.lit(earliest)))
@@ -123,25 +127,16 @@ class KeyedTable:
     def superseded_folders(self) -> list[str]:
         """The data that a snapshot has replaced, to be expired once no job reads it any more."""
         replaced = len(self._log.commits) - len(self._live_commits())
-        return [self._path(commit) for commit in self._log.commits[:replaced]]
+        return [commit.path_in(self.folder) for commit in self._log.commits[:replaced]]
 
     def _live_commits(self) -> list[Commit]:
         commits = self._log.commits
         snapshots = [at for at, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
         return commits[max(snapshots, default=0) :]
 
-    def _versions(self) -> DataFrame:
-        """The rows of the last snapshot and of every later upsert, with their ``_version``."""
-        parts = enumerate(map(self._stored, self._live_commits()))
-        versions = [part.withColumn("_version", F.lit(version)) for version, part in parts]
-        return union_all(versions or [self._stored()])
+    def _stored(self, commits: Sequence[Commit]) -> DataFrame:
+        return read_commits(self.spark, self.folder, self.schema, commits)
 
     def _current(self, versions: DataFrame) -> DataFrame:
         is_merged = len(self._live_commits()) <= 1
-        return (versions if is_merged else self._merge(versions, self.keys)).drop("_version")
-
-    def _stored(self, *commits: Commit) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(self._path, commits))
-
-    def _path(self, commit: Commit) -> str:
-        return posixpath.join(self.folder, commit.name)
+        return (versions if is_merged else self._merge(versions, self.keys)).drop(COMMIT)

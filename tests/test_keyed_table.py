@@ -42,7 +42,7 @@ def test_upserts_merge_by_key_once_each(spark, tmp_path, merge, expected, max_pe
     assert_same_rows(reopen().touched_by("load_3", ["key"]), [(k, expected[k]) for k in "bc"])
     in_use = {str(Path(urlparse(file).path).parent) for file in reopen().read().inputFiles()}
     assert len(in_use) == min(max_pending + 1, len(UPSERTS))
-    assert set(reopen().superseded_folders()) == set(map(str, tmp_path.glob("0*"))) - in_use
+    assert set(reopen().superseded_folders()) == set(map(str, tmp_path.glob("commit=*"))) - in_use
 
 
 def test_a_stopped_upsert_is_invisible_and_can_be_repeated(spark, tmp_path, stop_before_commit):
