@@ -9,6 +9,7 @@ import pytest
 from cashtide.cli import main
 from cashtide.jobs import extracts, scoring
 from cashtide.jobs.archiving import TransactionHistory
+from cashtide.jobs.backtesting import backtest_models
 from cashtide.jobs.load_merging import merged_totals_table
 from cashtide.jobs.publishing import serving_table
 from cashtide.jobs.reporting import write_predictions
@@ -125,6 +126,16 @@ def test_training_from_csv_files_gives_a_complete_folder(spark, csv_inputs, tmp_
     assert inventory.where("asset = 'model' AND number > 0").count() == 6
 
 
+def test_a_backtest_writes_each_month_and_ignores_later_ones(small, tmp_path):
+    def backtest(end: str):
+        history = small.transactions.where(f"transaction_date < '{end}-01'")
+        return backtest_models(history, small.dictionaries, small.models, str(tmp_path / end))
+
+    assert_same_rows(backtest("2015-10"), backtest("2016-01").where("month_year < '2015-10-01'"))
+    months = sorted(path.name for path in tmp_path.glob("2015-10/predictions/month_year=*"))
+    assert months == ["month_year=2015-08-01", "month_year=2015-09-01"]
+
+
 def test_exploration_writes_its_four_tables(small, tmp_path):
     inputs = ("--history", small.path("transactions"), "--types", small.path("transaction_types"))
     run("explore", *inputs, "-o", tmp_path)

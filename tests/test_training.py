@@ -192,6 +192,17 @@ def test_tuning_saves_the_settings_with_the_least_loss(spark, toy, tmp_path):
     assert saved == fit_models(settle(toy), jobs.all_inputs(toy), settings=QUICK)
 
 
+def test_the_tuned_settings_beat_constant_answers(spark, medium_dir, totals):
+    trials = training.tune_flow_models(spark, medium_dir).toPandas()
+    past, validation = before(totals, JUNE), totals.loc[[JUNE, JULY]]
+    for flow in FLOWS:
+        for estimate, level in LEVELS.items():
+            rivals = trials[(trials.flow == flow.name) & (trials.estimate == estimate)]
+            constant = pinball(validation[flow.total], past[flow.total].quantile(level), level)
+            assert list(rivals.loss[rivals.is_best]) == [rivals.loss.min()]
+            assert rivals.loss.min() < 0.6 * constant / len(validation)
+
+
 def test_awkward_rows_get_finite_estimates(spark, awkward_dir):
     scored = training.train_flow_models(spark, awkward_dir).select(*PREDICTIONS).toPandas()
     assert len(scored) and np.isfinite(scored).all(axis=None)

@@ -92,3 +92,5 @@ def test_ingesting_again_replaces_both_outputs(spark, tmp_path):
     assert_same_rows(accepted.select("user_id"), [(2,)])
     rejected = spark.read.parquet(str(output / "quarantine" / "lines"))
     assert_same_rows(rejected, [("a.csv", "second", "bad_shape")])
+    counts = spark.read.parquet(str(output / "quarantine" / "file_counts"))
+    assert_same_rows(counts, [("a.csv", 1, 1)])
