@@ -98,10 +98,10 @@ def _distinct_sets(lines: DataFrame, rarity: Column, cells: int, percent: int) -
     size = F.size("tokens")
     prefix_length = F.floor(size.cast("long") * (100 - percent) / 100).cast("int") + 1
     return (
-        lines.withColumn("levels", rarity)
-        # Unlike a projection, a generator keeps the filter below from computing the tokens again.
-        .select("doc", "line_no", F.explode(F.array(tokens)).alias("tokens"))
-        .where(size > 0)
+        lines.where(F.col("line").rlike(r"\S"))
+        # These two projections merge, so the levels are read in place and copied into no row.
+        .withColumn("levels", rarity)
+        .select("doc", "line_no", tokens.alias("tokens"))
         .select(
             F.struct("doc", "line_no").alias("place"),
             F.xxhash64("tokens").alias("digest"),
