@@ -18,6 +18,7 @@ DOC = "doc struct<id: bigint, text_hash: bigint>"
 # text is never cut; it ends its chunk.
 CHUNK_BYTES = 1 << 21
 
+_ROW_BYTES = 16
 _LONG_WORD_BYTES = 64
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
@@ -27,7 +28,6 @@ def map_chunks(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Sequence],
     columns: str,
-    text: str = "text",
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Apply a function to chunks of rows; it returns one array for each of the DDL ``columns``."""
@@ -35,16 +35,18 @@ def map_chunks(
 
     def on_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in chunks(batch[text], chunk_bytes):
+            texts = (x for x in batch.columns if x.type in (pa.string(), pa.large_string()))
+            for start, end in chunks(*texts, chunk_bytes=chunk_bytes):
                 yield pa.record_batch(list(function(batch[start:end])), schema=schema)
 
     return rows.mapInArrow(on_batches, columns)
 
 
-def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Half-open ranges that cover the texts in order, each of about ``chunk_bytes``."""
-    chunk_numbers = utf8(texts)[1][:-1] // chunk_bytes
-    return pairwise([*np.flatnonzero(np.diff(chunk_numbers, prepend=-1)).tolist(), len(texts)])
+def chunks(*texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Half-open ranges that cover the rows of text columns, each of about ``chunk_bytes``."""
+    offsets = sum(utf8(column)[1][:-1] for column in texts)
+    chunk_numbers = (offsets + np.arange(len(offsets)) * _ROW_BYTES) // chunk_bytes
+    return pairwise([*np.flatnonzero(np.diff(chunk_numbers, prepend=-1)).tolist(), len(offsets)])
 
 
 def byte_class(members: bytes) -> np.ndarray:

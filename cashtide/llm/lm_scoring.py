@@ -31,7 +31,7 @@ from cashtide.llm.scratch import Scratch
 BROADCAST_WORDS = 1 << 17
 _BROADCAST_WORD_BYTES = 64
 
-_LATTICE_CHUNK_BYTES = 1 << 18
+_LATTICE_CHUNK_BYTES = 1 << 19
 _SUMS = ("n_known", "base_score", "score")
 
 
@@ -130,7 +130,7 @@ def refit(model: PieceModel, counts: DataFrame, n_ends: int) -> PieceModel:
         uses = lattice.expected_counts(model.log_probabilities, chunk["count"].to_numpy())
         return np.flatnonzero(uses), uses[uses != 0]
 
-    partial = map_chunks(counts, expect, "piece long, uses double", "word", _LATTICE_CHUNK_BYTES)
+    partial = map_chunks(counts, expect, "piece long, uses double", _LATTICE_CHUNK_BYTES)
     per_piece = partial.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
     uses = np.exp(model.log_probabilities) * len(model.log_probabilities)
     uses[per_piece["piece"].to_numpy()] += per_piece["uses"].to_numpy()
@@ -158,7 +158,7 @@ def _word_scores(counts: DataFrame, model: PieceModel) -> DataFrame:
         return chunk["word"], chunk["count"], marginals / math.log(10)
 
     columns = "word string, count long, score double"
-    return map_chunks(counts, score, columns, "word", _LATTICE_CHUNK_BYTES)
+    return map_chunks(counts, score, columns, _LATTICE_CHUNK_BYTES)
 
 
 def _sum_over_words(
