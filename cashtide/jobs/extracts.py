@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from posixpath import join
 
@@ -17,6 +18,9 @@ from cashtide.operators.flows import Directions
 from cashtide.operators.sampling import sample_month_extract
 from cashtide.schema import BOOKING_COLUMNS, BOOKINGS, struct
 from cashtide.sources.csv_tables import read_csv, write_csv
+from cashtide.sources.parquet_tables import write_table
+
+logger = logging.getLogger(__name__)
 
 
 def sort_transactions(transactions: DataFrame) -> DataFrame:
@@ -35,6 +39,7 @@ def write_sample_extract(
     """Write a month of randomly chosen customers to ``sample/`` in date order, and return it."""
     rows = checkpoint(sample_month_extract(transactions, directions, month, size, seed))
     write_csv(sort_transactions(rows), join(output_folder, "sample"))
+    _report_unscorable(rows, output_folder)
     return rows
 
 
@@ -52,6 +57,18 @@ def export_months(transactions: DataFrame, output_folder: str) -> None:
         partition_by=["month_label"],
         keep_others=True,
     )
+    _report_unscorable(rows, output_folder)
+
+
+def _report_unscorable(rows: DataFrame, output_folder: str) -> None:
+    """List under ``unscorable/`` the rows whose type holds a line break.
+
+    They are exported faithfully, but scoring reads one record per line and will quarantine them.
+    """
+    spanning = rows.where(F.col("transaction_type").contains("\n"))
+    folder = join(output_folder, "unscorable")
+    if not write_table(spanning, folder).isEmpty():
+        logger.warning("Scoring will reject the exported rows that are listed in %s", folder)
 
 
 def read_months(spark: SparkSession, output_folder: str) -> DataFrame:

@@ -5,23 +5,32 @@ from __future__ import annotations
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cashtide.execution import cached, run_together
+from cashtide.execution import run_together
 from cashtide.operators.line_parsing import ParsedLines
+from cashtide.schema import INTEGER_IDS
 from cashtide.sources.parquet_tables import write_table
 from cashtide.sources.transaction_files import read_transaction_files
 
 
-def ingest_files(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
-    """Replace ``accepted/`` and ``quarantine/``, and return the accepted rows."""
-    parsed = read_transaction_files(spark, input_path)
-    with cached(parsed.verdicts):
-        accepted, _ = run_together(
-            spark,
-            lambda: write_table(parsed.accepted, join(output_folder, "accepted")),
-            lambda: write_quarantine(parsed, output_folder),
-        )
-    return accepted
+def ingest_files(
+    spark: SparkSession, input_path: str, output_folder: str, id_type: str = INTEGER_IDS
+) -> DataFrame:
+    """Replace ``lines/`` and ``quarantine/``, and return the accepted rows.
+
+    Those are the typed table ``lines/is_accepted=true``.
+    """
+    parsed = read_transaction_files(spark, input_path, id_type)
+    stored = store_verdicts(parsed, join(output_folder, "lines"))
+    write_quarantine(stored, output_folder)
+    return stored.accepted
+
+
+def store_verdicts(parsed: ParsedLines, folder: str) -> ParsedLines:
+    """Parse the lines once, into a table partitioned by outcome, and return it as read back."""
+    sorted_out = parsed.verdicts.withColumn("is_accepted", F.isnull("reason"))
+    return ParsedLines(write_table(sorted_out, folder, ["is_accepted"]).drop("is_accepted"))
 
 
 def write_quarantine(parsed: ParsedLines, output_folder: str) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cashtide.execution import cached, run_together
+from cashtide.execution import cached, checkpoint, run_together
 from cashtide.operators import evaluation
 from cashtide.operators.evaluation import SEGMENT_KEYS
-from cashtide.schema import FLOWS, SCORED_CUSTOMERS, TOTALS
+from cashtide.schema import FLOWS, SCORED_CUSTOMERS, TEXT_IDS, TOTALS, struct
 from cashtide.sources.csv_tables import export_table, read_csv, write_csv
+from cashtide.sources.prediction_files import read_prediction_files
 
 _REQUIRED = ("is_new_customer", *TOTALS, *(flow.prediction("point") for flow in FLOWS))
 
@@ -19,44 +22,58 @@ def write_predictions(predictions: DataFrame, output_folder: str) -> DataFrame:
     """Write estimates and totals to ``predictions/`` as CSV, and return them as read back."""
     folder = join(output_folder, "predictions")
     write_csv(predictions.select(*SCORED_CUSTOMERS.names), folder)
-    return read_predictions(predictions.sparkSession, folder)
+    schema = struct(predictions.schema["user_id"], *SCORED_CUSTOMERS[1:])
+    return read_csv(predictions.sparkSession, folder, schema)
 
 
-def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """Saved prediction files, with their types."""
-    return read_csv(spark, path, SCORED_CUSTOMERS)
-
-
-def write_report(predictions: DataFrame, output_folder: str) -> DataFrame:
+def write_report(predictions: DataFrame, output_folder: str, by: Sequence[str] = ()) -> DataFrame:
     """Write the report, replacing an earlier one, and return its metrics.
 
     Under ``report/`` lie the CSV tables ``eval_metrics`` (a folder per flow), ``points`` (target,
     estimate and residual of each customer, a folder per flow and segment), ``bound_size_boxplot``
-    and ``bound_size_outliers``. Nothing is written if a target or point estimate is missing.
+    and ``bound_size_outliers``. With ``by``, each has a folder per group of predictions. Nothing
+    is written if a flag, target or point estimate is missing.
     """
     folder = join(output_folder, "report")
     with cached(predictions):
         _require_complete(predictions)
         cases = evaluation.to_cases(predictions)
-        accuracy = evaluation.accuracy(cases)
-        points = evaluation.diagnostics(cases).drop("pred_lo", "pred_hi", "bound_size")
+        accuracy = evaluation.accuracy(cases, by)
+        points = evaluation.diagnostics(cases, [*by, "user_id"])
+        points = points.drop("pred_lo", "pred_hi", "bound_size")
         metrics, *_ = run_together(
             predictions.sparkSession,
-            lambda: export_table(accuracy, join(folder, "eval_metrics"), ["flow"]),
-            lambda: write_csv(points, join(folder, "points"), SEGMENT_KEYS),
-            lambda: write_width_boxplot(cases, folder),
+            lambda: export_table(accuracy, join(folder, "eval_metrics"), [*by, "flow"]),
+            lambda: write_csv(points, join(folder, "points"), [*by, *SEGMENT_KEYS]),
+            lambda: write_width_boxplot(cases, folder, by),
         )
     return metrics
 
 
-def write_width_boxplot(cases: DataFrame, report_folder: str) -> DataFrame:
+def evaluate_deliveries(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
+    """Write a report for each delivered prediction file, and return the metrics by ``file_name``.
+
+    All deliveries are evaluated together. Each one's folders are called ``delivery=<label>``, and
+    ``report/deliveries`` lists the label of every name.
+    """
+    readable = F.left(F.regexp_replace("file_name", "[^A-Za-z0-9.]+", "-"), F.lit(60))
+    label = F.concat_ws("-", readable, F.left(F.sha2("file_name", 256), F.lit(24)))
+    predictions = read_prediction_files(spark, input_path, TEXT_IDS).withColumn("delivery", label)
+    with cached(predictions):
+        metrics = write_report(predictions, output_folder, by=["delivery"])
+        names = checkpoint(predictions.select("file_name", "delivery").distinct())
+    write_csv(names, join(output_folder, "report", "deliveries"))
+    return names.join(metrics, "delivery").drop("delivery")
+
+
+def write_width_boxplot(cases: DataFrame, report_folder: str, by: Sequence[str] = ()) -> DataFrame:
     """Write the box plot of the interval widths and its outliers, and return the boxes."""
-    boxed = evaluation.boxed_widths(cases)
-    boxes, outliers = evaluation.width_boxplot(boxed), evaluation.width_outliers(boxed)
+    boxed = evaluation.boxed_widths(cases, by)
+    boxes, outliers = evaluation.width_boxplot(boxed, by), evaluation.width_outliers(boxed, by)
     boxes, _ = run_together(
         cases.sparkSession,
-        lambda: export_table(boxes, join(report_folder, "bound_size_boxplot")),
-        lambda: write_csv(outliers, join(report_folder, "bound_size_outliers")),
+        lambda: export_table(boxes, join(report_folder, "bound_size_boxplot"), by),
+        lambda: write_csv(outliers, join(report_folder, "bound_size_outliers"), by),
     )
     return boxes
 

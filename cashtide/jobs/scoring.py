@@ -4,34 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashtide.execution import cached, run_together
-from cashtide.jobs.ingestion import write_quarantine
+from cashtide.execution import run_together, scratch_folder
+from cashtide.jobs.ingestion import store_verdicts, write_quarantine
 from cashtide.jobs.reporting import write_predictions, write_report
 from cashtide.models.scoring import predict_flows
 from cashtide.operators.features import category_cells, features_from_cells
 from cashtide.operators.flows import user_rows
 from cashtide.operators.history import attach_history
-from cashtide.schema import PREDICTIONS, TOTALS, USER
+from cashtide.schema import INTEGER_IDS, PREDICTIONS, TOTALS, USER
 from cashtide.sources.model_folder import ModelFolder, ScoringAssets
 from cashtide.sources.transaction_files import read_transaction_files
 
 
 def batch_score(
-    spark: SparkSession, input_path: str, model_folder: str, output_folder: str
+    spark: SparkSession,
+    input_path: str,
+    model_folder: str,
+    output_folder: str,
+    id_type: str = INTEGER_IDS,
 ) -> DataFrame:
     """Score a CSV file, or a folder of them, as one input, and return the predictions.
 
     Writes ``predictions/``, ``quarantine/`` and ``report/``, replacing earlier ones. The models
     estimate monthly totals and dates are not looked at, so the input should span one month.
+    ``id_type`` is how customer ids are read, and must be the type of the folder's lookup.
     """
     assets = ModelFolder(spark, model_folder).load()
-    parsed = read_transaction_files(spark, input_path)
-    with cached(parsed.verdicts):
-        predictions, _ = run_together(
-            spark,
-            lambda: write_predictions(score_transactions(parsed.accepted, assets), output_folder),
-            lambda: write_quarantine(parsed, output_folder),
-        )
+    if (known_type := dict(assets.lookup.dtypes)["user_id"]) != id_type:
+        raise ValueError(f"the lookup in {model_folder} has {known_type} ids, not {id_type} ones")
+    parsed = read_transaction_files(spark, input_path, id_type)
+    parsed = store_verdicts(parsed, scratch_folder(spark, "lines"))
+    predictions, _ = run_together(
+        spark,
+        lambda: write_predictions(score_transactions(parsed.accepted, assets), output_folder),
+        lambda: write_quarantine(parsed, output_folder),
+    )
     write_report(predictions, output_folder)
     return predictions
 

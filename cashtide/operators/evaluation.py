@@ -36,7 +36,8 @@ def attach_targets(predictions: DataFrame, targets: DataFrame) -> DataFrame:
 def to_cases(predictions: DataFrame) -> DataFrame:
     """One row per prediction and flow, with ``flow``, ``segment``, ``target`` and the estimates.
 
-    Estimates that the predictions lack are left out, and their other columns are kept.
+    Estimates that the predictions lack are left out, and so is the segment if they have no
+    ``is_new_customer``. Their other columns are kept.
     """
     present = set(predictions.columns)
     stacked, cases = [], []
@@ -49,8 +50,9 @@ def to_cases(predictions: DataFrame) -> DataFrame:
         fields = (F.col(source).alias(name) for source, name in names.items())
         cases.append(F.struct(F.lit(flow.name).alias("flow"), *fields))
         stacked += names
-    segments = segment(F.col("is_new_customer")).alias("segment")
-    return predictions.select("*", segments, F.inline(F.array(*cases))).drop(*stacked)
+    if "is_new_customer" in present:
+        predictions = predictions.withColumn("segment", segment(F.col("is_new_customer")))
+    return predictions.select("*", F.inline(F.array(*cases))).drop(*stacked)
 
 
 def final_estimates(archive: DataFrame) -> DataFrame:
@@ -135,22 +137,22 @@ def interval_widths(cases: DataFrame) -> DataFrame:
     return cases.withColumn("bound_size", metrics.bound_size()).where(F.isnotnull("bound_size"))
 
 
-def boxed_widths(cases: DataFrame) -> DataFrame:
+def boxed_widths(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each interval width beside the exact quartiles of its flow and segment."""
-    widths = interval_widths(cases)
+    widths, keys = interval_widths(cases), [*by, *SEGMENT_KEYS]
     levels = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     boxes = (
-        ranks.ranked_values(widths, SEGMENT_KEYS, "bound_size")
-        .groupBy(*SEGMENT_KEYS)
+        ranks.ranked_values(widths, keys, "bound_size")
+        .groupBy(*keys)
         .agg(*(ranks.quantile(level).alias(name) for name, level in levels.items()))
     )
-    return join_lookup(widths, boxes, SEGMENT_KEYS)
+    return join_lookup(widths, boxes, keys)
 
 
-def width_boxplot(boxed: DataFrame) -> DataFrame:
+def width_boxplot(boxed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Box, whiskers and number of outliers per flow and segment, from ``boxed_widths``."""
     inlier = F.when(_within_fences(), F.col("bound_size"))
-    return boxed.groupBy(*SEGMENT_KEYS).agg(
+    return boxed.groupBy(*by, *SEGMENT_KEYS).agg(
         metrics.case_count(),
         *(F.max(name).alias(name) for name in ("q1", "median", "q3")),
         F.min(F.least(inlier, "q1")).alias("whisker_lo"),
@@ -159,9 +161,9 @@ def width_boxplot(boxed: DataFrame) -> DataFrame:
     )
 
 
-def width_outliers(boxed: DataFrame) -> DataFrame:
+def width_outliers(boxed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The widths beyond the whiskers, from ``boxed_widths``."""
-    return boxed.where(~_within_fences()).select(*SEGMENT_KEYS, "user_id", "bound_size")
+    return boxed.where(~_within_fences()).select(*by, *SEGMENT_KEYS, "user_id", "bound_size")
 
 
 def _within_fences() -> Column:

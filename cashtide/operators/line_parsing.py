@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cashtide.functions.csv_fields import FIELD_FORMATS, null_if_missing, split_fields, unquote
-from cashtide.operators.small_tables import join_lookup
-from cashtide.schema import BOOKING_COLUMNS, struct
+from cashtide.functions.csv_fields import FIELD_FORMATS, FieldFormat, null_if_missing
+from cashtide.operators.headers import LIKE_HEADER, file_layouts, with_fields
+from cashtide.operators.small_tables import literal_table
+from cashtide.schema import BOOKING_COLUMNS, INTEGER_IDS, TEXT_IDS, struct
 
 REJECTED_LINES = struct(file_name=T.StringType(), raw_line=T.StringType(), reason=T.StringType())
 FILE_COUNTS = struct(file_name=T.StringType(), accepted=T.LongType(), rejected=T.LongType())
@@ -18,7 +20,7 @@ FILE_COUNTS = struct(file_name=T.StringType(), accepted=T.LongType(), rejected=T
 
 @dataclass(frozen=True)
 class ParsedLines:
-    """The verdict on every non-empty line. Cache ``verdicts`` to use several of the views.
+    """The verdict on every non-empty line. Store ``verdicts`` to use several of the views.
 
     A text source numbers no lines, so a header cannot be told from its copies in the same block
     of the file. They are all marked ``like_header``, and the views leave one per file out.
@@ -51,82 +53,64 @@ class ParsedLines:
             F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")
         )
 
+    def with_unread_files(self, names: Sequence[str], reason: str) -> ParsedLines:
+        """Add a rejected line without text for each file that could not be opened."""
+        if not names:
+            return self
+        columns = "source string, file_name string, reason string, like_header boolean"
+        entries = [(name, name, reason, False) for name in names]
+        unread = literal_table(self.verdicts.sparkSession, entries, columns)
+        return ParsedLines(self.verdicts.unionByName(unread, allowMissingColumns=True))
 
-def parse_lines(lines: DataFrame, file_name: Column) -> ParsedLines:
+
+def parse_lines(
+    lines: DataFrame, name_files: Callable[[DataFrame], DataFrame], id_type: str = INTEGER_IDS
+) -> ParsedLines:
     """Read every line by the header of its own file, without bringing a file's lines together.
 
-    ``lines`` has ``raw_line``, the ``source`` that identifies its file, and a ``position``. A
-    source's header is its line with the smallest position; lines that cannot be the first have
-    none. ``file_name`` derives the name to report from ``source``, once per file.
+    ``lines`` is as for ``file_layouts``. ``name_files`` adds the ``file_name`` to report to a table
+    with one row per source.
 
     A line's ``reason`` is the first that applies of ``missing_column``, ``bad_shape`` and the
     faults in ``FIELD_FORMATS``. A header is unreadable by itself, so it is never accepted.
     """
-    layouts = _layouts(lines).withColumn("file_name", file_name)
-    laid_out = join_lookup(lines.where("raw_line != ''"), layouts, ["source"], "left")
+    if id_type not in (INTEGER_IDS, TEXT_IDS):
+        raise ValueError(f"customer ids must be {INTEGER_IDS} or {TEXT_IDS}, not {id_type}")
+    formats = {n: f for n, f in FIELD_FORMATS.items() if (n, id_type) != ("user_id", TEXT_IDS)}
+    readers = {n: formats[n].read if n in formats else null_if_missing for n in BOOKING_COLUMNS}
+    values = (f"{read(f'{name}_text')} AS {name}" for name, read in readers.items())
+    layouts = name_files(file_layouts(lines, BOOKING_COLUMNS))
     # No filter moves below a generator. Without this one, a filter on the reason would be
     # rewritten in terms of the raw line and split it again for every field that it looks at.
-    outcome = f"inline(array(struct({', '.join(BOOKING_COLUMNS)}, {_reason()} AS reason)))"
-    checked = _with_values(laid_out).selectExpr(*laid_out.columns, outcome)
-    may_be_header = "reason IS NOT NULL AND position IS NOT NULL"
+    outcome = f"inline(array(struct({', '.join(BOOKING_COLUMNS)}, {_reason(formats)} AS reason)))"
     return ParsedLines(
-        checked.selectExpr(
+        with_fields(lines, layouts, BOOKING_COLUMNS)
+        .selectExpr("*", *values)
+        .selectExpr(*lines.columns, "file_name", "header_digest", outcome)
+        .selectExpr(
             "source",
             "coalesce(file_name, source) AS file_name",
             *BOOKING_COLUMNS,
             "reason",
             "if(reason IS NULL, NULL, raw_line) AS raw_line",
-            f"{may_be_header} AND sha2(raw_line, 256) = header_digest AS like_header",
+            f"reason IS NOT NULL AND {LIKE_HEADER} AS like_header",
         )
     )
 
 
 def parse_numbered_lines(lines: DataFrame) -> ParsedLines:
     """``parse_lines`` for a table of ``file_name``, ``line_no`` and ``raw_line``."""
-    columns = ("file_name AS source", "raw_line", "if(line_no = 1, 1, NULL) AS position")
-    return parse_lines(lines.selectExpr(*columns), file_name=F.col("source"))
-
-
-def _layouts(lines: DataFrame) -> DataFrame:
-    """Per source, in a row of fixed size: where each column stands and how many fields there are.
-
-    ``field_count`` is null unless the header names all five columns.
-    """
-    names = f"transform({split_fields('header')}, field -> {unquote('field')}) AS names"
-    positions = {f"{name}_at": f"array_position(names, '{name}')" for name in BOOKING_COLUMNS}
-    return (
-        lines.where("position IS NOT NULL")
-        .groupBy("source")
-        .agg(F.min_by("raw_line", "position").alias("header"))
-        .selectExpr("*", names)
-        .selectExpr(
-            "source",
-            "sha2(header, 256) AS header_digest",
-            f"if(least({', '.join(positions.values())}) > 0, size(names), NULL) AS field_count",
-            *(f"int({position} - 1) AS {name}" for name, position in positions.items()),
-        )
-    )
-
-
-def _with_values(laid_out: DataFrame) -> DataFrame:
-    """Add a line's ``fields``, and of each of the five columns the text and the typed value."""
-    texts = [unquote(f"get(fields, {name}_at)") + f" AS {name}_text" for name in BOOKING_COLUMNS]
-    values = [form.read(f"{name}_text") + f" AS {name}" for name, form in FIELD_FORMATS.items()]
-    values.append(null_if_missing("transaction_type_text") + " AS transaction_type")
-    return (
-        laid_out.selectExpr("*", split_fields("raw_line") + " AS fields")
-        .selectExpr("*", *texts)
-        .selectExpr("*", *values)
-    )
+    sourced = lines.selectExpr("file_name AS source", "raw_line", "line_no = 1 AS in_first_block")
+    return parse_lines(sourced, lambda files: files.withColumn("file_name", F.col("source")))
 
 
-def _reason() -> str:
+def _reason(formats: Mapping[str, FieldFormat]) -> str:
     """SQL for why a line with values is rejected; null if it is not."""
     conditions = {
-        "missing_column": "field_count IS NULL",
+        "missing_column": " OR ".join(f"{name}_at IS NULL" for name in BOOKING_COLUMNS),
         "bad_shape": "array_size(fields) IS DISTINCT FROM field_count",
     }
-    for name, form in FIELD_FORMATS.items():
+    for name, form in formats.items():
         conditions[form.fault] = f"{name} IS NULL AND {null_if_missing(f'{name}_text')} IS NOT NULL"
     branches = (f"WHEN {condition} THEN '{reason}'" for reason, condition in conditions.items())
     return f"CASE {' '.join(branches)} END"

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashtide.execution import cached, scratch_folder
+from cashtide.execution import scratch_folder
 from cashtide.jobs import extracts, ingestion
 from cashtide.operators.line_parsing import parse_numbered_lines
 from cashtide.plans.settings import EXTRACT_CUSTOMERS, SAMPLE_SEED, SCORING_MONTH
@@ -31,8 +31,8 @@ def ingest_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the waiting files that cannot be scored, each with its reason."""
     parsed = parse_numbered_lines(Warehouse(spark, data_dir).inbox_lines)
-    with cached(parsed.verdicts):
-        return ingestion.write_quarantine(parsed, scratch_folder(spark, "ingestion"))
+    stored = ingestion.store_verdicts(parsed, scratch_folder(spark, "lines"))
+    return ingestion.write_quarantine(stored, scratch_folder(spark, "ingestion"))
 
 
 def sort_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

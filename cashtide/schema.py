@@ -10,6 +10,9 @@ AMOUNT = "amount_internal_currency"
 USER = ("user_id",)
 USER_MONTH = ("user_id", "month_year")
 
+# The types that customer ids may have. Text ids are opaque, and are matched exactly.
+INTEGER_IDS, TEXT_IDS = "bigint", "string"
+
 # The columns of a transaction whose range and spread a profile shows.
 MEASURES = ("mcc_group", AMOUNT)
 

@@ -15,6 +15,8 @@ _SETTINGS = {
     # let them reuse their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Tables with a few partitions, such as lines by outcome, are written without sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state has a row per customer and month, which outgrows the executors' heaps.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+from collections.abc import Sequence
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -16,6 +17,37 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a file rather than a folder."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.getFileStatus(target).isFile()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of an existing file, or of all files beneath a folder."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.getContentSummary(target).getLength()
+
+
+def hidden_names(spark: SparkSession, path: str) -> list[str]:
+    """The outermost names beneath a folder that start with ``_`` or ``.``, or such a file's own.
+
+    The JVM filters each level of the tree, so only the hidden names come back one by one.
+    """
+    filesystem, target = _resolve(spark, path)
+    if filesystem.isFile(target):
+        return [name for name in [target.getName()] if name.startswith(("_", "."))]
+
+    def matches(*pattern: str) -> Sequence[JavaObject]:
+        return filesystem.globStatus(_resolve(spark, posixpath.join(*pattern))[1]) or []
+
+    names = []
+    while matches(path):
+        names += [status.getPath().getName() for status in matches(path, "[_.]*")]
+        path = posixpath.join(path, "[!_.]*")
+    return sorted(names)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     filesystem, target = _resolve(spark, folder)

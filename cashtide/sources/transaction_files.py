@@ -1,50 +1,47 @@
-"""Headered transaction CSV files, each with a layout of its own.
-
-A delivery is one file, known by its name, or several headered pieces in folders called
-``piece=<number>-<name>``, which is how a cluster writes a large one.
-"""
+"""Headered transaction CSV files, each with a layout of its own."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.operators.line_parsing import ParsedLines, parse_lines
+from cashtide.schema import INTEGER_IDS
+from cashtide.sources import deliveries
+
+logger = logging.getLogger(__name__)
 
 LINES_PER_PIECE = 250_000
 
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+# The most input that one batch of a stream takes, unless a single file is larger.
+MAX_BATCH_BYTES = 8 << 30
 
-# A delivery's name at the end of a path: in the folder of a piece, or else the file's own.
-_PIECE_NAME = r"/piece=[0-9]+-([^/]*)/[^/]*\z"
 
+def read_transaction_files(
+    spark: SparkSession, path: str, id_type: str = INTEGER_IDS
+) -> ParsedLines:
+    """Parse a file, or all files beneath a folder. Large files are split between tasks.
 
-def read_transaction_files(spark: SparkSession, path: str) -> ParsedLines:
-    """Parse a file, or all files beneath a folder. Large files are split between tasks."""
-    return parse_file_lines(_with_origin(spark.read.text(path, **_TEXT_OPTIONS)))
+    A delivery that Spark cannot open, because its name starts with ``_`` or ``.``, is reported as
+    one rejected line without text.
+    """
+    parsed = parse_file_lines(deliveries.read_lines(spark, path), id_type)
+    return parsed.with_unread_files(deliveries.hidden_deliveries(spark, path), "hidden_file_name")
 
 
 def stream_file_lines(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, bytes_per_batch: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The lines of the files that land in a folder; pass each batch to ``parse_file_lines``."""
-    # By default Spark ignores a file that is dated over a week before the newest one it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(folder, **_TEXT_OPTIONS))
+    if hidden := deliveries.hidden_deliveries(spark, folder):
+        logger.warning("These deliveries will be read only once they are renamed: %s", hidden)
+    return deliveries.stream_lines(spark, folder, bytes_per_batch)
 
 
-def parse_file_lines(lines: DataFrame) -> ParsedLines:
+def parse_file_lines(lines: DataFrame, id_type: str = INTEGER_IDS) -> ParsedLines:
     """Parse the lines of whole files, in the order in which the text source yields them."""
-    first_block_order = F.when(F.col("block_start") == 0, F.monotonically_increasing_id())
-    without_return = "if(endswith(value, '\\r'), left(value, length(value) - 1), value)"
-    return parse_lines(
-        lines.select(
-            "source", F.expr(without_return).alias("raw_line"), first_block_order.alias("position")
-        ),
-        file_name=_delivery_name(F.col("source")),
-    )
+    return parse_lines(lines, deliveries.with_file_names, id_type)
 
 
 def write_transaction_files(
@@ -62,33 +59,6 @@ def write_transaction_files(
         numbered.select("file_name", "number")
         .distinct()
         .join(lines.where("line_no = 1"), "file_name", "left")
-        .selectExpr("file_name", "1L AS line_no", f"{first_line} AS raw_line", "number")
-    )
-    (
-        numbered.where("line_no != 1")
-        .unionByName(headers)
-        .withColumn("piece", F.concat_ws("-", "number", _escape(F.col("file_name"))))
-        .repartition("piece")
-        .sortWithinPartitions("piece", "line_no")
-        .select("piece", "raw_line")
-        .write.partitionBy("piece")
-        .text(folder, lineSep="\r\n")
+        .selectExpr("file_name", "number", f"{first_line} AS raw_line")
     )
-
-
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "value", "_metadata.file_path AS source", "_metadata.file_block_start AS block_start"
-    )
-
-
-def _escape(name: Column) -> Column:
-    """URL encoding with ``~`` for ``%``, which neither partition folders nor URIs escape again."""
-    return F.translate(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), "%", "~")
-
-
-def _delivery_name(path: Column) -> Column:
-    """The name of the delivery that the file at a URI belongs to."""
-    of_piece = F.translate(F.regexp_extract(path, _PIECE_NAME, 1), "~", "%")
-    of_file = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(F.when(path.rlike(_PIECE_NAME), of_piece).otherwise(of_file))
+    deliveries.write_pieces(headers, numbered.where("line_no != 1"), folder)

@@ -6,12 +6,18 @@ import csv
 import gzip
 import io
 import random
+from hashlib import sha256
+
+import pytest
 
 from cashtide.jobs.ingestion import ingest_files
 from cashtide.operators.line_parsing import parse_numbered_lines
+from cashtide.plans import files, files_sql, scoring, scoring_sql, streams
+from cashtide.schema import TEXT_IDS
 from cashtide.sources.transaction_files import read_transaction_files, write_transaction_files
 from cashtide.sources.warehouse import Warehouse
-from tests.support import HEADER, assert_same_rows, day, inbox, money
+from tests.support import HEADER, assert_matches_sql, assert_same_rows, day, inbox, money
+from tests.warehouses import write_warehouse
 
 
 def test_each_line_gets_the_first_reason_that_applies(spark):
@@ -77,7 +83,7 @@ def test_deliveries_written_in_pieces_parse_like_their_lines(spark, awkward_dir,
     lines, folder = Warehouse(spark, awkward_dir).inbox_lines, str(tmp_path / "inbox")
     write_transaction_files(lines, folder, lines_per_piece=4)
     from_files, from_table = read_transaction_files(spark, folder), parse_numbered_lines(lines)
-    assert len(list(tmp_path.glob("inbox/piece=*-plain.csv"))) > 5
+    assert len(list(tmp_path.glob(f"inbox/piece=*-{sha256(b'plain.csv').hexdigest()}"))) > 5
     assert_same_rows(from_files.accepted, from_table.accepted)
     assert_same_rows(from_files.rejected, from_table.rejected)
     assert_same_rows(from_files.file_counts, from_table.file_counts)
@@ -94,3 +100,37 @@ def test_ingesting_again_replaces_both_outputs(spark, tmp_path):
     assert_same_rows(rejected, [("a.csv", "second", "bad_shape")])
     counts = spark.read.parquet(str(output / "quarantine" / "file_counts"))
     assert_same_rows(counts, [("a.csv", 1, 1)])
+
+
+def test_deliveries_that_spark_hides_are_reported_and_markers_are_not(spark, tmp_path):
+    (tmp_path / "deep").mkdir()
+    for name in ("a.csv", "_b.csv", "deep/.c.csv", "_SUCCESS"):
+        (tmp_path / name).write_text(f"{HEADER}\n1,,,,\n")
+    parsed = read_transaction_files(spark, str(tmp_path))
+    assert_same_rows(parsed.file_counts, [("a.csv", 1, 0), ("_b.csv", 0, 1), (".c.csv", 0, 1)])
+    assert_same_rows(parsed.rejected.drop("file_name"), [(None, "hidden_file_name")] * 2)
+
+
+def test_text_ids_stay_as_they_are_written(spark, tmp_path):
+    ids = ["007", "7", "Ü 7", " a", "A", "a"]
+    lines = [HEADER, *(f"{user},,,," for user in [*ids, ""])]
+    (tmp_path / "a.csv").write_text("\n".join(lines), encoding="utf-8")
+    parsed = read_transaction_files(spark, str(tmp_path), TEXT_IDS)
+    assert_same_rows(parsed.accepted.select("user_id"), [(user,) for user in [*ids, None]])
+    assert parsed.rejected.isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (files.ingest_transaction_files, files_sql.ACCEPTED_ROWS),
+        (scoring.batch_score, scoring_sql.INBOX_SCORES),
+        (streams.score_arriving_files, scoring_sql.INBOX_SCORES_WITH_ROW_COUNTS),
+    ],
+    ids=["ingest", "score", "stream"],
+)
+def test_a_file_name_of_250_bytes(spark, small_dir, tmp_path, query, statement):
+    name = "я" * 123 + ".csv"
+    lines = [(name, 1, HEADER), (name, 2, "1,2016-08-01,pos,1,2.50")]
+    folder = write_warehouse(tmp_path, small_dir, inbox_lines=lines)
+    assert_matches_sql(query(spark, folder), folder, statement)
