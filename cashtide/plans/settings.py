@@ -19,9 +19,13 @@ RETRAINING_MONTHS = (date(2016, 5, 1), date(2016, 6, 1), date(2016, 7, 1))
 VALIDATION_MONTHS = (date(2016, 6, 1), date(2016, 7, 1))
 RESTATEMENT_CUT_OFF = date(2016, 7, 31)
 
+# The scoring schedules to compare, each as the months from one run to the next.
+REFRESH_SCHEDULES = (1, 2, 3)
+
 SAMPLE_SEED = 42
 EXTRACT_CUSTOMERS = 200
 TRAJECTORY_CUSTOMERS = 50
 
-# Into how many batches a stored table is cut when it is fed to a streaming job.
+# Into how many batches a small table is cut when it is fed to a streaming job. Batches are also
+# bounded by bytes, so a large table takes more.
 REPLAY_BATCHES = 3

@@ -10,12 +10,11 @@ from cashtide.plans.files import restore_inbox
 from cashtide.plans.scoring import package_deployed
 from cashtide.plans.settings import REPLAY_BATCHES, VOCABULARY
 from cashtide.schema import BOOKINGS, PAST_PREDICTIONS, TRANSACTIONS
-from cashtide.sources.filesystem import count_files
 from cashtide.sources.transaction_files import stream_file_lines
 from cashtide.sources.warehouse import Warehouse
 from cashtide.streaming.features import MonthlyFeaturesJob
 from cashtide.streaming.job import StreamJob
-from cashtide.streaming.replay import files_per_batch, replay
+from cashtide.streaming.replay import bytes_per_batch, replay
 from cashtide.streaming.scoring import AccuracyMonitorJob, FileScoringJob
 from cashtide.streaming.totals import CustomerHistoryJob, MonthCloseJob, MonthlyTargetsJob
 
@@ -57,7 +56,7 @@ def score_arriving_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's estimates, kept current while the waiting files are picked up in batches."""
     data = Warehouse(spark, data_dir)
     inbox, model = run_together(spark, lambda: restore_inbox(data), lambda: package_deployed(data))
-    per_batch = files_per_batch(count_files(spark, inbox, "*/*.txt"), REPLAY_BATCHES)
+    per_batch = bytes_per_batch(spark, inbox, REPLAY_BATCHES)
     job = FileScoringJob(spark, scratch_folder(spark, "stream"), model.load())
     return job.catch_up(stream_file_lines(spark, inbox, per_batch))
 

@@ -7,7 +7,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
@@ -17,6 +17,9 @@ from cashtide.sources import filesystem
 
 COMMIT = "commit"
 
+# Markers lie in folders of this many, so that no listing grows with the age of a table.
+PAGE_SIZE = 256
+
 
 class Commit(NamedTuple):
     """One finished write. Names sort in the order of the commits."""
@@ -47,32 +50,78 @@ def read_commits(
     return reader.parquet(*(commit.path_in(folder) for commit in commits))
 
 
-class CommitLog:
+class CommitLog(Sequence[Commit]):
     """The finished writes of a folder, as of opening it, and those made through this object.
 
     Every attempt writes to a path of its own and ends by creating an empty marker. Readers follow
     the markers, so they never see what a stopped attempt left behind, and nothing is renamed or
     overwritten. A folder takes one writer at a time.
+
+    Opening the log lists one page of markers, and others are listed only when they are asked for.
+    A label is found through a file that each attempt leaves under that label.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._markers = posixpath.join(folder, "_commits")
-        names = filesystem.list_names(spark, self._markers)
-        self.commits = [Commit(*name.split("_", maxsplit=3)) for name in names]
+        self._spark, self._folder = spark, folder
+        self._page_number, self._page = -1, []
+        last = self._last_page_number()
+        self._length = last * PAGE_SIZE + len(self._load_page(last))
+
+    def __len__(self) -> int:
+        return self._length
+
+    def __getitem__(self, position: int) -> Commit:
+        page_number, offset = divmod(range(self._length)[position], PAGE_SIZE)
+        if page_number != self._page_number or offset >= len(self._page):
+            return self._load_page(page_number)[offset]
+        return self._page[offset]
 
     def find(self, kind: str, label: str) -> Commit | None:
-        """The finished write of this kind and label, if there is one."""
-        return next((c for c in reversed(self.commits) if (c.kind, c.label) == (kind, label)), None)
+        """The latest finished write of this kind and label, if there is one."""
+        attempts = self._list(self._label_folder(kind, label))
+        finished = (c for c in attempts if int(c.number) < len(self) and self[int(c.number)] == c)
+        return max(finished, default=None)
+
+    def note(self, commit: Commit) -> Any:
+        """What was noted with a commit."""
+        folder = self._label_folder(commit.kind, commit.label)
+        return filesystem.read_json(self._spark, posixpath.join(folder, commit.name))
 
     @contextmanager
-    def commit(self, kind: str, label: str) -> Iterator[Commit]:
+    def commit(self, kind: str, label: str, note: Any = None) -> Iterator[Commit]:
         """Yield a fresh name to write under, and publish it if the block ends without an error."""
+        labels, markers = self._label_folder(kind, label), self._page_folder(len(self) // PAGE_SIZE)
+        commit = Commit(f"{len(self):09d}", kind, uuid.uuid4().hex[:12], label)
+        yield commit
+        if filesystem.count_files(self._spark, markers, f"{commit.number}_*"):
+            raise RuntimeError(f"another writer has committed to {self._folder}; open it anew")
+        filesystem.write_json(self._spark, posixpath.join(labels, commit.name), note)
+        filesystem.create_marker(self._spark, posixpath.join(markers, commit.name))
+        self._length += 1
+
+    def _last_page_number(self) -> int:
+        """Pages have no gaps, so growing and then shrinking steps find the last one."""
+        last, step = 0, 1
+        while step:
+            if filesystem.exists(self._spark, self._page_folder(last + step)):
+                last, step = last + step, step * 2
+            else:
+                step //= 2
+        return last
+
+    def _load_page(self, number: int) -> list[Commit]:
+        page = self._list(self._page_folder(number))
+        self._page_number, self._page = number, page
+        return page
+
+    def _list(self, folder: str) -> list[Commit]:
+        names = filesystem.list_names(self._spark, folder)
+        return [Commit(*name.split("_", maxsplit=3)) for name in names]
+
+    def _page_folder(self, number: int) -> str:
+        return posixpath.join(self._folder, "_commits", str(number))
+
+    def _label_folder(self, kind: str, label: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9._-]+", label):
             raise ValueError(f"a label may hold only letters, digits, '.', '_' and '-': {label!r}")
-        commit = Commit(f"{len(self.commits):09d}", kind, uuid.uuid4().hex[:12], label)
-        yield commit
-        if filesystem.count_files(self._spark, self._markers, f"{commit.number}_*"):
-            raise RuntimeError(f"another writer has committed to {self._markers}; open it anew")
-        filesystem.create_marker(self._spark, posixpath.join(self._markers, commit.name))
-        self.commits.append(commit)
+        return posixpath.join(self._folder, "_labels", f"{kind}_{label}")

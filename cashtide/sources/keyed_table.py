@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cashtide.execution import cached
 from cashtide.operators.rows import latest_per_key
 from cashtide.operators.small_tables import collect_small
+from cashtide.sources import filesystem
 from cashtide.sources.commits import COMMIT, Commit, CommitLog, read_commits
 
 # Reduces the versions of each key to one row. Their ``commit`` rises with the time of the upsert.
 MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_MERGED, _CHANGES = "merged", "changes"
 _MONTH = "month_year"
 
+# An older run of rows joins a merge if it is at most this many times the size of the newer ones.
+_TIER_RATIO = 2
+
+# A scan is told about at most this many ranges of keys.
+_MAX_RANGES = 32
+
 
 def keep_latest(*order: str) -> MergeRule:
     """The row that comes last by the ``order`` columns wins, and on a tie the one upserted last."""
@@ -47,8 +57,9 @@ def add_up(*, largest: Sequence[str] = ()) -> MergeRule:
 class KeyedTable:
     """A stored table whose first columns are its keys.
 
-    An upsert writes only its own rows, and reading merges them by key into the last snapshot.
-    Once more than ``max_pending`` upserts wait, they are folded into a new snapshot.
+    An upsert writes only its own rows, as a run in the order of month and key, and reading merges
+    the runs by key. Once more than ``max_pending`` runs wait, the newest ones of similar size are
+    folded into one. A large run is thus rewritten only after as much has come on top of it.
 
     The object sees the table as of opening it, and its own upserts.
     """
@@ -72,21 +83,24 @@ class KeyedTable:
         """Whether the upsert with this label has been applied."""
         return self._log.find(_CHANGES, label) is not None
 
-    def upsert(self, label: str, rows: DataFrame) -> bool:
+    def upsert(self, label: str, rows: DataFrame, note: Any = None) -> bool:
         """Apply rows with distinct keys all at once, unless the label was applied before.
 
-        Returns whether the table changed.
+        A ``note`` is stored as JSON in the same step. Returns whether the table changed.
         """
         if rows.schema.simpleString() != self.schema.simpleString():
             raise ValueError(f"expected {self.schema.toDDL()}, but got {rows.schema.toDDL()}")
         if self.holds(label):
             return False
-        with self._log.commit(_CHANGES, label) as commit:
-            rows.write.parquet(commit.path_in(self.folder))
-        if len(self._live_commits()) - 1 > self._max_pending:
-            self.compact()
+        self._write(_CHANGES, label, rows, note)
+        if len(runs := self._runs()) - 1 > self._max_pending:
+            self._fold(self._newest_tier(runs))
         return True
 
+    def note(self) -> Any:
+        """The note of the latest upsert; None for an empty table."""
+        return self._log.note(self._log[-1]) if self._log else None
+
     def upsert_each(self, rows: DataFrame, by: str) -> None:
         """Work off a backlog: one upsert per value of the extra column ``by``, in ascending order.
 
@@ -97,46 +111,81 @@ class KeyedTable:
                 self.upsert(f"{by}-{value}", backlog.where(F.col(by) == value).drop(by))
 
     def compact(self) -> None:
-        """Fold the pending upserts into a snapshot, so that reading has nothing left to merge."""
-        if len(self._live_commits()) <= 1:
-            return
-        rows = self.read()
-        if _MONTH in self.keys:
-            rows = rows.sortWithinPartitions(_MONTH)
-        with self._log.commit(_SNAPSHOT, "all") as commit:
-            rows.write.parquet(commit.path_in(self.folder))
+        """Fold all runs into one, so that reading has nothing left to merge."""
+        if len(runs := self._runs()) > 1:
+            self._fold(runs)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self._stored(self._live_commits()))
+        runs = self._runs()
+        return self._current(self._stored(runs), runs)
 
     def touched_by(self, label: str, on: Sequence[str]) -> DataFrame:
         """The current rows that share the key columns ``on`` with a row of an applied upsert.
 
-        Only their versions are merged. If ``on`` has the month, the scan skips earlier months.
+        Only their versions are merged. The scan is given each touched month's range of keys, and
+        as runs are sorted, Parquet's page index skips what lies outside.
         """
-        commit, live = self._log.find(_CHANGES, label), self._live_commits()
-        if live == [commit]:
+        commit, runs = self._log.find(_CHANGES, label), self._runs()
+        if runs == [commit]:
             return self.read()
-        changed, versions = self._stored([commit]).select(*on), self._stored(live)
-        if _MONTH in on:
-            earliest = changed.agg(F.min(F.unix_date(_MONTH))).first()[0]
-            versions = versions.where(F.col(_MONTH) >= F.date_from_unix_date(F.lit(earliest)))
-        return self._current(versions.join(changed.distinct(), list(on), "left_semi"))
+        changed = self._stored([commit]).select(*on)
+        versions = self._stored(runs).where(_within_ranges_of(changed))
+        return self._current(versions.join(changed.distinct(), list(on), "left_semi"), runs)
 
     def superseded_folders(self) -> list[str]:
-        """The data that a snapshot has replaced, to be expired once no job reads it any more."""
-        replaced = len(self._log.commits) - len(self._live_commits())
-        return [commit.path_in(self.folder) for commit in self._log.commits[:replaced]]
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self._log.commits
-        snapshots = [at for at, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+        """The data that merged runs have replaced, to be expired once no job reads it any more."""
+        runs = self._runs()
+        return [commit.path_in(self.folder) for commit in self._log if commit not in runs]
+
+    def _runs(self) -> list[Commit]:
+        """The commits that make up the table, oldest first."""
+        runs, end = [], len(self._log)
+        while end:
+            runs.append(self._log[end - 1])
+            end = _first_upsert(runs[-1])
+        return runs[::-1]
+
+    def _newest_tier(self, runs: list[Commit]) -> list[Commit]:
+        sizes = [filesystem.size_of(self.spark, run.path_in(self.folder)) for run in runs]
+        start = len(runs) - 2
+        while start > 0 and sizes[start - 1] <= _TIER_RATIO * sum(sizes[start:]):
+            start -= 1
+        return runs[start:]
+
+    def _fold(self, newest: list[Commit]) -> None:
+        rows = self._current(self._stored(newest), newest)
+        self._write(_MERGED, str(_first_upsert(newest[0])), rows, self.note())
+
+    def _write(self, kind: str, label: str, rows: DataFrame, note: Any) -> None:
+        order = [_MONTH, self.keys[0]] if _MONTH in self.keys else self.keys[:1]
+        with self._log.commit(kind, label, note) as commit:
+            rows.sortWithinPartitions(*order).write.parquet(commit.path_in(self.folder))
 
     def _stored(self, commits: Sequence[Commit]) -> DataFrame:
         return read_commits(self.spark, self.folder, self.schema, commits)
 
-    def _current(self, versions: DataFrame) -> DataFrame:
-        is_merged = len(self._live_commits()) <= 1
-        return (versions if is_merged else self._merge(versions, self.keys)).drop(COMMIT)
+    def _current(self, versions: DataFrame, runs: Sequence[Commit]) -> DataFrame:
+        return (self._merge(versions, self.keys) if len(runs) > 1 else versions).drop(COMMIT)
+
+
+def _first_upsert(run: Commit) -> int:
+    """The position in the log of the oldest upsert that a run holds."""
+    return int(run.label if run.kind == _MERGED else run.number)
+
+
+def _within_ranges_of(keys: DataFrame) -> Column:
+    """A condition that scans can use: per month, or once, the ranges that the keys span."""
+    slot = F.pmod(F.year(_MONTH) * 12 + F.month(_MONTH), F.lit(_MAX_RANGES))
+    ends = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)
+    spans = keys.groupBy(slot if _MONTH in keys.columns else F.lit("all")).agg(*ends)
+
+    def within(span: Sequence) -> Column:
+        bounds = (
+            F.col(name).between(*(F.lit(end).cast(data_type) for end in own))
+            for (name, data_type), own in zip(keys.dtypes, span[1:], strict=True)
+        )
+        return reduce(operator.and_, bounds)
+
+    found = collect_small(spans, "ranges of keys", _MAX_RANGES + 1)
+    return reduce(operator.or_, map(within, found), F.lit(False))

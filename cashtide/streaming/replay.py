@@ -8,26 +8,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cashtide.execution import scratch_folder
-from cashtide.sources.filesystem import count_files
+from cashtide.sources import filesystem
+from cashtide.sources.transaction_files import MAX_BATCH_BYTES
 
 # Files are what the tasks of a batch share out.
 FILES_PER_BATCH = 4
 
 
-def replay(spark: SparkSession, path: str, schema: StructType, batches: int) -> DataFrame:
-    """The schema's columns of a Parquet table, as a stream of about that many batches.
+def replay(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    batches: int,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+) -> DataFrame:
+    """The schema's columns of a Parquet table, as a stream of about that many batches or more.
 
-    A folder of enough files is streamed where it lies. A file cannot be split between batches, so
-    any other table is first copied, without a shuffle, to smaller files in a scratch folder.
+    A folder, partitioned or not, is streamed where it lies. Spark streams only folders, so a table
+    that is a single file is first cut into one, without a shuffle.
     """
-    if count_files(spark, path, "*.parquet") < batches:
+    if filesystem.is_file(spark, path):
         rows, path = spark.read.schema(schema).parquet(path), scratch_folder(spark, "replay")
         rows_per_file = max(math.ceil(rows.count() / (batches * FILES_PER_BATCH)), 1)
-        rows.select(*schema.names).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    per_batch = files_per_batch(count_files(spark, path, "*.parquet"), batches)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    limit = bytes_per_batch(spark, path, batches, max_batch_bytes)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(path)
+    return stream.select(*schema.names)
 
 
-def files_per_batch(files: int, batches: int) -> int:
-    """How many files a batch must take for the given files to make that many batches."""
-    return max(math.ceil(files / batches), 1)
+def bytes_per_batch(
+    spark: SparkSession, folder: str, batches: int, most: int = MAX_BATCH_BYTES
+) -> int:
+    """A limit under which the folder's files fill that many batches, but at most ``most``."""
+    return min(int(filesystem.size_of(spark, folder) / (batches - 0.5)) + 1, most)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cashtide.execution import cached, run_together
-from cashtide.functions.salting import task_salt
 from cashtide.jobs.scoring import score_cells
 from cashtide.operators.evaluation import SEGMENT_KEYS, accuracy, to_cases
 from cashtide.operators.features import category_cells
@@ -68,9 +70,12 @@ class AccuracyMonitorJob(AggregationJob):
         self.table = KeyedTable(spark, self.path("metrics"), _RUN_METRICS, keys)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # A stream drops copies only after its shuffle. A salted first pass keeps a flood of
-        # redeliveries of one prediction from reaching a single task.
-        key = ["user_id", "scored_at"]
-        thinned = stream.withColumn("salt", task_salt()).dropDuplicates([*key, "salt"])
-        cases = to_cases(thinned.dropDuplicates(key))
-        return accuracy(cases, by=["scored_at"]).select(*_RUN_METRICS.names)
+        # A stream drops copies only after its shuffle. Thinning them out where they are read, which
+        # needs no state, keeps a flood of redeliveries of one prediction from a single task.
+        def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+                yield from distinct.aggregate([]).to_batches()
+
+        once = stream.mapInArrow(thin_out, stream.schema).dropDuplicates(["user_id", "scored_at"])
+        return accuracy(to_cases(once), by=["scored_at"]).select(*_RUN_METRICS.names)

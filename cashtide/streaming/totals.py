@@ -88,11 +88,11 @@ class MonthCloseJob(StreamJob):
                 F.expr(f"count_if({is_late}) AS late_rows"),
             )
         )
-        late = batch.where(has_user_and_date()).where(is_late)
-        with cached(batch):
+        # Only the few rows that are set aside are kept between their two writes.
+        with cached(batch.where(~has_user_and_date() | F.expr(is_late))) as aside:
             run_together(
                 self.spark,
                 lambda: self.table.upsert(label, totals),
-                lambda: self.late_rows.append(label, late),
-                lambda: self.quarantine.append(label, batch.where(~has_user_and_date())),
+                lambda: self.late_rows.append(label, aside.where(has_user_and_date())),
+                lambda: self.quarantine.append(label, aside.where(~has_user_and_date())),
             )

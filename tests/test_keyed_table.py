@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import types as T
 
 from cashtide.operators.small_tables import literal_table
-from cashtide.schema import struct
+from cashtide.schema import MONTHLY_TOTALS, USER, USER_MONTH, struct
+from cashtide.sources import commits, filesystem
 from cashtide.sources.keyed_table import KeyedTable, add_up, keep_latest
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, monthly_totals
 
 SCHEMA = struct(key=T.StringType(), value=T.LongType())
 UPSERTS = [{"a": 5, None: 1}, {"a": 2, "b": 7}, {None: 3}, {"b": 1, "c": 4}]
@@ -73,3 +74,40 @@ def test_other_columns_and_unsafe_labels_are_refused(spark, tmp_path):
         table.upsert("first", rows(spark, {"a": 1}).select("value", "key"))
     with pytest.raises(ValueError, match="label"):
         table.upsert("../first", rows(spark, {"a": 1}))
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_share(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    table = KeyedTable(spark, str(tmp_path), MONTHLY_TOTALS, USER_MONTH, add_up(), max_pending=2)
+    state = spark.range(0, 600_000, numPartitions=1).selectExpr(
+        "id DIV 2", "make_date(2016, 1 + id % 2, 1)", *["CAST(1 AS DECIMAL(28, 2))"] * 2
+    )
+    table.upsert("state", state.toDF(*MONTHLY_TOTALS.names))
+    for number in range(3):
+        table.upsert(f"one-{number}", monthly_totals(spark, {7: {"2016-01": 1}}))
+    table.upsert("apart", monthly_totals(spark, {9: {"2016-01": 1}, 299_000: {"2016-02": 1}}))
+    assert len(table.superseded_folders()) == 3
+    assert not any(folder.endswith("_state") for folder in table.superseded_folders())
+    for label, on, totals in (("one-2", USER, [1, 4]), ("apart", USER_MONTH, [2, 2])):
+        touched = table.touched_by(label, on)
+        assert sorted(row.in_flow_sum for row in touched.collect()) == totals
+        scan = touched._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() < 60_000
+
+
+def test_opening_the_log_and_finding_a_label_list_few_markers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "PAGE_SIZE", 4)
+    for number in range(30):
+        with commits.CommitLog(spark, str(tmp_path)).commit("rows", f"batch-{number}", number):
+            pass
+    listed, list_names = [], filesystem.list_names
+
+    def recording(spark, folder: str) -> list[str]:
+        listed.extend(names := list_names(spark, folder))
+        return names
+
+    monkeypatch.setattr(filesystem, "list_names", recording)
+    log = commits.CommitLog(spark, str(tmp_path))
+    assert log.note(log.find("rows", "batch-5")) == 5 and not log.find("rows", "batch-30")
+    assert len(listed) <= 9
+    assert [commit.label for commit in log] == [f"batch-{number}" for number in range(30)]

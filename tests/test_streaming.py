@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,7 +16,7 @@ from cashtide.schema import PAST_PREDICTIONS, TRANSACTIONS
 from cashtide.sources.transaction_files import stream_file_lines, write_transaction_files
 from cashtide.sources.warehouse import Warehouse
 from cashtide.streaming.features import MonthlyFeaturesJob
-from cashtide.streaming.replay import replay
+from cashtide.streaming.replay import bytes_per_batch, replay
 from cashtide.streaming.scoring import AccuracyMonitorJob, FileScoringJob
 from cashtide.streaming.totals import CustomerHistoryJob, MonthCloseJob, MonthlyTargetsJob
 from tests.support import HEADER, assert_matches_sql, assert_same_rows, money
@@ -88,12 +89,28 @@ def test_redelivered_predictions_count_once(spark, data, folder, tmp_path, stop_
     stream = replay(spark, arrivals, PAST_PREDICTIONS, batches=3)
     job = fail_and_resume(lambda: AccuracyMonitorJob(spark, folder), stream)
     assert_matches_sql(job.table.read(), data.folder, streams_sql.RUN_ACCURACY)
+    assert len(os.listdir(job.path("progress/state"))) == 2, "one deduplication, one aggregation"
+
+
+def test_a_partitioned_table_streams_in_place_in_bounded_batches(spark, data, tmp_path):
+    table = tmp_path / "table"
+    data.transactions.write.partitionBy("mcc_group").parquet(str(table))
+    limit = 2 * max(file.stat().st_size for file in table.rglob("*.parquet"))
+    stream = replay(spark, str(table), TRANSACTIONS, batches=1, max_batch_bytes=limit)
+    batches = []
+    writer = stream.select("*", "_metadata.file_path", "_metadata.file_size").writeStream
+    writer = writer.foreachBatch(lambda batch, _: batches.append(batch.toArrow()))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/job").awaitTermination()
+    for batch in batches:
+        files = dict(zip(batch["file_path"].to_pylist(), batch["file_size"].to_pylist()))
+        assert sum(files.values()) <= limit and all(str(table) in path for path in files)
+    assert_same_rows(pa.concat_tables(batches).select(TRANSACTIONS.names), data.transactions)
 
 
 def test_arriving_files_are_scored_once(spark, data, folder, tmp_path, stop_before_commit):
     landing, assets = tmp_path / "landing", deployed_assets(data)
     write_transaction_files(data.inbox_lines, str(landing), lines_per_piece=6)
-    stream = stream_file_lines(spark, str(landing), files_per_batch=8)
+    stream = stream_file_lines(spark, str(landing), bytes_per_batch(spark, str(landing), 3))
     stop_before_commit("estimates", "batch-1")
     job = fail_and_resume(lambda: FileScoringJob(spark, folder, assets), stream)
     assert_matches_sql(job.table.read(), data.folder, scoring_sql.INBOX_SCORES_WITH_ROW_COUNTS)
