@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cashtide.functions.months import month_of
+from cashtide.execution import cached
 from cashtide.operators.flows import Directions, flow_sums, user_month_rows
-from cashtide.schema import MONTHLY_TOTALS, USER_MONTH, struct
+from cashtide.operators.small_tables import collect_small
+from cashtide.schema import MONTHLY_TOTALS, TOTALS, USER_MONTH, struct
 from cashtide.sources.keyed_table import KeyedTable, add_up
 
 _SCHEMA = struct(*MONTHLY_TOTALS, row_count=T.LongType(), last_loaded_on=T.DateType())
+_ADD_UP = add_up(largest=["last_loaded_on"])
 
 
 def merged_totals_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Totals, number of rows and latest load day per customer and month."""
-    return KeyedTable(spark, folder, _SCHEMA, USER_MONTH, add_up(largest=["last_loaded_on"]))
+    return KeyedTable(spark, folder, _SCHEMA, USER_MONTH, _ADD_UP)
 
 
 def merge_loads(
@@ -24,21 +28,37 @@ def merge_loads(
 ) -> DataFrame:
     """Merge each load that is new into the stored totals, and return them.
 
-    A load is all rows with one calendar month of ``loaded_on``, or with one day for a folder that
-    is fed ``daily``, and must be passed complete. Its late rows add to the months in which they
-    were booked. One scan totals all given loads, and merging one never rereads the history.
+    A load is all rows with one calendar month of ``loaded_on``, or with one day if ``daily``. Its
+    late rows add to the months in which they were booked. One scan totals all given loads, and
+    merging one never rereads the history.
+
+    The table notes the rows and money of every load day that it holds. So the rest of a partly
+    merged month is added, and no day counts twice whatever the grain. A day that comes again with
+    other content raises ``ValueError`` before anything is merged.
     """
     table = merged_totals_table(transactions.sparkSession, folder)
-    load = F.col("loaded_on") if daily else month_of("loaded_on")
-    totals = (
+    per_day = (
         user_month_rows(transactions)
-        .groupBy(load.alias("load"), *USER_MONTH)
-        .agg(
-            *flow_sums(directions),
-            F.count("*").alias("row_count"),
-            F.max("loaded_on").alias("last_loaded_on"),
-        )
-        .withColumn("load", F.date_format("load", "yyyy-MM-dd" if daily else "yyyy-MM"))
+        .groupBy(*USER_MONTH, F.col("loaded_on").alias("last_loaded_on"))
+        .agg(*flow_sums(directions), F.count("*").alias("row_count"))
+        .select(*_SCHEMA.names)
     )
-    table.upsert_each(totals, "load")
+    with cached(per_day.sortWithinPartitions("last_loaded_on")) as backlog:
+        offered, held = _control_totals(backlog), table.note() or {}
+        if changed := [day for day, totals in offered.items() if held.get(day, totals) != totals]:
+            raise ValueError(f"load days that were merged with other rows: {', '.join(changed)}")
+        new_days = sorted(offered.keys() - held.keys())
+        for load, days in groupby(new_days, lambda day: day if daily else day[:-3]):
+            own = {day: offered[day] for day in days}
+            rows = backlog.where(F.col("last_loaded_on").isin(*(F.to_date(F.lit(d)) for d in own)))
+            label = f"from-day-{len(held)}-{load.lstrip('+')}"
+            held = held | own
+            table.upsert(label, _ADD_UP(rows, USER_MONTH), note=held)
     return table.read()
+
+
+def _control_totals(per_day: DataFrame) -> dict[str, list[str]]:
+    """The number of rows and both flows of each load day, as text."""
+    sums = (F.sum(name).cast("string") for name in ("row_count", *TOTALS))
+    days = per_day.groupBy(F.col("last_loaded_on").cast("string")).agg(*sums)
+    return {day: totals for day, *totals in sorted(collect_small(days, "load days"))}

@@ -12,6 +12,7 @@ from cashtide.execution import cached, run_together
 from cashtide.operators.line_parsing import FILE_COUNTS, REJECTED_LINES, ParsedLines
 from cashtide.operators.small_tables import join_lookup
 from cashtide.sources.commits import Commit, CommitLog, read_commits
+from cashtide.sources.deliveries import first_deliveries
 
 _ROWS, _FILES = "rows", "files"
 
@@ -36,7 +37,7 @@ class AppendTable:
     @property
     def commits(self) -> list[Commit]:
         """The finished appends, oldest first."""
-        return list(self._log.commits)
+        return list(self._log)
 
     def append(self, label: str, rows: DataFrame) -> bool:
         """Add the rows, unless the label was applied before. Returns whether it added them."""
@@ -49,13 +50,13 @@ class AppendTable:
     def append_files(self, parsed: ParsedLines, to_rows: Callable[[DataFrame], DataFrame]) -> bool:
         """Take in the files whose names are new. Returns whether there were any.
 
-        ``to_rows`` turns their accepted lines into rows of this table.
+        Of several deliveries with one name, that with the first path counts, with all its pieces.
+        ``to_rows`` turns the accepted lines into rows of this table.
         """
         with cached(parsed.verdicts) as verdicts:
-            if self._file_commits():
-                offered = verdicts.select("file_name").distinct()
-                unseen = offered.join(self.files(), "file_name", "left_anti")
-                verdicts = join_lookup(verdicts, unseen, ["file_name"], "left_semi")
+            offered = first_deliveries(verdicts.select("source", "file_name").distinct())
+            unseen = offered.join(self.files(), "file_name", "left_anti").select("source")
+            verdicts = join_lookup(verdicts, unseen, ["source"], "left_semi")
             if verdicts.isEmpty():
                 return False
             new = ParsedLines(verdicts)

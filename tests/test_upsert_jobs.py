@@ -10,6 +10,7 @@ from cashtide.jobs.lookup_refresh import RefreshableLookup
 from cashtide.jobs.publishing import publish_runs, serving_table
 from cashtide.operators.line_parsing import parse_numbered_lines
 from cashtide.plans import upserts_sql
+from cashtide.sources.transaction_files import read_transaction_files, write_transaction_files
 from cashtide.sources.warehouse import Warehouse
 from tests.support import (
     DIRECTIONS,
@@ -61,6 +62,34 @@ def test_daily_loads_of_one_month_all_count(spark, tmp_path):
     assert_same_rows(merged, [(1, day("2016-05"), money(0), money(2), 2, day("2016-05-03"))])
 
 
+def test_the_rest_of_a_load_is_merged_once_whatever_the_grain(spark, tmp_path):
+    def merge(*rows, daily=False):
+        merged = merge_loads(transactions(spark, rows), DIRECTIONS, str(tmp_path), daily)
+        return merged.first().out_flow_sum
+
+    first, second = booking(amount=10), booking(amount=5, loaded="2016-07-20")
+    assert [merge(first), merge(first, second), merge(first, second, daily=True)] == [10, 15, 15]
+    with pytest.raises(ValueError, match="merged with other rows: 2016-07-05"):
+        merge(first, booking(amount=5))
+    assert merge() == 15
+
+
+def test_one_of_two_deliveries_with_a_name_counts_with_all_its_pieces(spark, tmp_path):
+    lines = [HEADER, *["1,2016-08-01,wag,,1"] * 5]
+    for weekday in ("mon", "tue"):
+        folder = tmp_path / "inbox" / weekday
+        write_transaction_files(inbox(spark, {"large.csv": lines}), str(folder), lines_per_piece=2)
+        (folder / "a.csv").write_text(f"{HEADER}\n1,2016-08-01,wag,,10\n")
+    delivered = read_transaction_files(spark, str(tmp_path / "inbox"))
+    history = TransactionHistory(spark, str(tmp_path / "history"))
+    history.add_files(delivered, TODAY)
+    assert_same_rows(history.table.files(), [("a.csv", 1, 0), ("large.csv", 5, 0)])
+    assert_same_rows(history.month_summary(), [("2016-08", 6, 6, 1, money(15))])
+    store = RefreshableLookup(spark, str(tmp_path / "lookup"), DIRECTIONS)
+    store.add_files(delivered)
+    assert_same_rows(store.lookup.read(), [(1, 1, 15.0, 0.0, "inserted")])
+
+
 def test_each_file_joins_the_history_once(spark, tmp_path, stop_before_commit):
     def reopen() -> TransactionHistory:
         return TransactionHistory(spark, str(tmp_path))
