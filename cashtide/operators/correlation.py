@@ -11,9 +11,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashtide.functions.statistics import correlation_from_moments
+from cashtide.functions.statistics import correlation_from_moments, pearson
 from cashtide.operators import moments
-from cashtide.operators.inputs import select_inputs
+from cashtide.operators.inputs import input_columns, select_inputs
 from cashtide.operators.moments import PairMoments
 from cashtide.operators.small_tables import collect_small, literal_table
 
@@ -56,17 +56,17 @@ def correlated_groups(
 
 def target_correlation(table: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Each other column's absolute correlation with the target; the earliest best is marked."""
-    at = columns.index(target)
+    others = [name for name in columns if name != target]
+    label, *inputs = input_columns(len(others) + 1)
     scores = (
-        _numbered_matrix(table, columns)
-        .where(f"a = {at} OR b = {at}")
-        .selectExpr(
-            f"if(a = {at}, b, a) AS position",
-            f"if(a = {at}, col_a, col_b) AS target",
-            f"if(a = {at}, col_b, col_a) AS column_name",
-            "abs(correlation) AS abs_correlation",
-        )
+        select_inputs(table, [target, *others])
+        .selectExpr(label, f"posexplode(array({', '.join(inputs)})) AS (position, value)")
+        .groupBy("position")
+        .agg(F.abs(pearson(F.col("value"), F.col(label))).alias("abs_correlation"))
     )
+    names = [(position, target, name) for position, name in enumerate(others)]
+    fields = "position int, target string, column_name string"
+    scores = literal_table(table.sparkSession, names, fields).join(scores, "position", "left")
     rivals = Window.partitionBy("target")
     leads = F.col("abs_correlation") >= F.max("abs_correlation").over(rivals) - TIE_TOLERANCE
     first_leader = F.min(F.when(F.col("leads"), F.col("position"))).over(rivals)

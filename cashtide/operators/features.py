@@ -86,16 +86,17 @@ def features_from_cells(
         "sum(row_count) FILTER (WHERE is_type) AS row_count",
         f"double(sum({AMOUNT}) FILTER (WHERE transaction_type IS NOT NULL)) AS type_volume",
         f"double(sum({AMOUNT}) FILTER (WHERE NOT is_type)) AS mcc_volume",
+        "map_from_entries(collect_list(struct(slot, struct(row_count, volume)))"
+        " FILTER (WHERE slot > 0)) AS used",
     ]
+    # Each key gathers one map of the codes that it used, which the vocabulary bounds. So the work
+    # per row does not depend on the number of columns.
     formulas = {name: name for name in DIVERSITY_FEATURES}
     for slot, stem in enumerate(vocabulary.stems, start=1):
-        # A key has at most one row per slot, so these sums only pick values up.
-        aggregates.append(f"sum(row_count) FILTER (WHERE slot = {slot}) AS rows_{slot}")
-        aggregates.append(f"sum(volume) FILTER (WHERE slot = {slot}) AS volume_{slot}")
         divisor = "type_volume" if slot <= len(vocabulary.types) else "mcc_volume"
-        formulas[f"{stem}_count"] = f"coalesce(rows_{slot}, 0)"
+        formulas[f"{stem}_count"] = f"coalesce(used[{slot}].row_count, 0)"
         formulas[f"{stem}_share"] = (
-            f"if(rows_{slot} IS NULL, 0D, try_divide(volume_{slot}, {divisor}))"
+            f"if(used[{slot}] IS NULL, 0D, try_divide(used[{slot}].volume, {divisor}))"
         )
 
     names = vocabulary.category_features

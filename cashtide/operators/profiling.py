@@ -31,23 +31,29 @@ def profile_columns(table: DataFrame, measures: Sequence[str]) -> DataFrame:
 
     def counts(name: str, data_type: str) -> DataFrame:
         date = "value" if data_type == "date" else "CAST(NULL AS DATE)"
-        zeros = "coalesce(sum(n) FILTER (WHERE value = 0), 0)" if name in measures else "NULL"
         per_value = table.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
         return per_value.selectExpr(
             "coalesce(sum(n) FILTER (WHERE value IS NOT NULL), 0) AS non_null",
             "coalesce(sum(n) FILTER (WHERE value IS NULL), 0) AS missing",
             "count(value) AS distinct_values",
-            f"bigint({zeros}) AS zeros",
             f"min({date}) AS first_date",
             f"max({date}) AS last_date",
         ).withColumns({"column_name": F.lit(name), "data_type": F.lit(data_type)})
 
     numbers = table.unpivot([], list(measures), "column_name", "value")
-    return (
-        union_all(counts(name, data_type) for name, data_type in table.dtypes)
-        .join(ranks.describe(numbers, ["column_name"], "value"), "column_name", "left")
-        .select(*_PROFILE_COUNTS, *_PROFILE_NUMBERS, "first_date", "last_date")
+    more = F.expr("count(*) AS distinct_values"), F.expr("sum(if(value = 0, n, 0)) AS zeros")
+    types = [(name, data_type) for name, data_type in table.dtypes if name in measures]
+    described = (
+        literal_table(table.sparkSession, types, "column_name string, data_type string")
+        .join(ranks.describe(numbers, ["column_name"], "value", *more), "column_name", "left")
+        .withColumnRenamed("n", "non_null")
+        .fillna(0, ["non_null", "distinct_values", "zeros"])
+        .withColumn("missing", table.agg(F.count("*")).scalar() - F.col("non_null"))
+        .withColumns(dict.fromkeys(("first_date", "last_date"), F.lit(None).cast("date")))
     )
+    for name, data_type in table.drop(*measures).dtypes:
+        described = described.unionByName(counts(name, data_type), allowMissingColumns=True)
+    return described.select(*_PROFILE_COUNTS, *_PROFILE_NUMBERS, "first_date", "last_date")
 
 
 def frequent_values(table: DataFrame, columns: Sequence[str], top: int) -> DataFrame:

@@ -84,30 +84,27 @@ def approx_frequent_values(table: DataFrame, columns: Sequence[str], share: floa
 def approx_active_users(transactions: DataFrame) -> DataFrame:
     """Per month: its rows, and estimates of its customers and of all customers up to then.
 
-    Theta sketches keep the smallest hashes, so neither repeats nor row order move an estimate.
+    Theta sketches keep the smallest hashes, so neither repeats nor row order move an estimate. The
+    shards are columns, so a scan task holds one key per month, and its sketches are merged in
+    salted groups before they meet.
     """
-    filled = (
-        user_month_rows(transactions)
-        .groupBy("month_year", F.pmod(F.xxhash64("user_id"), USER_SHARDS).alias("own"))
-        .agg(F.count("*").alias("n"), F.theta_sketch_agg("user_id", USER_LOG_SIZE).alias("active"))
-    )
-    # A shard that is idle in a month still knows its earlier customers, so it needs a row there.
-    is_own = F.col("shard") == F.col("own")
-    sketches = (
-        filled.withColumn("shard", F.explode(F.lit(list(range(USER_SHARDS)))))
-        .repartition("shard")
-        .groupBy("shard", "month_year")
-        .agg(
-            F.sum(F.when(is_own, F.col("n"))).alias("n"),
-            F.theta_union_agg(F.when(is_own, F.col("active")), USER_LOG_SIZE).alias("active"),
-        )
-    )
+    shards = [f"shard_{number}" for number in range(USER_SHARDS)]
+    own = (F.when(F.col("shard") == number, F.col("user_id")) for number in range(USER_SHARDS))
+    filled = (F.theta_sketch_agg(x, USER_LOG_SIZE).alias(name) for x, name in zip(own, shards))
+    merged = F.array(*(F.theta_union_agg(name, USER_LOG_SIZE) for name in shards))
     so_far = Window.partitionBy("shard").orderBy("month_year")
     return (
-        sketches.withColumn("known", F.theta_union_agg("active", USER_LOG_SIZE).over(so_far))
+        user_month_rows(transactions)
+        .withColumn("shard", F.pmod(F.xxhash64("user_id"), USER_SHARDS))
+        .groupBy("month_year", task_salt())
+        .agg(F.count("*").alias("n"), *filled)
+        .groupBy("month_year")
+        .agg(F.sum("n").alias("n"), merged.alias("sketches"))
+        .select("month_year", "n", F.posexplode("sketches").alias("shard", "active"))
+        .withColumn("known", F.theta_union_agg("active", USER_LOG_SIZE).over(so_far))
         .groupBy("month_year")
         .agg(
-            F.sum("n").alias("row_count"),
+            F.max("n").alias("row_count"),
             F.sum(F.theta_sketch_estimate("active")).alias("active_users"),
             F.sum(F.theta_sketch_estimate("known")).alias("known_users"),
         )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -10,9 +11,13 @@ from pyspark.sql import DataFrame
 
 from cashtide.execution import shared_folder
 from cashtide.jobs.extracts import sort_transactions
+from cashtide.operators import headers
 from cashtide.operators.small_tables import join_lookup
-from cashtide.plans import evaluation, exploration, features, flows, scoring
-from tests.support import assert_same_rows
+from cashtide.plans import evaluation, exploration, features, flows, profiling, scoring, selection
+from cashtide.schema import BOOKING_COLUMNS
+from cashtide.sources.deliveries import read_lines
+from cashtide.sources.transaction_files import read_transaction_files
+from tests.support import HEADER, assert_same_rows
 
 
 @pytest.fixture
@@ -59,14 +64,36 @@ def test_scoring_adds_one_python_step_and_no_shuffle(spark, small_dir, plan_of):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_is_salted(spark, plan_of, how):
+def test_a_lookup_above_the_limit_is_broadcast_in_shares(spark, plan_of, how):
     rows = spark.range(0, 200, numPartitions=5).selectExpr("id", "if(id < 70, 0, id % 9) AS key")
     lookup = spark.range(6).selectExpr("id AS key", "id * id AS square")
-    salted = join_lookup(rows, lookup, ["key"], how, max_broadcast_rows=5)
-    broadcast = join_lookup(rows, lookup, ["key"], how, max_broadcast_rows=6)
-    assert "Broadcast" not in plan_of(salted) and "Broadcast" in plan_of(broadcast)
-    assert_same_rows(salted, rows.join(lookup, "key", how))
-    assert_same_rows(broadcast, rows.join(lookup, "key", how))
+    shared_out = join_lookup(rows, lookup, ["key"], how, max_broadcast_rows=5)
+    whole = join_lookup(rows, lookup, ["key"], how, max_broadcast_rows=6)
+    assert plan_of(shared_out).count("BroadcastExchange") > 1 == plan_of(whole).count("Exchange")
+    assert "hashpartitioning" not in plan_of(shared_out)
+    assert_same_rows(shared_out, rows.join(lookup, "key", how))
+    assert_same_rows(whole, rows.join(lookup, "key", how))
+
+
+@pytest.mark.parametrize("limit", [3, 1000])
+def test_raw_lines_are_neither_sorted_nor_shuffled(spark, plan_of, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(headers, "join_lookup", partial(join_lookup, max_broadcast_rows=limit))
+    for user in range(6):
+        (tmp_path / f"{user}.csv").write_text(f"{HEADER}\n{user},,,,\n")
+    layouts = headers.file_layouts(read_lines(spark, str(tmp_path)), BOOKING_COLUMNS)
+    assert not re.search("Sort|ObjectHash", plan_of(layouts))
+    accepted = read_transaction_files(spark, str(tmp_path)).accepted
+    assert not re.search("Sort|hashpartitioning", plan_of(accepted))
+    assert_same_rows(accepted.select("user_id"), [(user,) for user in range(6)])
+
+
+def test_sketches_of_customers_merge_in_salted_groups(spark, small_dir, plan_of):
+    scan = plan_of(profiling.approx_active_users(spark, small_dir)).rpartition("Exchange")[2]
+    assert "SPARK_PARTITION_ID" in scan and "shard" not in scan.partition(")")[0]
+
+
+def test_correlation_with_the_target_stays_in_the_jvm(spark, small_dir, plan_of):
+    assert not re.search("Python|Arrow", plan_of(selection.target_correlation(spark, small_dir)))
 
 
 def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
