@@ -65,18 +65,6 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-@contextmanager
-def case_sensitive(spark: SparkSession) -> Iterator[None]:
-    """Let a block write and drop columns that differ only in case, as dictionary codes may."""
-    setting = "spark.sql.caseSensitive"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent actions at once, so that one fills the cores that another leaves idle.
 

@@ -31,9 +31,13 @@ def shift_month(month: date, months: int) -> date:
 
 def before_month(day: str, month: date) -> Column:
     """Whether a date lies before the month."""
-    return F.col(day) < F.lit(month.replace(day=1).isoformat()).cast("date")
+    return F.col(day) < _first_day(month)
 
 
 def in_month(day: str, month: date) -> Column:
     """Whether a date lies in the month, as a range that Spark pushes down to the scan."""
-    return ~before_month(day, month) & before_month(day, shift_month(month, 1))
+    return ~before_month(day, month) & (F.col(day) < F.add_months(_first_day(month), 1))
+
+
+def _first_day(month: date) -> Column:
+    return F.lit(month.replace(day=1).isoformat()).cast("date")

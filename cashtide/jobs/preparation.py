@@ -6,16 +6,17 @@ from posixpath import join
 
 from pyspark.sql import DataFrame
 
-from cashtide.execution import cached, case_sensitive, run_together
+from cashtide.execution import run_together, scratch_folder
 from cashtide.functions.sql_text import named_struct, string_literal
 from cashtide.operators.correlation import DUPLICATE_THRESHOLD, Strengths, redundant_columns
 from cashtide.operators.features import training_table
 from cashtide.operators.history import returning_user_lookup
 from cashtide.operators.inputs import value_columns
 from cashtide.schema import OUTFLOW, TOTALS, USER_MONTH
-from cashtide.sources.csv_tables import export_table
+from cashtide.sources.csv_tables import export_columns
 from cashtide.sources.dictionaries import Dictionaries
 from cashtide.sources.model_folder import ModelFolder
+from cashtide.sources.parquet_tables import write_table
 
 
 def prepare_training(
@@ -30,17 +31,21 @@ def prepare_training(
     both totals always are. Earlier outputs are replaced. Returns the table as read back.
     """
     spark = transactions.sparkSession
-    assets = ModelFolder(spark, join(output_folder, "model"))
-    assets.save_dictionaries(dictionaries)
     table = training_table(transactions, dictionaries.vocabulary, dictionaries.directions)
-    with cached(table), case_sensitive(spark):
+    names = {f"c{position}": name for position, name in enumerate(table.columns)}
+    stored = scratch_folder(spark, "training-table")
+    table = write_table(table.toDF(*names), stored).toDF(*names.values())
+
+    def export_pruned() -> DataFrame:
         strengths = Strengths.of(table, value_columns(table))
-        pruned = table.drop(*redundant_columns(strengths, OUTFLOW.total, threshold, TOTALS))
-        written, _ = run_together(
-            spark,
-            lambda: export_table(pruned, join(output_folder, "training_table")),
-            lambda: assets.save_lookup(returning_user_lookup(table)),
-        )
+        dropped = set(redundant_columns(strengths, OUTFLOW.total, threshold, TOTALS))
+        kept = {alias: name for alias, name in names.items() if name not in dropped}
+        return export_columns(spark, stored, kept, join(output_folder, "training_table"))
+
+    assets = ModelFolder(spark, join(output_folder, "model"))
+    written, _ = run_together(
+        spark, export_pruned, lambda: assets.save_parts(dictionaries, returning_user_lookup(table))
+    )
     return written
 
 

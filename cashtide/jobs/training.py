@@ -14,8 +14,16 @@ from cashtide.execution import checkpoint
 from cashtide.functions.months import before_month, in_month
 from cashtide.functions.sql_text import string_array
 from cashtide.models.scoring import Models, predict_flows
-from cashtide.models.training import ForestSettings, fit_models, settle, strongest_features
+from cashtide.models.training import (
+    ForestSettings,
+    fit_models,
+    settle,
+    strongest_features,
+    training_partitions,
+)
 from cashtide.operators.evaluation import to_cases
+from cashtide.operators.features import training_table
+from cashtide.operators.flows import user_month_rows
 from cashtide.operators.history import month_series, returning_user_lookup
 from cashtide.operators.inputs import feature_columns
 from cashtide.schema import FLOWS, TOTALS, USER_MONTH, Flow
@@ -39,15 +47,28 @@ def month_cases(table: DataFrame, models: Models, *months: date) -> DataFrame:
     return to_cases(predict_flows(rows, models, [*USER_MONTH, "is_new_customer", *TOTALS]))
 
 
+def require_history(transactions: DataFrame) -> DataFrame:
+    """The transactions; ``ValueError`` if none of them has both a customer and a date."""
+    if user_month_rows(transactions).isEmpty():
+        raise ValueError("the history has no readable row with a customer and a date")
+    return transactions
+
+
 def train_model_folder(
-    table: DataFrame,
+    transactions: DataFrame,
     dictionaries: Dictionaries,
     model_folder: str,
     settings: ForestSettings = ForestSettings(),
 ) -> ScoringAssets:
-    """Fit all six models on a training table, save a complete model folder, and load it back."""
-    table, folder = checkpoint(table), ModelFolder(table.sparkSession, model_folder)
-    models = fit_models(settle(table), all_inputs(table), settings=settings)
+    """Fit all six models on the history, save a complete model folder, and load it back.
+
+    A scan of two columns estimates the size of the training table, so that it is stored only once.
+    """
+    keys = F.approx_count_distinct(F.xxhash64(*USER_MONTH))
+    partitions = training_partitions(user_month_rows(transactions).agg(keys).first()[0])
+    table = training_table(transactions, dictionaries.vocabulary, dictionaries.directions)
+    table, folder = settle(table, partitions), ModelFolder(table.sparkSession, model_folder)
+    models = fit_models(table, all_inputs(table), settings=settings)
     folder.save(ScoringAssets(dictionaries, returning_user_lookup(table), models))
     return folder.load()
 
@@ -69,7 +90,7 @@ def fit_and_hold_out(
     features = all_inputs(table)
     if max_features is not None:
         features = strongest_features(earlier, features, max_features)
-    folder.save_models(fit_models(earlier, features, estimates))
+    folder.save_parts(models=fit_models(earlier, features, estimates))
     cases = month_cases(table, folder.load_models(estimates), month)
     lists = ", ".join(f"'{flow.name}', {string_array(names)}" for flow, names in features.items())
     return cases.withColumn("feature_names", F.expr(f"map({lists})[flow]"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import astuple
 from datetime import date
+from functools import reduce
 from posixpath import join
 
 from pyspark.sql import DataFrame, Window
@@ -12,15 +14,19 @@ from pyspark.sql import functions as F
 
 from cashtide.execution import checkpoint, map_together
 from cashtide.functions import metrics
-from cashtide.jobs.training import all_inputs, month_cases, rows_before
-from cashtide.models.scoring import FlowModel, Models
+from cashtide.functions.months import in_month
+from cashtide.jobs.preparation import prepare_training
+from cashtide.jobs.training import all_inputs, rows_before
+from cashtide.models.scoring import FlowModel, Models, predict_flows
 from cashtide.models.training import LEVELS, ForestSettings, fit_models, settle
-from cashtide.operators.evaluation import CASE_ESTIMATES
+from cashtide.operators.evaluation import CASE_ESTIMATES, to_cases
+from cashtide.operators.history import returning_user_lookup
 from cashtide.operators.rows import union_all
 from cashtide.operators.small_tables import collect_small, literal_table
-from cashtide.schema import ESTIMATES, FLOWS
+from cashtide.schema import ESTIMATES, FLOWS, TOTALS
 from cashtide.sources.csv_tables import export_table
-from cashtide.sources.model_folder import ModelFolder
+from cashtide.sources.dictionaries import Dictionaries
+from cashtide.sources.model_folder import ModelFolder, ScoringAssets
 
 CANDIDATES = (
     ForestSettings(max_depth=5),
@@ -40,26 +46,52 @@ def tune_models(
     months: Sequence[date],
     model_folder: str,
     candidates: Sequence[ForestSettings] = CANDIDATES,
+    dictionaries: Dictionaries | None = None,
+    trials_folder: str | None = None,
 ) -> DataFrame:
     """Fit every candidate on what precedes the validation months, and return the table of trials.
 
     A trial's ``loss`` is the mean pinball loss of one flow and estimate over the validation
     months. The winners, marked ``is_best``, are refitted on the whole table and saved to the
-    model folder, and the trials beside them as CSV under ``trials/``.
+    model folder with the history lookup; with the ``dictionaries`` it is ready for scoring. The
+    trials are written as CSV, by default beside them under ``trials/``.
     """
     spark, table = table.sparkSession, checkpoint(table)
     earlier = rows_before(table, min(months))
+    judged = table.where(reduce(operator.or_, (in_month("month_year", month) for month in months)))
 
     def validate(trial: int) -> DataFrame:
         models = fit_models(earlier, all_inputs(table), settings=candidates[trial])
-        return month_cases(table, models, *months).withColumn("trial", F.lit(trial))
+        return predict_flows(judged, models, TOTALS).withColumn("trial", F.lit(trial))
 
-    cases = union_all(map_together(spark, validate, range(len(candidates))).values())
-    trials = export_table(_rank_trials(cases, candidates), join(model_folder, "trials"))
-    ModelFolder(spark, model_folder).save_models(_refit_winners(settle(table), trials, candidates))
+    cases = to_cases(union_all(map_together(spark, validate, range(len(candidates))).values()))
+    trials = _rank_trials(cases, candidates)
+    trials = export_table(trials, trials_folder or join(model_folder, "trials"))
+    models = _refit_winners(settle(table), trials, candidates)
+    ModelFolder(spark, model_folder).save_parts(dictionaries, returning_user_lookup(table), models)
     return trials
 
 
+def release_models(
+    transactions: DataFrame,
+    dictionaries: Dictionaries,
+    model_folder: str,
+    work_folder: str,
+    candidates: Sequence[ForestSettings] = CANDIDATES,
+) -> ScoringAssets:
+    """From the history to a deployable model folder, which is returned as loaded back.
+
+    The models read exactly the columns of the pruned training table, and their settings are
+    judged on its latest month. That table and the ``trials/`` go to the work folder. The model
+    folder changes only in the last step, and all at once.
+    """
+    table = prepare_training(transactions, dictionaries, work_folder)
+    latest = table.agg(F.max("month_year").cast("string")).first()[0]
+    months = [date.fromisoformat(latest) if latest else date.min]
+    tune_models(table, months, model_folder, candidates, dictionaries, join(work_folder, "trials"))
+    return ModelFolder(table.sparkSession, model_folder).load()
+
+
 def _rank_trials(cases: DataFrame, candidates: Sequence[ForestSettings]) -> DataFrame:
     losses = (
         cases.groupBy("flow", "trial")

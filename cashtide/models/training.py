@@ -10,18 +10,16 @@ result has the form of the deployed models, and is stored, applied and explained
 from __future__ import annotations
 
 import logging
-import math
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashtide.execution import checkpoint, map_together
+from cashtide.execution import checkpoint, map_together, scratch_folder
 from cashtide.functions.sql_text import int_array
 from cashtide.functions.statistics import QUANTILE_ACCURACY
 from cashtide.models.scoring import FlowModel, ensemble_estimates, feature_array
@@ -38,13 +36,11 @@ LEVELS = {"point": 0.5, "lo": 0.05, "hi": 0.95}
 # Spark ML takes no missing values. This one lies below every real value, so it always goes left.
 _MISSING = -1e30
 
-# Every task sends statistics for every open node, so a small table is not cut into many parts.
-_MIN_PARTITION_ROWS = 15_000
-_MAX_PARTITION_ROWS = 250_000
-_SMALL_TABLE_PARTITIONS = 8
-
-# A node in Spark ML's description of a tree: a split's feature and threshold, or a leaf.
-_DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
+# The columns that are needed of the table in which Spark ML saves a forest.
+_SAVED_NODES = (
+    "treeID int, nodeData struct<id: int, leftChild: int, rightChild: int, "
+    "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -62,15 +58,22 @@ class ForestSettings:
     seed: int = 42
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def training_partitions(rows: int) -> int:
+    """Into how many parts so many training rows are cut: 6 for 100,000, and 2,500 for a billion.
+
+    Every task sends statistics for every open node, so parts grow in size as well as in number.
+    """
+    return int(rows ** (2 / 3) / 400) + 1
+
+
+def settle(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Stored training rows by customer and month, each put in a place that its key fixes.
 
     Spark ML draws its bootstrap samples by position. On settled rows, a fit depends on the set of
     rows alone: not on their order, on the session's parallelism, or on tasks being run again.
+    Given the number of ``partitions``, the rows are not counted first.
     """
-    count = rows.count()
-    for_speed = min(count // _MIN_PARTITION_ROWS + 1, _SMALL_TABLE_PARTITIONS)
-    partitions = max(for_speed, math.ceil(count / _MAX_PARTITION_ROWS))
+    partitions = partitions or training_partitions(rows.count())
     return checkpoint(rows.repartition(partitions, "user_id").sortWithinPartitions(*USER_MONTH))
 
 
@@ -95,14 +98,17 @@ def strongest_features(
     limit: int,
     settings: ForestSettings = ForestSettings(),
 ) -> dict[Flow, list[str]]:
-    """Per flow, by name, the up to ``limit`` candidates whose splits gain a forest the most."""
+    """Per flow, by name, the up to ``limit`` candidates whose splits gain a forest the most.
+
+    Ties go to the earlier candidate. If none gains anything, the first one is chosen alone.
+    """
 
     def choose(flow: Flow) -> list[str]:
         names = candidates[flow]
         rows = _forest_input(_examples(table, flow, names).withColumnRenamed("target", "point"))
-        if rows.isEmpty():
-            return [names[0]]
-        gain = dict(zip(names, _grow_forest(rows, settings).featureImportances.toArray()))
+        gain = dict.fromkeys(names, 0.0)
+        if not rows.isEmpty():
+            gain |= zip(names, _grow_forest(rows, settings).featureImportances.toArray())
         best, *others = sorted(names, key=gain.get, reverse=True)[:limit]
         return sorted([best, *(name for name in others if gain[name] > 0)])
 
@@ -173,7 +179,7 @@ def _fit_leaves(
     forest: RandomForestRegressionModel, rows: DataFrame, estimates: Sequence[str]
 ) -> dict[str, list[Tree]]:
     """Per estimate, the forest's trees with leaves that average to its residuals' quantile."""
-    shapes = _tree_shapes(forest)
+    shapes = _tree_shapes(rows.sparkSession, forest)
     starts = [0, *accumulate(len(shape.leaf_value) for shape in shapes)]
     per_leaf = (
         forest.transform(rows)
@@ -194,26 +200,30 @@ def _fit_leaves(
     return {e: [filled(shape, start, e) for shape, start in zip(shapes, starts)] for e in estimates}
 
 
-def _tree_shapes(forest: RandomForestRegressionModel) -> list[Tree]:
+def _tree_shapes(spark: SparkSession, forest: RandomForestRegressionModel) -> list[Tree]:
     """The forest's splits, with blank leaves numbered from left to right as in its leaf column."""
-    nodes = iter(_DESCRIBED_NODE.findall(forest.toDebugString))
-
-    def read_node(tree: Tree) -> int:
-        feature, threshold = next(nodes)
-        if not feature:
+    saved = scratch_folder(spark, "forest")
+    forest.write().save(saved)
+    table = spark.read.schema(_SAVED_NODES).parquet(f"{saved}/data")
+    rows = collect_small(table, "nodes of a forest", forest.totalNumNodes)
+    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in rows}
+
+    def add_node(tree: Tree, tree_id: int, node_id: int) -> int:
+        node = nodes[tree_id, node_id]
+        if node.leftChild < 0:
             tree.leaf_value.append(0.0)
             return ~(len(tree.leaf_value) - 1)
         split = len(tree.split_feature)
-        tree.split_feature.append(int(feature))
-        tree.threshold.append(float(threshold))
+        tree.split_feature.append(node.split.featureIndex)
+        tree.threshold.append(node.split.leftCategoriesOrThreshold[0])
         tree.missing_left.append(True)
         tree.left_child.append(0)
         tree.right_child.append(0)
-        tree.left_child[split] = read_node(tree)
-        tree.right_child[split] = read_node(tree)
+        tree.left_child[split] = add_node(tree, tree_id, node.leftChild)
+        tree.right_child[split] = add_node(tree, tree_id, node.rightChild)
         return split
 
     shapes = [Tree([], [], [], [], [], [], []) for _ in range(forest.getNumTrees)]
-    for shape in shapes:
-        read_node(shape)
+    for tree_id, shape in enumerate(shapes):
+        add_node(shape, tree_id, 0)
     return shapes

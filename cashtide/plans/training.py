@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cashtide.execution import scratch_folder
+from cashtide.execution import run_together, scratch_folder
 from cashtide.jobs import backtesting, preparation, training, tuning
 from cashtide.jobs.scoring import score_transactions
+from cashtide.models.scoring import model_features
 from cashtide.operators.features import training_table
 from cashtide.operators.line_parsing import parse_numbered_lines
 from cashtide.plans import settings
@@ -26,10 +28,23 @@ def prepare_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_flow_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model folder on the whole history, and score the waiting files with it."""
+    data, folder = Warehouse(spark, data_dir), scratch_folder(spark, "model")
+    assets, inbox = run_together(
+        spark,
+        lambda: training.train_model_folder(data.transactions, data.dictionaries, folder),
+        lambda: parse_numbered_lines(data.inbox_lines),
+    )
+    return score_transactions(inbox.accepted, assets)
+
+
+def release_tuned_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prune the training table, tune and fit the models on it, and score the waiting files."""
     data = Warehouse(spark, data_dir)
-    table = training_table(data.transactions, data.dictionaries.vocabulary, data.directions)
-    assets = training.train_model_folder(table, data.dictionaries, scratch_folder(spark, "model"))
-    return score_transactions(parse_numbered_lines(data.inbox_lines).accepted, assets)
+    folders = scratch_folder(spark, "model"), scratch_folder(spark, "release")
+    assets = tuning.release_models(data.transactions, data.dictionaries, *folders)
+    scored = score_transactions(parse_numbered_lines(data.inbox_lines).accepted, assets)
+    feature_count = F.lit(len(model_features(assets.models))).alias("feature_count")
+    return scored.select("user_id", feature_count, *scored.columns[1:])
 
 
 def fit_point_models(
@@ -63,8 +78,9 @@ def tune_flow_models(
     spark: SparkSession, data_dir: str, months: Sequence[date] = settings.VALIDATION_MONTHS
 ) -> DataFrame:
     """The validation loss of each candidate setting per flow and estimate; the best are saved."""
-    table = build_training_table(spark, data_dir)
-    return tuning.tune_models(table, months, scratch_folder(spark, "model"))
+    data, folder = Warehouse(spark, data_dir), scratch_folder(spark, "model")
+    table = training_table(data.transactions, data.dictionaries.vocabulary, data.directions)
+    return tuning.tune_models(table, months, folder, dictionaries=data.dictionaries)
 
 
 def rolling_retrain_backtest(

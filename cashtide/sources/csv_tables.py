@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -43,3 +43,24 @@ def export_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     write_csv(rows, folder, partition_by)
     written = read_csv(rows.sparkSession, folder, rows.schema)
     return written.select(*rows.columns) if partition_by else written
+
+
+def export_columns(
+    spark: SparkSession, table: str, names: Mapping[str, str], folder: str
+) -> DataFrame:
+    """Export some columns of a Parquet table under new names, and return them as read back.
+
+    The names may differ only in case, as dictionary codes may. So a session of its own writes
+    them, and the values are read back by position once the header has been checked.
+    """
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    rows = exact.read.parquet(table).select(*names)
+    write_csv(rows.toDF(*names.values()), folder)
+    line_breaks = any(mark in name for name in names.values() for mark in "\r\n")
+    options = {**_DIALECT, "multiLine": line_breaks, "mode": "FAILFAST"}
+    as_text = ", ".join(f"{name} string" for name in names)
+    header = spark.read.options(**options).csv(folder, as_text, header=False).first()
+    if list(header) != list(names.values()):
+        raise ValueError(f"the header in {folder} does not read back as it was written")
+    return spark.read.options(**options).csv(folder, rows.schema).toDF(*names.values())

@@ -1,6 +1,7 @@
 """The model folder: everything that scoring needs besides the transactions.
 
-::
+Each save writes a new version, and publishes it by one marker. A stopped save therefore leaves
+the folder as it was, and a job that has loaded it is not disturbed. A version holds::
 
     dictionaries.json             both dictionaries, in order
     returning_user_lookup/        Parquet, one row per known customer
@@ -17,17 +18,17 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from cashtide.models.scoring import FlowModel, Models, model_features
 from cashtide.models.trees import Ensemble, Tree
 from cashtide.operators.inputs import require_features
 from cashtide.operators.small_tables import literal_table
-from cashtide.schema import ESTIMATES, FLOWS, Flow, struct
+from cashtide.schema import ESTIMATES, FLOWS, Flow
 from cashtide.sources import filesystem
+from cashtide.sources.commits import CommitLog
 from cashtide.sources.dictionaries import Dictionaries
 
-LOOKUP_SCHEMA = struct(user_id=T.LongType(), **{flow.history: T.DoubleType() for flow in FLOWS})
+_LOOKUP = "returning_user_lookup"
 
 
 @dataclass(frozen=True)
@@ -61,73 +62,108 @@ class ScoringAssets:
 
 @dataclass(frozen=True)
 class ModelFolder:
-    """Saves and loads the parts of a model folder; a missing part raises ``FileNotFoundError``."""
+    """Saves and loads the parts of a model folder; a missing part raises ``FileNotFoundError``.
+
+    Each part is loaded from the latest version that holds it.
+    """
 
     spark: SparkSession
     path: str
 
     def save(self, assets: ScoringAssets) -> None:
-        """Write all parts."""
-        self.save_lookup(assets.lookup)
-        self.save_dictionaries(assets.dictionaries)
-        self.save_models(assets.models)
+        """Replace all parts at once."""
+        self.save_parts(assets.dictionaries, assets.lookup, assets.models)
+
+    def save_parts(
+        self,
+        dictionaries: Dictionaries | None = None,
+        lookup: DataFrame | None = None,
+        models: Models | None = None,
+    ) -> None:
+        """Replace the given parts at once. Models fitted on no rows never replace others."""
+        log = CommitLog(self.spark, self.path)
+        if models is not None and not _are_fitted(models) and self._version(log, "models"):
+            raise ValueError(f"models fitted on no rows may not replace those in {self.path}")
+        parts = {"dictionaries": dictionaries, "lookup": lookup, "models": models}
+        given = ".".join(name for name, part in parts.items() if part is not None)
+        with log.commit("version", given) as commit:
+            version = commit.path_in(self.path)
+            if lookup is not None:
+                rows = lookup.select("user_id", *(flow.history for flow in FLOWS))
+                rows.write.parquet(posixpath.join(version, _LOOKUP))
+                self._write(rows.schema.toDDL(), version, "lookup_columns.json")
+            if dictionaries is not None:
+                # Lists of pairs keep the codes' order and type.
+                pairs = {name: list(codes.items()) for name, codes in vars(dictionaries).items()}
+                self._write(pairs, version, "dictionaries.json")
+            for flow, model in (models or {}).items():
+                self._write(model.features, version, flow.name, "features.json")
+                for estimate, ensemble in model.ensembles.items():
+                    content = {"level": ensemble.level, "trees": list(map(vars, ensemble.trees))}
+                    self._write(content, version, flow.name, f"{estimate}.json")
 
     def load(self) -> ScoringAssets:
         """Read all parts, and fail if a model lists a feature that they cannot build."""
-        if not filesystem.exists(self.spark, self.path):
-            raise FileNotFoundError(f"there is no model folder at {self.path}")
-        return ScoringAssets(self.load_dictionaries(), self.load_lookup(), self.load_models())
-
-    def save_dictionaries(self, dictionaries: Dictionaries) -> None:
-        """Write both dictionaries as lists of pairs, which keep the codes' order and type."""
-        pairs = {name: list(entries.items()) for name, entries in vars(dictionaries).items()}
-        self._write(pairs, "dictionaries.json")
+        dictionaries, lookup, models = self._locate("dictionaries", "lookup", "models")
+        return ScoringAssets(
+            self._dictionaries(dictionaries), self._lookup(lookup), self._models(models, ESTIMATES)
+        )
 
     def load_dictionaries(self) -> Dictionaries:
         """Read both dictionaries."""
-        pairs = self._read("dictionaries.json")
-        return Dictionaries(**{name: dict(entries) for name, entries in pairs.items()})
-
-    def save_lookup(self, lookup: DataFrame) -> None:
-        """Write the history lookup."""
-        rows = lookup.select(*LOOKUP_SCHEMA.names)
-        rows.write.parquet(self._part("returning_user_lookup"), mode="overwrite")
+        return self._dictionaries(*self._locate("dictionaries"))
 
     def load_lookup(self) -> DataFrame:
         """The history lookup. It grows with the customers, so it stays a DataFrame."""
-        path = self._part("returning_user_lookup")
+        return self._lookup(*self._locate("lookup"))
+
+    def load_models(self, estimates: Sequence[str] = ESTIMATES) -> dict[Flow, FlowModel]:
+        """Read both flows' feature lists and their ensembles for the given estimates."""
+        return self._models(*self._locate("models"), estimates)
+
+    def _locate(self, *parts: str) -> list[str]:
+        """The versions that hold the parts, all as of one moment."""
+        if not filesystem.exists(self.spark, self.path):
+            raise FileNotFoundError(f"there is no model folder at {self.path}")
+        log = CommitLog(self.spark, self.path)
+        versions = [self._version(log, part) for part in parts]
+        if None in versions:
+            raise FileNotFoundError(f"{self.path} holds no {parts[versions.index(None)]}")
+        return versions
+
+    def _version(self, log: CommitLog, part: str) -> str | None:
+        holding = (commit for commit in reversed(log) if part in commit.label.split("."))
+        return next((commit.path_in(self.path) for commit in holding), None)
+
+    def _dictionaries(self, version: str) -> Dictionaries:
+        pairs = self._read(version, "dictionaries.json")
+        return Dictionaries(**{name: dict(entries) for name, entries in pairs.items()})
+
+    def _lookup(self, version: str) -> DataFrame:
+        path = posixpath.join(version, _LOOKUP)
         if not filesystem.exists(self.spark, path):
             raise FileNotFoundError(path)
-        return self.spark.read.schema(LOOKUP_SCHEMA).parquet(path)
+        return self.spark.read.schema(self._read(version, "lookup_columns.json")).parquet(path)
 
-    def save_models(self, models: Models) -> None:
-        """Write each flow's feature list and the ensembles that it has."""
-        for flow, model in models.items():
-            self._write(model.features, flow.name, "features.json")
-            for estimate, ensemble in model.ensembles.items():
-                trees = [vars(tree) for tree in ensemble.trees]
-                content = {"features": model.features, "level": ensemble.level, "trees": trees}
-                self._write(content, flow.name, f"{estimate}.json")
+    def _models(self, version: str, estimates: Sequence[str]) -> dict[Flow, FlowModel]:
+        def ensemble(flow: Flow, estimate: str) -> Ensemble:
+            saved = self._read(version, flow.name, f"{estimate}.json")
+            return Ensemble([Tree(**tree) for tree in saved["trees"]], saved["level"])
 
-    def load_models(self, estimates: Sequence[str] = ESTIMATES) -> dict[Flow, FlowModel]:
-        """Read both flows' feature lists and their ensembles for the given estimates."""
-        return {flow: self._load_model(flow, estimates) for flow in FLOWS}
-
-    def _load_model(self, flow: Flow, estimates: Sequence[str]) -> FlowModel:
-        features, ensembles = self._read(flow.name, "features.json"), {}
-        for estimate in estimates:
-            saved = self._read(flow.name, f"{estimate}.json")
-            # Trees read by position, so those left from an earlier save would misread silently.
-            if saved["features"] != features:
-                raise ValueError(f"{flow.name}_{estimate} was trained on another feature list")
-            ensembles[estimate] = Ensemble([Tree(**t) for t in saved["trees"]], saved["level"])
-        return FlowModel(features, ensembles)
+        return {
+            flow: FlowModel(
+                self._read(version, flow.name, "features.json"),
+                {estimate: ensemble(flow, estimate) for estimate in estimates},
+            )
+            for flow in FLOWS
+        }
 
     def _write(self, content: Any, *names: str) -> None:
-        filesystem.write_json(self.spark, self._part(*names), content)
+        filesystem.write_json(self.spark, posixpath.join(*names), content)
 
     def _read(self, *names: str) -> Any:
-        return filesystem.read_json(self.spark, self._part(*names))
+        return filesystem.read_json(self.spark, posixpath.join(*names))
+
 
-    def _part(self, *names: str) -> str:
-        return posixpath.join(self.path, *names)
+def _are_fitted(models: Models) -> bool:
+    return all(ensemble.trees for model in models.values() for ensemble in model.ensembles.values())

@@ -11,7 +11,7 @@ from cashtide.models.scoring import FlowModel
 from cashtide.models.trees import Ensemble
 from cashtide.operators.inputs import MissingFeaturesError
 from cashtide.plans import features, scoring
-from cashtide.schema import INFLOW
+from cashtide.schema import ESTIMATES, FLOWS
 from cashtide.sources.dictionaries import MAX_DICTIONARY_LINES, load_dictionary, read_dictionaries
 from cashtide.sources.model_folder import ModelFolder
 from tests.support import assert_same_rows
@@ -47,17 +47,32 @@ def test_a_missing_part_fails(spark, saved, tmp_path, part):
 
 def test_a_feature_that_the_dictionaries_cannot_build_fails(spark, small, saved, tmp_path):
     folder = ModelFolder(spark, str(shutil.copytree(saved, tmp_path / "copy")))
-    folder.save_dictionaries(replace(small.dictionaries, directions={"pos": "Out"}))
+    folder.save_parts(replace(small.dictionaries, directions={"pos": "Out"}))
     with pytest.raises(MissingFeaturesError, match="ttype_wag_count"):
         folder.load()
 
 
-def test_models_left_from_another_feature_list_fail(spark, small, saved, tmp_path):
+def test_models_without_trees_never_replace_others(spark, small, saved, tmp_path):
     folder = ModelFolder(spark, str(shutil.copytree(saved, tmp_path / "copy")))
-    model = small.models[INFLOW]
-    folder.save_models({INFLOW: FlowModel(model.features[::-1], {"point": Ensemble([])})})
-    with pytest.raises(ValueError, match="inflow_lo was trained on another feature list"):
-        folder.load()
+    blank = FlowModel(["is_new_customer"], dict.fromkeys(ESTIMATES, Ensemble([])))
+    with pytest.raises(ValueError, match="fitted on no rows"):
+        folder.save_parts(models=dict.fromkeys(FLOWS, blank))
+    assert folder.load().models == small.models
+
+
+def test_a_stopped_save_leaves_the_folder_whole(spark, small, saved, tmp_path, stop_before_commit):
+    folder = ModelFolder(spark, str(shutil.copytree(saved, tmp_path / "copy")))
+    old = folder.load()
+    models = {flow: replace(own, features=own.features[::-1]) for flow, own in old.models.items()}
+    new = replace(old, lookup=old.lookup.limit(1), models=models)
+    stop_before_commit()
+    with pytest.raises(InterruptedError):
+        folder.save(new)
+    assert folder.load().models == old.models
+    assert_same_rows(folder.load().lookup, old.lookup)
+    folder.save(new)
+    assert folder.load().models == models
+    assert folder.load().lookup.count() == 1 < old.lookup.count()
 
 
 @pytest.mark.parametrize(

@@ -11,7 +11,7 @@ from cashtide.jobs import backtesting, tuning
 from cashtide.jobs import training as jobs
 from cashtide.models.scoring import predict_flows
 from cashtide.models.training import LEVELS, ForestSettings, fit_models, settle
-from cashtide.plans import evaluation_sql, flows_sql, scoring_sql, training
+from cashtide.plans import evaluation_sql, flows_sql, scoring_sql, selection_sql, training
 from cashtide.schema import FLOWS, INFLOW, PREDICTIONS, TOTALS
 from cashtide.sources.model_folder import ModelFolder
 from tests.support import assert_same_rows, csv_rows, day, sql_result
@@ -20,13 +20,17 @@ MARCH, JUNE, JULY = day("2016-03"), day("2016-06"), day("2016-07")
 QUICK = ForestSettings(trees_per_stage=2, max_depth=3)
 
 
-@pytest.fixture(scope="module")
-def totals(medium_dir) -> pd.DataFrame:
+def totals_of(folder: str) -> pd.DataFrame:
     """The true monthly totals, by customer and month."""
-    table = sql_result(medium_dir, flows_sql.MONTHLY_TARGETS).to_pandas()
+    table = sql_result(folder, flows_sql.MONTHLY_TARGETS).to_pandas()
     return table.set_index(["month_year", "user_id"]).sort_index().astype(float)
 
 
+@pytest.fixture(scope="module")
+def totals(medium_dir) -> pd.DataFrame:
+    return totals_of(medium_dir)
+
+
 @pytest.fixture(scope="module")
 def toy(spark):
     """Four months whose totals follow ``size``, jump if it is missing, and ignore ``noise``."""
@@ -60,8 +64,11 @@ def pinball(target: pd.Series, bound, level: float) -> float:
     return np.maximum(level * (target - bound), (level - 1) * (target - bound)).sum()
 
 
-def test_point_models_halve_the_error_of_the_median(spark, medium_dir, totals):
-    for flow, cases in by_flow(training.fit_point_models(spark, medium_dir)).items():
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
+def test_point_models_halve_the_error_of_the_median(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    totals = totals_of(folder)
+    for flow, cases in by_flow(training.fit_point_models(spark, folder)).items():
         assert cases.target.equals(totals.loc[JULY][flow.total])
         assert error_ratio(cases.target, cases.pred, before(totals, JULY)[flow.total]) <= 0.5
 
@@ -99,10 +106,16 @@ def test_forecasts_beat_the_median_of_next_months(spark, medium_dir, totals):
         assert error_ratio(cases.target, cases.pred, before(labels, JUNE)[flow.total]) <= 0.7
 
 
-def test_a_trained_folder_scores_the_waiting_files(spark, medium_dir, totals):
-    scored = training.train_flow_models(spark, medium_dir).toArrow()
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
+@pytest.mark.parametrize("query", [training.train_flow_models, training.release_tuned_models])
+def test_a_trained_folder_scores_the_waiting_files(spark, request, query, tables):
+    folder = request.getfixturevalue(tables)
+    scored, totals = query(spark, folder).toArrow(), totals_of(folder)
+    if query is training.release_tuned_models:
+        pruned = sql_result(folder, selection_sql.PRUNED_COLUMN_TOTALS)
+        assert set(scored["feature_count"].to_pylist()) == {pruned.num_rows - len(TOTALS)}
     exact = ["user_id", "is_new_customer", *TOTALS]
-    inbox = sql_result(medium_dir, scoring_sql.INBOX_SCORING_TABLE)
+    inbox = sql_result(folder, scoring_sql.INBOX_SCORING_TABLE)
     assert_same_rows(scored.select(exact), inbox.select(exact))
     numbers = scored.select([*PREDICTIONS, *TOTALS]).to_pandas().astype(float)
     for flow in FLOWS:
@@ -170,7 +183,7 @@ def test_a_forecast_knows_nothing_of_its_month(toy):
 def test_saving_changes_no_model(spark, toy, tmp_path):
     models = fit_models(settle(toy), jobs.all_inputs(toy), settings=QUICK)
     folder = ModelFolder(spark, str(tmp_path))
-    folder.save_models(models)
+    folder.save_parts(models=models)
     assert folder.load_models() == models
 
 
