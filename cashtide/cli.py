@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashtide.execution import scratch_folder
 from cashtide.jobs import (
     exploration,
     extracts,
@@ -18,17 +19,20 @@ from cashtide.jobs import (
     reporting,
     scoring,
     training,
+    tuning,
 )
 from cashtide.jobs.archiving import TransactionHistory
 from cashtide.jobs.load_merging import merge_loads
 from cashtide.jobs.publishing import publish_runs
-from cashtide.operators.features import training_table
+from cashtide.jobs.scheduling import ScoringSchedule
 from cashtide.plans import settings
 from cashtide.plans.scoring import deployed_assets
+from cashtide.schema import INTEGER_IDS, TEXT_IDS
 from cashtide.session import build_session
 from cashtide.sources.dictionaries import read_dictionaries, read_directions
 from cashtide.sources.model_folder import ModelFolder
 from cashtide.sources.parquet_tables import is_parquet
+from cashtide.sources.prediction_files import read_prediction_files
 from cashtide.sources.transaction_files import read_transaction_files, stream_file_lines
 from cashtide.sources.warehouse import Warehouse
 from cashtide.streaming.scoring import FileScoringJob
@@ -38,6 +42,7 @@ class _Option(NamedTuple):
     meaning: str
     short: str | None = None
     parse: Callable[[str], object] = str
+    default: str | None = None
 
 
 def _month(text: str) -> date:
@@ -49,28 +54,35 @@ _OPTIONS = {
     "model": _Option("the model folder", "-m"),
     "output": _Option("the folder to write to", "-o"),
     "history": _Option("the transactions: a .parquet table, or CSV files to be ingested first"),
-    "loads": _Option("a Parquet table of whole months of loads, with loaded_on"),
+    "loads": _Option("a Parquet table of whole days of loads, with loaded_on"),
     "types": _Option("the type dictionary: a CSV file or a .parquet table"),
     "mcc-groups": _Option("the merchant category dictionary: a CSV file or a .parquet table"),
     "warehouse": _Option("the folder of the warehouse tables"),
     "month": _Option("the calendar month, as yyyy-MM", parse=_month),
+    "today": _Option("the day up to which runs are due, as yyyy-MM-dd", parse=date.fromisoformat),
+    "id-type": _Option(f"the customer ids: {INTEGER_IDS} or {TEXT_IDS}", default=INTEGER_IDS),
     "scored-at": _Option("the time of the run, in ISO format", parse=datetime.fromisoformat),
 }
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Estimate each customer's flows from transaction files, and report the accuracy."""
-    scoring.batch_score(spark, args.input, args.model, args.output)
+    scoring.batch_score(spark, args.input, args.model, args.output, args.id_type)
 
 
 def evaluate(spark: SparkSession, args: Namespace) -> None:
     """Write the accuracy report of saved predictions."""
-    reporting.write_report(reporting.read_predictions(spark, args.input), args.output).show()
+    reporting.write_report(read_prediction_files(spark, args.input, TEXT_IDS), args.output).show()
+
+
+def compare(spark: SparkSession, args: Namespace) -> None:
+    """Write an accuracy report for each prediction file in a folder."""
+    reporting.evaluate_deliveries(spark, args.input, args.output).show()
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Turn transaction files into a typed table, and quarantine unreadable lines."""
-    ingestion.ingest_files(spark, args.input, args.output)
+    ingestion.ingest_files(spark, args.input, args.output, args.id_type)
 
 
 def explore(spark: SparkSession, args: Namespace) -> None:
@@ -88,14 +100,29 @@ def export(spark: SparkSession, args: Namespace) -> None:
 def prepare(spark: SparkSession, args: Namespace) -> None:
     """Write the pruned training table, the dictionaries and the history lookup."""
     dictionaries = read_dictionaries(spark, args.types, args.mcc_groups)
-    preparation.prepare_training(_history(spark, args), dictionaries, args.output)
+    history = training.require_history(_history(spark, args))
+    preparation.prepare_training(history, dictionaries, args.output)
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train the six models on the history, and write a complete model folder."""
     dictionaries = read_dictionaries(spark, args.types, args.mcc_groups)
-    table = training_table(_history(spark, args), dictionaries.vocabulary, dictionaries.directions)
-    training.train_model_folder(table, dictionaries, args.output)
+    history = training.require_history(_history(spark, args, scratch_folder(spark, "history")))
+    training.train_model_folder(history, dictionaries, args.output)
+
+
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Prune the training table, tune and train on it, and replace the model folder."""
+    dictionaries = read_dictionaries(spark, args.types, args.mcc_groups)
+    history = training.require_history(_history(spark, args))
+    tuning.release_models(history, dictionaries, args.model, args.output)
+
+
+def schedule(spark: SparkSession, args: Namespace) -> None:
+    """Carry out the monthly scoring runs that are due, and update their serving table."""
+    folder, loads = ModelFolder(spark, args.model), spark.read.parquet(args.loads)
+    deployed = folder.load_dictionaries(), folder.load_models()
+    ScoringSchedule(spark, args.output).run_due(loads, *deployed, args.today)
 
 
 def package(spark: SparkSession, args: Namespace) -> None:
@@ -115,7 +142,7 @@ def sample(spark: SparkSession, args: Namespace) -> None:
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Upsert the saved predictions of a scoring run into the serving table."""
     stamp = {"run_month": F.lit(args.month), "scored_at": F.lit(args.scored_at)}
-    publish_runs(reporting.read_predictions(spark, args.input).withColumns(stamp), args.output)
+    publish_runs(read_prediction_files(spark, args.input).withColumns(stamp), args.output)
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
@@ -136,13 +163,16 @@ def rescore(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS = {
-    score: ("input", "model", "output"),
+    score: ("input", "model", "output", "id-type"),
     evaluate: ("input", "output"),
-    ingest: ("input", "output"),
+    compare: ("input", "output"),
+    ingest: ("input", "output", "id-type"),
     explore: ("history", "types", "output"),
     export: ("history", "output"),
-    prepare: ("history", "types", "mcc-groups", "output"),
-    train: ("history", "types", "mcc-groups", "output"),
+    prepare: ("history", "types", "mcc-groups", "output", "id-type"),
+    train: ("history", "types", "mcc-groups", "output", "id-type"),
+    release: ("history", "types", "mcc-groups", "model", "output", "id-type"),
+    schedule: ("loads", "model", "today", "output"),
     package: ("warehouse", "output"),
     sample: ("history", "types", "month", "output"),
     publish: ("input", "month", "scored-at", "output"),
@@ -158,16 +188,20 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="name", required=True)
     for command, names in _COMMANDS.items():
         own = commands.add_parser(command.__name__, help=command.__doc__)
-        own.set_defaults(run=command)
+        own.set_defaults(run=command, id_type=INTEGER_IDS)
         for name in names:
             option = _OPTIONS[name]
             flags = filter(None, (option.short, f"--{name}"))
-            own.add_argument(*flags, required=True, type=option.parse, help=option.meaning)
+            given = {"default": option.default} if option.default else {"required": True}
+            own.add_argument(*flags, type=option.parse, help=option.meaning, **given)
     args = parser.parse_args(argv)
     args.run(build_session(f"cashtide {args.name}"), args)
 
 
-def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+def _history(spark: SparkSession, args: Namespace, folder: str | None = None) -> DataFrame:
+    """The history; CSV files are first ingested into the folder, by default the output."""
     if is_parquet(args.history):
         return spark.read.parquet(args.history)
-    return ingestion.ingest_files(spark, args.history, args.output).drop("file_name")
+    accepted = ingestion.ingest_files(spark, args.history, folder or args.output, args.id_type)
+    print(f"Unreadable lines of the history are listed in {folder or args.output}/quarantine.")
+    return accepted.drop("file_name")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.execution import scratch_folder
 from cashtide.jobs import reporting
-from cashtide.operators import evaluation
+from cashtide.operators import evaluation, refresh
+from cashtide.plans.settings import REFRESH_SCHEDULES
 from cashtide.sources.warehouse import Warehouse
 
 
@@ -61,5 +64,13 @@ def calibrate_intervals(
     return evaluation.calibrate_intervals(archive, coverage_percent)
 
 
+def compare_refresh_schedules(
+    spark: SparkSession, data_dir: str, every_months: Sequence[int] = REFRESH_SCHEDULES
+) -> DataFrame:
+    """How many customers each scoring schedule leaves unserved, and how stale the others are."""
+    archive = Warehouse(spark, data_dir).past_predictions
+    return refresh.compare_refresh_schedules(archive, every_months)
+
+
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.to_cases(Warehouse(spark, data_dir).past_predictions)

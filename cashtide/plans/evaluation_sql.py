@@ -107,3 +107,22 @@ SELECT flow, segment, n_calibration, count(*) AS n_test, margin,
        avg((miss <= 0)::INT) AS coverage_before, avg((miss <= margin)::INT) AS coverage_after
 FROM misses JOIN margins USING (flow, segment) WHERE is_test GROUP BY ALL
 """
+
+REFRESH_SCHEDULE_ACCURACY = f"""
+WITH kept AS (
+    SELECT *, datediff('month', min(run_month) OVER (), run_month) AS month FROM past_predictions
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, date_trunc('month', run_month) ORDER BY scored_at DESC) = 1),
+planned AS (SELECT *, unnest([1, 2, 3]) AS every_months FROM ({cases_of("kept")})),
+served AS (
+    SELECT c.every_months, c.flow, c.target, c.month - s.month AS age, s.pred, s.pred_lo, s.pred_hi
+    FROM planned c ASOF LEFT JOIN (FROM planned WHERE month % every_months = 0) s
+      ON c.user_id = s.user_id AND c.flow = s.flow AND c.every_months = s.every_months
+     AND c.month > s.month
+    WHERE c.month > 0)
+SELECT every_months, flow, n, unserved, mean_age, rmse, mae, bound_coverage FROM (
+    SELECT every_months, flow, {ERRORS}, count(*) - count(age) AS unserved, avg(age) AS mean_age,
+           count(*) FILTER (target::DOUBLE BETWEEN pred_lo AND pred_hi) / nullif(count(age), 0)
+               AS bound_coverage
+    FROM served GROUP BY ALL)
+"""

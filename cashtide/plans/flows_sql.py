@@ -11,10 +11,10 @@ coalesce(sum(out_flow), 0)::DECIMAL(28, 2) AS out_flow_sum
 """
 
 
-def flows_of(rows: str) -> str:
-    """The rows of a relation with direction, month and both flows."""
+def flows_of(rows: str, more: str = "") -> str:
+    """The rows of a relation with direction, month and both flows, after any ``more`` columns."""
     return f"""
-    SELECT user_id, transaction_date, transaction_type, mcc_group, amount_internal_currency,
+    SELECT {more} user_id, transaction_date, transaction_type, mcc_group, amount_internal_currency,
            direction, date_trunc('month', transaction_date)::DATE AS month_year,
            if(direction = 'In', amount_internal_currency, 0)::DECIMAL(18, 2) AS in_flow,
            if(direction = 'Out', amount_internal_currency, 0)::DECIMAL(18, 2) AS out_flow

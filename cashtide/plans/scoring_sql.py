@@ -70,6 +70,30 @@ WITH {_scoring(SCORING_TABLES_OF_ALL_MONTHS, "user_id, month_year")}
 {accuracy_of("scored", "month_year, flow, segment")}
 """
 
+_SCHEDULED_TABLES = f"""
+WITH booked AS (
+    FROM ({flows_of("transactions", "loaded_on,")})
+    WHERE user_id IS NOT NULL AND month_year IS NOT NULL),
+runs AS (
+    SELECT user_id, month_year AS run_month, {CATEGORY_AGGREGATES}, {FLOW_SUMS}
+    FROM booked WHERE loaded_on <= last_day(month_year) + 5 GROUP BY 1, 2),
+known AS (
+    SELECT user_id, run_month,
+           coalesce(sum(in_flow), 0)::DOUBLE / count(DISTINCT month_year) prev_monthly_in_flow_avg,
+           coalesce(sum(out_flow), 0)::DOUBLE / count(DISTINCT month_year) prev_monthly_out_flow_avg
+    FROM runs JOIN booked USING (user_id)
+    WHERE month_year < run_month AND loaded_on <= last_day(run_month) + 5 GROUP BY 1, 2)
+SELECT *, prev_monthly_in_flow_avg IS NULL AS is_new_customer
+FROM runs LEFT JOIN known USING (user_id, run_month)
+"""
+
+SCHEDULED_PREDICTIONS = f"""
+WITH {_scoring(_SCHEDULED_TABLES, "user_id, run_month")}
+SELECT user_id, run_month, is_new_customer, {_PREDICTIONS}, in_flow_sum, out_flow_sum,
+       run_month = max(run_month) OVER (PARTITION BY user_id) AS is_current
+FROM scored
+"""
+
 INBOX_SCORING_TABLE = f"""
 SELECT *, prev_monthly_in_flow_avg IS NULL AS is_new_customer
 FROM (

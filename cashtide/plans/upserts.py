@@ -11,6 +11,7 @@ from cashtide.jobs.archiving import TransactionHistory
 from cashtide.jobs.load_merging import merge_loads
 from cashtide.jobs.lookup_refresh import RefreshableLookup
 from cashtide.jobs.publishing import publish_runs
+from cashtide.jobs.scheduling import RUN_DAY, ScoringSchedule
 from cashtide.operators.line_parsing import parse_numbered_lines
 from cashtide.sources.warehouse import Warehouse
 
@@ -43,3 +44,11 @@ def refresh_returning_user_lookup(spark: SparkSession, data_dir: str) -> DataFra
     store.start_with(data.transactions)
     store.add_files(parse_numbered_lines(data.inbox_lines))
     return store.lookup.read()
+
+
+def run_scoring_schedule(spark: SparkSession, data_dir: str, run_day: int = RUN_DAY) -> DataFrame:
+    """Every month's estimates as made on its run day, and which of them are served at the end."""
+    data = Warehouse(spark, data_dir)
+    schedule = ScoringSchedule(spark, scratch_folder(spark, "schedule"), run_day)
+    schedule.run_due(data.transactions, data.dictionaries, data.models)
+    return schedule.predictions()

@@ -18,10 +18,12 @@ from cashtide.operators.evaluation import attach_targets
 from cashtide.operators.flows import user_targets
 from cashtide.operators.line_parsing import parse_numbered_lines
 from cashtide.plans.scoring import deployed_assets
+from cashtide.plans.training import prepare_training
 from cashtide.schema import SCORED_CUSTOMERS, TOTALS
 from cashtide.sources.model_folder import ModelFolder
 from cashtide.streaming.scoring import FileScoringJob
 from tests.support import HEADER, assert_same_rows, booking, csv_rows, day, money, transactions
+from tests.warehouses import write_warehouse
 
 
 def run(*arguments) -> None:
@@ -124,6 +126,34 @@ def test_training_from_csv_files_gives_a_complete_folder(spark, csv_inputs, tmp_
     run("train", *csv_inputs, "-o", tmp_path / "model")
     inventory = ModelFolder(spark, str(tmp_path / "model")).load().describe()
     assert inventory.where("asset = 'model' AND number > 0").count() == 6
+    assert not list((tmp_path / "model").glob("[lq]*"))
+
+    (tmp_path / "history.csv").write_text("made-up,header\n1,2\n")
+    with pytest.raises(ValueError, match="no readable row"):
+        run("train", *csv_inputs, "-o", tmp_path / "model")
+    assert_same_rows(ModelFolder(spark, str(tmp_path / "model")).load().describe(), inventory)
+
+
+def test_text_ids_need_a_lookup_with_text_ids(small, csv_inputs, tmp_path):
+    run("package", "--warehouse", small.folder, "-o", tmp_path / "model")
+    paths = ("-i", tmp_path / "history.csv", "-m", tmp_path / "model", "-o", tmp_path / "out")
+    with pytest.raises(ValueError, match="has bigint ids"):
+        run("score", *paths, "--id-type", "string")
+
+
+def test_the_prepared_table_reads_back_with_codes_that_differ_in_case(spark, small, tmp_path):
+    codes = {"pos": 1, "POS": 2, 'a "b",\n.c': 4}
+    rows = [booking(code=code) for code, count in codes.items() for _ in range(count)]
+    types = [(line_no, code, "Out") for line_no, code in enumerate(codes)]
+    folder = write_warehouse(tmp_path, small.folder, transactions=rows, transaction_types=types)
+    totals = {row.column_name: row.total for row in prepare_training(spark, folder).collect()}
+    assert {code: totals[f"ttype_{code}_count"] for code in codes} == codes
+
+
+def test_exported_rows_that_scoring_cannot_read_are_listed(spark, tmp_path):
+    rows = transactions(spark, [booking(1, code="two\nlines"), booking(2)])
+    extracts.export_months(rows, str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "unscorable")).select("user_id"), [(1,)])
 
 
 def test_a_backtest_writes_each_month_and_ignores_later_ones(small, tmp_path):

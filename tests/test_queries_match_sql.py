@@ -72,6 +72,7 @@ STATEMENTS = {
     evaluation.residuals_by_target_decile: evaluation_sql.RESIDUALS_BY_TARGET_DECILE,
     evaluation.interval_width_boxplot: evaluation_sql.INTERVAL_WIDTH_BOXPLOT,
     evaluation.calibrate_intervals: evaluation_sql.CALIBRATE_INTERVALS,
+    evaluation.compare_refresh_schedules: evaluation_sql.REFRESH_SCHEDULE_ACCURACY,
     files.ingest_transaction_files: files_sql.ACCEPTED_ROWS,
     files.quarantine_bad_lines: files_sql.REJECTED_LINES,
     files.sort_transactions: files_sql.SORTED_TRANSACTIONS,
@@ -87,6 +88,7 @@ STATEMENTS = {
     upserts.merge_monthly_targets: upserts_sql.MERGED_MONTHLY_TARGETS,
     upserts.append_files_to_history: upserts_sql.EXTENDED_HISTORY_TOTALS,
     upserts.refresh_returning_user_lookup: upserts_sql.REFRESHED_LOOKUP,
+    upserts.run_scoring_schedule: scoring_sql.SCHEDULED_PREDICTIONS,
     streams.stream_monthly_targets: flows_sql.MONTHLY_TARGETS,
     streams.stream_monthly_features: features_sql.MONTHLY_FEATURES,
     streams.stream_customer_history: streams_sql.CUSTOMER_HISTORY,
@@ -111,6 +113,7 @@ SENSITIVE_TO_EMPTINESS = (
     training.prepare_training,
     upserts.publish_predictions,
     upserts.append_files_to_history,
+    upserts.run_scoring_schedule,
     streams.stream_monthly_targets,
     streams.score_arriving_files,
 )
