@@ -188,7 +188,8 @@ def _reconcile(
 
     while len(pending):
         widths[pending] = width
-        for pair, own in zip(pending, peel(pending_tables(*old) - pending_tables(*new)), strict=True):
+        peeled = peel(pending_tables(*old) - pending_tables(*new))
+        for pair, own in zip(pending, peeled, strict=True):
             changes[pair] = own
         pending, width = pending[[changes[pair] is None for pair in pending]], width * 2
     return changes, widths

@@ -83,7 +83,7 @@ def similar_pairs(docs: DataFrame, rule: JoinRule = JoinRule()) -> tuple[DataFra
             links.distinct()
             .join(names.toDF("a", "a_id"), "a")
             .join(names.toDF("b", "b_id"), "b")
-            .selectExpr("least(a_id, b_id) AS left_id", "greatest(a_id, b_id) AS right_id", "jaccard")
+            .selectExpr("least(a_id, b_id) left_id", "greatest(a_id, b_id) right_id", "jaccard")
         )
         classes = members.join(names, "set_id", "left").selectExpr(
             "doc.id AS doc_id", "if(n_shingles > 0, id, doc.id) AS class_id"
@@ -93,7 +93,7 @@ def similar_pairs(docs: DataFrame, rule: JoinRule = JoinRule()) -> tuple[DataFra
 
 def _components(docs: DataFrame, rule: JoinRule) -> DataFrame:
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
-        members, sets, links = _join(docs, rule, scratch, spanning=True)
+        members, _, links = _join(docs, rule, scratch, spanning=True)
         roots = connected_components(links.select("a", "b"), scratch)
         placed = scratch.table(_label(members, roots, "component"))
         leaders = placed.groupBy("component").agg(
@@ -149,8 +149,8 @@ def _shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
     return sets
 
 
-def _slack(size: Column | str, rule: JoinRule) -> Column:
-    """How many shingles of a set a linked set may lack."""
+def _slack(size: str, rule: JoinRule) -> Column:
+    """How many shingles a linked set may lack of a set whose size is this SQL expression."""
     return F.expr(f"{size} * {100 - rule.percent} div 100")
 
 
@@ -168,7 +168,8 @@ def _summaries(texts: DataFrame, rule: JoinRule) -> DataFrame:
             lists(np.concatenate(lowest), [len(own) for own in lowest]),
         )
 
-    return map_chunks(texts, summarise, f"{DOC}, n_shingles long, digest binary, lowest array<long>")
+    columns = f"{DOC}, n_shingles long, digest binary, lowest array<long>"
+    return map_chunks(texts, summarise, columns)
 
 
 def _isolated(sets: DataFrame, rule: JoinRule) -> DataFrame:

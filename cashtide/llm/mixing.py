@@ -126,6 +126,7 @@ def schedule(sources: DataFrame) -> DataFrame:
         .withColumn("low", F.col("high") - F.col("blocks"))
         .withColumn("cell", F.explode(_spanned("low", "high", cell_width)))
     )
+    rank = _earlier_points_below("high", bits) - _earlier_points_below("low", bits)
     points = sources.sparkSession.range(total).toDF("point")
     return (
         points.withColumn("cell", F.expr(f"point div {cell_width}"))
@@ -134,7 +135,7 @@ def schedule(sources: DataFrame) -> DataFrame:
         .select(
             "origin",
             _earlier_points_below(str(total), bits).alias("slot"),
-            (_earlier_points_below("high", bits) - _earlier_points_below("low", bits)).alias("block"),
+            rank.alias("block"),
         )
     )
 
@@ -183,7 +184,8 @@ def _targets(sources: DataFrame, budget: float, max_repeats: float) -> DataFrame
     order = Window.orderBy(F.try_divide(cap, "weight"), "origin")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     everyone = Window.partitionBy()
-    words_left = F.sum("source_size").over(everyone) * budget - F.zeroifnull(F.sum(cap).over(before))
+    all_words = F.sum("source_size").over(everyone) * budget
+    words_left = all_words - F.zeroifnull(F.sum(cap).over(before))
     weight_left = F.sum("weight").over(everyone) - F.zeroifnull(F.sum("weight").over(before))
     share = F.col("weight") * F.zeroifnull(F.max("level").over(everyone))
     return (

@@ -41,7 +41,9 @@ LOOSE = {
         rf"(?<!{_LOCAL}){_LOCAL}++{_AT}{_HOST}(?:{_DOT}{_HOST})++",
         r"[ \[(](?:at[\])]|AT[ \])]|@ |dot[ \])]|DOT[ \])])",
     ),
-    "ipv6": Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])", _DIGIT),
+    "ipv6": Generator(
+        "ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])", _DIGIT
+    ),
     "defanged_ip": Generator("ip", r"(?<![0-9])[0-9]{1,3}(?:[\[(]\.[\])][0-9]{1,3}){3}", _DIGIT),
     "grouped_card": Generator(
         "card", r"(?<![0-9])[0-9]{4}(?:[ .-]?[0-9]{4,6}){2,3}(?![0-9])", _DIGIT
@@ -51,6 +53,9 @@ LOOSE = {
     ),
 }
 
+# Groups of digits, and the marks between them.
+_COUNTED = ("[0-9]++", " ", r"\.", "-", ":", "::", r"[\[(]")
+
 # Words near a number that speak for, or against, its being personal.
 _CUES = (
     r"\b(call|tel|phone|mobile|cell|fax|dial|reach|text|telefon|téléphone|teléfono)",
@@ -114,7 +119,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None) -> DataFrame:
     candidates = checkpoint(spans.find_candidates(keyed_texts(docs), generators))
     candidates = candidates.withColumn("strict", F.col("generator").isin(*STRICT))
     columns = "doc", "kind", "start", "end", "strict"
-    found = candidates.where(F.col("strict") & _well_formed()).select(*columns, F.lit(1.0).alias("score"))
+    certain = candidates.where(F.col("strict") & _well_formed())
+    found = certain.select(*columns, F.lit(1.0).alias("score"))
     if model is None:
         return found
     threshold = F.coalesce(
@@ -200,7 +206,7 @@ def _with_features(candidates: DataFrame) -> DataFrame:
         F.length(_digits()),
         F.length(F.regexp_extract(value, "[0-9]++", 0)),
         F.length(F.regexp_extract(F.reverse(value), "[0-9]++", 0)),
-        *(F.regexp_count(value, F.lit(x)) for x in ("[0-9]++", " ", r"\.", "-", ":", "::", r"[\[(]")),
+        *(F.regexp_count(value, F.lit(x)) for x in _COUNTED),
         _passes_luhn(),
         _octets_in_range(),
         value.rlike(r"^\(?0"),

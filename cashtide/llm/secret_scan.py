@@ -2,7 +2,7 @@
 
 Patterns propose anything that could be a secret: values assigned to telling names, tokens with
 well-known prefixes, passwords in URLs and long unbroken strings. Most of those are placeholders,
-identifiers or checksums. A forest trained on reviewed findings tells them apart by length,
+identifiers or checksums. A forest trained on labelled findings tells them apart by length,
 changes of character class, dictionary coverage, the path and the neighbouring words.
 """
 
@@ -34,7 +34,9 @@ GENERATORS = {
         "secret", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++", "-"
     ),
     "prefixed": Generator(
-        "secret", rf"(?<![A-Za-z0-9])(?:{_PREFIXES})[\w-]{{12,}}+(?:\.[\w-]{{8,}}+)*+", "[_-]|[KS]IA|Iza|yJ"
+        "secret",
+        rf"(?<![A-Za-z0-9])(?:{_PREFIXES})[\w-]{{12,}}+(?:\.[\w-]{{8,}}+)*+",
+        "[_-]|[KS]IA|Iza|yJ",
     ),
     "url_password": Generator("secret", r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s:/@]++(?=@)", "[:=]"),
     "assigned": Generator(
@@ -42,7 +44,9 @@ GENERATORS = {
         rf"""(?<=[:=] ?["']?)(?<=(?i:{_NAMES})["']? ?[:=] ?["']?)[^\s"',;]{{6,}}+""",
         "[:=]",
     ),
-    "long_run": Generator("secret", rf"(?<!{_RUN})(?={_RUN}*?[0-9]){_RUN}{{20,}}+={{0,2}}", "[0-9]"),
+    "long_run": Generator(
+        "secret", rf"(?<!{_RUN})(?={_RUN}*?[0-9]){_RUN}{{20,}}+={{0,2}}", "[0-9]"
+    ),
 }
 
 # Common parts of identifiers, placeholders and English words, which random strings seldom hold.

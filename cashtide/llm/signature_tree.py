@@ -63,7 +63,8 @@ def similar_sets(
         if depth > 0:
             counts = (len(tree[depth - 1].bitmaps) for tree in (left_tree, right_tree))
             a, b = _child_pairs(a, b, *counts, self_join)
-            pending += [(depth - 1, a[i : i + step], b[i : i + step]) for i in range(0, len(a), step)]
+            for start in range(0, len(a), step):
+                pending.append((depth - 1, a[start : start + step], b[start : start + step]))
             continue
         for x, y in zip(left[a].tolist(), right[b].tolist(), strict=True):
             if labels[x] == labels[y]:

@@ -90,8 +90,8 @@ def compact(edges: DataFrame) -> DataFrame:
     edge. Joining edges on that finds where paths begin and end. Their first occurrences lie side
     by side, so each beginning meets its end in one step, however long the path is.
     """
-    arriving = edges.selectExpr("target AS node", "arrivals AS visits", "anchor AS last")
-    leaving = edges.selectExpr("source AS node", "departures AS visits", "anchor AS first", "target")
+    arriving = edges.selectExpr("target node", "arrivals visits", "anchor AS last")
+    leaving = edges.selectExpr("source node", "departures visits", "anchor AS first", "target")
     ends = (
         arriving.join(leaving, ["node", "visits"], "full")
         .where("first IS NULL OR last IS NULL")
@@ -150,9 +150,10 @@ def _excerpts(texts: DataFrame, runs: DataFrame, k: int) -> DataFrame:
         .groupBy("doc")
         .agg(F.flatten(F.collect_list("stretches")).alias("stretches"))
     )
-    own_words = F.slice("words", F.col("first_word") + 1, F.col("end") - F.col("first_word") + k - 1)
+    own_words = F.expr(f"slice(words, first_word + 1, `end` - first_word + {k - 1})")
     return (
         texts.join(wanted, "doc")
+        .dropDuplicates(["doc"])
         .select("doc", "stretches", words("text").alias("words"))
         .select("doc", "words", F.inline("stretches"))
         .select("doc", "first_word", F.array_join(own_words, " ").alias("text"))
@@ -161,7 +162,7 @@ def _excerpts(texts: DataFrame, runs: DataFrame, k: int) -> DataFrame:
 
 
 def _walks(excerpts: DataFrame, k: int) -> DataFrame:
-    """Each window of each excerpt: its coordinate ``at``, and its ``source`` and ``target`` node."""
+    """Each window of each excerpt: its coordinate ``at``, and its nodes ``source``, ``target``."""
 
     def walk(chunk: pa.RecordBatch) -> tuple:
         found = Words(chunk["text"])

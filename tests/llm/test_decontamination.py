@@ -8,7 +8,12 @@ from itertools import combinations
 
 import pytest
 
-from cashtide.llm.decontamination import SeedRule, drop_contaminated, find_overlaps, flag_contaminated
+from cashtide.llm.decontamination import (
+    SeedRule,
+    drop_contaminated,
+    find_overlaps,
+    flag_contaminated,
+)
 from cashtide.operators.small_tables import literal_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, plan_of, prose
 

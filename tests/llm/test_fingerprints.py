@@ -8,7 +8,12 @@ from collections import Counter
 import pytest
 import xxhash
 
-from cashtide.llm.fingerprints import CELLS, add_fingerprints, compare_fingerprints, compare_versions
+from cashtide.llm.fingerprints import (
+    CELLS,
+    add_fingerprints,
+    compare_fingerprints,
+    compare_versions,
+)
 from cashtide.operators.small_tables import literal_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
@@ -56,7 +61,7 @@ def test_stored_fingerprints_compare_without_their_texts(spark):
     stored = by_id(add_fingerprints(documents(spark, texts)), "fingerprint")
     direct = by_id(compared(spark, [(texts[0], text) for text in texts]), "new")
     assert stored == {doc_id: version.fingerprint for doc_id, version in direct.items()}
-    rows = [(i, stored[0], other) for i, other in enumerate([stored[0], stored[1], stored[2], None])]
+    rows = [(i, stored[0], other) for i, other in (stored | {3: None}).items()]
     pairs = literal_table(spark, rows, "doc_id long, a string, b string")
     expected = {0: 1, 1: direct[1].likeness, 2: None, 3: None}
     assert by_id(compare_fingerprints(pairs, "a", "b"), "likeness") == expected

@@ -20,7 +20,16 @@ from cashtide.llm.jaccard_join import (
 from cashtide.llm.scratch import Scratch
 from cashtide.llm.signature_tree import similar_sets
 from cashtide.operators.small_tables import literal_table
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, lower_ascii, prose, rows_of, split
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    lower_ascii,
+    prose,
+    rows_of,
+    split,
+)
 
 
 def shingles(text: str | None) -> frozenset:
@@ -85,7 +94,8 @@ def test_one_row_of_each_group_stays(spark):
 @given(st.lists(st.frozensets(st.integers(0, 9), min_size=1), min_size=2, max_size=40), st.data())
 def test_traversal_finds_exactly_the_similar_pairs(sets, data):
     # Multiples of 64 crowd onto the same bits.
-    tokens = [np.array(sorted(own)) * data.draw(st.shared(st.sampled_from([1, 64]), key="step")) for own in sets]
+    step = data.draw(st.sampled_from([1, 64]))
+    tokens = [np.array(sorted(own)) * step for own in sets]
     split_at = data.draw(st.integers(1, len(sets)))
     found = similar_sets(tokens, np.array([len(own) for own in sets]), split_at, 60, False)
     assert sorted(tuple(sorted(pair[:2])) for pair in found) == [
@@ -106,4 +116,4 @@ def test_components_of_long_chains_and_hubs(spark):
     with Scratch(spark, "test") as scratch:
         roots = connected_components(literal_table(spark, links, "a long, b long"), scratch)
         found = sorted(map(tuple, roots.collect()))
-    assert found == [pair for pair in enumerate(smallest_reachable(400, links)) if pair[0] != pair[1]]
+    assert found == [(a, b) for a, b in enumerate(smallest_reachable(400, links)) if a != b]

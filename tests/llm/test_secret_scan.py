@@ -14,7 +14,7 @@ from cashtide.llm import secret_scan
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, plan_of, rows_of
 
 
-def reviewed(rng: random.Random, count: int) -> list[tuple]:
+def examples(rng: random.Random, count: int) -> list[tuple]:
     """Texts with paths, of which every fourth holds a secret."""
 
     def drawn(alphabet: str = string.ascii_letters + string.digits) -> str:
@@ -34,10 +34,10 @@ def reviewed(rng: random.Random, count: int) -> list[tuple]:
 
 def test_the_forest_dismisses_placeholders_checksums_and_fixtures(spark):
     rng = random.Random(6)
-    findings = secret_scan.find_candidates(rows_of(spark, reviewed(rng, 400)))
+    findings = secret_scan.find_candidates(rows_of(spark, examples(rng, 400)))
     labelled = findings.withColumn("label", (F.col("doc.id") % 4 == 0).cast("int"))
     model = secret_scan.fit_secret_model(labelled)
-    unseen = reviewed(rng, 80)
+    unseen = examples(rng, 80)
     report = secret_scan.secret_report(rows_of(spark, unseen), model)
     assert by_id(report, "n_candidates", "n_secrets") == {i: (1, i % 4 == 0) for i in range(80)}
     assert "Python" not in plan_of(report) and "Arrow" not in plan_of(report)
