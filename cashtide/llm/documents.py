@@ -49,8 +49,10 @@ def with_facts(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFram
 def unpack(joined: DataFrame, **results: Column) -> DataFrame:
     """The columns of the struct ``row``, with the results replacing or following them."""
     names = joined.schema["row"].dataType.names
-    own = [results.pop(name.lower(), F.col("row")[name]).alias(name) for name in names]
-    return joined.select(*own, *(column.alias(name) for name, column in results.items()))
+    own = [results.pop(name.lower(), F.col("row")[name]) for name in names]
+    # The real names come last, as Spark would let a result read an input column called ``row``.
+    numbered = (column.alias(f"c{at}") for at, column in enumerate([*own, *results.values()]))
+    return joined.select(*numbered).toDF(*names, *results)
 
 
 def or_empty(array: Column | str) -> Column:
