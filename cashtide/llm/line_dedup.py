@@ -12,21 +12,24 @@ the first partner, and a group of similar lines is never expanded into its pairs
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.execution import checkpoint
-from cashtide.llm.documents import keyed_texts, or_empty, unpack, with_facts, words
+from cashtide.llm.documents import keyed_texts, or_empty, unpack, with_facts
 from cashtide.llm.scratch import Scratch
 
-# Words are counted in this many hashed cells, which bounds the table that every task receives at
-# a byte per cell. Any common order gives the same result; a truer one gives fewer candidates.
-RARITY_CELLS = 1 << 20
+# Words are counted in 2**20 hashed cells, which bounds the table that every task receives at 8 MB.
+# Any common order of words gives the same result; a truer one gives fewer candidates.
+RARITY_BITS = 20
 
 _SKETCH = ("size", "parity_low", "parity_high")
 
 
-def dedup_lines(docs: DataFrame, percent: int = 80, rarity_cells: int = RARITY_CELLS) -> DataFrame:
+def dedup_lines(docs: DataFrame, percent: int = 80, rarity_bits: int = RARITY_BITS) -> DataFrame:
     """The documents without their repeated lines, and ``n_lines`` and ``n_removed_lines``.
 
     A line is removed if the Jaccard similarity of its words with those of any earlier line of the
@@ -35,26 +38,26 @@ def dedup_lines(docs: DataFrame, percent: int = 80, rarity_cells: int = RARITY_C
     words stay, a null text stays null, and a document that loses every line has an empty text.
     Repeated rows are one document and do not remove each other's lines.
     """
-    rows = _rebuilt(docs, _first_lines(docs, percent, rarity_cells))
+    rows = _rebuilt(docs, _first_lines(docs, percent, rarity_bits))
     return unpack(rows, **{name: F.col(name) for name in ("text", "n_lines", "n_removed_lines")})
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``dedup_lines`` as a filter: no added columns, and no documents that lost all their words."""
-    rows = _rebuilt(docs, _first_lines(docs, percent, RARITY_CELLS))
+    rows = _rebuilt(docs, _first_lines(docs, percent, RARITY_BITS))
     staying = F.col("kept").isNotNull() | ~F.coalesce(F.col("row.text").rlike(r"\S"), F.lit(False))
     return unpack(rows.where(staying), text=F.col("text"))
 
 
-def _first_lines(docs: DataFrame, percent: int, rarity_cells: int) -> DataFrame:
+def _first_lines(docs: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
     """Per ``doc`` that has any, the numbers of its lines with words that match no earlier line."""
     if not 0 < percent <= 100:
         raise ValueError("percent must lie between 1 and 100")
     texts = keyed_texts(docs)
-    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        rarity = _rarity_levels(lines, rarity_cells)
-        sets = scratch.table(_distinct_sets(lines, rarity, rarity_cells, percent))
+        with Scratch(docs.sparkSession, "line-hashes") as hashing:
+            lines = hashing.table(_hashed_lines(texts))
+            sets = scratch.table(_distinct_sets(lines, rarity_bits, percent))
         entries = scratch.table(_entries_with_candidates(sets, percent))
         suspects = scratch.table(_line_texts(texts, entries))
         quick = scratch.table(_matching_list_heads(scratch, entries, suspects, percent))
@@ -66,75 +69,79 @@ def _first_lines(docs: DataFrame, percent: int, rarity_cells: int) -> DataFrame:
         )
 
 
-def _rarity_levels(lines: DataFrame, cells: int) -> Column:
-    """An array with the logarithm of each cell's word count over the whole corpus."""
-    seen = lines.select(F.explode(F.split("line", r"\s+")).alias("word"))
-    counts = (
-        seen.select(F.pmod(F.xxhash64("word"), F.lit(cells)).alias("cell"))
-        .union(lines.sparkSession.range(cells))
-        .groupBy("cell")
-        .count()
-    )
-    packed = F.col("cell") * 128 + F.least(F.floor(F.log2("count") * 3), F.lit(127))
-    in_order = counts.agg(F.sort_array(F.collect_list(packed)).alias("packed"))
-    return in_order.select(F.transform("packed", lambda x: (x % 128).cast("byte"))).scalar()
+def _split(line: Column) -> Column:
+    """A line's words, among empty strings. Most lines hold only blanks and need no pattern."""
+    has_other_space = reduce(operator.or_, map(line.contains, "\t\x0b\x0c\r"))
+    return F.when(has_other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
 
 
-def _distinct_sets(lines: DataFrame, rarity: Column, cells: int, percent: int) -> DataFrame:
-    """Each distinct word set with its first ``place``, its sketch and its rarest tokens.
+def _word_set(line: Column) -> Column:
+    return F.array_except(_split(line), F.array(F.lit("")))
 
-    A token is a word's hash beneath its rarity level, so tokens sort from rare to common. Equal
-    sets collapse before the shuffle, however often a line is repeated.
+
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """The ``place`` and ``digest`` of each line, and a 32-bit hash for each of its distinct words.
+
+    Words that agree in those bits stay two entries, so such collisions only add candidates.
     """
+    wide = F.array_distinct(F.transform(_split(F.col("line")), lambda word: F.xxhash64(word)))
+    hashes = F.transform(F.array_remove(wide, F.xxhash64(F.lit(""))), lambda h: F.hash(h))
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    place, digest = F.struct("doc", "line_no"), F.xxhash64("line")
+    return lines.select(place.alias("place"), digest.alias("digest"), hashes.alias("hashes"))
+
+
+def _rarity_levels(lines: DataFrame, bits: int) -> Column:
+    """An array with the logarithm of each cell's count of lines, in the upper half of a long."""
+    cells = lines.select(F.explode("hashes").alias("h")).groupBy(F.expr(f"h & {2**bits - 1} AS id"))
+    counts = lines.sparkSession.range(2**bits).join(cells.count(), "id", "left")
+    packed = F.col("id") * 256 + F.floor(F.log1p(F.zeroifnull("count")) * 4)
+    in_order = counts.agg(F.sort_array(F.collect_list(packed)).alias("packed"))
+    return in_order.select(F.transform("packed", lambda x: F.shiftleft(x % 256, 32))).scalar()
 
-    def token(word_hash: Column) -> Column:
-        level = F.get("levels", F.pmod(word_hash, F.lit(cells)).cast("int")).cast("long")
-        ranked = F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
-        # An array that cannot hold nulls is sorted as primitives.
-        return F.coalesce(ranked, F.lit(0))
 
-    hashes = F.array_distinct(F.transform(F.split("line", r"\s+"), lambda word: F.xxhash64(word)))
-    tokens = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), token))
-    size = F.size("tokens")
-    prefix_length = F.floor(size.cast("long") * (100 - percent) / 100).cast("int") + 1
+def _distinct_sets(lines: DataFrame, bits: int, percent: int) -> DataFrame:
+    """Each distinct line's set, with its first ``place``, its sketch and its rarest tokens.
+
+    A token is a word's hash beneath its rarity level, so tokens sort from rare to common. Equal
+    lines collapse before the shuffle, however often they are repeated.
+
+    Each word also flips one bit of a 128-bit map. The maps of two sets differ in at most as many
+    bits as the sets differ in words.
+    """
+    # Spark interprets lambdas term by term, so they are kept short. The coalesce tells it that
+    # there are no nulls, which lets it sort primitives.
+    tokens = f"sort_array(transform(hashes, h -> coalesce(get(levels, h & {2**bits - 1}) + h, 0L)))"
+    flipped = "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft(1L, h))"
+    high = "aggregate(hashes, 0L, (bits, h) -> if(h < 0, bits ^ shiftleft(1L, h), bits))"
+    prefix = f"slice(tokens, 1, int(size(tokens) * {100 - percent}L div 100) + 1)"
     return (
-        lines.where(F.col("line").rlike(r"\S"))
+        lines.where("size(hashes) > 0")
         # These two projections merge, so the levels are read in place and copied into no row.
-        .withColumn("levels", rarity)
-        .select("doc", "line_no", tokens.alias("tokens"))
-        .select(
-            F.struct("doc", "line_no").alias("place"),
-            F.xxhash64("tokens").alias("digest"),
-            size.alias("size"),
-            _parity_bits("~token").alias("parity_low"),
-            _parity_bits("token").alias("parity_high"),
-            F.slice("tokens", 1, prefix_length).alias("prefix"),
+        .withColumn("levels", _rarity_levels(lines, bits))
+        .selectExpr("place", "digest", f"{tokens} tokens", f"{flipped} flipped", f"{high} high")
+        .groupBy(
+            "digest",
+            F.size("tokens").alias("size"),
+            F.expr("flipped ^ high AS parity_low"),
+            F.col("high").alias("parity_high"),
+            F.expr(prefix).alias("prefix"),
         )
-        .groupBy("digest", *_SKETCH, "prefix")
         .agg(F.min("place").alias("place"))
         .select(F.monotonically_increasing_id().alias("set_id"), "place", *_SKETCH, "prefix")
     )
 
 
-def _parity_bits(half: str) -> Column:
-    """Half of a 128-bit map in which each token flips one bit.
-
-    The maps of two sets differ in at most as many bits as the sets differ in tokens.
-    """
-    flipped = f"shiftleft(shiftright({half}, 6) & 1, int(token & 63))"
-    return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {flipped})")
-
-
 def _may_match(percent: int) -> Column:
-    """Whether the prefix entries ``a`` and ``b`` pass every filter."""
+    """Whether the prefix entries ``a`` and ``b`` pass every filter; the sharpest comes first."""
     sizes = "bigint(a.size + b.size)"
     room = "least(a.size - a.position, b.size - b.position)"
     flips = "bit_count(a.parity_low ^ b.parity_low) + bit_count(a.parity_high ^ b.parity_high)"
     prefix = "a.token = b.token"
+    parity = f"{100 + percent}L * ({flips}) <= {100 - percent} * {sizes}"
     length = f"100L * least(a.size, b.size) >= {percent}L * greatest(a.size, b.size)"
     positional = f"{100 + percent}L * {room} >= {percent} * {sizes}"
-    parity = f"{100 + percent}L * ({flips}) <= {100 - percent} * {sizes}"
-    return F.expr(" AND ".join([prefix, length, positional, parity]))
+    return F.expr(" AND ".join([prefix, parity, length, positional]))
 
 
 def _similar(percent: int) -> Column:
@@ -171,7 +178,7 @@ def _line_texts(texts: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _with_words(rows: DataFrame, suspects: DataFrame) -> DataFrame:
     with_lines = rows.join(suspects, "set_id")
-    return with_lines.withColumn("words", F.array_distinct(words("line"))).drop("line")
+    return with_lines.withColumn("words", _word_set(F.col("line"))).drop("line")
 
 
 def _matching_list_heads(
@@ -191,7 +198,7 @@ def _matching_list_heads(
     )
     both = pairs.join(suspects.toDF("head_id", "head_line"), "head_id").join(suspects, "set_id")
     sides = (
-        F.struct(F.array_distinct(words(line)).alias("words")).alias(side)
+        F.struct(_word_set(F.col(line)).alias("words")).alias(side)
         for side, line in (("a", "line"), ("b", "head_line"))
     )
     compared = both.select("set_id", F.inline(F.array(F.struct(*sides))))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
 from cashtide.llm.line_dedup import dedup_lines, drop_repeated_lines
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, rows_of, split
+from cashtide.llm.scratch import Scratch
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, plan_of, prose, rows_of, split
 
 
 def brute_force(texts: list[str | None], percent: int) -> dict[int, tuple]:
@@ -24,13 +26,13 @@ def brute_force(texts: list[str | None], percent: int) -> dict[int, tuple]:
     return expected
 
 
-@pytest.mark.parametrize(("percent", "cells"), [(80, 4096), (50, 1), (100, 64)])
-def test_matches_brute_force_whatever_the_rarity_order(spark, many_partitions, percent, cells):
+@pytest.mark.parametrize(("percent", "bits"), [(80, 12), (50, 0), (100, 6)])
+def test_matches_brute_force_whatever_the_rarity_order(spark, many_partitions, percent, bits):
     rng = random.Random(percent)
     stock = [prose(rng, length, 300) for length in (1, 2, 4, 5, 9, 10, 20, 40, 300) * 3]
     lines = [edited(rng, rng.choice(stock), rng.choice([0, 1, 2, 4, 9, 60])) for _ in range(900)]
     texts = ["\n".join(lines[i : i + 6]) for i in range(0, len(lines), 6)] + ODD_TEXTS * 2
-    result = dedup_lines(documents(spark, texts), percent, cells)
+    result = dedup_lines(documents(spark, texts), percent, bits)
     assert by_id(result, "text", "n_lines", "n_removed_lines") == brute_force(texts, percent)
 
 
@@ -47,3 +49,15 @@ def test_the_filter_drops_only_documents_that_lost_all_their_words(spark):
     rows = [(1, "a b\nc"), (1, "a b\nc"), (2, "c\n\na b"), (3, None), (4, " "), (5, "c\nd")]
     kept = drop_repeated_lines(rows_of(spark, rows)).select("doc_id", "text").collect()
     assert sorted(map(tuple, kept)) == [*rows[:2], (3, None), (4, " "), (5, "d")]
+
+
+def test_no_step_runs_python_or_copies_the_rarity_levels_into_rows(spark, monkeypatch):
+    plans, write = [], Scratch.table
+
+    def recording(scratch, frame):
+        plans.append(plan_of(frame))
+        return write(scratch, frame)
+
+    monkeypatch.setattr(Scratch, "table", recording)
+    plans.append(plan_of(dedup_lines(documents(spark, ["a b", "a b"]), rarity_bits=4)))
+    assert not re.search("Python|Arrow|AS levels|Cartesian|NestedLoop", "".join(plans))
