@@ -49,7 +49,8 @@ def weighted_trailing_flow_average(spark: SparkSession, data_dir: str) -> DataFr
 def returning_user_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known customer's mean monthly flows, as saved to and read from a model folder."""
     folder = ModelFolder(spark, scratch_folder(spark, "model"))
-    folder.save_lookup(history.returning_user_lookup(Warehouse(spark, data_dir).monthly_totals))
+    monthly = Warehouse(spark, data_dir).monthly_totals
+    folder.save_parts(lookup=history.returning_user_lookup(monthly))
     return folder.load_lookup()
 
 
