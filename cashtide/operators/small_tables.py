@@ -40,17 +40,20 @@ def join_lookup(
 ) -> DataFrame:
     """Join many rows, with keys that may be very hot, to a narrow table with one row per key.
 
-    The lookup is computed once, now, and broadcast, so the rows never move. One above the limit is
-    cut into shares by a hash of the key, and the rows are read once for each share; a key that is
-    a file's path skips the other files. ``how`` is inner, left, left_semi or left_anti.
+    The lookup is computed now and broadcast, so the rows never move. One above the limit is stored
+    and cut into shares by a hash of the key, and the rows are read once for each share; a key that
+    is a file's path skips the other files. ``how`` is inner, left, left_semi or left_anti.
     """
+    head = lookup.limit(max_broadcast_rows + 1).toArrow()
+    if head.num_rows <= max_broadcast_rows:
+        whole = rows.sparkSession.createDataFrame(head, lookup.schema)
+        return rows.join(F.broadcast(whole), list(keys), how)
     lookup = checkpoint(lookup)
 
     def join_share(remainder: int, modulus: int) -> DataFrame:
-        own = F.pmod(F.xxhash64(*keys), F.lit(modulus)) == remainder if modulus > 1 else F.lit(True)
-        share = lookup.where(own)
-        if share.count() <= max_broadcast_rows:
-            return rows.where(own).join(F.broadcast(share), list(keys), how)
+        own = F.pmod(F.xxhash64(*keys), F.lit(modulus)) == remainder
+        if lookup.where(own).count() <= max_broadcast_rows:
+            return rows.where(own).join(F.broadcast(lookup.where(own)), list(keys), how)
         return union_all(join_share(remainder + half, 2 * modulus) for half in (0, modulus))
 
     return join_share(0, 1)

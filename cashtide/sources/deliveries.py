@@ -60,10 +60,12 @@ def with_file_names(files: DataFrame) -> DataFrame:
 
 
 def first_deliveries(files: DataFrame) -> DataFrame:
-    """Of rows with ``source`` and ``file_name``, all pieces of one delivery for each name."""
-    rank = F.dense_rank().over(
-        Window.partitionBy("file_name").orderBy(F.regexp_replace("source", _PIECE, "$1"))
-    )
+    """Of rows with ``source`` and ``file_name``, all parts of one delivery for each name.
+
+    Spark reuses a part's name in each ``key=value`` folder of one write, so those belong together.
+    """
+    delivery = F.regexp_replace("source", r"(/[^/=]+=[^/]*)*/part-[^/]*\z", "")
+    rank = F.dense_rank().over(Window.partitionBy("file_name").orderBy(delivery))
     return files.withColumn("rank", rank).where("rank = 1").drop("rank")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cashtide.jobs.archiving import TransactionHistory
+from cashtide.jobs.extracts import export_months
 from cashtide.jobs.load_merging import merge_loads
 from cashtide.jobs.lookup_refresh import RefreshableLookup
 from cashtide.jobs.publishing import publish_runs, serving_table
@@ -90,6 +91,14 @@ def test_one_of_two_deliveries_with_a_name_counts_with_all_its_pieces(spark, tmp
     assert_same_rows(store.lookup.read(), [(1, 1, 15.0, 0.0, "inserted")])
 
 
+def test_the_months_of_one_export_are_one_delivery(spark, tmp_path):
+    rows = transactions(spark, [booking(on="2016-06"), booking(on="2016-07")])
+    export_months(rows.coalesce(1), str(tmp_path))
+    history = TransactionHistory(spark, str(tmp_path / "history"))
+    history.add_files(read_transaction_files(spark, str(tmp_path / "extracts")), TODAY)
+    assert history.table.read().count() == 2
+
+
 def test_each_file_joins_the_history_once(spark, tmp_path, stop_before_commit):
     def reopen() -> TransactionHistory:
         return TransactionHistory(spark, str(tmp_path))
