@@ -32,12 +32,13 @@ _UNIT_WORDS = 200
 class Training:
     """How the machine is fitted.
 
-    Terms are chosen on all labelled documents: the ``telling_terms`` most strongly tied to the
-    toxic label, and the ``common_terms`` most frequent ones, which may matter only in pairs. The
-    parameters are then fitted in one process on at most ``max_documents`` labelled documents,
-    drawn by hash and reduced to the chosen terms.
+    Terms are chosen on at most ``max_labels`` labelled documents: the ``telling_terms`` most
+    strongly tied to the toxic label, and the ``common_terms`` most frequent ones, which may matter
+    only in pairs. The parameters are then fitted in one process on at most ``max_documents`` of
+    those, reduced to the chosen terms. Both samples are drawn by hash.
     """
 
+    max_labels: int = 500_000
     max_documents: int = 30_000
     telling_terms: int = 2048
     common_terms: int = 512
@@ -84,8 +85,11 @@ def fit_toxicity(
     """
     usable = labels.where("toxic IN (0, 1)").groupBy(F.col("doc_id").alias("id"))
     known = usable.agg(F.max("toxic").cast("int").alias("toxic"))
+    # Being bounded, the labels can go to the texts, and no text is shuffled.
+    drawn = known.orderBy(F.xxhash64(F.lit(training.seed), "id")).limit(training.max_labels)
+    texts = keyed_texts(docs).join(F.broadcast(drawn), F.col("doc.id") == F.col("id"))
     with Scratch(docs.sparkSession, "toxicity") as scratch:
-        labelled = scratch.table(keyed_texts(docs).join(known, F.col("doc.id") == F.col("id")))
+        labelled = scratch.table(texts)
         terms, evidence = _choose_terms(scratch.table(_term_counts(labelled)), training)
         return _descend(terms, evidence, _sample(labelled, terms, training), training)
 
