@@ -201,8 +201,8 @@ def _descend(
     the more evidence there is for it, so that rare words do not just memorise their documents.
     """
     labels = sample["toxic"].to_numpy()
-    columns, values = (sample[name].combine_chunks() for name in ("columns", "values"))
-    offsets, columns, values = (np.asarray(x) for x in (columns.offsets, columns.values, values.values))
+    offsets = np.append(0, np.cumsum(pc.list_value_length(sample["columns"]).to_numpy()))
+    columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
     random = np.random.default_rng(training.seed)
     trust = 0.1 + np.sqrt(evidence / max(evidence.max(initial=0), 1))
     bias = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 9))
@@ -217,7 +217,8 @@ def _descend(
         x[np.repeat(np.arange(len(batch)), lengths), columns[cells]] = values[cells]
         sums, squares = x @ factors, x * x
         pairs = ((sums**2).sum(axis=1) - squares @ (factors**2).sum(axis=1)) / 2
-        errors = ((_sigmoid(bias + x @ weights + pairs) - labels[batch]) / len(batch)).astype(x.dtype)
+        predicted = _sigmoid(bias + x @ weights + pairs)
+        errors = ((predicted - labels[batch]) / len(batch)).astype(np.float32)
         bias -= 2 * errors.sum()
 
         gradient = errors @ x
@@ -230,7 +231,8 @@ def _descend(
         factor_history += (gradient**2).mean(axis=1)
         step = training.factor_rate / np.sqrt(factor_history)
         factors -= step[:, None] * gradient
-        factors *= _shrinkage(np.linalg.norm(factors, axis=1), step * training.factor_penalty)[:, None]
+        norms = np.linalg.norm(factors, axis=1)
+        factors *= _shrinkage(norms, step * training.factor_penalty)[:, None]
     used = (weights != 0) | factors.any(axis=1)
     return FactorizationMachine(terms[used], float(bias), weights[used], factors[used])
 
