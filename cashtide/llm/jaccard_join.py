@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cashtide.execution import checkpoint
 from cashtide.llm.batches import DOC, Words, gram_hashes, lists, map_chunks
+from cashtide.llm.bloom import maybe_among
 from cashtide.llm.components import connected_components
 from cashtide.llm.documents import keyed_texts, unpack, with_facts
 from cashtide.llm.scratch import Scratch
@@ -126,8 +127,7 @@ def _join(
     members = rows.join(sets.drop("doc"), "digest", "left").select(
         "doc", "n_shingles", F.coalesce("set_id", "row").alias("set_id")
     )
-    distinct = rows.withColumnRenamed("row", "set_id").join(sets, "set_id", "left_semi")
-    hopeful = sets.join(_isolated(distinct, rule), "set_id", "left_anti").select("set_id", "doc")
+    hopeful = sets.join(_isolated(rows, rule), "set_id", "left_anti").select("set_id", "doc")
     shared = _shared_shingles(texts, scratch.table(hopeful), rule, scratch)
     return members, sets, _links(shared, rule, scratch, spanning)
 
@@ -172,7 +172,7 @@ def _summaries(texts: DataFrame, rule: JoinRule) -> DataFrame:
     return map_chunks(texts, summarise, columns)
 
 
-def _isolated(sets: DataFrame, rule: JoinRule) -> DataFrame:
+def _isolated(rows: DataFrame, rule: JoinRule) -> DataFrame:
     """The sets that provably link with nothing, by the extended prefix filter.
 
     Two linked sets share at least ``m`` of their ``slack + m`` lowest hashes (Wang, Li and Feng,
@@ -184,14 +184,16 @@ def _isolated(sets: DataFrame, rule: JoinRule) -> DataFrame:
     slack = _slack("n_shingles", rule)
     listed = F.least(slack + F.floor(slack / 2) + 1, "n_shingles")
     private = (
-        sets.select("set_id", F.explode("lowest").alias("shingle"))
+        rows.groupBy("digest")
+        .agg(F.min("row").alias("set_id"), F.first("lowest").alias("lowest"))
+        .select("set_id", F.explode("lowest").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("n_sets"), F.min("set_id").alias("set_id"))
         .where("n_sets = 1")
         .groupBy("set_id")
         .count()
     )
-    sized = private.join(sets.select("set_id", "n_shingles"), "set_id")
+    sized = private.join(rows.selectExpr("row AS set_id", "n_shingles"), "set_id")
     return sized.where(listed - F.col("count") < needed).select("set_id")
 
 
@@ -207,7 +209,7 @@ def _shared_shingles(
         sets = _shingle_sets(chunk["text"], rule.shingle_words)
         return chunk["set_id"], lists(np.concatenate(sets), [len(own) for own in sets])
 
-    chosen = texts.join(hopeful, "doc").dropDuplicates(["doc"]).drop("doc")
+    chosen = maybe_among(texts, hopeful, "doc").join(hopeful, "doc").dropDuplicates(["doc"])
     whole = scratch.table(map_chunks(chosen, shingle, "set_id long, shingles array<long>"))
     entries = whole.select(
         "set_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("hash")
