@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from cashtide.execution import checkpoint, map_together, scratch_folder
 from cashtide.functions.sql_text import int_array
-from cashtide.functions.statistics import QUANTILE_ACCURACY
 from cashtide.models.scoring import FlowModel, ensemble_estimates, feature_array
 from cashtide.models.trees import Ensemble, Tree
+from cashtide.operators.histograms import binned_quantiles
 from cashtide.operators.inputs import input_columns, select_inputs
 from cashtide.operators.small_tables import collect_small
 from cashtide.schema import ESTIMATES, USER_MONTH, Flow
@@ -137,7 +137,9 @@ def _boost(
     for stage in range(settings.stages):
         rows = _forest_input(_with_residuals(examples, ensembles))
         forest = _grow_forest(rows, replace(settings, seed=settings.seed + stage))
-        for name, trees in _fit_leaves(forest, rows, list(ensembles)).items():
+        # Until the first trees exist, all residuals are equal and share one histogram.
+        residuals = {name: name if stage else "point" for name in ensembles}
+        for name, trees in _fit_leaves(forest, rows, residuals).items():
             ensembles[name] = replace(ensembles[name], trees=ensembles[name].trees + trees)
     return ensembles
 
@@ -176,28 +178,33 @@ def _grow_forest(rows: DataFrame, settings: ForestSettings) -> RandomForestRegre
 
 
 def _fit_leaves(
-    forest: RandomForestRegressionModel, rows: DataFrame, estimates: Sequence[str]
+    forest: RandomForestRegressionModel, rows: DataFrame, residuals: Mapping[str, str]
 ) -> dict[str, list[Tree]]:
-    """Per estimate, the forest's trees with leaves that average to its residuals' quantile."""
+    """Per estimate, the forest's trees with leaves that average to its residuals' quantile.
+
+    ``residuals`` names the column of each estimate.
+    """
     shapes = _tree_shapes(rows.sparkSession, forest)
     starts = [0, *accumulate(len(shape.leaf_value) for shape in shapes)]
-    per_leaf = (
+    columns = sorted(set(residuals.values()))
+    in_leaves = (
         forest.transform(rows)
-        .select(*estimates, F.posexplode(vector_to_array("leaves")).alias("tree", "in_tree"))
-        .groupBy(F.expr(f"{int_array(starts)}[tree] + int(in_tree) AS leaf"))
-        .agg(
-            F.count("*").alias("n"),
-            *(F.percentile_approx(e, LEVELS[e], QUANTILE_ACCURACY).alias(e) for e in estimates),
+        .select(*columns, F.posexplode(vector_to_array("leaves")).alias("tree", "in_tree"))
+        .select(
+            F.expr(f"{int_array(starts)}[tree] + int(in_tree) AS leaf"),
+            F.posexplode(F.array(*columns)).alias("column_no", "residual"),
         )
     )
-    leaves = {row.leaf: row for row in collect_small(per_leaf, "leaves of a forest", starts[-1])}
+    per_leaf = binned_quantiles(in_leaves, ["leaf", "column_no"], "residual", LEVELS)
+    found = collect_small(per_leaf, "leaves of a forest", starts[-1] * len(columns))
+    leaves = {(columns[row.column_no], row.leaf): row for row in found}
 
     def filled(shape: Tree, start: int, estimate: str) -> Tree:
-        own = [leaves[start + leaf] for leaf in range(len(shape.leaf_value))]
+        own = [leaves[residuals[estimate], start + leaf] for leaf in range(len(shape.leaf_value))]
         values = [leaf[estimate] / len(shapes) for leaf in own]
         return replace(shape, leaf_value=values, leaf_count=[leaf.n for leaf in own])
 
-    return {e: [filled(shape, start, e) for shape, start in zip(shapes, starts)] for e in estimates}
+    return {e: [filled(shape, start, e) for shape, start in zip(shapes, starts)] for e in residuals}
 
 
 def _tree_shapes(spark: SparkSession, forest: RandomForestRegressionModel) -> list[Tree]:
