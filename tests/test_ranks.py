@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import re
+
 import numpy as np
 import pytest
 
 from cashtide.operators import ranks
+from cashtide.operators.histograms import RELATIVE_WIDTH, binned_quantiles
 from cashtide.operators.small_tables import literal_table
 from tests.support import assert_same_rows
 
@@ -41,3 +45,37 @@ def test_running_totals_count_across_slices(values):
     ]
     ranked = ranks.ranked_values(values, ["name"], "x")
     assert_same_rows(ranked.select("name", "value", "n_below", "n_through", "n_total"), expected)
+
+
+def test_distinct_values_are_shuffled_once_into_even_slices(spark, many_partitions, capsys):
+    rows = spark.range(8000).selectExpr("'all' AS name", "1e9 + id * id / 7 AS value", "1 AS n")
+    sizes = [row["count"] for row in ranks._with_slices(rows).groupBy("_slice").count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) <= 1250
+    ranks.running_totals(rows, ["name"], ["n"]).explain()
+    beneath_shuffles = re.findall(r"Exchange .*\n(.*)", capsys.readouterr().out)
+    assert sum(" value#" in step or "[value#" in step for step in beneath_shuffles) == 1
+
+
+def test_extreme_values_keep_their_order(spark):
+    ordered = [-math.inf, -1e300, 0.0, 5e-324, 1e300, math.inf, math.nan]
+    rows = literal_table(spark, [("all", x) for x in ordered], "name string, x double")
+    ranked = ranks.ranked_values(rows, ["name"], "x").orderBy("value")
+    assert [row.n_below for row in ranked.collect()] == list(range(len(ordered)))
+    assert ranks.ranked_values(rows.limit(0), ["name"], "x").isEmpty()
+
+
+def test_binned_quantiles_are_close_and_ignore_the_partitioning(values):
+    levels = {"least": 0.0, "lo": 0.05, "median": 0.5, "hi": 0.95, "most": 1.0}
+    found = sorted(binned_quantiles(values, ["name"], "x", levels).collect())
+    assert found == sorted(binned_quantiles(values.coalesce(1), ["name"], "x", levels).collect())
+    assert [row.name for row in found] == sorted(GROUPS)
+    for name, n, *quantiles in found:
+        exact = np.quantile(GROUPS[name], list(levels.values()), method="inverted_cdf")
+        assert n == len(GROUPS[name])
+        assert quantiles == pytest.approx(exact, rel=RELATIVE_WIDTH if n > 10 else 1e-12)
+
+
+def test_binned_quantiles_sort_only_bins(values, capsys):
+    binned_quantiles(values, ["name"], "x", {"median": 0.5}).explain()
+    plan = capsys.readouterr().out
+    assert "ObjectHash" not in plan and "Sort" not in plan.rpartition("partial_count")[2]
