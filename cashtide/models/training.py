@@ -54,7 +54,7 @@ class ForestSettings:
     trees_per_stage: int = 6
     max_depth: int = 8
     min_leaf_rows: int = 5
-    feature_share: float = 0.5
+    feature_share: float = 0.8
     seed: int = 42
 
 
