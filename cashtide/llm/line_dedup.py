@@ -7,7 +7,8 @@ Similarity Joins for Near Duplicate Detection", 2008. The filters lose no match,
 is verified on the words themselves.
 
 A line goes as soon as *one* earlier match is known. So the joins are semi joins, which stop at
-the first partner, and a group of similar lines is never expanded into its pairs.
+the first partner, and a group of similar lines is never expanded into its pairs. Lines of one
+template that differ too much to match share only trailing prefix entries, which never meet.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.execution import checkpoint
+from cashtide.llm.bloom import maybe_among
 from cashtide.llm.documents import keyed_texts, or_empty, unpack, with_facts
 from cashtide.llm.scratch import Scratch
 
@@ -58,7 +60,7 @@ def _first_lines(docs: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
         with Scratch(docs.sparkSession, "line-hashes") as hashing:
             lines = hashing.table(_hashed_lines(texts))
             sets = scratch.table(_distinct_sets(lines, rarity_bits, percent))
-        entries = scratch.table(_entries_with_candidates(sets, percent))
+        entries = scratch.table(_entries_with_candidates(scratch, sets, percent))
         suspects = scratch.table(_line_texts(texts, entries))
         quick = scratch.table(_matching_list_heads(scratch, entries, suspects, percent))
         others = _matching_any_earlier(scratch, entries, quick, suspects, percent)
@@ -151,15 +153,47 @@ def _similar(percent: int) -> Column:
     return overlap * (100 + percent) >= sizes * percent
 
 
-def _having(rows: DataFrame, partners: DataFrame, condition: Column) -> DataFrame:
+def _leads(percent: int) -> Column:
+    """Whether an entry leaves room to match a set of its own size; the others trail.
+
+    Of two entries that pass the positional filter, that of the smaller set always leads.
+    """
+    return F.expr(f"{100 + percent}L * (size - position) >= {2 * percent}L * size")
+
+
+def _semi_join(rows: DataFrame, partners: DataFrame, condition: Column) -> DataFrame:
     """The rows ``a`` for which some partner ``b`` meets the condition."""
     return rows.alias("a").join(partners.alias("b"), condition, "left_semi")
 
 
-def _entries_with_candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """The prefix entries through which a set may match another, each with its set's place."""
+def _having(entries: DataFrame, partners: DataFrame, condition: Column, percent: int) -> DataFrame:
+    """The entries that pass the filters and the condition with some partner.
+
+    Leading entries look among all partners, and trailing ones only among those that lead.
+    """
+    lanes = F.when(_leads(percent), F.lit([True, False])).otherwise(F.lit([True]))
+    return _semi_join(
+        entries.withColumn("lane", _leads(percent)),
+        partners.withColumn("lane", F.explode(lanes)),
+        F.expr("a.lane = b.lane") & _may_match(percent) & condition,
+    ).drop("lane")
+
+
+def _entries_with_candidates(scratch: Scratch, sets: DataFrame, percent: int) -> DataFrame:
+    """The prefix entries through which a set may match another, each with its set's place.
+
+    This is ``_having`` for the largest table, without a second copy of it: all entries look among
+    the leading ones, which then look among the few trailing ones that found a partner.
+    """
     entries = sets.select("set_id", *_SKETCH, F.posexplode("prefix").alias("position", "token"))
-    shared = _having(entries, entries, _may_match(percent) & F.expr("a.set_id != b.set_id"))
+    leading, trailing = entries.where(_leads(percent)), entries.where(~_leads(percent))
+    other = _may_match(percent) & F.expr("a.set_id != b.set_id")
+    found = scratch.table(
+        _semi_join(leading, leading, other).union(_semi_join(trailing, leading, other))
+    )
+    callers = found.where(~_leads(percent))
+    called = _semi_join(maybe_among(leading, callers, "token"), callers, other)
+    shared = found.union(called).repartition("set_id").distinct()
     return shared.join(sets.select("set_id", "place"), "set_id")
 
 
@@ -209,12 +243,11 @@ def _matching_any_earlier(
     scratch: Scratch, entries: DataFrame, settled: DataFrame, suspects: DataFrame, percent: int
 ) -> DataFrame:
     """The sets outside ``settled`` that match any earlier set, possibly several times each."""
-    earlier = _may_match(percent) & F.expr("b.place < a.place")
-    later = _may_match(percent) & F.expr("b.place > a.place")
+    earlier, later = F.expr("b.place < a.place"), F.expr("b.place > a.place")
     unsettled = entries.join(settled, "set_id", "left_anti")
-    probes = scratch.table(_having(unsettled, entries, earlier))
-    partners = _with_words(_having(entries, probes, later), suspects)
-    matched = _having(_with_words(probes, suspects), partners, earlier & _similar(percent))
+    probes = scratch.table(_having(unsettled, entries, earlier, percent))
+    partners = _with_words(_having(entries, probes, later, percent), suspects)
+    matched = _having(_with_words(probes, suspects), partners, earlier & _similar(percent), percent)
     return matched.select("set_id")
 
 

@@ -45,6 +45,13 @@ def test_the_threshold_is_inclusive_and_removed_lines_still_remove(spark):
     }
 
 
+def test_a_huge_template_is_not_compared_line_by_line(spark):
+    # Filled-in lines match only the bare one. Comparing their 9e10 pairs would take many minutes.
+    fields = "if(id = 1000, '', concat(' x', id, ' y', id))"
+    docs = spark.range(300_000).selectExpr("id doc_id", f"'a b c d e f g h' || {fields} AS text")
+    assert sorted(by_id(drop_repeated_lines(docs), "text")) == list(range(1000))
+
+
 def test_the_filter_drops_only_documents_that_lost_all_their_words(spark):
     rows = [(1, "a b\nc"), (1, "a b\nc"), (2, "c\n\na b"), (3, None), (4, " "), (5, "c\nd")]
     kept = drop_repeated_lines(rows_of(spark, rows)).select("doc_id", "text").collect()
