@@ -255,19 +255,26 @@ def _links(shared: DataFrame, rule: JoinRule, scratch: Scratch, spanning: bool)
 def _across_tiles(sets: DataFrame, rule: JoinRule, scratch: Scratch, spanning: bool) -> DataFrame:
     """The links that the tiling of large families hid.
 
-    Here a block is the sets with one prefix shingle. Its core is its largest known component,
-    whose members need no comparing. Each tile of the rest meets each tile of the block.
+    Here a block is the sets with one prefix shingle. Each tile of its rest meets each tile of the
+    block, but the members of its core need no comparing. The core is its largest known component
+    or, if they weigh more, the sets that trail: too few of their shingles follow this one for a
+    partner of their own size. The smaller of two linked sets never trails on the first shingle
+    that they share, so pages of one template that just fail to link are not compared.
     """
-    postings = sets.select(
-        "set_id", "component", "weight", F.explode(F.slice("shingles", 1, "prefix")).alias("block")
+    postings = sets.select("*", F.posexplode(F.slice("shingles", 1, "prefix")).alias("at", "block"))
+    trails = f"{100 + rule.percent}L * (size(shingles) - at) < {2 * rule.percent} * size AS trails"
+    postings = postings.selectExpr("set_id", "component", "weight", "block", trails)
+    parts = postings.groupBy("block", "component").agg(
+        F.sum("weight").alias("weight"), F.expr("sum(if(trails, weight, 0)) AS trailing_weight")
     )
-    parts = postings.groupBy("block", "component").agg(F.sum("weight").alias("weight"))
+    core_weight = F.greatest(F.max("weight"), F.sum("trailing_weight"))
+    largest = F.max_by("component", F.struct("weight", "component"))
     blocks = parts.groupBy("block").agg(
-        F.max_by("component", F.struct("weight", "component")).alias("core"),
-        _tile_count(F.max("weight"), rule).alias("core_tiles"),
-        _tile_count(F.sum("weight") - F.max("weight"), rule).alias("rest_tiles"),
+        F.when(F.max("weight") == core_weight, largest).alias("core"),
+        _tile_count(core_weight, rule).alias("core_tiles"),
+        _tile_count(F.sum("weight") - core_weight, rule).alias("rest_tiles"),
     )
-    in_core = F.col("component") == F.col("core")
+    in_core = F.coalesce(F.col("component") == F.col("core"), "trails")
     core_tile = F.col("rest_tiles") + _tile_of("core_tiles")
     partners = F.when(in_core, _below("rest_tiles")).otherwise(_below("rest_tiles + core_tiles"))
     meetings = (

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cashtide.llm import jaccard_join
 from cashtide.llm.components import connected_components
 from cashtide.llm.jaccard_join import (
     JoinRule,
@@ -84,6 +85,24 @@ def test_no_link_between_different_sets_is_lost_across_tiles(spark, texts):
     ]
 
 
+def test_pages_of_one_template_meet_only_where_they_can_link(spark, monkeypatch):
+    traversed, traverse = [], jaccard_join._traverse
+
+    def counting(sets, *others):
+        traversed.append(sets.count())
+        return traverse(sets, *others)
+
+    monkeypatch.setattr(jaccard_join, "_traverse", counting)
+    # Two pages share 100 of 130 shingles, and each shares 100 of 115 with the bare template.
+    template, rule = " ".join(f"t{i}" for i in range(104)), JoinRule(tile_shingles=2048)
+    pages = [" ".join([template, *(f"p{page}.{i}" for i in range(15))]) for page in range(80)]
+    groups = near_duplicate_groups(documents(spark, pages), rule)
+    assert by_id(groups, "component_id") == {page: page for page in range(80)}
+    assert sum(traversed) < 2 * len(pages)
+    pairs, _ = similar_pairs(documents(spark, [*pages, template]), rule)
+    assert sorted(map(tuple, pairs.collect())) == [(page, 80, 100 / 115) for page in range(80)]
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(4, "a b"), (2, "A  b"), (2, "A  b"), (2, "other"), (7, None), (8, ""), (None, "z")]
     kept = drop_near_duplicates(rows_of(spark, rows)).select("doc_id", "text").collect()
