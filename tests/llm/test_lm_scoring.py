@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import struct
 from collections import Counter
 
 import numpy as np
@@ -54,6 +55,20 @@ def test_a_very_long_word_does_not_underflow():
     assert found == pytest.approx(logs[ord(" ")] + 70_000 * logs[ord("x")])
 
 
+def test_a_unigram_file_keeps_its_own_scores(tmp_path):
+    def entry(piece: str, score: float, kind: int = 1) -> bytes:
+        """One piece in the protocol-buffer encoding of a SentencePiece model."""
+        text = piece.encode()
+        fields = bytes([0x0A, len(text)]) + text + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    pieces = (entry(piece.decode().replace(" ", "▁"), score) for piece, score in SCORES.items())
+    (tmp_path / "unigram.model").write_bytes(b"".join([entry("<unk>", 0, kind=2), *pieces]))
+    model = PieceModel.from_sentencepiece(str(tmp_path / "unigram.model"))
+    expected = PieceModel.from_scores(SCORES, end_score=np.median(list(SCORES.values())))
+    assert model.log_probabilities == pytest.approx(expected.log_probabilities)
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 5, 1000])
 def test_scores_do_not_depend_on_what_is_broadcast(spark, broadcast_words):
     rng = random.Random(4)
