@@ -33,7 +33,7 @@ from cashtide.sources.dictionaries import read_dictionaries, read_directions
 from cashtide.sources.model_folder import ModelFolder
 from cashtide.sources.parquet_tables import is_parquet
 from cashtide.sources.prediction_files import read_prediction_files
-from cashtide.sources.transaction_files import read_transaction_files, stream_file_lines
+from cashtide.sources.transaction_files import read_transaction_files
 from cashtide.sources.warehouse import Warehouse
 from cashtide.streaming.scoring import FileScoringJob
 
@@ -159,7 +159,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 def rescore(spark: SparkSession, args: Namespace) -> None:
     """Update the stored estimates with the files that have landed since the last call."""
     job = FileScoringJob(spark, args.output, ModelFolder(spark, args.model).load())
-    job.catch_up(stream_file_lines(spark, args.input))
+    job.score_folder(args.input)
 
 
 _COMMANDS = {

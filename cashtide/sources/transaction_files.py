@@ -13,6 +13,7 @@ from cashtide.sources import deliveries
 logger = logging.getLogger(__name__)
 
 LINES_PER_PIECE = 250_000
+HIDDEN_FILE_REASON = "hidden_file_name"
 
 # The most input that one batch of a stream takes, unless a single file is larger.
 MAX_BATCH_BYTES = 8 << 30
@@ -27,7 +28,7 @@ def read_transaction_files(
     one rejected line without text.
     """
     parsed = parse_file_lines(deliveries.read_lines(spark, path), id_type)
-    return parsed.with_unread_files(deliveries.hidden_deliveries(spark, path), "hidden_file_name")
+    return parsed.with_unread_files(deliveries.hidden_deliveries(spark, path), HIDDEN_FILE_REASON)
 
 
 def stream_file_lines(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,17 @@ from cashtide.operators.evaluation import SEGMENT_KEYS, accuracy, to_cases
 from cashtide.operators.features import category_cells
 from cashtide.operators.flows import user_rows
 from cashtide.operators.line_parsing import REJECTED_LINES
+from cashtide.operators.small_tables import literal_table
 from cashtide.schema import SCORED_CUSTOMERS, USER, struct
 from cashtide.sources.append_table import AppendTable
+from cashtide.sources.deliveries import hidden_deliveries
 from cashtide.sources.keyed_table import KeyedTable
 from cashtide.sources.model_folder import ScoringAssets
-from cashtide.sources.transaction_files import parse_file_lines
+from cashtide.sources.transaction_files import (
+    HIDDEN_FILE_REASON,
+    parse_file_lines,
+    stream_file_lines,
+)
 from cashtide.streaming.features import cells_table
 from cashtide.streaming.job import AggregationJob, StreamJob
 
@@ -44,6 +51,18 @@ class FileScoringJob(StreamJob):
         self.quarantine = AppendTable(spark, self.path("quarantine"), REJECTED_LINES)
         self._assets = assets
 
+    def score_folder(self, landing: str) -> DataFrame:
+        """Catch up with the files that have landed in a folder, and return the estimates.
+
+        A delivery that Spark cannot open, because its name starts with ``_`` or ``.``, is
+        quarantined once, as a line without text. It is scored when it has been renamed.
+        """
+        for name in hidden_deliveries(self.spark, landing):
+            row = (name, None, HIDDEN_FILE_REASON)
+            unread = literal_table(self.spark, [row], REJECTED_LINES.toDDL())
+            self.quarantine.append(f"hidden-{sha256(name.encode()).hexdigest()}", unread)
+        return self.catch_up(stream_file_lines(self.spark, landing))
+
     def apply(self, batch: DataFrame, label: str) -> None:
         parsed = parse_file_lines(batch)
         with cached(parsed.verdicts):

@@ -124,3 +124,15 @@ def test_arriving_files_are_scored_once(spark, data, folder, tmp_path, stop_befo
     assert_same_rows(updated.where("user_id != 4"), untouched)
     rescored = updated.where("user_id = 4").select("row_count", "out_flow_sum")
     assert_same_rows(rescored, [(2, money(25))])
+
+
+def test_a_hidden_delivery_is_quarantined_once_and_scored_when_renamed(spark, data, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "_b.csv").write_text(f"{HEADER}\n4,2016-08-30,pos,1,5\n")
+    job = FileScoringJob(spark, str(tmp_path / "job"), deployed_assets(data))
+    for _ in range(2):
+        assert job.score_folder(str(landing)).isEmpty()
+    assert_same_rows(job.quarantine.read(), [("_b.csv", None, "hidden_file_name")])
+    (landing / "_b.csv").rename(landing / "b.csv")
+    assert_same_rows(job.score_folder(str(landing)).select("user_id", "row_count"), [(4, 1)])
