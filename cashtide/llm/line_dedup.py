@@ -192,7 +192,8 @@ def _entries_with_candidates(scratch: Scratch, sets: DataFrame, percent: int) ->
         _semi_join(leading, leading, other).union(_semi_join(trailing, leading, other))
     )
     callers = found.where(~_leads(percent))
-    called = _semi_join(maybe_among(leading, callers, "token"), callers, other)
+    # Written first, or Spark would move the semi join beneath the filter and shuffle all entries.
+    called = _semi_join(scratch.table(maybe_among(leading, callers, "token")), callers, other)
     shared = found.union(called).repartition("set_id").distinct()
     return shared.join(sets.select("set_id", "place"), "set_id")
 
