@@ -199,12 +199,13 @@ def _entries_with_candidates(scratch: Scratch, sets: DataFrame, percent: int) ->
 
 
 def _line_texts(texts: DataFrame, entries: DataFrame) -> DataFrame:
-    """The line behind each set that has entries."""
+    """The line behind each set that has entries. Few other texts are shuffled."""
     wanted = entries.groupBy("place.doc").agg(
         F.collect_set(F.struct("set_id", "place.line_no")).alias("wanted")
     )
     return (
-        texts.join(wanted, "doc")
+        maybe_among(texts, entries.select("place.doc"), "doc")
+        .join(wanted, "doc")
         .select("wanted", F.split("text", "\n").alias("lines"))
         .select("lines", F.inline("wanted"))
         .select("set_id", F.get("lines", "line_no").alias("line"))
