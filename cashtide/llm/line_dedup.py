@@ -86,11 +86,16 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
 
     Words that agree in those bits stay two entries, so such collisions only add candidates.
     """
-    wide = F.array_distinct(F.transform(_split(F.col("line")), lambda word: F.xxhash64(word)))
-    hashes = F.transform(F.array_remove(wide, F.xxhash64(F.lit(""))), lambda h: F.hash(h))
-    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    hashed = F.transform(_split(F.col("line")), lambda word: F.xxhash64(word))
+    wide = F.array_except(hashed, F.array(F.xxhash64(F.lit(""))))
+    # Being read twice, ``wide`` keeps its own compiled projection; inlined, it is interpreted.
+    hashes = F.when(F.size("wide") > 0, F.transform("wide", lambda h: F.hash(h)))
     place, digest = F.struct("doc", "line_no"), F.xxhash64("line")
-    return lines.select(place.alias("place"), digest.alias("digest"), hashes.alias("hashes"))
+    return (
+        texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .select(place.alias("place"), digest.alias("digest"), wide.alias("wide"))
+        .select("place", "digest", hashes.alias("hashes"))
+    )
 
 
 def _rarity_levels(lines: DataFrame, bits: int) -> Column:
