@@ -15,7 +15,7 @@ from cashtide.execution import run_together
 from cashtide.functions.months import month_of
 from cashtide.models.scoring import Models, predict_flows
 from cashtide.operators.evaluation import SEGMENT_KEYS, accuracy, to_cases
-from cashtide.operators.features import category_cells, features_from_cells
+from cashtide.operators.features import by_customer, category_cells, features_from_cells
 from cashtide.operators.flows import Directions, flow_totals, user_month_rows
 from cashtide.operators.history import flag_new_customers
 from cashtide.operators.rows import latest_per_key
@@ -126,8 +126,9 @@ def _scoring_tables(
     current: DataFrame, history: DataFrame, dictionaries: Dictionaries
 ) -> DataFrame:
     """Per customer and ``run_month``: the features of the month, and the history known by then."""
-    cells = category_cells(current, USER_MONTH)
-    wide = features_from_cells(cells, USER_MONTH, dictionaries.vocabulary, dictionaries.directions)
+    cells, count = category_cells(current, USER_MONTH), current.count()
+    codes = (dictionaries.vocabulary, dictionaries.directions)
+    wide = features_from_cells(cells, USER_MONTH, *codes, count)
     known = F.filter("steps", lambda step: step["known_from"] <= F.col("month_year"))
 
     def total(name: str, zero: str) -> Column:
@@ -138,18 +139,18 @@ def _scoring_tables(
         flow.history: F.try_divide(total(flow.total, "CAST(0 AS DECIMAL(38, 2))"), months)
         for flow in FLOWS
     }
-    table = wide.join(_history_steps(history, dictionaries.directions), "user_id", "left")
+    table = wide.join(_history_steps(history, dictionaries.directions, count), "user_id", "left")
     table = flag_new_customers(table.withColumns(averages)).drop("steps", "row_count")
     return table.withColumnRenamed("month_year", "run_month")
 
 
-def _history_steps(rows: DataFrame, directions: Directions) -> DataFrame:
+def _history_steps(rows: DataFrame, directions: Directions, transaction_count: int) -> DataFrame:
     """Per customer, a step for each run from which on more money or months count as history."""
     rows = rows.withColumn("known_from", F.greatest("first_run", F.add_months("month_year", 1)))
     parts = flow_totals(rows, [*USER_MONTH, "known_from"], directions)
     opens = F.col("known_from") == F.min("known_from").over(Window.partitionBy(*USER_MONTH))
     return (
-        parts.repartition("user_id")
+        by_customer(parts, transaction_count)
         .withColumn("opens", opens)
         .groupBy("user_id", "known_from")
         .agg(F.count_if("opens").alias("opens_month"), *(F.sum(x).alias(x) for x in TOTALS))

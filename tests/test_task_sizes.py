@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cashtide.operators import features
 from cashtide.plans import features as feature_plans
-from cashtide.plans import selection
+from cashtide.plans import selection, training
 from cashtide.sources import parquet_tables
 from cashtide.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, booking
@@ -51,6 +51,8 @@ def test_a_long_history_is_read_in_parts(spark, history_dir, monkeypatch, config
     [
         feature_plans.monthly_features,
         feature_plans.user_features,
+        feature_plans.build_training_table,
+        feature_plans.scoring_features,
     ],
 )
 def test_a_task_makes_a_bounded_number_of_wide_rows(spark, history_dir, monkeypatch, query):
@@ -69,6 +71,7 @@ class Sized(Exception):
     ("query", "bookings"),
     [
         (selection.feature_drift, len(BOOKINGS)),
+        (training.challenge_deployed_models, len(BOOKINGS) // 2),
     ],
 )
 def test_queries_ask_for_tasks_by_their_input(spark, history_dir, monkeypatch, query, bookings):
