@@ -73,6 +73,7 @@ class Sized(Exception):
         (selection.feature_drift, len(BOOKINGS)),
         (training.challenge_deployed_models, len(BOOKINGS) // 2),
         (selection.correlated_groups, len(BOOKINGS)),
+        (selection.correlation_matrix, len(BOOKINGS)),
     ],
 )
 def test_queries_ask_for_tasks_by_their_input(spark, history_dir, monkeypatch, query, bookings):
