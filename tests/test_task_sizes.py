@@ -75,6 +75,7 @@ class Sized(Exception):
         (selection.correlated_groups, len(BOOKINGS)),
         (selection.correlation_matrix, len(BOOKINGS)),
         (training.fit_point_models, len(BOOKINGS)),
+        (training.fit_quantile_models, len(BOOKINGS)),
     ],
 )
 def test_queries_ask_for_tasks_by_their_input(spark, history_dir, monkeypatch, query, bookings):
