@@ -77,6 +77,7 @@ class Sized(Exception):
         (training.fit_point_models, len(BOOKINGS)),
         (training.fit_quantile_models, len(BOOKINGS)),
         (training.forecast_next_month, len(BOOKINGS)),
+        (training.prepare_training, len(BOOKINGS)),
     ],
 )
 def test_queries_ask_for_tasks_by_their_input(spark, history_dir, monkeypatch, query, bookings):
