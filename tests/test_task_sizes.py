@@ -78,6 +78,7 @@ class Sized(Exception):
         (training.fit_quantile_models, len(BOOKINGS)),
         (training.forecast_next_month, len(BOOKINGS)),
         (training.prepare_training, len(BOOKINGS)),
+        (selection.prune_correlated, len(BOOKINGS)),
     ],
 )
 def test_queries_ask_for_tasks_by_their_input(spark, history_dir, monkeypatch, query, bookings):
