@@ -79,6 +79,7 @@ class Sized(Exception):
         (training.forecast_next_month, len(BOOKINGS)),
         (training.prepare_training, len(BOOKINGS)),
         (selection.prune_correlated, len(BOOKINGS)),
+        (training.rolling_retrain_backtest, len(BOOKINGS)),
     ],
 )
 def test_queries_ask_for_tasks_by_their_input(spark, history_dir, monkeypatch, query, bookings):
