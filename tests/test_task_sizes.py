@@ -80,6 +80,7 @@ class Sized(Exception):
         (training.prepare_training, len(BOOKINGS)),
         (selection.prune_correlated, len(BOOKINGS)),
         (training.rolling_retrain_backtest, len(BOOKINGS)),
+        (training.select_flow_features, len(BOOKINGS)),
     ],
 )
 def test_queries_ask_for_tasks_by_their_input(spark, history_dir, monkeypatch, query, bookings):
