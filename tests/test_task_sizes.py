@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashtide.operators import features
+from cashtide.operators import features, rank_statistics
 from cashtide.plans import features as feature_plans
 from cashtide.plans import selection, training
 from cashtide.sources import parquet_tables
@@ -81,6 +81,7 @@ class Sized(Exception):
         (selection.prune_correlated, len(BOOKINGS)),
         (training.rolling_retrain_backtest, len(BOOKINGS)),
         (training.select_flow_features, len(BOOKINGS)),
+        (selection.target_rank_correlation, len(BOOKINGS)),
     ],
 )
 def test_queries_ask_for_tasks_by_their_input(spark, history_dir, monkeypatch, query, bookings):
@@ -91,3 +92,21 @@ def test_queries_ask_for_tasks_by_their_input(spark, history_dir, monkeypatch, q
     with pytest.raises(Sized) as sized:
         query(spark, history_dir)
     assert sized.value.args == (bookings / features.TRANSACTIONS_PER_TASK,)
+
+
+def test_a_task_stacks_a_bounded_number_of_ranked_rows(spark, monkeypatch, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = spark.range(4000).selectExpr(
+        "id AS user_id", "DATE '2016-07-01' AS month_year", "id % 700 AS size", "id % 900 AS total"
+    )
+    whole = rank_statistics.rank_correlation(table, ["size"], ["total"]).toArrow()
+    stack, sizes = rank_statistics._one_row_per_value, []
+
+    def measured(rows, width):
+        sizes.append(largest_task(rows))
+        return stack(rows, width)
+
+    monkeypatch.setattr(rank_statistics, "_one_row_per_value", measured)
+    monkeypatch.setattr(rank_statistics, "WIDE_ROWS_PER_TASK", PER_TASK)
+    assert_same_rows(rank_statistics.rank_correlation(table, ["size"], ["total"]), whole)
+    assert max(sizes) <= 2 * PER_TASK
