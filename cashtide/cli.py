@@ -31,7 +31,7 @@ from cashtide.schema import INTEGER_IDS, TEXT_IDS
 from cashtide.session import build_session
 from cashtide.sources.dictionaries import read_dictionaries, read_directions
 from cashtide.sources.model_folder import ModelFolder
-from cashtide.sources.parquet_tables import is_parquet
+from cashtide.sources.parquet_tables import is_parquet, read_in_parts
 from cashtide.sources.prediction_files import read_prediction_files
 from cashtide.sources.transaction_files import read_transaction_files
 from cashtide.sources.warehouse import Warehouse
@@ -201,7 +201,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _history(spark: SparkSession, args: Namespace, folder: str | None = None) -> DataFrame:
     """The history; CSV files are first ingested into the folder, by default the output."""
     if is_parquet(args.history):
-        return spark.read.parquet(args.history)
+        return read_in_parts(spark, args.history)
     accepted = ingestion.ingest_files(spark, args.history, folder or args.output, args.id_type)
     print(f"Unreadable lines of the history are listed in {folder or args.output}/quarantine.")
     return accepted.drop("file_name")

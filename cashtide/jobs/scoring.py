@@ -46,24 +46,32 @@ def batch_score(
 def scoring_features(transactions: DataFrame, assets: ScoringAssets) -> DataFrame:
     """What the models read for each customer: features of all their rows, and their history."""
     cells = category_cells(user_rows(transactions), USER)
-    return _scoring_table(cells, assets).drop(*TOTALS, "row_count")
+    return _scoring_table(cells, assets, transactions.count()).drop(*TOTALS, "row_count")
 
 
-def score_transactions(transactions: DataFrame, assets: ScoringAssets) -> DataFrame:
-    """Each customer's six estimates from all their rows, beside the actual totals of those rows."""
+def score_transactions(
+    transactions: DataFrame, assets: ScoringAssets, transaction_count: int | None = None
+) -> DataFrame:
+    """Each customer's six estimates from all their rows, beside the actual totals of those rows.
+
+    The rows are counted first to size the tasks, unless ``transaction_count`` gives an upper bound.
+    """
+    if transaction_count is None:
+        transaction_count = transactions.count()
     cells = category_cells(user_rows(transactions), USER)
-    return score_cells(cells, assets).drop("row_count")
+    return score_cells(cells, assets, transaction_count).drop("row_count")
 
 
-def score_cells(cells: DataFrame, assets: ScoringAssets) -> DataFrame:
+def score_cells(cells: DataFrame, assets: ScoringAssets, transaction_count: int = 0) -> DataFrame:
     """``score_transactions`` from category cells by customer, with each one's ``row_count``."""
     leading = ("user_id", "row_count", "is_new_customer")
-    scored = predict_flows(_scoring_table(cells, assets), assets.models, [*leading, *TOTALS])
+    table = _scoring_table(cells, assets, transaction_count)
+    scored = predict_flows(table, assets.models, [*leading, *TOTALS])
     return scored.select(*leading, *PREDICTIONS, *TOTALS)
 
 
-def _scoring_table(cells: DataFrame, assets: ScoringAssets) -> DataFrame:
+def _scoring_table(cells: DataFrame, assets: ScoringAssets, transaction_count: int) -> DataFrame:
     """Features and totals from one aggregation, so that the totals need not be joined back."""
-    dictionaries = assets.dictionaries
-    wide = features_from_cells(cells, USER, dictionaries.vocabulary, dictionaries.directions)
+    codes = (assets.dictionaries.vocabulary, assets.dictionaries.directions)
+    wide = features_from_cells(cells, USER, *codes, transaction_count)
     return attach_history(wide, assets.lookup)

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cashtide.jobs.scoring import score_transactions
 from cashtide.operators import features, rank_statistics
 from cashtide.plans import features as feature_plans
-from cashtide.plans import selection, training
+from cashtide.plans import scoring, selection, training
 from cashtide.sources import parquet_tables
 from cashtide.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, booking
@@ -82,6 +83,7 @@ class Sized(Exception):
         (training.rolling_retrain_backtest, len(BOOKINGS)),
         (training.select_flow_features, len(BOOKINGS)),
         (selection.target_rank_correlation, len(BOOKINGS)),
+        (training.train_flow_models, len(BOOKINGS)),
     ],
 )
 def test_queries_ask_for_tasks_by_their_input(spark, history_dir, monkeypatch, query, bookings):
@@ -110,3 +112,13 @@ def test_a_task_stacks_a_bounded_number_of_ranked_rows(spark, monkeypatch, confi
     monkeypatch.setattr(rank_statistics, "WIDE_ROWS_PER_TASK", PER_TASK)
     assert_same_rows(rank_statistics.rank_correlation(table, ["size"], ["total"]), whole)
     assert max(sizes) <= 2 * PER_TASK
+
+
+def test_a_task_scores_a_bounded_number_of_customers(spark, history_dir, monkeypatch):
+    data = Warehouse(spark, history_dir)
+    assets = scoring.deployed_assets(data)
+    whole = score_transactions(data.transactions, assets).toArrow()
+    monkeypatch.setattr(features, "TRANSACTIONS_PER_TASK", PER_TASK)
+    in_parts = score_transactions(data.transactions, assets)
+    assert largest_task(in_parts) <= PER_TASK
+    assert_same_rows(in_parts, whole)
