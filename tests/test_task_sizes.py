@@ -86,6 +86,7 @@ class Sized(Exception):
         (training.train_flow_models, len(BOOKINGS)),
         (feature_plans.training_table, len(BOOKINGS)),
         (selection.target_correlation, len(BOOKINGS)),
+        (scoring.backtest_deployed_models, len(BOOKINGS)),
     ],
 )
 def test_queries_ask_for_tasks_by_their_input(spark, history_dir, monkeypatch, query, bookings):
