@@ -7,18 +7,19 @@ from collections.abc import Sequence
 from dataclasses import astuple
 from datetime import date
 from functools import reduce
+from itertools import product
 from posixpath import join
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashtide.execution import checkpoint, map_together
+from cashtide.execution import checkpoint
 from cashtide.functions import metrics
 from cashtide.functions.months import in_month
 from cashtide.jobs.preparation import prepare_training
 from cashtide.jobs.training import all_inputs, rows_before
 from cashtide.models.scoring import FlowModel, Models, predict_flows
-from cashtide.models.training import LEVELS, ForestSettings, fit_models, settle
+from cashtide.models.training import LEVELS, ForestSettings, fit_variants, settle
 from cashtide.operators.evaluation import CASE_ESTIMATES, to_cases
 from cashtide.operators.history import returning_user_lookup
 from cashtide.operators.rows import union_all
@@ -59,12 +60,13 @@ def tune_models(
     spark, table = table.sparkSession, checkpoint(table)
     earlier = rows_before(table, min(months))
     judged = table.where(reduce(operator.or_, (in_month("month_year", month) for month in months)))
+    fits = fit_variants(earlier, all_inputs(table), list(product(FLOWS, candidates)))
 
     def validate(trial: int) -> DataFrame:
-        models = fit_models(earlier, all_inputs(table), settings=candidates[trial])
+        models = {flow: fits[flow, candidates[trial]] for flow in FLOWS}
         return predict_flows(judged, models, TOTALS).withColumn("trial", F.lit(trial))
 
-    cases = to_cases(union_all(map_together(spark, validate, range(len(candidates))).values()))
+    cases = to_cases(union_all(validate(trial) for trial in range(len(candidates))))
     trials = _rank_trials(cases, candidates)
     trials = export_table(trials, trials_folder or join(model_folder, "trials"))
     models = _refit_winners(settle(table), trials, candidates)
@@ -120,18 +122,13 @@ def _refit_winners(
     table: DataFrame, trials: DataFrame, candidates: Sequence[ForestSettings]
 ) -> Models:
     best = collect_small(trials.where("is_best"), "best trials", len(FLOWS) * len(ESTIMATES))
-    winner = {(row.flow, row.estimate): row.trial for row in best}
+    flows = {flow.name: flow for flow in FLOWS}
+    winner = {(row.flow, row.estimate): (flows[row.flow], candidates[row.trial]) for row in best}
     inputs = all_inputs(table)
-
-    def refit(trial: int) -> Models:
-        won = {name for (name, _), winning in winner.items() if winning == trial}
-        features = {flow: inputs[flow] for flow in FLOWS if flow.name in won}
-        return fit_models(table, features, settings=candidates[trial])
-
-    fits = map_together(table.sparkSession, refit, set(winner.values()))
+    fits = fit_variants(table, inputs, winner.values())
     return {
         flow: FlowModel(
-            inputs[flow], {e: fits[winner[flow.name, e]][flow].ensembles[e] for e in ESTIMATES}
+            inputs[flow], {e: fits[winner[flow.name, e]].ensembles[e] for e in ESTIMATES}
         )
         for flow in FLOWS
     }

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cashtide.jobs import backtesting, tuning
 from cashtide.jobs import training as jobs
+from cashtide.models import training as forests
 from cashtide.models.scoring import predict_flows
 from cashtide.models.training import LEVELS, ForestSettings, fit_models, settle
 from cashtide.plans import evaluation_sql, flows_sql, scoring_sql, selection_sql, training
@@ -205,6 +206,28 @@ def test_tuning_saves_the_settings_with_the_least_loss(spark, toy, tmp_path):
     assert saved == fit_models(settle(toy), jobs.all_inputs(toy), settings=QUICK)
 
 
+def test_candidates_that_differ_in_depth_grow_one_forest(toy, tmp_path, monkeypatch):
+    grow, depths = forests._grow_forest, []
+
+    def recording(rows, settings):
+        depths.append(settings.max_depth)
+        return grow(rows, settings)
+
+    monkeypatch.setattr(forests, "_grow_forest", recording)
+    candidates = [ForestSettings(1, 2, depth) for depth in (0, 1, 3)]
+    assert tuning.tune_models(toy, [MARCH], str(tmp_path), candidates).count() == 18
+    assert depths[:2] == [3, 3] and len(depths) == 4
+
+
+def test_the_top_of_a_deep_forest_is_the_shallow_forest(spark, small_dir):
+    table = settle(training.build_training_table(spark, small_dir))
+    inputs = {INFLOW: jobs.all_inputs(table)[INFLOW]}
+    variants = [(INFLOW, ForestSettings(max_depth=depth)) for depth in (0, 5, 8)]
+    together = forests.fit_variants(table, inputs, variants)
+    for flow, settings in variants:
+        assert together[flow, settings] == fit_models(table, inputs, settings=settings)[flow]
+
+
 def test_the_tuned_settings_beat_constant_answers(spark, medium_dir, totals):
     trials = training.tune_flow_models(spark, medium_dir).toPandas()
     past, validation = before(totals, JUNE), totals.loc[[JUNE, JULY]]
