@@ -228,6 +228,22 @@ def test_the_top_of_a_deep_forest_is_the_shallow_forest(spark, small_dir):
         assert together[flow, settings] == fit_models(table, inputs, settings=settings)[flow]
 
 
+def test_fits_that_fill_the_cores_run_one_after_the_other(spark, toy, monkeypatch):
+    grow, events = forests._grow_forest, []
+
+    def recording(rows, settings):
+        events.append("start")
+        forest = grow(rows, settings)
+        events.append("end")
+        return forest
+
+    monkeypatch.setattr(forests, "_grow_forest", recording)
+    monkeypatch.setattr(forests, "TASKS_PER_CORE", 1)
+    table = settle(toy, spark.sparkContext.defaultParallelism)
+    fit_models(table, jobs.all_inputs(toy), settings=ForestSettings(1, 1, 2))
+    assert events == ["start", "end"] * len(FLOWS)
+
+
 def test_the_tuned_settings_beat_constant_answers(spark, medium_dir, totals):
     trials = training.tune_flow_models(spark, medium_dir).toPandas()
     past, validation = before(totals, JUNE), totals.loc[[JUNE, JULY]]
