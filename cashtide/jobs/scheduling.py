@@ -126,7 +126,8 @@ def _scoring_tables(
     current: DataFrame, history: DataFrame, dictionaries: Dictionaries
 ) -> DataFrame:
     """Per customer and ``run_month``: the features of the month, and the history known by then."""
-    cells, count = category_cells(current, USER_MONTH), current.count()
+    count = current.count()
+    cells = category_cells(current, USER_MONTH, count)
     codes = (dictionaries.vocabulary, dictionaries.directions)
     wide = features_from_cells(cells, USER_MONTH, *codes, count)
     known = F.filter("steps", lambda step: step["known_from"] <= F.col("month_year"))

@@ -45,8 +45,9 @@ def batch_score(
 
 def scoring_features(transactions: DataFrame, assets: ScoringAssets) -> DataFrame:
     """What the models read for each customer: features of all their rows, and their history."""
-    cells = category_cells(user_rows(transactions), USER)
-    return _scoring_table(cells, assets, transactions.count()).drop(*TOTALS, "row_count")
+    count = transactions.count()
+    cells = category_cells(user_rows(transactions), USER, count)
+    return _scoring_table(cells, assets, count).drop(*TOTALS, "row_count")
 
 
 def score_transactions(
@@ -58,7 +59,7 @@ def score_transactions(
     """
     if transaction_count is None:
         transaction_count = transactions.count()
-    cells = category_cells(user_rows(transactions), USER)
+    cells = category_cells(user_rows(transactions), USER, transaction_count)
     return score_cells(cells, assets, transaction_count).drop("row_count")
 
 

@@ -11,6 +11,7 @@ from cashtide.jobs.scoring import score_transactions
 from cashtide.operators import features, rank_statistics
 from cashtide.plans import features as feature_plans
 from cashtide.plans import scoring, selection, training
+from cashtide.schema import AMOUNT
 from cashtide.sources import parquet_tables
 from cashtide.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, booking
@@ -99,6 +100,50 @@ def test_queries_ask_for_tasks_by_their_input(spark, history_dir, monkeypatch, q
     assert sized.value.args == (bookings / features.TRANSACTIONS_PER_TASK,)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        selection.correlated_groups,
+    ],
+)
+def test_a_task_sums_a_bounded_number_of_cells(spark, history_dir, monkeypatch, query):
+    def stop(cells, transaction_count):
+        raise Sized(largest_task(cells))
+
+    monkeypatch.setattr(features, "TRANSACTIONS_PER_SUM", 2 * PER_TASK)
+    monkeypatch.setattr(features, "by_customer", stop)
+    with pytest.raises(Sized) as sized:
+        query(spark, history_dir)
+    assert sized.value.args[0] <= 3 * PER_TASK
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        feature_plans.user_features,
+        feature_plans.build_training_table,
+        feature_plans.scoring_features,
+    ],
+)
+def test_cells_summed_in_parts_give_the_same_features(spark, awkward_dir, monkeypatch, query):
+    whole, cells = query(spark, awkward_dir).toArrow(), features.category_cells
+
+    def in_parts(rows, keys, transaction_count):
+        return cells(rows.repartition(3), keys, 9 * features.TRANSACTIONS_PER_SUM)
+
+    monkeypatch.setattr(features, "category_cells", in_parts)
+    assert_same_rows(query(spark, awkward_dir), whole)
+
+
+def test_a_huge_cell_is_summed_by_several_tasks(spark):
+    rows = spark.range(0, 1600, numPartitions=16).selectExpr(
+        "1L AS user_id", "'pos' AS transaction_type", "1 AS mcc_group", f"2.50 AS {AMOUNT}"
+    )
+    parts = features.category_cells(rows, ["user_id"], 16 * features.TRANSACTIONS_PER_SUM)
+    assert [(part.row_count, part[AMOUNT]) for part in parts.collect()] == [(100, 250)] * 16
+    assert largest_task(parts) <= 8
+
+
 def test_a_task_stacks_a_bounded_number_of_ranked_rows(spark, monkeypatch, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     table = spark.range(4000).selectExpr(
