@@ -104,6 +104,7 @@ def test_queries_ask_for_tasks_by_their_input(spark, history_dir, monkeypatch, q
     "query",
     [
         selection.correlated_groups,
+        selection.correlation_matrix,
     ],
 )
 def test_a_task_sums_a_bounded_number_of_cells(spark, history_dir, monkeypatch, query):
