@@ -107,6 +107,7 @@ def test_queries_ask_for_tasks_by_their_input(spark, history_dir, monkeypatch, q
         selection.correlation_matrix,
         training.fit_point_models,
         training.fit_quantile_models,
+        training.forecast_next_month,
     ],
 )
 def test_a_task_sums_a_bounded_number_of_cells(spark, history_dir, monkeypatch, query):
