@@ -111,6 +111,7 @@ def test_queries_ask_for_tasks_by_their_input(spark, history_dir, monkeypatch, q
         training.prepare_training,
         selection.prune_correlated,
         training.rolling_retrain_backtest,
+        training.select_flow_features,
     ],
 )
 def test_a_task_sums_a_bounded_number_of_cells(spark, history_dir, monkeypatch, query):
