@@ -113,6 +113,7 @@ def test_queries_ask_for_tasks_by_their_input(spark, history_dir, monkeypatch, q
         training.rolling_retrain_backtest,
         training.select_flow_features,
         feature_plans.training_table,
+        selection.target_correlation,
     ],
 )
 def test_a_task_sums_a_bounded_number_of_cells(spark, history_dir, monkeypatch, query):
