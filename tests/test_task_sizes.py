@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cashtide.execution import checkpoint
 from cashtide.jobs.scoring import score_transactions
 from cashtide.operators import features, rank_statistics
 from cashtide.plans import features as feature_plans
@@ -150,6 +151,8 @@ def test_a_huge_cell_is_summed_by_several_tasks(spark):
     rows = spark.range(0, 1600, numPartitions=16).selectExpr(
         "1L AS user_id", "'pos' AS transaction_type", "1 AS mcc_group", f"2.50 AS {AMOUNT}"
     )
+    # Stored, because Spark drops keys that it knows to be constants and then shuffles again.
+    rows = checkpoint(rows)
     parts = features.category_cells(rows, ["user_id"], 16 * features.TRANSACTIONS_PER_SUM)
     assert [(part.row_count, part[AMOUNT]) for part in parts.collect()] == [(100, 250)] * 16
     assert largest_task(parts) <= 8
