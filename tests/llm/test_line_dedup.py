@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from cashtide.llm import line_dedup
 from cashtide.llm.line_dedup import dedup_lines, drop_repeated_lines
 from cashtide.llm.scratch import Scratch
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, plan_of, prose, rows_of, split
@@ -68,3 +69,30 @@ def test_no_step_runs_python_or_copies_the_rarity_levels_into_rows(spark, monkey
     monkeypatch.setattr(Scratch, "table", recording)
     plans.append(plan_of(dedup_lines(documents(spark, ["a b", "a b"]), rarity_bits=4)))
     assert not re.search("Python|Arrow|AS levels|Cartesian|NestedLoop", "".join(plans))
+
+
+def test_lines_match_across_the_two_sizes_of_parity_map(spark):
+    texts = []
+    for size in range(52, 84):
+        for smaller in (size - 1, -(-size * 4 // 5), -(-size * 4 // 5) - 1):
+            words = [f"w{size}-{smaller}-{at}" for at in range(size)]
+            texts += [" ".join(words), " ".join(words[:smaller])][:: 1 if size % 2 else -1]
+    result = dedup_lines(documents(spark, texts), rarity_bits=16)
+    assert by_id(result, "text", "n_lines", "n_removed_lines") == brute_force(texts, 80)
+
+
+def test_near_copies_are_settled_with_one_row_per_line(spark, monkeypatch):
+    sizes, settle = [], line_dedup._matching_list_heads
+
+    def measured(scratch, rows, *others):
+        settled = settle(scratch, rows, *others)
+        sizes.append((rows.count(), settled.count()))
+        return settled
+
+    monkeypatch.setattr(line_dedup, "_matching_list_heads", measured)
+    line = " ".join(f"w{at}" for at in range(100))
+    docs = documents(spark, [f"{line} x{copy}" for copy in range(30)])
+    codec = spark.conf.get("spark.sql.parquet.compression.codec")
+    assert list(by_id(drop_repeated_lines(docs), "text")) == [0]
+    assert sizes == [(30, 29)]
+    assert spark.conf.get("spark.sql.parquet.compression.codec") == codec
