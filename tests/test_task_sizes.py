@@ -36,6 +36,13 @@ def history_dir(tmp_path_factory, small_dir) -> str:
     return folder
 
 
+@pytest.fixture(scope="module")
+def one_row_group_dir(tmp_path_factory, small_dir) -> str:
+    folder = write_warehouse(tmp_path_factory.mktemp("unsplit"), small_dir, transactions=BOOKINGS)
+    assert pq.read_metadata(f"{folder}/transactions.parquet").num_row_groups == 1
+    return folder
+
+
 def largest_task(rows: DataFrame) -> int:
     return rows.select(F.spark_partition_id()).toPandas().value_counts().max()
 
@@ -129,6 +136,56 @@ def test_a_task_sums_a_bounded_number_of_cells(spark, history_dir, monkeypatch,
     assert sized.value.args[0] <= 3 * PER_TASK
 
 
+def is_summed_where_read(cells: DataFrame, capsys) -> bool:
+    cells.explain()
+    return "Aggregate" in capsys.readouterr().out.rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        selection.correlation_matrix,
+    ],
+)
+def test_a_large_row_group_is_summed_by_many_tasks(
+    spark, one_row_group_dir, monkeypatch, configure, capsys, query
+):
+    def stop(cells, transaction_count):
+        raise Sized(cells)
+
+    configure("spark.sql.shuffle.partitions", "200")
+    monkeypatch.setattr(features, "TRANSACTIONS_PER_SUM", 2 * PER_TASK)
+    monkeypatch.setattr(features, "by_customer", stop)
+    with pytest.raises(Sized) as sized:
+        query(spark, one_row_group_dir)
+    (cells,) = sized.value.args
+    assert not is_summed_where_read(cells, capsys)
+    assert largest_task(cells) <= 3 * PER_TASK
+
+
+@pytest.mark.parametrize(("last_of_first_part", "in_place"), [(0, True), (300, False)])
+def test_rows_are_dealt_out_only_if_a_partition_is_too_large(
+    spark, history_dir, monkeypatch, configure, capsys, last_of_first_part, in_place
+):
+    configure("spark.sql.shuffle.partitions", "200")
+    data = Warehouse(spark, history_dir)
+    codes = data.dictionaries.vocabulary, data.directions
+    whole = features.training_table(data.transactions, *codes).toArrow()
+    part = F.greatest("user_id", F.lit(last_of_first_part))
+    rows = checkpoint(data.transactions.repartition(40, part))
+    monkeypatch.setattr(features, "TRANSACTIONS_PER_SUM", 2 * PER_TASK)
+    cells = features.category_cells(rows, ["user_id"], len(BOOKINGS))
+    assert is_summed_where_read(cells, capsys) == in_place
+    assert_same_rows(features.training_table(rows, *codes), whole)
+
+
+def test_many_transactions_without_customers_give_no_features(spark, history_dir, monkeypatch):
+    monkeypatch.setattr(features, "TRANSACTIONS_PER_SUM", len(BOOKINGS) // 4)
+    data = Warehouse(spark, history_dir)
+    rows = checkpoint(data.transactions.withColumn("user_id", F.lit(None).cast("bigint")))
+    assert features.user_features(rows, data.dictionaries.vocabulary).isEmpty()
+
+
 @pytest.mark.parametrize(
     "query",
     [
