@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashtide.execution import checkpoint
+from cashtide.execution import checkpoint, tasks_after_shuffle
 from cashtide.jobs.scoring import score_transactions
 from cashtide.operators import features, rank_statistics
 from cashtide.plans import features as feature_plans
@@ -189,6 +189,41 @@ def test_rows_are_dealt_out_only_if_a_partition_is_too_large(
     assert_same_rows(features.training_table(rows, *codes), whole)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        training.fit_point_models,
+    ],
+)
+def test_joined_shuffle_partitions_do_not_enlarge_a_task(
+    spark, history_dir, monkeypatch, configure, query
+):
+    def stop(cells, transaction_count):
+        raise Sized(largest_task(cells))
+
+    configure("spark.sql.shuffle.partitions", "200")
+    configure("spark.sql.files.openCostInBytes", "1")
+    per_core = len(BOOKINGS) // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(parquet_tables, "ROWS_PER_SCAN", PER_TASK)
+    monkeypatch.setattr(features, "TRANSACTIONS_PER_SUM", 2 * PER_TASK)
+    monkeypatch.setattr(features, "TRANSACTIONS_PER_MERGE", per_core // 2)
+    monkeypatch.setattr(features, "by_customer", stop)
+    with pytest.raises(Sized) as sized:
+        query(spark, history_dir)
+    assert sized.value.args[0] <= 3 * PER_TASK
+
+
+@pytest.mark.parametrize("switch", ["enabled", "coalescePartitions.enabled"])
+def test_all_shuffle_partitions_count_only_if_none_are_joined(spark, configure, switch):
+    cores = spark.sparkContext.defaultParallelism
+    configure("spark.sql.shuffle.partitions", "1")
+    assert tasks_after_shuffle(spark) == 1
+    configure("spark.sql.shuffle.partitions", str(10 * cores))
+    assert tasks_after_shuffle(spark) == cores
+    configure(f"spark.sql.adaptive.{switch}", "false")
+    assert tasks_after_shuffle(spark) == 10 * cores
+
+
 def test_many_transactions_without_customers_give_no_features(spark, history_dir, monkeypatch):
     monkeypatch.setattr(features, "TRANSACTIONS_PER_SUM", len(BOOKINGS) // 4)
     data = Warehouse(spark, history_dir)
