Total all loads in one shuffle in merge_monthly_targets

Symptom: merge_monthly_targets summed its rows by load day, cached them, and then shuffled and summed them again for every load.
Evidence: On 7.4 million transactions in 13 loads it ran 37 stages, shuffled 260 MB, read 15,814,969 rows and took 636 CPU seconds a GB, with 151 MB in the largest task.
Fix: One aggregation with two grouping sets gives each load's totals and each day's control totals. A load is upserted without a shuffle, by as many tasks as its size needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 871 -> 488 s, shuffle 3.04 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 16.92 -> 3.72 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 235 MB; at 6 GB of input CPU 3221 -> 1786 s, shuffle 17.59 -> 6.02 GB, spill 1.14 -> 0.00 GB, read 100.96 -> 21.42 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 940 -> 470 MB; with hot keys, at 1 GB of input CPU 768 -> 445 s, shuffle 2.63 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 14.62 -> 3.52 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 168 -> 268 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Collection
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cashtide.execution import cached
+from cashtide.functions.months import month_of
+from cashtide.functions.sql_text import is_one_of
 from cashtide.operators.flows import Directions, flow_sums, user_month_rows
 from cashtide.operators.small_tables import collect_small
 from cashtide.schema import MONTHLY_TOTALS, TOTALS, USER_MONTH, struct
@@ -17,6 +21,9 @@ from cashtide.sources.keyed_table import KeyedTable, add_up
 _SCHEMA = struct(*MONTHLY_TOTALS, row_count=T.LongType(), last_loaded_on=T.DateType())
 _ADD_UP = add_up(largest=["last_loaded_on"])
 
+# Of how many transactions one task writes the totals. Each gives at most one row.
+TRANSACTIONS_PER_WRITE = 250_000
+
 
 def merged_totals_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Totals, number of rows and latest load day per customer and month."""
@@ -29,34 +36,56 @@ def merge_loads(
     """Merge each load that is new into the stored totals, and return them.
 
     A load is all rows with one calendar month of ``loaded_on``, or with one day if ``daily``. Its
-    late rows add to the months in which they were booked. One scan totals all given loads, and
-    merging one never rereads the history.
+    late rows add to the months in which they were booked. One scan and one shuffle total all given
+    loads, and merging one never rereads the history.
 
     The table notes the rows and money of every load day that it holds. So the rest of a partly
     merged month is added, and no day counts twice whatever the grain. A day that comes again with
     other content raises ``ValueError`` before anything is merged.
     """
     table = merged_totals_table(transactions.sparkSession, folder)
-    per_day = (
-        user_month_rows(transactions)
-        .groupBy(*USER_MONTH, F.col("loaded_on").alias("last_loaded_on"))
-        .agg(*flow_sums(directions), F.count("*").alias("row_count"))
-        .select(*_SCHEMA.names)
-    )
-    with cached(per_day.sortWithinPartitions("last_loaded_on")) as backlog:
-        offered, held = _control_totals(backlog), table.note() or {}
+    held = table.note() or {}
+    sums = _load_and_day_totals(transactions, directions, held, daily)
+    with cached(sums.sortWithinPartitions("last_loaded_on")) as backlog:
+        offered = _control_totals(backlog.where(F.isnull("user_id")))
         if changed := [day for day, totals in offered.items() if held.get(day, totals) != totals]:
             raise ValueError(f"load days that were merged with other rows: {', '.join(changed)}")
+        loads = backlog.where(F.isnotnull("user_id"))
         new_days = sorted(offered.keys() - held.keys())
         for load, days in groupby(new_days, lambda day: day if daily else day[:-3]):
             own = {day: offered[day] for day in days}
-            rows = backlog.where(F.col("last_loaded_on").isin(*(F.to_date(F.lit(d)) for d in own)))
+            rows = loads.where(F.col("last_loaded_on").isin(*(F.to_date(F.lit(d)) for d in own)))
             label = f"from-day-{len(held)}-{load.lstrip('+')}"
             held = held | own
-            table.upsert(label, _ADD_UP(rows, USER_MONTH), note=held)
+            size = sum(int(row_count) for row_count, *_ in own.values())
+            tasks = math.ceil(size / TRANSACTIONS_PER_WRITE)
+            table.upsert(label, rows.coalesce(tasks), note=held)
     return table.read()
 
 
+def _load_and_day_totals(
+    transactions: DataFrame, directions: Directions, held_days: Collection[str], daily: bool
+) -> DataFrame:
+    """Each load's totals per customer and month, without the days that are held already.
+
+    The same scan gives the totals of every load day, held or not, as rows without a customer.
+    """
+    load = F.col("loaded_on") if daily else month_of("loaded_on")
+    per_load, per_day = ["new_load", *USER_MONTH], ["loaded_on"]
+    return (
+        user_month_rows(transactions)
+        .withColumn("new_load", F.when(~F.expr(is_one_of("loaded_on", held_days)), load))
+        .groupingSets([per_load, per_day], *per_load, *per_day)
+        .agg(
+            *flow_sums(directions),
+            F.count("*").alias("row_count"),
+            F.max("loaded_on").alias("last_loaded_on"),
+        )
+        .where(F.isnotnull("new_load") | F.isnull("user_id"))
+        .select(*_SCHEMA.names)
+    )
+
+
 def _control_totals(per_day: DataFrame) -> dict[str, list[str]]:
     """The number of rows and both flows of each load day, as text."""
     sums = (F.sum(name).cast("string") for name in ("row_count", *TOTALS))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import pytest
 
+from cashtide.jobs import load_merging
 from cashtide.jobs.archiving import TransactionHistory
 from cashtide.jobs.extracts import export_months
-from cashtide.jobs.load_merging import merge_loads
+from cashtide.jobs.load_merging import merge_loads, merged_totals_table
 from cashtide.jobs.lookup_refresh import RefreshableLookup
 from cashtide.jobs.publishing import publish_runs, serving_table
 from cashtide.operators.line_parsing import parse_numbered_lines
 from cashtide.plans import upserts_sql
+from cashtide.sources.keyed_table import KeyedTable
 from cashtide.sources.transaction_files import read_transaction_files, write_transaction_files
 from cashtide.sources.warehouse import Warehouse
 from tests.support import (
@@ -75,6 +77,55 @@ def test_the_rest_of_a_load_is_merged_once_whatever_the_grain(spark, tmp_path):
     assert merge() == 15
 
 
+def test_loads_need_no_shuffles_of_their_own(spark, tmp_path, monkeypatch, capsys):
+    upsert, plans = KeyedTable.upsert, []
+
+    def explained(table, label, rows, note):
+        rows.explain()
+        plans.append(capsys.readouterr().out.partition("InMemoryRelation")[0])
+        return upsert(table, label, rows, note)
+
+    monkeypatch.setattr(KeyedTable, "upsert", explained)
+    rows = [booking(user, on) for user in range(5) for on in ("2016-06-01", "2016-07-01")]
+    assert merge_loads(transactions(spark, rows), DIRECTIONS, str(tmp_path)).count() == 10
+    assert [plan.count("Exchange") for plan in plans] == [0, 0]
+
+
+def test_loads_are_written_by_as_many_tasks_as_their_size_needs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(load_merging, "TRANSACTIONS_PER_WRITE", 100)
+    rows = [booking(user, "2016-06") for user in range(90)]
+    rows += [booking(user, "2016-07") for user in range(290)]
+    merge_loads(transactions(spark, rows), DIRECTIONS, str(tmp_path))
+    runs = sorted(tmp_path.glob("commit=*"))
+    assert [len(list(run.glob("*.parquet"))) for run in runs] == [1, 3]
+
+
+@pytest.mark.parametrize("daily", [False, True])
+def test_odd_rows_count_alike_in_loads_and_in_their_days(spark, tmp_path, daily):
+    held = [booking(amount=2), booking(amount=2), booking(user=None), booking(on=None)]
+    new = [
+        booking(code=None, loaded="2016-07-06"),
+        booking(code="wag", amount=7, loaded="2016-07-20"),
+        booking(on="2016-06-30", amount=None, loaded="2016-07-20"),
+        booking(amount=-1, loaded="2016-08-02"),
+    ]
+    assert merge_loads(transactions(spark, []), DIRECTIONS, str(tmp_path), daily).isEmpty()
+    merge_loads(transactions(spark, held), DIRECTIONS, str(tmp_path), daily)
+    assert_same_rows(
+        merge_loads(transactions(spark, held + new), DIRECTIONS, str(tmp_path), daily),
+        [
+            (1, day("2016-06"), money(0), money(0), 1, day("2016-07-20")),
+            (1, day("2016-07"), money(7), money(3), 5, day("2016-08-02")),
+        ],
+    )
+    assert merged_totals_table(spark, str(tmp_path)).note() == {
+        "2016-07-05": ["2", "0.00", "4.00"],
+        "2016-07-06": ["1", "0.00", "0.00"],
+        "2016-07-20": ["2", "7.00", "0.00"],
+        "2016-08-02": ["1", "0.00", "-1.00"],
+    }
+
+
 def test_one_of_two_deliveries_with_a_name_counts_with_all_its_pieces(spark, tmp_path):
     lines = [HEADER, *["1,2016-08-01,wag,,1"] * 5]
     for weekday in ("mon", "tue"):
