Shuffle ordinary customers' rows once in feature_drift

Symptom: feature_drift shuffled over four times as much as it read.
Evidence: On 7.4 million transactions (0.08 GB) it wrote and read 344 MB of shuffle. 240 MB were category sums, which monthly_features moved twice although summing only halved the rows.
Fix: The pass that counts the rows also finds the busy customers, whose rows fall into few cells or would overfill a task. Only theirs are summed first, in a scan of their own; all other rows go straight to their customer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1058 -> 1045 s, shuffle 3.84 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.56 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4996 -> 4759 s, shuffle 22.43 -> 12.83 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 7.77 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 947 -> 1010 s, shuffle 3.43 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.50 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -6,6 +6,8 @@ wide rows, so the wide form never crosses the network, and windows or joins by c
 follow need no shuffle of their own. The number of tasks in that last step grows with the number
 of transactions, so the memory of each does not. The same holds for the summing of cells, once the
 transactions are too many for the session's shuffle partitions or for the tasks that read them.
+
+``monthly_features`` takes the first step only for the customers whose rows it shrinks enough.
 """
 
 from __future__ import annotations
@@ -13,8 +15,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.execution import largest_partition, spread, tasks_after_shuffle
@@ -30,6 +33,7 @@ from cashtide.operators.flows import (
     user_month_rows,
     user_rows,
 )
+from cashtide.operators.small_tables import collect_small
 from cashtide.schema import AMOUNT, HISTORY_FEATURES, TOTALS, USER, USER_MONTH
 
 # How the null merchant category is spelled in feature names.
@@ -51,6 +55,13 @@ SCAN_TOLERANCE = 2
 # task that both sums and merges holds it twice.
 TRANSACTIONS_PER_MERGE = 2_000_000
 
+# Above how many transactions per cell summing first saves traffic: a cell is shuffled twice, and is
+# half as wide again as a transaction.
+TRANSACTIONS_PER_CELL = 3
+
+# Customers are sized up in this many groups by a hash of their id, however many there are.
+CUSTOMER_GROUPS = 1024
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -184,8 +195,24 @@ def _slot(vocabulary: Vocabulary) -> str:
              ELSE {len(vocabulary.types)} + nullif(array_position({groups}, mcc_group), 0) END"""
 
 
-def _category_features(rows: DataFrame, keys: Sequence[str], vocabulary: Vocabulary) -> DataFrame:
-    count = rows.count()
+def _busy_customers(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int, int]:
+    """The condition for the rows that are worth summing first, their number, and that of all rows.
+
+    A group of customers is busy if its rows fall into few cells, or if it exceeds the typical group
+    by the work of a task, as that of a huge account does. Only the route of a row depends on this.
+    """
+    group = F.pmod(F.xxhash64(*USER), F.lit(CUSTOMER_GROUPS))
+    cell_count = F.approx_count_distinct(F.xxhash64(*keys, *CELL_CODES), rsd=0.15)
+    groups = collect_small(rows.groupBy(group).agg(F.count("*"), cell_count), "customer groups")
+    sizes = [size for _, size, _ in groups]
+    most = median(sizes or [0]) + TRANSACTIONS_PER_TASK
+    busy = {at: n for at, n, cells in groups if n > min(TRANSACTIONS_PER_CELL * cells, most)}
+    return group.isin(*busy) if busy else F.lit(False), sum(busy.values()), sum(sizes)
+
+
+def _category_features(
+    rows: DataFrame, keys: Sequence[str], vocabulary: Vocabulary, count: int
+) -> DataFrame:
     cells = category_cells(rows, keys, count)
     wide = features_from_cells(cells, keys, vocabulary, transaction_count=count)
     return wide.drop(*TOTALS, "row_count")
@@ -197,12 +224,24 @@ def user_features(transactions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A share is 0 for a code that the customer never used, and otherwise null if the volume is 0.
     Rows without a type count in no type feature; rows without a category form a group.
     """
-    return _category_features(user_rows(transactions), USER, vocabulary)
+    rows = user_rows(transactions)
+    return _category_features(rows, USER, vocabulary, rows.count())
 
 
 def monthly_features(transactions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The category features of each customer and active month."""
-    return _category_features(user_month_rows(transactions), USER_MONTH, vocabulary)
+    """The category features of each customer and active month.
+
+    Busy customers' rows are summed before they move to their customer. Those of the others would
+    hardly shrink, so each is a cell of its own and is shuffled only once.
+    """
+    rows = user_month_rows(transactions)
+    is_busy, busy_count, count = _busy_customers(rows, USER_MONTH)
+    if busy_count == count:
+        return _category_features(rows, USER_MONTH, vocabulary, count)
+    cells = rows.where(~is_busy).withColumns({"row_count": F.lit(1), AMOUNT: F.zeroifnull(AMOUNT)})
+    others = features_from_cells(cells, USER_MONTH, vocabulary, transaction_count=count)
+    busy = _category_features(rows.where(is_busy), USER_MONTH, vocabulary, busy_count)
+    return others.drop(*TOTALS, "row_count").union(busy)
 
 
 def training_table(
