@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashtide.execution import checkpoint, tasks_after_shuffle
+from cashtide.execution import checkpoint, count_by_partition, tasks_after_shuffle
+from cashtide.jobs.preparation import prepare_training
 from cashtide.jobs.scoring import score_transactions
 from cashtide.operators import features, rank_statistics
 from cashtide.plans import features as feature_plans
@@ -15,7 +16,7 @@ from cashtide.plans import scoring, selection, training
 from cashtide.schema import AMOUNT
 from cashtide.sources import parquet_tables
 from cashtide.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, booking
+from tests.support import assert_same_rows, booking, transactions
 from tests.warehouses import write_warehouse
 
 CUSTOMERS = 1000
@@ -189,6 +190,27 @@ def test_rows_are_dealt_out_only_if_a_partition_is_too_large(
     assert_same_rows(features.training_table(rows, *codes), whole)
 
 
+def test_preparation_sizes_all_its_tasks_from_one_pass(spark, history_dir, monkeypatch, tmp_path):
+    data, rows_read = Warehouse(spark, history_dir), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        rows_read.add(1)
+        return row
+
+    rows = [*BOOKINGS[:40], BOOKINGS[0], booking(user=None), booking(on=None), booking(code=None)]
+    history = spark.sparkContext.parallelize(rows, 2).map(counted).toDF(data.transactions.schema)
+    monkeypatch.setattr(features, "TRANSACTIONS_PER_SUM", len(rows) // 2)
+    assert prepare_training(history, data.dictionaries, str(tmp_path)).count() == 20
+    assert rows_read.value == 2 * len(rows)
+
+
+def test_counts_by_partition_include_odd_and_repeated_rows(spark):
+    rows = transactions(spark, [booking(user=None, on=None), booking(), booking()]).coalesce(1)
+    assert count_by_partition(rows) == (3, 3)
+    assert count_by_partition(rows.limit(0)) == (0, 0)
+    assert count_by_partition(spark.range(0, 7, numPartitions=2)) == (7, 4)
+
+
 @pytest.mark.parametrize(
     "query",
     [
